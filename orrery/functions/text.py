@@ -1,15 +1,42 @@
 """Names, messages and percentages."""
 
+import unicodedata
+from functools import cache
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_COMBINING_DIACRITICAL_MARKS = range(0x300, 0x370)
+
+
+@cache
+def _accent_translation() -> tuple[str, str]:
+    """The two arguments with which ``translate`` removes accents, derived from Unicode's tables.
+
+    A composed letter becomes its base. The marks come last and have no counterpart, so they are
+    dropped. All sigmas are made one, as lower case would otherwise depend on their position.
+    """
+    bases = {"Σ": "σ", "ς": "σ"}
+    accents = set(map(chr, _COMBINING_DIACRITICAL_MARKS))
+    for letter in map(chr, range(0x80, 0x10000)):
+        base, *marks = unicodedata.normalize("NFD", letter)
+        if marks and all(map(unicodedata.combining, marks)) and not unicodedata.combining(base):
+            bases[letter] = base
+            accents.update(marks)
+    return "".join([*bases, *sorted(accents)]), "".join(bases.values())
+
 
 def name_key(name: Column | str) -> Column:
-    """A name as it is compared and sorted.
+    """A name as it is compared and sorted: in lower case and without accents, composed or not.
 
-    Case, accents and Unicode composition do not matter. Spaces do, even trailing ones.
+    Spaces count, even trailing ones. A case- and accent-blind collation would also unite the two
+    encodings of Hangul, but costs ten times as much per row and rules out hash aggregation.
     """
-    return F.collate(name, "UNICODE_CI_AI")
+    name = F.col(name) if isinstance(name, str) else name
+    is_ascii = F.octet_length(name) == F.char_length(name)
+    plain = F.when(is_ascii, name).otherwise(F.translate(name, *_accent_translation()))
+    # Never null, or a join on the key would compute it a second time to filter nulls out.
+    return F.coalesce(F.lower(plain), F.lit(""))
 
 
 def message(*parts: Column | str) -> Column:

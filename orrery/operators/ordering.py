@@ -95,9 +95,6 @@ def with_preceding(
     It is null on a key's first row. ``order`` must be unique within a key, and the columns must
     not be null. Windows run inside blocks, and block totals carry over to the later blocks.
     """
-    group = [*keys, "_block"]
-    window = Window.partitionBy(*group).orderBy(order)
-    earlier = window.rowsBetween(Window.unboundedPreceding, -1)
     totals = {
         order: F.max(order),
         **{column: F.sum(column) for column in sums},
@@ -105,7 +102,10 @@ def with_preceding(
     }
 
     def climb(level: DataFrame, ladder: Sequence[Column]) -> DataFrame:
-        blocks = level.withColumn("_block", ladder[0])
+        group = [*keys, f"_block_{len(ladder)}"]
+        blocks = level.withColumn(group[-1], ladder[0])
+        window = Window.partitionBy(*group).orderBy(order)
+        earlier = window.rowsBetween(Window.unboundedPreceding, -1)
         values = {
             **{column: F.sum(column).over(earlier) for column in sums},
             **{column: F.lag(column).over(window) for column in lasts},

@@ -37,6 +37,12 @@ def endings(snapshots: str = "resultados", bodies: str = "corpos") -> str:
     )"""
 
 
+SNAPSHOT_SIZES = """(
+    SELECT num_simulacao, num_iteracao, coalesce(n, 0) AS size FROM resultados
+    LEFT JOIN (SELECT num_simulacao, num_iteracao, count(*) AS n FROM corpos GROUP BY ALL)
+        USING (num_simulacao, num_iteracao)
+)"""
+
 STATES = f"""
 states AS (
     SELECT *, {folded("nome_corpo")} AS body FROM corpos WHERE massa_corpo > 0

@@ -1,6 +1,6 @@
 """The per-snapshot totals and their trends in plain SQL."""
 
-from orrery.operators.states_sql import ANGULAR_MOMENTUM, KINETIC_ENERGY, STATES
+from orrery.operators.states_sql import ANGULAR_MOMENTUM, KINETIC_ENERGY, SNAPSHOT_SIZES, STATES
 
 SNAPSHOT_TOTALS = f"""
 WITH {STATES}
@@ -24,16 +24,16 @@ SELECT num_simulacao, min(num_iteracao) AS first_iteration, max(num_iteracao) AS
 FROM totals GROUP BY num_simulacao HAVING count(*) > 1
 """
 
-SURVIVAL_CURVE = """
+SURVIVAL_CURVE = f"""
 WITH shares AS (
     SELECT qtd_corpos_inicial // 100 * 100 AS size_band,
            (10 * num_iteracao // num_interacoes)::INT AS progress_tenth,
-           count(*) / qtd_corpos_inicial AS share
-    FROM simulacao JOIN resultados USING (num_simulacao)
-    JOIN corpos USING (num_simulacao, num_iteracao)
-    WHERE qtd_corpos_inicial > 0 AND num_interacoes > 0 AND num_iteracao BETWEEN 0 AND num_interacoes
-    GROUP BY num_simulacao, num_iteracao, qtd_corpos_inicial, num_interacoes
-    QUALIFY num_iteracao = max(num_iteracao) OVER (PARTITION BY num_simulacao, progress_tenth)
+           size / qtd_corpos_inicial AS share
+    FROM simulacao JOIN {SNAPSHOT_SIZES} USING (num_simulacao)
+    WHERE qtd_corpos_inicial > 0 AND num_interacoes > 0 AND size > 0
+      AND num_iteracao BETWEEN 0 AND num_interacoes
+    QUALIFY 1 = row_number() OVER (
+        PARTITION BY num_simulacao, progress_tenth ORDER BY num_iteracao DESC)
 )
 SELECT size_band, progress_tenth, count(*) AS runs, avg(share) AS mean_share,
        median(share) AS median_share

@@ -59,6 +59,19 @@ def compact_table(
     return Change(store).keep_only(table, kept).append(table, rows).publish()
 
 
+def superseded_files(spark: SparkSession, store: str) -> DataFrame:
+    """The data files in a store's folder that its newest version does not use, with their size.
+
+    No job deletes files, so readers of earlier versions are never disturbed. Remove these with
+    the tools of the file system once those readers are done and while no job is writing.
+    """
+    newest = open_store(spark, store)
+    reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
+    everything = reader.option("pathGlobFilter", "*.parquet").load(newest.root)
+    in_use = files.data_files(spark, newest.all_locations())
+    return everything.select("path", "length").join(in_use, "path", "left_anti")
+
+
 def _move(change: Change, runs: Lookup, origin: Table, to: Table, under: str | None) -> DataFrame:
     moved = runs.matching(files.rewrite_touched(change, origin, runs, runs.others))
     change.append(to, moved, under)

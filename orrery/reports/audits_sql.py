@@ -1,7 +1,7 @@
 """The audits in plain SQL."""
 
 from orrery.model import CALLS, REQUESTS, REVIEW_STORE, RUN_STORE
-from orrery.operators.states_sql import endings, folded
+from orrery.operators.states_sql import SNAPSHOT_SIZES, endings, folded
 
 _MEASURES = "massa_corpo, pos_x, pos_y, vel_x, vel_y, densidade_corpo"
 
@@ -70,13 +70,10 @@ LEFT JOIN resultados_finais USING (num_simulacao) LEFT JOIN missing USING (num_s
 LEFT JOIN extra USING (num_simulacao) LEFT JOIN controle_exportacao USING (num_simulacao)
 """
 
-RUN_COMPLETENESS = """
+RUN_COMPLETENESS = f"""
 WITH steps AS (
-    SELECT num_simulacao, num_iteracao, count(id_corpo) AS size,
-           num_iteracao - lag(num_iteracao) OVER run AS gap, size > lag(size) OVER run AS rose
-    FROM resultados LEFT JOIN corpos USING (num_simulacao, num_iteracao)
-    GROUP BY num_simulacao, num_iteracao
-    WINDOW run AS (PARTITION BY num_simulacao ORDER BY num_iteracao)
+    SELECT *, num_iteracao - lag(num_iteracao) OVER run AS gap, size > lag(size) OVER run AS rose
+    FROM {SNAPSHOT_SIZES} WINDOW run AS (PARTITION BY num_simulacao ORDER BY num_iteracao)
 )
 SELECT num_simulacao, count(size) AS snapshots, max(gap) AS largest_gap,
        count(*) FILTER (size = 0) AS empty_snapshots, count(*) FILTER (rose) AS rises,

@@ -206,7 +206,7 @@ def approx_distinct_bodies(spark: SparkSession, source: Source) -> DataFrame:
     identities = bodies.select(
         RUN,
         F.xxhash64(*SNAPSHOT).alias("snapshots"),
-        name_key(F.concat_ws(":", RUN, "nome_corpo")).alias("bodies"),
+        F.xxhash64(RUN, name_key("nome_corpo")).alias("bodies"),
     )
     counted = ("snapshots", "bodies")
     per_status = (

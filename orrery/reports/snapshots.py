@@ -37,7 +37,9 @@ def _with_motion(bodies: DataFrame) -> DataFrame:
 
 
 def _in_playback_order(bodies: DataFrame) -> DataFrame:
-    return bodies.orderBy(*SNAPSHOT, name_key("nome_corpo"), "id_corpo")
+    # As a column the key is computed once per row, as a sort expression once per comparison.
+    named = bodies.withColumn("body", name_key("nome_corpo"))
+    return named.orderBy(*SNAPSHOT, "body", "id_corpo").drop("body")
 
 
 def _asked_for(spark: SparkSession, source: Source, *columns: str) -> DataFrame:
@@ -46,15 +48,15 @@ def _asked_for(spark: SparkSession, source: Source, *columns: str) -> DataFrame:
     return requests.select(*columns).dropna().distinct()
 
 
-def _as_trajectories(bodies: DataFrame) -> DataFrame:
-    return bodies.select(
+def _as_trajectories(named: DataFrame) -> DataFrame:
+    return named.orderBy(*BODY, ITERATION, "id_corpo").select(
         "id_corpo",
         *SNAPSHOT,
         "nome_corpo",
         "pos_x",
         "pos_y",
         distance_from_origin().alias("distancia_origem"),
-    ).orderBy(RUN, name_key("nome_corpo"), ITERATION, "id_corpo")
+    )
 
 
 def snapshot_bodies(spark: SparkSession, source: Source, run: int, iteration: int) -> DataFrame:
@@ -71,8 +73,8 @@ def bodies_at_iteration(spark: SparkSession, source: Source) -> DataFrame:
 
 def trajectory(spark: SparkSession, source: Source, run: int, name: str) -> DataFrame:
     """The positions of one body through its run, however its name is spelled."""
-    bodies = read_table(spark, source, BODIES, run)
-    return _as_trajectories(bodies.where(name_key("nome_corpo") == name_key(F.lit(name))))
+    named = read_table(spark, source, BODIES, run).withColumn("body", name_key("nome_corpo"))
+    return _as_trajectories(named.where(F.col("body") == name_key(F.lit(name))))
 
 
 def body_trajectory(spark: SparkSession, source: Source) -> DataFrame:
@@ -105,12 +107,15 @@ def simulation_history(spark: SparkSession, source: Source, run: int | None = No
     return _in_playback_order(recorded_bodies(bodies, snapshots))
 
 
+def with_run_date(bodies: DataFrame, runs: DataFrame) -> DataFrame:
+    """The bodies of known runs, with the run's date, distance from the origin and speed."""
+    return _with_motion(bodies.join(runs, RUN).select(*BODIES.columns, "data_simulacao"))
+
+
 def bodies_enriched(spark: SparkSession, source: Source, run: int | None = None) -> DataFrame:
     """All body states of recorded snapshots, with their run's date, distance and speed."""
     runs, snapshots, bodies = read_tables(spark, source, RUNS, SNAPSHOTS, BODIES, run=run)
-    # Dating the snapshots first joins the fact table once, on a key that splits a long run.
-    dated = snapshots.join(runs.select(RUN, "data_simulacao"), RUN)
-    return _with_motion(bodies.join(dated, SNAPSHOT).select(*BODIES.columns, "data_simulacao"))
+    return with_run_date(recorded_bodies(bodies, snapshots), runs)
 
 
 def final_bodies(spark: SparkSession, source: Source, run: int | None = None) -> DataFrame:

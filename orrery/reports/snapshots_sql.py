@@ -1,7 +1,7 @@
 """The snapshot reports in plain SQL."""
 
 from orrery.model import REVIEW_DATA, RUN_STORE
-from orrery.operators.states_sql import DISTANCE, SPEED, endings, folded
+from orrery.operators.states_sql import DISTANCE, SNAPSHOT_SIZES, SPEED, endings, folded
 
 _MOTION = f"{DISTANCE} AS distancia_origem, {SPEED} AS velocidade_total"
 _ASKED = "asked AS (SELECT * FROM pedidos WHERE operacao = 'CONSULTAR')"
@@ -58,8 +58,7 @@ SELECT num_simulacao, data_simulacao, qtd_corpos_inicial, num_interacoes,
 FROM ({SIMULATION_OVERVIEW}) LEFT JOIN endings USING (num_simulacao)
 """
 
-BODIES_PER_ITERATION = """
-SELECT num_simulacao, num_iteracao, data_simulacao, count(id_corpo) AS qtd_corpos
-FROM resultados JOIN simulacao USING (num_simulacao)
-LEFT JOIN corpos USING (num_simulacao, num_iteracao) GROUP BY ALL
+BODIES_PER_ITERATION = f"""
+SELECT num_simulacao, num_iteracao, data_simulacao, size AS qtd_corpos
+FROM {SNAPSHOT_SIZES} JOIN simulacao USING (num_simulacao)
 """

@@ -41,9 +41,15 @@ class Store:
         return bool(self.paths.get(table.name))
 
     def locations(self, table: Table) -> list[str]:
-        """The table's files and folders. Paths without a scheme are relative to the store."""
-        paths = self.paths.get(table.name, [])
-        return [path if ":/" in path else f"{self.root}/{path}" for path in paths]
+        """The table's files and folders."""
+        return [self._resolve(path) for path in self.paths.get(table.name, [])]
+
+    def all_locations(self) -> list[str]:
+        return [self._resolve(path) for paths in self.paths.values() for path in paths]
+
+    def _resolve(self, path: str) -> str:
+        """Paths inside the store are kept relative, so that it can be moved or copied."""
+        return path if ":/" in path else f"{self.root}/{path}"
 
     def read(self, table: Table) -> DataFrame:
         """The table's rows; none if nothing was ever written to it."""
