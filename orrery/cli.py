@@ -36,7 +36,8 @@ _QUERY_MODULES = (
     *(snapshots, ledger, review, retention, monitoring, audits, raters),
     *(totals, orbits, encounters, trajectories, stability),
     *(calibration, similarity, prediction, classes, anomalies),
-    *(loading, export_dry_runs, rating, purge, cascades, upkeep, cycles, publishing, jobs, monitors),
+    *(loading, export_dry_runs, rating, purge, cascades, upkeep, cycles, publishing),
+    *(jobs, monitors),
 )
 
 _STORED_TABLES = {
@@ -55,9 +56,11 @@ _STORED_TABLES = {
 }
 
 
-def sql(spark: SparkSession, source: str, query: str, now: datetime) -> DataFrame:
+def sql(
+    spark: SparkSession, source: str, query: str, now: datetime, camel_case: bool = False
+) -> DataFrame:
     """Run a SQL query over the ten tables and five views."""
-    publishing.register_views(spark, source, now)
+    publishing.register_views(spark, source, now, camel_case)
     return spark.sql(query)
 
 
@@ -147,15 +150,20 @@ JOBS = {
 }
 
 
+def _is_query(function: Callable) -> bool:
+    signature = inspect.signature(function, eval_str=True)
+    reads_tables = list(signature.parameters)[1:2] in (["source"], ["folder"])
+    return reads_tables and signature.return_annotation is DataFrame
+
+
 def queries() -> dict[str, Callable[..., DataFrame]]:
-    """All reports and dry runs: the public functions of a session and a source or folder."""
+    """All reports and dry runs: the public functions from a source or folder to a DataFrame."""
     return {
         name: function
         for module in _QUERY_MODULES
         for name, function in inspect.getmembers(module, inspect.isfunction)
-        if function.__module__ == module.__name__
-        and not name.startswith("_")
-        and list(inspect.signature(function).parameters)[1:2] in (["source"], ["folder"])
+        if function.__module__ == module.__name__ and not name.startswith("_")
+        if _is_query(function)
     }
 
 

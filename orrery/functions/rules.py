@@ -50,7 +50,7 @@ def breaks_a_check(table: Table) -> Column:
 
 def field_faults(fields: Iterable[Field]) -> list[tuple[str, Column]]:
     """The ways in which values can fail to fit these columns, the most basic first."""
-    faults: dict[str, list[Column]] = {NULL_VALUE: [], NOT_FINITE: [], TOO_LONG: [], NOT_ALLOWED: []}
+    faults = {NULL_VALUE: [], NOT_FINITE: [], TOO_LONG: [], NOT_ALLOWED: []}
     for column in fields:
         value = F.col(column.name)
         if column.required:

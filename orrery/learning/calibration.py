@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from orrery.model import RATINGS, RUN
@@ -25,7 +25,7 @@ def conjugate_gradient(
     diagonal plus a remainder; ``off_diagonal`` multiplies the remainder with a vector of ``key``
     and ``value``. Returns ``key`` and ``x`` once no residual exceeds ``tolerance``.
 
-    The diagonal is the preconditioner. A pass writes one table and collects one row of sums, from
+    The diagonal is the preconditioner. A pass multiplies once and collects one row of sums, from
     which both step sizes follow.
     """
     state = system.selectExpr("key", "diagonal", "0D AS x", "target AS r", "target / diagonal AS p")
@@ -70,20 +70,19 @@ def calibrated_ratings(
     n, value = F.col("n"), F.col("value")
     excess = F.col("total") - mean * n
 
-    def per_run(rows: DataFrame, amount) -> DataFrame:
-        return rows.groupBy(RUN).agg((F.sum(amount) / (F.sum(n) + penalty)).alias("effect"))
+    def raters_with_effects(rows: DataFrame, amount: Column) -> GroupedData:
+        """Spread an amount over each run, and group the links by rater with that ``effect``."""
+        effect = F.sum(amount) / (F.sum(n) + penalty)
+        # As a table, the effects are broadcast if they are few; else a hot run can be split.
+        effects = written(rows.groupBy(RUN).agg(effect.alias("effect")))
+        return links.join(effects, RUN).groupBy("key")
 
     def through_runs(biases: DataFrame) -> DataFrame:
-        effects = per_run(links.join(biases, "key"), -n * value)
-        return links.join(effects, RUN).groupBy("key").agg(F.sum(n * F.col("effect")).alias("value"))
+        raters = raters_with_effects(links.join(biases, "key"), -n * value)
+        return raters.agg(F.sum(n * F.col("effect")).alias("value"))
 
-    system = (
-        links.join(per_run(links, excess), RUN)
-        .groupBy("key")
-        .agg(
-            (F.sum(n) + penalty).alias("diagonal"),
-            F.sum(excess - n * F.col("effect")).alias("target"),
-        )
+    system = raters_with_effects(links, excess).agg(
+        (F.sum(n) + penalty).alias("diagonal"), F.sum(excess - n * F.col("effect")).alias("target")
     )
     biases = conjugate_gradient(written(system), through_runs, tolerance * penalty)
     effect = F.sum(excess - n * F.col("x")) / (F.sum(n) + penalty)

@@ -31,7 +31,12 @@ _LARGEST_LOG = 309.0
 
 def describe_runs(bodies: DataFrame) -> DataFrame:
     """Four logarithms per run: of its body count, total mass, mean distance and mean speed."""
-    traits = [F.count("*"), F.sum("massa_corpo"), 1 + F.avg(distance_from_origin()), 1 + F.avg(speed())]
+    traits = [
+        F.count("*"),
+        F.sum("massa_corpo"),
+        1 + F.avg(distance_from_origin()),
+        1 + F.avg(speed()),
+    ]
     logarithms = (F.least(F.log10(trait), F.lit(_LARGEST_LOG)) for trait in traits)
     return bodies.where("massa_corpo > 0").groupBy(RUN).agg(*logarithms).toDF(RUN, *TRAITS)
 

@@ -63,6 +63,11 @@ class Table:
     def schema(self) -> str:
         return ", ".join(f"{column.name} {column.type}" for column in self.fields)
 
+    @property
+    def casts(self) -> list[str]:
+        """SQL expressions that select the table's columns, in order and with their types."""
+        return [f"CAST({column.name} AS {column.type}) AS {column.name}" for column in self.fields]
+
     @property
     def layout(self) -> list[str]:
         """The order of rows in files, which lets Parquet skip other runs and iterations."""

@@ -8,38 +8,33 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orrery.functions.clock import instant
+from orrery.functions.clock import instant, wall_clock
 from orrery.functions.rules import Cases, any_of
 from orrery.model import CLOCK, Field, Table
 
 
-def default_value(column: Field, now: datetime) -> Column:
-    value = instant(now) if column.default is CLOCK else F.lit(column.default)
+def default_value(column: Field, now: datetime | None) -> Column:
+    value = instant(now or wall_clock()) if column.default is CLOCK else F.lit(column.default)
     return value.cast(column.type)
 
 
-def conform(rows: DataFrame, table: Table, now: datetime) -> DataFrame:
+def conform(rows: DataFrame, table: Table, now: datetime | None = None) -> DataFrame:
     """Shape rows for a table. Defaults fill omitted columns, but never an explicit null."""
     given = set(rows.columns)
-    return rows.select(
-        [
-            F.col(column.name).cast(column.type)
-            if column.name in given
-            else default_value(column, now).alias(column.name)
-            for column in table.fields
-        ]
-    )
+    omitted = (column for column in table.fields if column.name not in given)
+    defaults = (default_value(column, now).alias(column.name) for column in omitted)
+    return rows.select("*", *defaults).selectExpr(table.casts)
 
 
-def violations(rows: DataFrame, cases: Cases, name: str) -> DataFrame:
-    """One row per input row and case that applies to it, with the case's label in ``name``.
+def violations(rows: DataFrame, cases: Cases) -> DataFrame:
+    """One row per input row and case that applies to it, with the case's label as ``fault``.
 
     Sound rows are filtered at the scan, so a clean row group costs only its statistics.
     """
     cases = list(cases)
     labels = F.array(*(F.when(condition, label) for label, condition in cases))
     offending = rows.where(any_of(condition for _, condition in cases))
-    return offending.withColumn(name, F.explode(labels)).where(F.col(name).isNotNull())
+    return offending.withColumn("fault", F.explode(labels)).where("fault IS NOT NULL")
 
 
 def repeated_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -16,17 +16,17 @@ EDGES_FOR_ONE_TASK = 200_000
 def connected_components(edges: DataFrame, seed: int = 0) -> DataFrame:
     """Give each ``node`` of the edges ``a``-``b`` a ``component``, which is one of its nodes.
 
-    Each pass lets every node follow its neighbour of lowest hash, which shrinks the graph by a
-    constant factor even where it is one long chain (Bögeholz, Brand and Todor, "In-database
-    connected component analysis", 2020). The labels are composed on the way back, so a giant
-    component never becomes a hot key. What is left below a fixed size is solved in one task.
+    Each pass lets every node follow the lowest hash among itself and its neighbours, which shrinks
+    the graph by a constant factor even where it is one long chain (Bögeholz, Brand and Todor,
+    "In-database connected component analysis", 2020). The labels are composed on the way back, so
+    a giant component never becomes a hot key. A remainder below a fixed size goes to one task.
     """
-    edges = written(edges.where("a != b").selectExpr("least(a, b) a", "greatest(a, b) b").distinct())
+    undirected = edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
+    edges = written(undirected.distinct())
     if edges.count() <= EDGES_FOR_ONE_TASK:
         return _components_in_one_task(edges)
-    neighbours = edges.selectExpr(
-        "inline(array((a AS n, a AS m), (a AS n, b AS m), (b AS n, a AS m), (b AS n, b AS m)))"
-    ).toDF("node", "neighbour")
+    either_end = F.explode(F.array("a", "b"))
+    neighbours = edges.withColumn("node", either_end).withColumn("neighbour", either_end)
     leaders = written(
         neighbours.groupBy("node").agg(
             F.min_by("neighbour", F.xxhash64(F.lit(seed), "neighbour")).alias("leader")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orrery.operators.changes import union_all
@@ -26,6 +26,16 @@ def rows_per_key(tables: Mapping[str, DataFrame], *keys: str) -> DataFrame:
     return tagged.groupBy(*keys).agg(*counts)
 
 
+def first_of_each(rows: DataFrame, keys: Sequence[str], order: Column | str) -> DataFrame:
+    """The first row of each group.
+
+    Spark keeps only each task's first row of a group before it shuffles, so a group may be of any
+    size. Unlike an aggregate, this passes wide rows through without rebuilding them.
+    """
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy(order))
+    return rows.withColumn("_place", place).where("_place = 1").drop("_place")
+
+
 def oversized_groups(rows: DataFrame, keys: Sequence[str], limit: int) -> Lookup:
     """The groups with more than ``limit`` rows, each with its ``group_rows``."""
     sizes = rows.groupBy(*keys).agg(F.count("*").alias("group_rows"))
@@ -55,19 +65,17 @@ def block_pairs(rows: DataFrame, keys: Sequence[str], identity: str, size: int)
     """
     oversized = oversized_groups(rows, keys, size)
     members = F.collect_list(F.struct(*(name for name in rows.columns if name not in keys)))
+    no_partner = F.when(F.lit(False), F.col("left")).alias("right")
     if not oversized.size:
-        blocks = rows.groupBy(*keys).agg(members.alias("left"))
-    else:
-        blocks = checkpointed(
-            oversized.left_join(rows)
-            .withColumn("_blocks", F.coalesce(F.ceil(F.col("group_rows") / size), F.lit(1)))
-            .withColumn("_block", F.pmod(F.xxhash64(identity), "_blocks"))
-            .groupBy(*keys, "_blocks", "_block")
-            .agg(members.alias("left"))
-        )
-    alone = blocks.select(*keys, "left", F.when(F.lit(False), F.col("left")).alias("right"))
-    if not oversized.size:
-        return alone
+        return rows.groupBy(*keys).agg(members.alias("left")).select("*", no_partner)
+    blocks = checkpointed(
+        oversized.left_join(rows)
+        .withColumn("_blocks", F.coalesce(F.ceil(F.col("group_rows") / size), F.lit(1)))
+        .withColumn("_block", F.pmod(F.xxhash64(identity), "_blocks"))
+        .groupBy(*keys, "_blocks", "_block")
+        .agg(members.alias("left"))
+    )
+    alone = blocks.select(*keys, "left", no_partner)
     earlier = blocks.where("_block < _blocks - 1").selectExpr(
         *keys, "_block AS _a", "explode(sequence(_block + 1, _blocks - 1)) AS _b", "left"
     )

@@ -2,6 +2,7 @@
 
 import sys
 from collections.abc import Iterable, Iterator, Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -90,9 +91,35 @@ def mass_over_distance(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray,
     return at_left, at_right
 
 
+class Blocks(NamedTuple):
+    """A column of blocks: all ``members`` in a row, and per block its size and its matrix."""
+
+    members: pa.StructArray
+    sizes: np.ndarray
+    matrices: list[np.ndarray]
+
+
+def unpack_blocks(column: pa.ListArray, fields: Sequence[str]) -> Blocks:
+    """Turn each block into a matrix with one row per field. A null block is an empty one."""
+    members, sizes = column.flatten(), column.value_lengths().fill_null(0).to_numpy()
+    matrix = np.stack([members.field(name) for name in fields])
+    return Blocks(members, sizes, np.split(matrix, np.cumsum(sizes)[:-1], axis=1))
+
+
+def fields_of_meetings(left: Blocks, right: Blocks) -> list[np.ndarray]:
+    """:func:`mass_over_distance` for the members of both sides. A lone block meets itself."""
+    fields = [
+        mass_over_distance(a, b) if b.size else (mass_over_distance(a, a)[0], np.empty(0))
+        for a, b in zip(left.matrices, right.matrices)
+    ]
+    return [np.concatenate(side) for side in zip(*fields)]
+
+
 def nearest_in_block(points: np.ndarray, count: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For points given as one row per dimension: the index and distance of each one's nearest
-    other point, then of its second nearest, and so on. Ties go to the lower index."""
+    """The index and distance of each point's nearest other point, then its second, and so on.
+
+    ``points`` has one row per dimension. Ties go to the lower index.
+    """
     distances = np.sqrt(sum(np.square(axis[:, None] - axis) for axis in points))
     np.fill_diagonal(distances, np.inf)
     rows = np.arange(len(distances))

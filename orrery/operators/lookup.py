@@ -12,45 +12,58 @@ from orrery.sources.folders import checkpointed
 BROADCAST_BYTES_SETTING = "spark.orrery.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 128 << 20
 
+# Up to so many keys are spelled out in the filter of a scan.
+LISTED_KEYS = 500
+
 _FIXED_WIDTH = {"bigint", "int", "double", "boolean", "timestamp_ntz"}
 _WORD_BYTES = 8
 _HASH_ENTRY_WORDS = 6
 
 
 class Lookup:
-    """Narrow rows keyed by whole numbers, computed once and measured.
+    """Narrow rows keyed by non-null whole numbers, computed once and measured.
 
     Spark cannot tell the size of an aggregate in advance, so it would shuffle the large table
     before finding that the other side is tiny. Here the rows are counted first. They are
-    broadcast only if they fit the byte limit, which is exact because every column has a fixed
-    width. Beyond it they join as a plain scan, the form in which adaptive execution can split
-    the partition of a hot key.
+    broadcast only if they fit the byte limit, which can be proven because every column has a
+    fixed width. Beyond it they join as a plain scan, the form in which adaptive execution can
+    split the partition of a hot key.
     """
 
     def __init__(self, rows: DataFrame, keys: Sequence[str]):
         self.keys = list(keys)
         self.rows = checkpointed(rows)
-        ranges = [F.struct(F.min(key), F.max(key)) for key in self.keys]
-        self.size, *self._ranges = self.rows.agg(F.count("*"), *ranges).first()
+        self.size, self._scan_filter = self._measure()
         self._side = F.broadcast(self.rows) if self._fits_broadcast() else self.rows
 
+    def _measure(self) -> tuple[int, str]:
+        """The number of rows, and a filter on the keys by which Parquet skips whole row groups."""
+        few = self.rows.select(self.keys).take(LISTED_KEYS + 1)
+        if not few:
+            return 0, "false"
+        if len(few) <= LISTED_KEYS:
+            size = len(few)
+            tests = [f"IN ({', '.join(map(str, sorted(set(values))))})" for values in zip(*few)]
+        else:
+            ends = (f"array(min({key}), max({key}))" for key in self.keys)
+            size, *ranges = self.rows.selectExpr("count(*)", *ends).first()
+            tests = [f"BETWEEN {low} AND {high}" for low, high in ranges]
+        return size, " AND ".join(f"{key} {test}" for key, test in zip(self.keys, tests))
+
     def _fits_broadcast(self) -> bool:
-        limit = self.rows.sparkSession.conf.get(
-            BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)
-        )
+        settings = self.rows.sparkSession.conf
+        limit = int(settings.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
         types = [column_type for _, column_type in self.rows.dtypes]
         row_bytes = _WORD_BYTES * (len(types) + len(self.keys) + _HASH_ENTRY_WORDS)
-        return set(types) <= _FIXED_WIDTH and self.size * row_bytes <= int(limit)
+        return set(types) <= _FIXED_WIDTH and self.size * row_bytes <= limit
 
-    def _in_range(self, table: DataFrame) -> DataFrame:
-        """Push the range of the keys down to the scan, which then skips whole row groups."""
-        for key, (low, high) in zip(self.keys, self._ranges):
-            table = table.where(F.col(key).between(low, high))
-        return table
+    def matching(self, table: DataFrame, stored_keys: bool = True) -> DataFrame:
+        """The table's rows that have one of the keys.
 
-    def matching(self, table: DataFrame) -> DataFrame:
-        """The table's rows that have one of the keys."""
-        return self._in_range(table).join(self._side, self.keys, "left_semi").select(table.columns)
+        Say if the keys are not stored but computed; a scan filter would only compute them again.
+        """
+        candidates = table.where(self._scan_filter) if stored_keys else table
+        return candidates.join(self._side, self.keys, "left_semi").select(table.columns)
 
     def others(self, table: DataFrame) -> DataFrame:
         """The table's rows that have none of the keys."""
@@ -59,7 +72,7 @@ class Lookup:
         return table.join(self._side, self.keys, "left_anti").select(table.columns)
 
     def inner_join(self, table: DataFrame) -> DataFrame:
-        return self._in_range(table).join(self._side, self.keys)
+        return table.where(self._scan_filter).join(self._side, self.keys)
 
     def left_join(self, table: DataFrame) -> DataFrame:
         """All rows of the table, with the looked-up columns null where there is no match."""

@@ -36,7 +36,8 @@ def numbered(
         offsets[index] = start - first_row
         start += size
     by_range = ",".join(f"{offsets.get(index, 0)}L" for index in range(max(offsets, default=0) + 1))
-    return ranges.withColumn(name, F.expr(f"_row + array({by_range})[_range]")).drop("_range", "_row")
+    number = F.expr(f"_row + array({by_range})[_range]")
+    return ranges.withColumn(name, number).drop("_range", "_row")
 
 
 def block_ladder(positions: DataFrame, keys: Sequence[str], order: str) -> list[Column]:

@@ -41,7 +41,7 @@ def _cells_between(low: Column, high: Column, side: float) -> Column:
 
 
 def _bounding_box() -> list[Column]:
-    return [bound(axis).alias(f"{bound.__name__}_{axis}") for axis in "xy" for bound in (F.min, F.max)]
+    return [F.expr(f"{end}({axis}) AS {end}_{axis}") for axis in "xy" for end in ("min", "max")]
 
 
 def _distance_to_box(x: Column, y: Column) -> Column:
@@ -111,7 +111,7 @@ def nearest_within(
     searches = (
         probes.withColumn("cell_x", _cells_between(x - reach, x + reach, side))
         .withColumn("cell_y", _cells_between(y - reach, y + reach, side))
-        .select(*keys, F.xxhash64("cell_x", "cell_y").alias("cell"), "id", x.alias("px"), y.alias("py"))
+        .selectExpr(*keys, "xxhash64(cell_x, cell_y) AS cell", "id", "x AS px", "y AS py")
     )
     compared = []
     while True:
@@ -143,7 +143,8 @@ def _divide_cells(
     # Of the targets at one position only the lowest id can win, so every crowd can be divided.
     divided = written(
         dense.inner_join(targets)
-        .groupBy(*keys, "cell", F.xxhash64("cell", division("x"), division("y")).alias("part"), x, y)
+        .withColumn("part", F.xxhash64("cell", division("x"), division("y")))
+        .groupBy(*keys, "cell", "part", x, y)
         .agg(F.min("target").alias("target"))
     )
     parts = written(
@@ -211,7 +212,8 @@ def gridded_groups(points: DataFrame, keys: Sequence[str], radius: float) -> Dat
         .join(cells.withColumnRenamed("node", "other"), cell)
         .drop(*cell)
     )
-    probes = members.join(adjacent, "node").where(_distance_to_box(F.col("x"), F.col("y")) <= radius)
+    near_the_other = _distance_to_box(F.col("x"), F.col("y")) <= radius
+    probes = members.join(adjacent, "node").where(near_the_other)
     reached = nearest_within(probes, members.withColumnRenamed("node", "other"), ["other"], radius)
     links = reached.join(members, "id").selectExpr("node AS a", "other AS b")
 

@@ -5,13 +5,13 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orrery.functions.text import name_key
 from orrery.model import ITERATION, RUN, SNAPSHOT
 from orrery.operators.constraints import orphans
-from orrery.operators.groups import Transform, by_group_size, oversized_groups
+from orrery.operators.groups import Transform, by_group_size, first_of_each, oversized_groups
 from orrery.operators.lookup import Lookup
 from orrery.operators.ordering import block_ladder
 from orrery.session import side_by_side
@@ -58,18 +58,12 @@ def _named(bodies: DataFrame) -> DataFrame:
     return bodies.where(F.col("massa_corpo") > 0).withColumn("body", name_key("nome_corpo"))
 
 
-def _newest(named: DataFrame, identity: Sequence[str]) -> DataFrame:
-    version = F.row_number().over(Window.partitionBy(*identity).orderBy(F.desc("id_corpo")))
-    return named.withColumn("_version", version).where("_version = 1").drop("_version")
-
-
 def current_states(bodies: DataFrame, within: Sequence[str] = SNAPSHOT) -> DataFrame:
     """Physically meaningful states: of positive mass, and only a body's newest stored version.
 
-    The added column ``body`` is the name as it is compared. Spark keeps only the best row per
-    body in each task before it shuffles, so any number of copies is harmless.
+    The added column ``body`` is the name as it is compared.
     """
-    return _newest(_named(bodies), [*within, "body"])
+    return first_of_each(_named(bodies), [*within, "body"], F.desc("id_corpo"))
 
 
 def per_snapshot(
@@ -107,4 +101,5 @@ def states_by_body(bodies: DataFrame) -> tuple[DataFrame, list[Column]]:
         named = named.unionByName(current_states(crowded.matching(bodies)))
     stretch = [*BODY, "_stretch"]
     placed = named.withColumn("_stretch", ladder[0]).repartition(*stretch)
-    return _newest(placed, [*stretch, ITERATION]), [F.col("_stretch"), *ladder[1:]]
+    states = first_of_each(placed, [*stretch, ITERATION], F.desc("id_corpo"))
+    return states, [F.col("_stretch"), *ladder[1:]]

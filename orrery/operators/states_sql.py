@@ -24,7 +24,7 @@ SPEED = "sqrt(vel_x * vel_x + vel_y * vel_y)"
 
 
 def endings(snapshots: str = "resultados", bodies: str = "corpos") -> str:
-    """``finals``, the bodies of final snapshots, and ``endings``, one row per run with snapshots."""
+    """``finals``, the bodies of final snapshots, and ``endings``, one row per recorded run."""
     return f"""
     last_snapshots AS (
         SELECT num_simulacao, max(num_iteracao) AS num_iteracao FROM {snapshots} GROUP BY ALL

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from orrery.functions.mechanics import GRAVITATIONAL_CONSTANT, kinetic_energy, magnitude
 from orrery.model import FINAL_BODIES, RUN
 from orrery.operators.groups import block_pairs
-from orrery.operators.kernels import mass_over_distance
+from orrery.operators.kernels import fields_of_meetings, unpack_blocks
 from orrery.operators.lookup import Lookup
 from orrery.operators.states import current_states
 from orrery.sources.folders import checkpointed
@@ -22,6 +22,7 @@ from orrery.sources.tables import Source, read_table
 BODIES_PER_BLOCK = 2048
 
 MOTION = ["id_corpo", "massa_corpo", "pos_x", "pos_y", "vel_x", "vel_y"]
+_POINT_MASS = ["pos_x", "pos_y", "massa_corpo"]
 
 
 def _final_states(spark: SparkSession, source: Source, run: int | None) -> DataFrame:
@@ -40,30 +41,17 @@ def final_total_energy(spark: SparkSession, source: Source, run: int | None = No
         )
     )
 
-    def unpack(blocks: pa.ListArray):
-        members = blocks.flatten()
-        points = np.stack([members.field(name) for name in ("pos_x", "pos_y", "massa_corpo")])
-        sizes = blocks.value_lengths().fill_null(0).to_numpy()
-        ends = np.cumsum(sizes)
-        return members, points, sizes, map(slice, (ends - sizes).tolist(), ends.tolist())
-
     def partial_potentials(batches):
         for batch in batches:
-            sides = unpack(batch["left"]), unpack(batch["right"])
-            (_, left, _, left_spans), (_, right, _, right_spans) = sides
-            at_left, at_right = np.empty(left.shape[1]), np.empty(right.shape[1])
-            for here, there in zip(left_spans, right_spans):
-                if there.start == there.stop:
-                    at_left[here], _ = mass_over_distance(left[:, here], left[:, here])
-                else:
-                    at_left[here], at_right[there] = mass_over_distance(left[:, here], right[:, there])
-            for (members, points, sizes, _), field in zip(sides, (at_left, at_right)):
+            sides = [unpack_blocks(batch[side], _POINT_MASS) for side in ("left", "right")]
+            for side, field in zip(sides, fields_of_meetings(*sides)):
+                mass = side.members.field("massa_corpo").to_numpy()
                 yield pa.record_batch(
                     {
-                        "id_corpo": members.field("id_corpo"),
-                        RUN: np.repeat(batch[RUN].to_numpy(), sizes),
-                        "kinetic_energy": members.field("kinetic"),
-                        "potential": -GRAVITATIONAL_CONSTANT * points[2] * field,
+                        "id_corpo": side.members.field("id_corpo"),
+                        RUN: np.repeat(batch[RUN].to_numpy(), side.sizes),
+                        "kinetic_energy": side.members.field("kinetic"),
+                        "potential": -GRAVITATIONAL_CONSTANT * mass * field,
                     }
                 )
 

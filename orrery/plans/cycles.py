@@ -8,14 +8,14 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from orrery.functions.clock import DEFAULT_NOW, RETENTION_DAYS
-from orrery.model import CALLS, REQUESTS, RUN
+from orrery.model import CALLS, FINAL_BODIES, RATINGS, REQUESTS, REVIEWED_RUNS, RUN
 from orrery.plans.export import export_runs, export_waiting, open_for_export
 from orrery.plans.loading import NEW_BODY, NEW_SNAPSHOT, load_calls, of_kind
 from orrery.plans.purge import purge
 from orrery.plans.rating import rate_delivery
-from orrery.reports.review import evaluated_runs
+from orrery.reports.review import body_figures, rating_figures, with_figures
 from orrery.sources.store import scratch_stores
-from orrery.sources.tables import read_delivery
+from orrery.sources.tables import read_delivery, read_tables
 
 
 def catch_up(
@@ -55,7 +55,8 @@ def run_nightly(
     for name, stage in stages.items():
         if review.marks.get(name) != now.isoformat():
             stage(marks={name: now.isoformat()})
-    return evaluated_runs(spark, review_store).select(
+    runs, bodies, ratings = read_tables(spark, review_store, REVIEWED_RUNS, FINAL_BODIES, RATINGS)
+    return with_figures(runs, body_figures(bodies), rating_figures(ratings)).select(
         RUN,
         "data_importacao",
         "status_avaliacao",

@@ -7,8 +7,8 @@ from orrery.reports.retention_sql import CUTOFF
 
 LOAD_AND_EXPORT_PENDING = f"""
 WITH {JUDGED_CALLS},
-all_snapshots AS (SELECT * FROM resultados UNION ALL SELECT num_simulacao, num_iteracao FROM opened),
-all_bodies AS (SELECT * FROM corpos UNION ALL BY NAME SELECT * FROM accepted WHERE tipo = 'CORPO'),
+all_snapshots AS (FROM resultados UNION ALL SELECT num_simulacao, num_iteracao FROM opened),
+all_bodies AS (FROM corpos UNION ALL BY NAME FROM accepted WHERE tipo = 'CORPO'),
 {verdicts("all_snapshots", "all_bodies")}
 SELECT num_simulacao, ultima_iteracao, coalesce(n, 0) AS qtd_corpos_finais, outcome
 FROM verdicts LEFT JOIN controle_exportacao USING (num_simulacao)

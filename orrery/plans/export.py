@@ -93,12 +93,14 @@ def plan_export(
     if registered is not None:
         ledger = ledger.unionByName(registered)
     if source.holds(ARCHIVED_RUNS):
-        runs = (headers if runs is None else runs).join(source.read(ARCHIVED_RUNS), RUN, "left_anti")
+        archived = source.read(ARCHIVED_RUNS)
+        runs = (headers if runs is None else runs).join(archived, RUN, "left_anti")
     if runs is not None:
         wanted = Lookup(runs.select(RUN).dropna().distinct(), [RUN])
         runs, snapshots = wanted.rows, wanted.matching(snapshots)
     final = final_snapshots(snapshots)
-    final_bodies = checkpointed(final.matching(source.read(BODIES)))
+    # The scan leaves a sliver in each of its many partitions; gather them into full ones.
+    final_bodies = checkpointed(final.matching(source.read(BODIES)).hint("rebalance", RUN))
     decision = checkpointed(decide(headers, final.rows, final_bodies, ledger, policy, runs))
     entries = ledger_entries(decision, now, policy)
     if registered is not None:
@@ -130,8 +132,7 @@ def copy_bodies(export: Export, review: Change) -> None:
             {"energia_total": kinetic_energy(), "momento_angular": angular_momentum()}
         )
     rewrite_touched(review, FINAL_BODIES, exported, exported.others)
-    # The scan leaves a sliver in each of its many partitions; gather them into full files.
-    review.append(FINAL_BODIES, conform(bodies, FINAL_BODIES, export.now).hint("rebalance", RUN))
+    review.append(FINAL_BODIES, conform(bodies, FINAL_BODIES, export.now))
 
 
 def record_history(export: Export, review: Change) -> None:

@@ -32,6 +32,16 @@ FAILED = "FAILED"
 EXPORTED = "EXPORTED"
 SKIPPED = "SKIPPED"
 
+# The exact texts that callers know, to be filled with the run number and its final body count.
+REPLIES = {
+    NOT_FOUND: "Erro ao exportar simulação %s",
+    NO_RESULTS: "Simulação %s ainda não possui resultados. Marcada como PENDENTE.",
+    TOO_FEW: "Simulação %s não exportada: apenas %s corpos finais (mínimo: 3)",
+    ALREADY_DONE: "Simulação %s já foi exportada com sucesso anteriormente.",
+    FAILED: "Erro ao exportar simulação %s",
+    EXPORTED: "Simulação %s exportada com sucesso! %s corpos exportados.",
+}
+
 
 class Note(Enum):
     """Ledger messages that are not a fixed text."""
@@ -161,18 +171,8 @@ def decide(
 
 def reply() -> Column:
     """The answer to whoever asked for the export, from the columns of a decision."""
-    run, count, outcome = F.col(RUN), F.col("qtd_corpos_finais"), F.col("outcome")
-    # The exact texts that callers know.
-    endings = {
-        NO_RESULTS: [" ainda não possui resultados. Marcada como PENDENTE."],
-        TOO_FEW: [" não exportada: apenas ", count, " corpos finais (mínimo: 3)"],
-        ALREADY_DONE: [" já foi exportada com sucesso anteriormente."],
-        EXPORTED: [" exportada com sucesso! ", count, " corpos exportados."],
-    }
-    return F.coalesce(
-        *(F.when(outcome == name, message("Simulação ", run, *end)) for name, end in endings.items()),
-        message("Erro ao exportar simulação ", run),
-    )
+    template = first_match((text, F.col("outcome") == outcome) for outcome, text in REPLIES.items())
+    return F.printf(template, F.col(RUN), F.col("qtd_corpos_finais"))
 
 
 def ledger_entries(decision: DataFrame, now: datetime, policy: ExportPolicy) -> DataFrame:

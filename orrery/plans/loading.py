@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,10 +22,13 @@ from orrery.model import (
     Table,
     optional,
 )
+from orrery.operators.constraints import conform
+from orrery.operators.groups import first_of_each
 from orrery.operators.lookup import Lookup
 from orrery.operators.ordering import highest, numbered
-from orrery.plans.receipts import REASON, receipts_since, unseen
-from orrery.sources.store import Change, Store, open_store, scratch_store
+from orrery.plans.receipts import REASON, receipts_since
+from orrery.session import side_by_side
+from orrery.sources.store import Change, Marks, Store, open_store, scratch_store
 from orrery.sources.tables import read_delivery, read_table
 
 NEW_RUN = "SIMULACAO"
@@ -76,7 +81,7 @@ def _named_snapshots(calls: DataFrame, runs: DataFrame, snapshots: DataFrame) ->
 
 
 def judge_calls(calls: DataFrame, runs: DataFrame, snapshots: DataFrame) -> DataFrame:
-    """Add ``reason``: the first constraint that a call breaks, or null if it is accepted.
+    """Each call once, with ``reason``: the first constraint it breaks, or null if it is accepted.
 
     A new run has no number until it is stored, so no call of the same delivery can refer to it.
     """
@@ -94,7 +99,8 @@ def judge_calls(calls: DataFrame, runs: DataFrame, snapshots: DataFrame) -> Data
         .when(of_kind(NEW_RUN), rules.first_match(_value_faults(RUNS)))
         .otherwise(rules.UNKNOWN_TYPE)
     )
-    informed = _named_snapshots(calls, runs, snapshots).left_join(calls)
+    once = first_of_each(calls, CALLS.key, "id_carga")
+    informed = _named_snapshots(calls, runs, snapshots).left_join(once)
     return informed.select(*calls.columns, reason.alias("reason"))
 
 
@@ -105,47 +111,60 @@ def _last_body_id(store: Store) -> int:
     return highest(store.read(BODIES).union(store.read(ARCHIVED_BODIES)), "id_corpo")
 
 
-def load_calls(calls: DataFrame, run_store: str, flawless: bool = False) -> DataFrame:
-    """Apply calls in the order of their numbers, all in one version of the store.
+def _with_new_ids(
+    judged: DataFrame, store: Store
+) -> tuple[DataFrame, dict[str | None, int], Marks]:
+    """Give accepted runs and bodies the next free ids, in call order.
 
-    Returns the calls that were new, each with its ``reason`` if it was rejected, and with the
-    ``num_simulacao`` or ``id_corpo`` that it was given. With ``flawless``, one rejected call
-    raises :class:`CallsRefused` and nothing is stored.
+    Also returns how many calls were accepted as each kind, with the rejected ones under ``None``,
+    and the marks by which the store remembers the ids that are now taken.
     """
-    store = open_store(calls.sparkSession, run_store)
-    fresh = unseen(calls, receipts_since(store, LOAD_RECEIPTS, calls), "id_carga")
-    snapshots = store.read(SNAPSHOTS).union(store.read(ARCHIVED_SNAPSHOTS))
-    judged = judge_calls(fresh, store.read(RUNS), snapshots).withColumn(
-        "accepted_as", F.when(F.col("reason").isNull(), F.col("tipo"))
-    )
-
     # One numbering serves all kinds: each kind is a stretch of it, shifted to the ids it needs.
     kind_order = F.array_position(F.lit(list(TARGETS)), F.col("accepted_as"))
     judged = numbered(judged, [kind_order, "id_carga"], "position")
-    stretches = judged.groupBy("accepted_as").agg(F.min("position"), F.count("*")).collect()
-    first = {kind: position for kind, position, _ in stretches}
-    size = {kind: count for kind, _, count in stretches}
-    if flawless and None in size:
-        raise CallsRefused(f"{size[None]} calls break a constraint")
+    stretches = judged.groupBy("accepted_as").agg(F.min("position"), F.count("*"))
+    stretches, last_run, last_body = side_by_side(
+        store.spark,
+        [stretches.collect, partial(highest, store.read(RUNS), RUN), partial(_last_body_id, store)],
+    )
+    starts = {kind: start for kind, start, _ in stretches}
+    sizes = {kind: size for kind, _, size in stretches}
 
     def ids_after(last: int, kind: str) -> Column:
-        return F.when(F.col("accepted_as") == kind, F.col("position") + (last + 1 - first[kind]))
-
-    change = Change(store)
-    judged = judged.withColumn("id_corpo", F.lit(None).cast("bigint"))
-    if NEW_RUN in size:
-        run_number = ids_after(highest(store.read(RUNS), RUN), NEW_RUN)
-        judged = judged.withColumn(RUN, F.coalesce(run_number, RUN))
-    if NEW_BODY in size:
-        last_body = _last_body_id(store)
-        judged = judged.withColumn("id_corpo", ids_after(last_body, NEW_BODY))
-        change.marks[_LAST_BODY_ID] = last_body + size[NEW_BODY]
-    for kind in size:
-        rows = judged.where(F.col("accepted_as").eqNullSafe(kind))
-        change.append(TARGETS.get(kind, LOAD_QUARANTINE), rows)
-    if size:
+        shift = last + 1 - starts.get(kind, 1)
+        return F.when(F.col("accepted_as") == kind, F.col("position") + shift)
+
+    ids = {
+        RUN: F.coalesce(ids_after(last_run, NEW_RUN), RUN),
+        "id_corpo": ids_after(last_body, NEW_BODY),
+    }
+    marks = {_LAST_BODY_ID: last_body + sizes.get(NEW_BODY, 0)}
+    return judged.withColumns(ids).drop("position"), sizes, marks
+
+
+def load_calls(calls: DataFrame, run_store: str, flawless: bool = False) -> DataFrame:
+    """Apply calls in the order of their numbers, all in one version of the store.
+
+    Columns that none of the calls needs may be left out. Returns the calls that were new, each
+    with its ``reason`` if it was rejected, and with the ``num_simulacao`` or ``id_corpo`` that it
+    was given. With ``flawless``, one rejected call raises :class:`CallsRefused` and nothing is
+    stored.
+    """
+    store, calls = open_store(calls.sparkSession, run_store), conform(calls, CALLS)
+    fresh = calls.join(receipts_since(store, LOAD_RECEIPTS, calls), "id_carga", "left_anti")
+    snapshots = store.read(SNAPSHOTS).union(store.read(ARCHIVED_SNAPSHOTS))
+    judged = judge_calls(fresh, store.read(RUNS), snapshots)
+    judged = judged.withColumn("accepted_as", F.when(F.col("reason").isNull(), F.col("tipo")))
+    judged, sizes, marks = _with_new_ids(judged, store)
+    if flawless and None in sizes:
+        raise CallsRefused(f"{sizes[None]} calls break a constraint")
+    if sizes:
+        change = Change(store, marks)
+        for kind in sizes:
+            rows = judged.where(F.col("accepted_as").eqNullSafe(kind))
+            change.append(TARGETS.get(kind, LOAD_QUARANTINE), rows)
         change.append(LOAD_RECEIPTS, judged).publish()
-    return judged.drop("accepted_as", "position")
+    return judged.drop("accepted_as")
 
 
 def load_delivery(
@@ -161,7 +180,7 @@ def accepted(kind: str) -> Column:
 
 
 def _dry_run(spark: SparkSession, folder: str, *kinds: str) -> tuple[DataFrame, Store]:
-    root = scratch_store(spark, folder, RUN_STORE)
+    root = scratch_store(spark, folder, {RUNS, *(TARGETS[kind] for kind in kinds)})
     loaded = load_calls(read_table(spark, folder, CALLS).where(of_kind(*kinds)), root)
     return loaded, open_store(spark, root)
 

@@ -37,7 +37,10 @@ judged AS (
 ),
 accepted AS (SELECT * FROM judged WHERE reason IS NULL)"""
 
-LOAD_FEED = f"WITH {JUDGED_CALLS} SELECT id_carga, tipo, reason FROM judged WHERE reason IS NOT NULL"
+LOAD_FEED = f"""
+WITH {JUDGED_CALLS}
+SELECT id_carga, tipo, reason FROM judged WHERE reason IS NOT NULL
+"""
 
 LOAD_SIMULATIONS = f"""
 WITH {JUDGED_CALLS}

@@ -6,7 +6,7 @@ import time
 from datetime import datetime
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orrery.functions.clock import DEFAULT_NOW, RETENTION_DAYS, retention_cutoff
@@ -23,6 +23,7 @@ from orrery.model import (
     Field,
     Table,
 )
+from orrery.operators.changes import delete_where
 from orrery.operators.constraints import conform
 from orrery.operators.files import clustered, file_count
 from orrery.operators.groups import rows_per_key
@@ -62,13 +63,16 @@ _PURGED = (
 )
 
 
-def _remove(change: Change, expired: Lookup) -> DataFrame:
-    """Write the five tables, compacted, without the runs. Returns one row of what went."""
+def _remove(change: Change, condition: Column) -> DataFrame:
+    """Write the five tables, compacted, without the matching runs. Returns a row of what went."""
     store = change.store
+    expired = Lookup(store.read(REVIEWED_RUNS).where(condition).select(RUN), [RUN])
 
     def rewrite(table: Table) -> None:
+        rows = store.read(table)
+        kept = expired.others(rows) if table.parent else delete_where(rows, condition)
         files = file_count(store.spark, store.locations(table))
-        change.replace(table, clustered(expired.others(store.read(table)), table, files))
+        change.replace(table, clustered(kept, table, files))
 
     def count() -> DataFrame:
         doomed = {name: expired.matching(store.read(table)) for name, table in _REMOVED.items()}
@@ -97,8 +101,7 @@ def purge(
     started = time.monotonic()
     store = open_store(spark, review_store)
     change = Change(store, marks)
-    expired = store.read(REVIEWED_RUNS).where(is_expired(now, days, protect)).select(RUN)
-    removed = _remove(change, Lookup(expired, [RUN]))
+    removed = _remove(change, is_expired(now, days, protect))
     log = PROTECTED_PURGE_LOG if protect else PURGE_LOG
     note = F.when(F.col("simulacoes_removidas") == 0, _NOTHING_EXPIRED)
     summary = removed.withColumns(

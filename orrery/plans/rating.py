@@ -70,7 +70,7 @@ def apply_ratings(
     """
     store = open_store(requests.sparkSession, review_store)
     reviewed = store.read(REVIEWED_RUNS)
-    requests = requests.where(F.col("operacao") == RATING_REQUEST)
+    requests = conform(requests, REQUESTS).where(F.col("operacao") == RATING_REQUEST)
     receipts = receipts_since(store, RATING_RECEIPTS, requests)
     judged = judge_requests(unseen(requests, receipts, "id_pedido"), reviewed, not two_way)
 
@@ -113,7 +113,8 @@ def rate_delivery(
     marks: Marks | None = None,
 ) -> DataFrame:
     """Apply a folder of rating requests to the review store and return the answer to each."""
-    return apply_ratings(read_delivery(spark, requests, REQUESTS), review_store, now, two_way, marks)
+    delivered = read_delivery(spark, requests, REQUESTS)
+    return apply_ratings(delivered, review_store, now, two_way, marks)
 
 
 def _dry_run(spark: SparkSession, folder: str, two_way: bool) -> tuple[DataFrame, Store]:

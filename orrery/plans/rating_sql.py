@@ -3,7 +3,8 @@
 
 def status_for(score: str) -> str:
     return f"""CASE WHEN {score} IN (4, 5) THEN 'INTERESSE_CIENTIFICO'
-                    WHEN {score} IN (2, 3) THEN 'EM_ANALISE' WHEN {score} = 1 THEN 'SEM_INTERESSE' END"""
+                    WHEN {score} IN (2, 3) THEN 'EM_ANALISE'
+                    WHEN {score} = 1 THEN 'SEM_INTERESSE' END"""
 
 
 def accepted_requests(reviewed: str = "simulacoes_avaliadas") -> str:

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orrery.model import Field, Table
+from orrery.operators.groups import first_of_each
 from orrery.sources.store import Store
 
 REASON = Field("reason", "string", required=False)
@@ -26,4 +27,4 @@ def receipts_since(store: Store, receipts: Table, calls: DataFrame) -> DataFrame
 
 def unseen(calls: DataFrame, receipts: DataFrame, key: str) -> DataFrame:
     """One copy of each call that has no receipt."""
-    return calls.dropDuplicates([key]).join(receipts, key, "left_anti")
+    return first_of_each(calls, [key], key).join(receipts, key, "left_anti")

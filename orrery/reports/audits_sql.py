@@ -6,7 +6,8 @@ from orrery.operators.states_sql import SNAPSHOT_SIZES, endings, folded
 _MEASURES = "massa_corpo, pos_x, pos_y, vel_x, vel_y, densidade_corpo"
 
 CHECK_RULES = " UNION ALL ".join(
-    f"SELECT '{table}' AS table_name, #1 AS row_id, '{rule}' AS rule_name FROM {table} WHERE {fault}"
+    f"""SELECT '{table}' AS table_name, #1 AS row_id, '{rule}' AS rule_name
+        FROM {table} WHERE {fault}"""
     for table, rule, fault in (
         ("simulacao", "chk_qtd_corpos", "qtd_corpos_inicial <= 0"),
         ("simulacao", "chk_num_interacoes", "num_interacoes <= 0"),
@@ -55,8 +56,12 @@ RECONCILE_STORES = f"""
 WITH {endings()},
 originals AS (SELECT num_simulacao, {_MEASURES} FROM finals),
 copies AS (SELECT num_simulacao, {_MEASURES} FROM corpos_finais),
-missing AS (SELECT num_simulacao, count(*) AS m FROM (FROM originals EXCEPT ALL FROM copies) GROUP BY 1),
-extra AS (SELECT num_simulacao, count(*) AS e FROM (FROM copies EXCEPT ALL FROM originals) GROUP BY 1)
+missing AS (
+    SELECT num_simulacao, count(*) AS m FROM (FROM originals EXCEPT ALL FROM copies) GROUP BY 1
+),
+extra AS (
+    SELECT num_simulacao, count(*) AS e FROM (FROM copies EXCEPT ALL FROM originals) GROUP BY 1
+)
 SELECT num_simulacao, ultima_iteracao AS source_iteration, num_iteracao AS copied_iteration,
        coalesce(m, 0) AS missing_bodies, coalesce(e, 0) AS extra_bodies,
        CASE WHEN num_simulacao NOT IN (SELECT num_simulacao FROM simulacao) THEN 'SOURCE_GONE'

@@ -18,6 +18,7 @@ RETRY_WAIT_MINUTES = 60
 
 _STATUS = "status_exportacao"
 _LAST_ATTEMPT = "data_ultima_tentativa"
+_RUN_IN_BRIEF = [RUN, "data_simulacao", "qtd_corpos_inicial"]
 _STANDING = [_STATUS, _LAST_ATTEMPT, "num_tentativas", "qtd_corpos_finais", "mensagem_erro"]
 
 
@@ -74,7 +75,7 @@ def pending_exports(spark: SparkSession, source: Source) -> DataFrame:
     return (
         _with_run(spark, source)
         .where(F.col(_STATUS) == PENDING)
-        .select(RUN, "data_simulacao", "qtd_corpos_inicial", _STATUS, "num_tentativas")
+        .select(*_RUN_IN_BRIEF, _STATUS, "num_tentativas")
         .orderBy("data_simulacao", RUN)
     )
 
@@ -83,7 +84,7 @@ def unexported_simulations(spark: SparkSession, source: Source) -> DataFrame:
     """The runs that still wait for an export, whether or not the ledger knows them."""
     return (
         waiting_runs(*read_tables(spark, source, RUNS, LEDGER))
-        .select(RUN, "data_simulacao", "qtd_corpos_inicial", "registered", _STATUS, "num_tentativas")
+        .select(*_RUN_IN_BRIEF, "registered", _STATUS, "num_tentativas")
         .orderBy("data_simulacao", RUN)
     )
 

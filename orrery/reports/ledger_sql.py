@@ -14,7 +14,8 @@ def hundredths(dividend: str, divisor: str) -> str:
 
 
 PREVIOUS_SIMULATION = """
-SELECT num_simulacao, lag(num_simulacao) OVER (ORDER BY num_simulacao) AS previous_run FROM simulacao
+SELECT num_simulacao, lag(num_simulacao) OVER (ORDER BY num_simulacao) AS previous_run
+FROM simulacao
 """
 
 EXPORT_STATUS = f"SELECT num_simulacao, data_simulacao, {_STANDING} FROM {_KNOWN}"

@@ -196,7 +196,8 @@ def approx_body_quantiles(
     return (
         profile.unpivot("states", list(measures), "measure", "values")
         .select("measure", "states", F.posexplode("values").alias("index", "value"))
-        .select("measure", F.lit(list(percents))[F.col("index")].alias("percent"), "states", "value")
+        .withColumn("percent", F.lit(list(percents))[F.col("index")])
+        .select("measure", "percent", "states", "value")
     )
 
 

@@ -42,13 +42,16 @@ def review_status_timeline(
         .where(has_valid_score())
         .selectExpr("id_avaliacao", RUN, "nota_interesse AS score", "score AS total", "1 AS count")
     )
-    replay = with_preceding(ratings, [RUN], "id_avaliacao", sums=["total", "count"], lasts=["score"])
+    replay = with_preceding(
+        ratings, [RUN], "id_avaliacao", sums=["total", "count"], lasts=["score"]
+    )
     previous = F.col("preceding_score")
+    before = F.when(previous.isNull(), PENDING).otherwise(rating_status(previous))
     mean = (F.col("preceding_total") + F.col("score")) / (F.col("preceding_count") + 1)
     return replay.select(
         "id_avaliacao",
         RUN,
-        F.when(previous.isNull(), PENDING).otherwise(rating_status(previous)).alias("status_before"),
+        before.alias("status_before"),
         rating_status(F.col("score")).alias("status_after"),
         F.coalesce(mean, "score").alias("running_mean"),
     )

@@ -7,7 +7,8 @@ CUTOFF = "TIMESTAMP '2024-01-25 00:00:00'"
 EXPIRED = f"SELECT * FROM {FIGURES} WHERE data_importacao < {CUTOFF}"
 UNPROTECTED = f"{EXPIRED} AND status_avaliacao NOT IN ('EM_ANALISE', 'INTERESSE_CIENTIFICO')"
 
-_AGED = f"num_simulacao, data_simulacao, data_importacao, {AGE}, qtd_corpos_finais, status_avaliacao"
+_AGED = f"""
+num_simulacao, data_simulacao, data_importacao, {AGE}, qtd_corpos_finais, status_avaliacao"""
 
 EXPIRED_SIMULATIONS = f"""
 SELECT num_simulacao, data_importacao, status_avaliacao,

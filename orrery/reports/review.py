@@ -58,8 +58,8 @@ def with_figures(runs: DataFrame, *figures: DataFrame) -> DataFrame:
     return runs.fillna(0, counts).withColumnRenamed(ITERATION, "iteracao_final")
 
 
-def evaluated_runs(
-    spark: SparkSession, source: Source, run: int | None = None, fan_out: bool = False
+def _evaluated_runs(
+    spark: SparkSession, source: Source, run: int | None, fan_out: bool
 ) -> DataFrame:
     """Each reviewed run with its final result and all body and rating figures.
 
@@ -93,7 +93,7 @@ def evaluated_overview(
 ) -> DataFrame:
     """The full view of reviewed runs: header, final result, stored bodies and ratings."""
     return (
-        evaluated_runs(spark, source, run, fan_out)
+        _evaluated_runs(spark, source, run, fan_out)
         .select(
             *REVIEWED_RUNS.columns,
             "iteracao_final",
@@ -110,7 +110,7 @@ def simulation_statistics(
     spark: SparkSession, source: Source, run: int | None = None, fan_out: bool = False
 ) -> DataFrame:
     """The mass and rating statistics of each reviewed run."""
-    return evaluated_runs(spark, source, run, fan_out).select(
+    return _evaluated_runs(spark, source, run, fan_out).select(
         *(column for column in REVIEWED_RUNS.columns if column != "tempo_interacoes"),
         "iteracao_final",
         "qtd_corpos_registrados",

@@ -90,7 +90,7 @@ def body_trajectory(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def lookup_simulation(spark: SparkSession, source: Source) -> DataFrame:
-    """For each run that a look-up request names, its number of rows in each table of both stores."""
+    """For each run that a look-up request names, its rows in each table of both stores."""
     declared = (*RUN_STORE, *REVIEW_DATA)
     wanted = Lookup(_asked_for(spark, source, RUN), [RUN])
     found = {

@@ -29,7 +29,8 @@ WITH {_ASKED}, wanted AS (SELECT DISTINCT num_simulacao FROM asked WHERE num_sim
 SIMULATION_HISTORY = "SELECT * FROM corpos SEMI JOIN resultados USING (num_simulacao, num_iteracao)"
 
 BODIES_ENRICHED = f"""
-SELECT b.*, data_simulacao, {_MOTION} FROM ({SIMULATION_HISTORY}) b JOIN simulacao USING (num_simulacao)
+SELECT b.*, data_simulacao, {_MOTION}
+FROM ({SIMULATION_HISTORY}) b JOIN simulacao USING (num_simulacao)
 """
 
 FINAL_BODIES = f"WITH {endings()} SELECT *, {_MOTION} FROM finals"

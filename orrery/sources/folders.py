@@ -65,8 +65,12 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """A path in the shared folder that nothing has used yet."""
-    return f"{shared_folder(spark).rstrip('/')}/orrery-{uuid.uuid4().hex}"
+    """Make a new folder inside the shared one. It lasts until the application ends."""
+    path = f"{shared_folder(spark).rstrip('/')}/orrery-{uuid.uuid4().hex}"
+    system, location = _locate(spark, path)
+    system.mkdirs(location)
+    system.deleteOnExit(location)
+    return path
 
 
 def checkpointed(rows: DataFrame) -> DataFrame:
@@ -81,6 +85,6 @@ def written(rows: DataFrame) -> DataFrame:
     Loops need this: a checkpoint inherits the estimated size of its plan, and that estimate is
     squared by every pass that joins a table to itself.
     """
-    path = scratch_folder(rows.sparkSession)
+    path = f"{scratch_folder(rows.sparkSession)}/rows"
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

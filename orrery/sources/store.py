@@ -15,7 +15,6 @@ from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from orrery.model import REVIEW_STORE, RUN_STORE, Table
 from orrery.session import side_by_side
@@ -60,8 +59,8 @@ def read_paths(spark: SparkSession, table: Table, paths: list[str]) -> DataFrame
     """Read Parquet files with the table's declared schema."""
     if paths:
         return spark.read.schema(table.schema).parquet(*paths)
-    blanks = [F.lit(None).cast(column.type).alias(column.name) for column in table.fields]
-    return spark.range(1).select(blanks).limit(0)
+    blanks = (f"CAST(NULL AS {column.type}) AS {column.name}" for column in table.fields)
+    return spark.sql(f"SELECT {', '.join(blanks)} LIMIT 0")
 
 
 def open_store(spark: SparkSession, root: str) -> Store:
@@ -75,8 +74,7 @@ def open_store(spark: SparkSession, root: str) -> Store:
 
 def write_parquet(table: Table, rows: DataFrame, path: str) -> None:
     """Write rows to a new folder with the table's columns, types and row order."""
-    typed = [f"CAST({column.name} AS {column.type}) AS {column.name}" for column in table.fields]
-    rows.selectExpr(*typed).sortWithinPartitions(*table.layout).write.parquet(path)
+    rows.selectExpr(table.casts).sortWithinPartitions(*table.layout).write.parquet(path)
 
 
 class Change:

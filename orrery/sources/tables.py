@@ -11,6 +11,7 @@ from orrery.model import RUN, Table
 from orrery.sources.store import read_paths, table_locations
 
 # A folder of tables, a store, a folder holding both stores, or DataFrames by table name.
+# DataFrames, from JDBC for example, are cast to the declared types.
 Source = str | Mapping[str, DataFrame]
 
 
@@ -23,7 +24,7 @@ def read_tables(
 ) -> list[DataFrame]:
     """Read tables from one version of a source, whole or only the rows of one run."""
     if isinstance(source, Mapping):
-        frames = [source[table.name].select(table.columns) for table in tables]
+        frames = [source[table.name].selectExpr(table.casts) for table in tables]
     else:
         locations = table_locations(spark, source, *tables)
         frames = [read_paths(spark, table, paths) for table, paths in zip(tables, locations)]

@@ -59,11 +59,11 @@ def replay(
     and resumes from its checkpoint, as a scheduled catch-up does.
     """
     spark = rows.sparkSession
-    folder = scratch_folder(spark)
+    inbox, checkpoint = scratch_folder(spark), scratch_folder(spark)
     shares = [part / deliveries for part in range(1, deliveries + 1)]
     cuts = rows.agg(F.percentile_approx(arrival, shares, 100)).first()[0] or [None]
     for after, up_to in pairwise([None, *cuts[:-1], None]):
         delivery = rows if after is None else rows.where(arrival > after)
         delivery = delivery if up_to is None else delivery.where(arrival <= up_to)
-        delivery.write.mode("append").parquet(f"{folder}/inbox")
-        start(read_inbox(spark, f"{folder}/inbox", table), f"{folder}/checkpoint").awaitTermination()
+        delivery.write.mode("append").parquet(inbox)
+        start(read_inbox(spark, inbox, table), checkpoint).awaitTermination()

@@ -116,7 +116,9 @@ def stream_export(spark: SparkSession, folder: str, now: datetime = DEFAULT_NOW)
     copied = review.read(FINAL_BODIES).groupBy(RUN).agg(F.count("*").alias("exported_bodies"))
     return (
         source.read(LEDGER)
-        .select(RUN, "status_exportacao", "data_ultima_tentativa", "num_tentativas", "qtd_corpos_finais")
+        .select(
+            RUN, "status_exportacao", "data_ultima_tentativa", "num_tentativas", "qtd_corpos_finais"
+        )
         .join(copied, RUN, "left")
         .fillna(0, ["exported_bodies"])
     )

@@ -20,8 +20,8 @@ closed AS (
     FROM verdicts
 )
 SELECT num_simulacao,
-       CASE WHEN result IN ('TOO_FEW', 'EXPORTED') THEN 'SUCESSO' WHEN result = 'FAILED' THEN 'FALHA'
-            ELSE 'PENDENTE' END AS status_exportacao,
+       CASE WHEN result IN ('TOO_FEW', 'EXPORTED') THEN 'SUCESSO'
+            WHEN result = 'FAILED' THEN 'FALHA' ELSE 'PENDENTE' END AS status_exportacao,
        if(result IS NULL, NULL, {NOW}) AS data_ultima_tentativa,
        if(result IN ('FAILED', 'EXPORTED'), 1, 0) AS num_tentativas,
        if(status_exportacao = 'SUCESSO', n, NULL) AS qtd_corpos_finais,

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -91,7 +93,8 @@ def start_progress(
     states: DataFrame, checkpoint: str, progress_store: str, every: str | None = None
 ) -> StreamingQuery:
     """Keep each run's newest iteration and its body count current, in any order of arrival."""
-    return consume(states, checkpoint, lambda *batch: advance_progress(*batch, progress_store), every)
+    advance = partial(advance_progress, progress_store=progress_store)
+    return consume(states, checkpoint, advance, every)
 
 
 def stream_feed_throughput(spark: SparkSession, folder: str) -> DataFrame:

@@ -179,7 +179,7 @@ def assert_matches_sql(frame, folder: str, query: str) -> None:
             if isinstance(value, float) and theirs[name] is not None:
                 # A centre of mass near the origin is what is left of terms that are far larger.
                 slack = 1e-3 if name.startswith("centre_") else 0
-                assert math.isclose(value, theirs[name], rel_tol=1e-9, abs_tol=slack), (ours, theirs)
+                assert math.isclose(value, theirs[name], rel_tol=1e-9, abs_tol=slack), (name, ours)
             else:
                 assert value == theirs[name], (ours, theirs)
 

@@ -46,8 +46,8 @@ def folder(tables):
 
 
 def contents(spark, run_store, review_store) -> list:
-    review = open_store(spark, review_store)
-    return [values(open_store(spark, run_store).read(LEDGER)), *map(values, map(review.read, REVIEW_DATA))]
+    source, review = open_store(spark, run_store), open_store(spark, review_store)
+    return [values(source.read(LEDGER)), *(values(review.read(table)) for table in REVIEW_DATA)]
 
 
 def test_a_retried_run_keeps_its_status_and_gets_no_doubled_bodies(spark, folder):
@@ -81,7 +81,8 @@ def test_a_strict_export_refreshes_sizes_but_derives_and_logs_nothing(spark, fol
     headers = values(review.read(REVIEWED_RUNS), RUN, "qtd_corpos_inicial", "status_avaliacao")
     assert headers == [(1, 300, "EM_ANALISE"), (2, 250, "PENDENTE")]
     assert values(review.read(FINAL_RESULTS)) == [(1, 10, 7200), (2, 10, 7200)]
-    assert values(review.read(FINAL_BODIES), "energia_total", "momento_angular") == [(None, None)] * 8
+    derived = values(review.read(FINAL_BODIES), "energia_total", "momento_angular")
+    assert derived == [(None, None)] * 8
     assert review.read(EXPORT_HISTORY).isEmpty()
     assert values(source.read(LEDGER), RUN) == [(1,), (3,)]
 
@@ -107,7 +108,9 @@ def test_a_restarted_night_repeats_no_finished_stage(spark, folder, published):
         cycles.run_nightly(spark, *stores, requests, NOW)
     for _ in range(2):
         report = cycles.run_nightly(spark, *stores, requests, NOW)
-    assert values(report, RUN, "status_avaliacao") == [(1, "EM_ANALISE"), (2, "INTERESSE_CIENTIFICO")]
+    statuses = values(report, RUN, "status_avaliacao")
+    assert statuses == [(1, "EM_ANALISE"), (2, "INTERESSE_CIENTIFICO")]
     source, review = (open_store(spark, root) for root in stores)
     assert values(source.read(LEDGER), RUN, "num_tentativas") == [(1, 2), (2, 1), (3, 1)]
-    assert [review.read(table).count() for table in (EXPORT_HISTORY, RATINGS, PURGE_LOG)] == [2, 1, 1]
+    appended = [review.read(table).count() for table in (EXPORT_HISTORY, RATINGS, PURGE_LOG)]
+    assert appended == [2, 1, 1]

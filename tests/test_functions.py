@@ -54,7 +54,7 @@ def test_names_ignore_case_and_accents_but_nothing_else(spark, one, other, same)
 
 
 def test_only_a_full_real_date_is_read(spark):
-    texts = ["2024-02-29", "2024-01-05 07:08:09", "2024", "2024-02-30", "05/01/2024", "2024-01-05\n"]
+    texts = ["2024-02-29", "2024-01-05 07:08:09", "2024", "2024-02-30", "5/1/2024", "2024-01-05\n"]
     parsed = evaluate(spark, *(clock.parse_run_date(F.lit(value)) for value in texts))
     assert parsed == (datetime(2024, 2, 29), datetime(2024, 1, 5, 7, 8, 9), None, None, None, None)
 

@@ -93,12 +93,21 @@ def test_ratings_are_stored_once_and_the_rest_quarantined(spark, stores):
 
 def test_views_answer_in_sql(spark, stores):
     register_views(spark, stores, WEEK_LATER)
-    best = spark.sql("SELECT num_simulacao, media_avaliacao FROM vw_simulacoes_interesse_cientifico")
+    best = spark.table("vw_simulacoes_interesse_cientifico").select(RUN, "media_avaliacao")
     assert best.collect() == [(4, 5.0), (2, 4.0), (5, 3.5)]
     waiting = spark.sql("SELECT num_simulacao, dias_desde_importacao FROM vw_simulacoes_pendentes")
     assert waiting.collect() == [(6, 7)]
 
 
+def test_sql_can_use_camel_case_names(spark, stores):
+    register_views(spark, stores, camel_case=True)
+    query = """
+        SELECT c.NumSimulacao, max(c.PosX) FROM vw_CorposCompleto c
+        JOIN Controle_Exportacao e ON e.NumSimulacao = c.NumSimulacao
+        WHERE e.NumTentativas = 0 GROUP BY 1"""
+    assert spark.sql(query).collect() == [(3, 2e11)]
+
+
 @pytest.mark.parametrize("fan_out, expected", [(False, (8, 2, 36e24)), (True, (16, 16, 72e24))])
 def test_ratings_multiply_body_figures_only_on_request(spark, stores, fan_out, expected):
     figures = review.simulation_statistics(spark, stores, run=5, fan_out=fan_out)

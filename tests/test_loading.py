@@ -1,7 +1,7 @@
 import pytest
 
 from orrery.model import BODIES, CALLS, RUN, RUN_STORE, RUNS, SNAPSHOTS
-from orrery.plans.loading import LOAD_QUARANTINE, CallsRefused, load_delivery
+from orrery.plans.loading import LOAD_QUARANTINE, CallsRefused, load_calls, load_delivery
 from orrery.sources.store import open_store, scratch_store
 from tests.support import body, call, run, snapshot, values, write_rows
 
@@ -19,7 +19,9 @@ DELIVERY = [
 
 @pytest.fixture
 def root(spark, tables):
-    folder = tables(simulacao=[run(7)], resultados=[snapshot(7, 0)], corpos=[body(7, 0, id_corpo=40)])
+    folder = tables(
+        simulacao=[run(7)], resultados=[snapshot(7, 0)], corpos=[body(7, 0, id_corpo=40)]
+    )
     return scratch_store(spark, folder, RUN_STORE)
 
 
@@ -35,10 +37,16 @@ def deliver(spark, root, tmp_path_factory):
 def test_each_table_grows_by_its_accepted_calls(spark, root, deliver):
     rejected = deliver(DELIVERY + DELIVERY[::2])
     store = open_store(spark, root)
-    assert rejected == [(1, "NO_PARENT"), (3, "NOT_POSITIVE"), (6, "DUPLICATE_KEY"), (7, "NO_PARENT")]
+    assert rejected == [
+        (1, "NO_PARENT"),
+        (3, "NOT_POSITIVE"),
+        (6, "DUPLICATE_KEY"),
+        (7, "NO_PARENT"),
+    ]
     assert values(store.read(RUNS), RUN, "data_simulacao")[1:] == [(8, "soon")]
     assert values(store.read(SNAPSHOTS)) == [(7, 0), (7, 5)]
-    assert values(store.read(BODIES), "id_corpo", "nome_corpo")[1:] == [(41, "First"), (42, "Second")]
+    bodies = values(store.read(BODIES), "id_corpo", "nome_corpo")
+    assert bodies == [(40, "Vega"), (41, "First"), (42, "Second")]
     assert values(store.read(LOAD_QUARANTINE), "id_carga", "nome_corpo")[0] == (1, "Too early")
 
 
@@ -57,6 +65,11 @@ def test_a_call_is_never_loaded_twice(spark, root, deliver):
     assert set(loaded.read(BODIES).inputFiles()) < set(store.read(BODIES).inputFiles())
 
 
+def test_calls_can_be_a_dataframe_with_only_the_columns_they_need(spark, root):
+    calls = spark.createDataFrame([{"id_carga": 1, "tipo": "SIMULACAO", **run(0)}])
+    assert values(load_calls(calls, root), RUN, "reason") == [(8, None)]
+
+
 def test_a_delivery_that_must_be_flawless_is_refused_whole(spark, root, deliver):
     before = open_store(spark, root)
     with pytest.raises(CallsRefused, match="4 calls"):

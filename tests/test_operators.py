@@ -54,6 +54,17 @@ def test_a_lookup_is_broadcast_only_within_the_limit(spark, settings, capsys, li
     assert [found for _, found in values(lookup.flag(table, "found"))] == [0, 0, 1, 1, 0]
 
 
+@pytest.mark.parametrize(
+    "keys, pushed", [(3, "In(id, [-7,0,7])"), (900, "GreaterThanOrEqual(id,-7), LessThanOrEqual")]
+)
+def test_the_keys_of_a_lookup_reach_the_scan(spark, tmp_path, capsys, keys, pushed):
+    spark.range(-10, 10).write.parquet(str(tmp_path / "table"))
+    lookup = Lookup(spark.range(keys).selectExpr("7 * id - 7 AS id"), ["id"])
+    found = lookup.matching(spark.read.parquet(str(tmp_path / "table")))
+    assert pushed in executed_plan(found, capsys)
+    assert (lookup.size, values(found)) == (keys, [(-7,), (0,), (7,)])
+
+
 def test_text_is_never_broadcast_since_its_size_is_unknown(spark, settings, capsys):
     settings({"spark.sql.autoBroadcastJoinThreshold": -1})
     lookup = Lookup(spark.range(2).withColumn("note", F.lit("of any length")), ["id"])
@@ -111,8 +122,9 @@ def test_block_pairs_meet_every_two_members_once_in_small_blocks(spark):
     members = spark.range(103).selectExpr("greatest(id div 2, 49) AS team", "id")
     meetings = groups.block_pairs(members, ["team"], "id", size=10)
     assert meetings.agg(F.max(F.size("left"))).first()[0] < 25
-    pairs = groups.member_pairs(meetings, "id").selectExpr("least(a.id, b.id)", "greatest(a.id, b.id)")
-    assert sorted(map(tuple, pairs.collect())) == [*itertools.combinations(range(100), 2), (100, 101)]
+    pairs = groups.member_pairs(meetings, "id").select("a.id", "b.id").collect()
+    found = sorted(tuple(sorted(pair)) for pair in pairs)
+    assert found == [*itertools.combinations(range(100), 2), (100, 101)]
 
 
 def test_components_of_long_chains(spark, monkeypatch):

@@ -14,6 +14,7 @@ from orrery.operators import kernels, proximity
 from tests.support import values
 
 RADIUS = 5.0
+COORDINATES = st.integers(-9, 9)
 SCHEMA = "plane bigint, id bigint, x double, y double"
 
 
@@ -85,7 +86,7 @@ def test_nearest_with_ties_to_the_lower_id(frame, points):
 
 @settings(deadline=None, database=None)
 @given(
-    places=st.lists(st.tuples(st.integers(0, 3), st.integers(-9, 9), st.integers(-9, 9)), min_size=1),
+    places=st.lists(st.tuples(st.integers(0, 3), COORDINATES, COORDINATES), min_size=1),
     batch_rows=st.integers(1, 12),
 )
 def test_sweep_does_not_depend_on_where_batches_end(places, batch_rows):

@@ -11,7 +11,17 @@ from orrery.model import RUN
 from orrery.operators.states_sql import DISTANCE, SPEED, folded
 from orrery.physics import encounters, totals, trajectories
 from orrery.reports import audits, ledger, monitoring, retention, review, snapshots
-from tests.support import ago, body, by_key, executed_plan, ledger_row, run, run_sql, snapshot, values
+from tests.support import (
+    ago,
+    body,
+    by_key,
+    executed_plan,
+    ledger_row,
+    run,
+    run_sql,
+    snapshot,
+    values,
+)
 
 
 @pytest.mark.parametrize(
@@ -39,8 +49,10 @@ def test_names_sort_and_match_whatever_their_spelling(spark, tables):
     names = ["Terra", "água", "Zeta", "Ébano", "bora"]
     states = [*(body(1, 5, name) for name in names), body(1, 0, "TÉRRA"), body(2, 0, "Terra")]
     folder = tables(resultados=[snapshot(1, 5)], corpos=states)
-    for found in (snapshots.snapshot_bodies(spark, folder, 1, 5), snapshots.simulation_history(spark, folder)):
-        assert [row.nome_corpo for row in found.collect()] == ["água", "bora", "Ébano", "Terra", "Zeta"]
+    one_snapshot = snapshots.snapshot_bodies(spark, folder, 1, 5)
+    for found in (one_snapshot, snapshots.simulation_history(spark, folder)):
+        listed = [row.nome_corpo for row in found.collect()]
+        assert listed == ["água", "bora", "Ébano", "Terra", "Zeta"]
     followed = snapshots.trajectory(spark, folder, 1, "terra").collect()
     assert [(row.num_iteracao, row.nome_corpo) for row in followed] == [(0, "TÉRRA"), (5, "Terra")]
 
@@ -123,7 +135,7 @@ def test_a_run_and_its_last_iteration_reach_the_scan(spark, odd, settings, capsy
     settings({"spark.sql.maxMetadataStringLength": 2000})
     plan = executed_plan(snapshots.final_body_count(spark, odd, run=13), capsys)
     (scan,) = (line for line in plan.splitlines() if "corpos.parquet" in line)
-    assert "EqualTo(num_simulacao,13)" in scan and "GreaterThanOrEqual(num_iteracao,10)" in scan
+    assert "EqualTo(num_simulacao,13)" in scan and "EqualTo(num_iteracao,10)" in scan
     assert scan.endswith("ReadSchema: struct<num_simulacao:bigint,num_iteracao:bigint>")
 
 
@@ -144,4 +156,5 @@ def test_a_run_and_its_last_iteration_reach_the_scan(spark, odd, settings, capsy
 def test_the_fact_table_is_shuffled_at_most_once(spark, sample, capsys, query, shuffles):
     plan = executed_plan(query(spark, sample), capsys)
     assert plan.count("- Exchange ") == shuffles
-    assert not any(word in plan for word in ("Cartesian", "NestedLoop", "SinglePartition", "EvalPython"))
+    for unwanted in ("Cartesian", "NestedLoop", "SinglePartition", "EvalPython"):
+        assert unwanted not in plan

@@ -106,7 +106,8 @@ def test_streamed_headers_export_as_one_batch_does(spark, odd, feed, tmp_path):
 
 
 def test_a_late_request_is_stored_but_does_not_set_the_status(spark, tables, feed):
-    root = scratch_store(spark, tables(simulacoes_avaliadas=[reviewed(1), reviewed(2)]), [REVIEWED_RUNS])
+    folder = tables(simulacoes_avaliadas=[reviewed(1), reviewed(2)])
+    root = scratch_store(spark, folder, [REVIEWED_RUNS])
     source = feed(
         REQUESTS,
         [
@@ -135,7 +136,7 @@ def test_throughput_counts_late_and_repeated_calls(spark, odd, feed, tmp_path):
 
 
 def test_progress_counts_a_snapshot_split_over_batches(spark, odd, feed, tmp_path):
-    source, root = feed(BODIES, shuffled_batches(rows_of(spark, odd, BODIES))), tmp_path / "progress"
+    source, root = feed(BODIES, shuffled_batches(rows_of(spark, odd, BODIES))), tmp_path / "store"
     run_with_a_repeated_batch(monitors, lambda: monitors.start_progress(*source, root))
     progress = open_store(spark, root).read(monitors.RUN_PROGRESS)
     assert_matches_sql(progress, odd, monitors_sql.STREAM_RUN_PROGRESS)

@@ -58,7 +58,8 @@ def test_compaction_splits_only_an_oversized_snapshot(fragmented, monkeypatch):
 def test_routine_compaction_leaves_large_files_alone(fragmented, monkeypatch):
     monkeypatch.setattr(files, "SMALL_FILE_BYTES", 80_000)
     store = Change(fragmented).append(BODIES, fragmented.read(BODIES).coalesce(1)).publish()
-    before, after = store.read(BODIES), upkeep.compact_table(store, BODIES, small_only=True).read(BODIES)
+    compacted = upkeep.compact_table(store, BODIES, small_only=True)
+    before, after = store.read(BODIES), compacted.read(BODIES)
     assert values(after) == values(before)
     assert len(after.inputFiles()) == 2
     assert len(set(after.inputFiles()) & set(before.inputFiles())) == 1
