@@ -21,7 +21,7 @@ _HASH_ENTRY_WORDS = 6
 
 
 class Lookup:
-    """Narrow rows keyed by non-null whole numbers, computed once and measured.
+    """Narrow rows keyed by whole numbers, computed once and measured. Null keys match nothing.
 
     Spark cannot tell the size of an aggregate in advance, so it would shuffle the large table
     before finding that the other side is tiny. Here the rows are counted first. They are
@@ -32,7 +32,7 @@ class Lookup:
 
     def __init__(self, rows: DataFrame, keys: Sequence[str]):
         self.keys = list(keys)
-        self.rows = checkpointed(rows)
+        self.rows = checkpointed(rows.dropna(subset=self.keys))
         self.size, self._scan_filter = self._measure()
         self._side = F.broadcast(self.rows) if self._fits_broadcast() else self.rows
 

@@ -96,7 +96,7 @@ def plan_export(
         archived = source.read(ARCHIVED_RUNS)
         runs = (headers if runs is None else runs).join(archived, RUN, "left_anti")
     if runs is not None:
-        wanted = Lookup(runs.select(RUN).dropna().distinct(), [RUN])
+        wanted = Lookup(runs.select(RUN).distinct(), [RUN])
         runs, snapshots = wanted.rows, wanted.matching(snapshots)
     final = final_snapshots(snapshots)
     # The scan leaves a sliver in each of its many partitions; gather them into full ones.

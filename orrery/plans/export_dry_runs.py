@@ -48,7 +48,7 @@ def export_decision(spark: SparkSession, source: Source) -> DataFrame:
     """Answer the export requests: what an export would do with each run, and the reply text."""
     requests, runs, snapshots, bodies, ledger = read_tables(spark, source, REQUESTS, *RUN_STORE)
     asked = requests.where(F.col("operacao") == EXPORT_REQUEST)
-    wanted = Lookup(asked.select(RUN).dropna().distinct(), [RUN])
+    wanted = Lookup(asked.select(RUN).distinct(), [RUN])
     final = final_snapshots(wanted.matching(snapshots))
     return decide(runs, final.rows, final.matching(bodies), ledger, STANDARD, wanted.rows).select(
         RUN, "outcome", "ultima_iteracao", "qtd_corpos_finais", reply().alias("resultado")

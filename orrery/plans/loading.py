@@ -72,7 +72,7 @@ def _named_snapshots(calls: DataFrame, runs: DataFrame, snapshots: DataFrame) ->
     applying the calls one after another.
     """
     first_call = F.min(F.when(of_kind(NEW_SNAPSHOT), F.col("id_carga"))).alias("first_call")
-    named = Lookup(calls.dropna(subset=SNAPSHOT).groupBy(SNAPSHOT).agg(first_call), SNAPSHOT)
+    named = Lookup(calls.groupBy(SNAPSHOT).agg(first_call), SNAPSHOT)
     facts = named.rows.join(runs.select(RUN, F.lit(True).alias("run_known")), RUN, "left").join(
         named.matching(snapshots).withColumn("stored", F.lit(True)), SNAPSHOT, "left"
     )

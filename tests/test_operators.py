@@ -46,7 +46,7 @@ def test_defaults_fill_omitted_columns_but_not_explicit_nulls(spark):
 @pytest.mark.parametrize("limit, join", [(1000, "BroadcastHashJoin"), (100, "SortMergeJoin")])
 def test_a_lookup_is_broadcast_only_within_the_limit(spark, settings, capsys, limit, join):
     settings({BROADCAST_BYTES_SETTING: limit, "spark.sql.autoBroadcastJoinThreshold": -1})
-    lookup = Lookup(spark.range(2, 7, 2), ["id"])
+    lookup = Lookup(spark.range(0, 7, 2).selectExpr("nullif(id, 0) AS id"), ["id"])
     table = spark.createDataFrame([(1,), (2,), (2,), (3,), (None,)], "id bigint")
     assert join in executed_plan(lookup.matching(table), capsys)
     assert values(lookup.matching(table)) == [(2,), (2,)]
