@@ -24,6 +24,7 @@ from orrery.plans import (
     publishing,
     purge,
     rating,
+    repairs,
     upkeep,
 )
 from orrery.reports import audits, ledger, monitoring, raters, retention, review, snapshots
@@ -36,7 +37,7 @@ _QUERY_MODULES = (
     *(snapshots, ledger, review, retention, monitoring, audits, raters),
     *(totals, orbits, encounters, trajectories, stability),
     *(calibration, similarity, prediction, classes, anomalies),
-    *(loading, export_dry_runs, rating, purge, cascades, upkeep, cycles, publishing),
+    *(loading, export_dry_runs, rating, purge, cascades, upkeep, repairs, cycles, publishing),
     *(jobs, monitors),
 )
 
@@ -74,6 +75,18 @@ def compact(spark: SparkSession, store: str, table: str, small_only: bool = Fals
     upkeep.compact_table(open_store(spark, store), _STORED_TABLES[table], small_only=small_only)
 
 
+def update(spark: SparkSession, store: str, table: str, where: str, assign: Sequence[str]) -> None:
+    """Change the rows that meet a SQL condition. An assignment reads column=expression."""
+    pairs = (assignment.split("=", 1) for assignment in assign)
+    values = {column.strip(): F.expr(expression) for column, expression in pairs}
+    repairs.update_rows(open_store(spark, store), _STORED_TABLES[table], F.expr(where), values)
+
+
+def delete_where(spark: SparkSession, store: str, table: str, where: str) -> None:
+    """Delete the rows that meet a SQL condition, with all rows that refer to them."""
+    repairs.delete_rows(open_store(spark, store), _STORED_TABLES[table], F.expr(where))
+
+
 def follow_calls(
     spark: SparkSession, inbox: str, checkpoint: str, run_store: str, every: str | None = None
 ) -> None:
@@ -135,6 +148,9 @@ JOBS = {
     "nightly": cycles.run_nightly,
     "delete": cascades.delete_requested,
     "renumber": cascades.renumber_requested,
+    "update": update,
+    "delete-where": delete_where,
+    "refresh": repairs.refresh_copies,
     "archive": upkeep.archive_settled,
     "restore": upkeep.restore_archived,
     "backfill": upkeep.backfill_physics,
@@ -174,6 +190,8 @@ def _option_settings(parameter: inspect.Parameter) -> dict:
     if bool in kinds:
         return {"action": "store_true"}
     settings = {"required": parameter.default is parameter.empty, "default": argparse.SUPPRESS}
+    if parameter.name == "table":
+        return {**settings, "choices": _STORED_TABLES}
     if DataFrame in kinds:
         return {**settings, "type": int, "nargs": "+", "help": "run numbers"}
     if typing.get_origin(parameter.annotation) is Sequence:
@@ -186,7 +204,10 @@ def _add_command(commands, name: str, function: Callable) -> None:
     command = commands.add_parser(name, help=text.partition("\n")[0], description=text)
     command.set_defaults(function=function)
     for parameter in list(inspect.signature(function, eval_str=True).parameters.values())[1:]:
-        command.add_argument(f"--{parameter.name.replace('_', '-')}", **_option_settings(parameter))
+        # Marks are how one job passes its progress to another; they are no option.
+        if parameter.name != "marks":
+            flag = f"--{parameter.name.replace('_', '-')}"
+            command.add_argument(flag, **_option_settings(parameter))
     command.add_argument("--output", help="write the whole result to this new Parquet folder")
     command.add_argument("--show", type=int, default=20, help="rows to print without --output")
 

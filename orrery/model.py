@@ -178,7 +178,8 @@ FINAL_BODIES = Table(
         *_BODY_STATE,
         *optional(Field("energia_total", "double"), Field("momento_angular", "double")),
     ),
-    key=["id_corpo"],
+    # Exported bodies keep their ids, which bodies imported in other ways may also have.
+    key=[RUN, "id_corpo"],
     checks={"chk_massa_final": "massa_corpo > 0", "chk_densidade_final": "densidade_corpo > 0"},
     parent=FINAL_RESULTS,
 )

@@ -117,6 +117,7 @@ def nearest_within(
     while True:
         cells = targets.groupBy(cell).agg(F.count("*").alias("targets"), *_bounding_box())
         dense = Lookup(cells.where(F.col("targets") > TARGETS_PER_CELL), cell)
+        # The hint spreads the comparisons over all tasks even where the targets are few.
         compared.append(searches.join(dense.others(targets).hint("merge"), cell))
         if not dense.size:
             break

@@ -99,8 +99,11 @@ def merger_lineage(
     bodies = read_table(spark, source, BODIES, run)
     lives = checkpointed(_last_sightings(bodies))
     run_ends = Lookup(lives.groupBy(RUN).agg(F.max("last_iteration").alias("run_end")), [RUN])
-    fates = run_ends.inner_join(lives).withColumn("survives", F.expr("last_iteration = run_end"))
-    vanished = fates.where("NOT survives").withColumn(ITERATION, F.col("last_iteration"))
+    vanished = (
+        run_ends.inner_join(lives)
+        .where("last_iteration < run_end")
+        .withColumnRenamed("last_iteration", ITERATION)
+    )
 
     moments = Lookup(vanished.select(SNAPSHOT).distinct(), SNAPSHOT)
     bystanders = (
@@ -113,7 +116,7 @@ def merger_lineage(
         nearest_within(vanished, bystanders, SNAPSHOT, metres).select("id", "nearest")
     )
     chains = follow_to_roots(absorbers.toDF("node", "parent")).withColumnRenamed("node", "id")
-    # A root that vanished with no absorber is the rarer kind, so those are looked up.
+    # A root has no absorber, so it has either survived or vanished without one.
     lost = Lookup(vanished.join(absorbers, "id", "left_anti").selectExpr("id AS root"), ["root"])
     traced = (
         lives.join(absorbers, "id", "left")

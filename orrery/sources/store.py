@@ -54,6 +54,10 @@ class Store:
         """The table's rows; none if nothing was ever written to it."""
         return read_paths(self.spark, table, self.locations(table))
 
+    def frames(self, tables: Iterable[Table]) -> dict[str, DataFrame]:
+        """These tables by name, which is a source for any report."""
+        return {table.name: self.read(table) for table in tables}
+
 
 def read_paths(spark: SparkSession, table: Table, paths: list[str]) -> DataFrame:
     """Read Parquet files with the table's declared schema."""

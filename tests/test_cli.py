@@ -13,7 +13,11 @@ def test_a_session_at_the_command_line(spark, odd, tmp_path, capsys):
     cli.main(f"query export_status --source {tmp_path} --run 0 --output {tmp_path}/out".split())
     assert values(spark.read.parquet(f"{tmp_path}/out"), "status_exportacao") == [("SUCESSO",)]
 
-    query = "SELECT max(data_importacao) FROM vw_simulacoes_completas"
+    edit = ["--store", f"{tmp_path}/review", "--table", "simulacoes_avaliadas", "--where"]
+    assignments = ["tempo_interacoes = 6 * 7", "qtd_corpos_inicial = qtd_corpos_inicial + 1"]
+    cli.main(["update", *edit, "num_simulacao = 0", "--assign", *assignments])
+    cli.main(["delete-where", *edit, "tempo_interacoes != 42"])
+    query = "SELECT min(data_importacao) FROM vw_simulacoes_completas"
     cli.main(["sql", "--source", str(tmp_path), "--query", query])
     assert "2024-03-01 12:00:00" in capsys.readouterr().out
 
