@@ -17,6 +17,9 @@ TARGET_FILE_BYTES = 256 << 20
 SMALL_FILE_BYTES = 16 << 20
 MAX_ROWS_KEPT_TOGETHER = 100_000
 
+_A_FEW_FILES = 8
+_LEAST_FILE_BYTES = 1 << 20
+
 
 def plain_path(uri: str) -> str:
     """A file's URI in the spelling that stores use."""
@@ -41,7 +44,7 @@ def rewrite_touched(change: Change, table: Table, keys: Lookup, edit: Transform)
     touched: set[str] = set()
     if keys.size and store.holds(table):
         stored = store.read(table)
-        hits = keys.matching(stored.select(*keys.keys, "_metadata.file_path"))
+        hits = keys.matching(stored.select(*keys.keys, "_metadata.file_path").distinct())
         touched = {plain_path(row[0]) for row in hits.select("file_path").distinct().collect()}
     before = read_paths(store.spark, table, sorted(touched))
     if touched:
@@ -56,11 +59,11 @@ def rewrite_touched(change: Change, table: Table, keys: Lookup, edit: Transform)
 def file_count(spark: SparkSession, paths: list[str], file_bytes: int = TARGET_FILE_BYTES) -> int:
     """How many files of about ``file_bytes`` the data at these paths needs.
 
-    Where that would leave cores idle there are more, as long as they do not become small.
+    A modest table gets a few smaller files instead. They cost a reader nothing, and spare one
+    task the whole write.
     """
     total = data_files(spark, paths).agg(F.sum("length")).first()[0] or 0
-    for_all_cores = min(spark.sparkContext.defaultParallelism, total // (2 * SMALL_FILE_BYTES))
-    return max(1, math.ceil(total / file_bytes), for_all_cores)
+    return max(1, math.ceil(total / file_bytes), min(_A_FEW_FILES, total // _LEAST_FILE_BYTES))
 
 
 def clustered(rows: DataFrame, table: Table, files: int) -> DataFrame:

@@ -60,6 +60,9 @@ class Lookup:
     def matching(self, table: DataFrame, stored_keys: bool = True) -> DataFrame:
         """The table's rows that have one of the keys.
 
+        Pass an aggregate rather than its input: Spark moves the filter and a broadcast join below
+        it, and otherwise shuffles only aggregated rows.
+
         Say if the keys are not stored but computed; a scan filter would only compute them again.
         """
         candidates = table.where(self._scan_filter) if stored_keys else table

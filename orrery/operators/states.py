@@ -22,20 +22,21 @@ BODY = [RUN, "body"]
 CROWDED_SNAPSHOT_ROWS = 8192
 
 
-def final_snapshots(snapshots: DataFrame) -> Lookup:
-    """Each run's highest recorded iteration.
+def final_snapshots(snapshots: DataFrame, runs: Lookup | None = None) -> Lookup:
+    """The highest recorded iteration of some runs, by default of all.
 
     The snapshot table decides, not the bodies: a final snapshot may be empty, and bodies may
     arrive for an iteration that was never recorded.
     """
-    return Lookup(snapshots.groupBy(RUN).agg(F.max(ITERATION).alias(ITERATION)), SNAPSHOT)
+    final = snapshots.groupBy(RUN).agg(F.max(ITERATION).alias(ITERATION))
+    return Lookup(final if runs is None else runs.matching(final), SNAPSHOT)
 
 
 def final_counts(snapshots: DataFrame, bodies: DataFrame) -> DataFrame:
     """``ultima_iteracao`` and ``qtd_corpos_finais`` of every run that has a snapshot."""
     final = final_snapshots(snapshots)
-    counts = final.matching(bodies).groupBy(RUN).count()
-    return final.rows.join(counts, RUN, "left").select(
+    counts = final.matching(bodies.groupBy(SNAPSHOT).count())
+    return final.rows.join(counts, SNAPSHOT, "left").select(
         RUN,
         F.col(ITERATION).alias("ultima_iteracao"),
         F.coalesce("count", F.lit(0)).alias("qtd_corpos_finais"),

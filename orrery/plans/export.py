@@ -95,13 +95,11 @@ def plan_export(
     if source.holds(ARCHIVED_RUNS):
         archived = source.read(ARCHIVED_RUNS)
         runs = (headers if runs is None else runs).join(archived, RUN, "left_anti")
-    if runs is not None:
-        wanted = Lookup(runs.select(RUN).distinct(), [RUN])
-        runs, snapshots = wanted.rows, wanted.matching(snapshots)
-    final = final_snapshots(snapshots)
+    wanted = None if runs is None else Lookup(runs.select(RUN).distinct(), [RUN])
+    final = final_snapshots(snapshots, wanted)
     # The scan leaves a sliver in each of its many partitions; gather them into full ones.
     final_bodies = checkpointed(final.matching(source.read(BODIES)).hint("rebalance", RUN))
-    decision = checkpointed(decide(headers, final.rows, final_bodies, ledger, policy, runs))
+    decision = checkpointed(decide(headers, final.rows, final_bodies, ledger, policy, wanted))
     entries = ledger_entries(decision, now, policy)
     if registered is not None:
         entries = replace_by_key(registered, entries, [RUN])

@@ -49,8 +49,8 @@ def export_decision(spark: SparkSession, source: Source) -> DataFrame:
     requests, runs, snapshots, bodies, ledger = read_tables(spark, source, REQUESTS, *RUN_STORE)
     asked = requests.where(F.col("operacao") == EXPORT_REQUEST)
     wanted = Lookup(asked.select(RUN).distinct(), [RUN])
-    final = final_snapshots(wanted.matching(snapshots))
-    return decide(runs, final.rows, final.matching(bodies), ledger, STANDARD, wanted.rows).select(
+    final = final_snapshots(snapshots, wanted)
+    return decide(runs, final.rows, final.matching(bodies), ledger, STANDARD, wanted).select(
         RUN, "outcome", "ultima_iteracao", "qtd_corpos_finais", reply().alias("resultado")
     )
 

@@ -23,6 +23,7 @@ from orrery.model import (
     RUN,
     SUCCESS,
 )
+from orrery.operators.lookup import Lookup
 
 NOT_FOUND = "NOT_FOUND"
 NO_RESULTS = "NO_RESULTS"
@@ -122,7 +123,7 @@ def decide(
     final_bodies: DataFrame,
     ledger: DataFrame,
     policy: ExportPolicy,
-    wanted: DataFrame | None = None,
+    wanted: Lookup | None = None,
 ) -> DataFrame:
     """Give each wanted run, by default every run, its ``outcome``.
 
@@ -144,7 +145,7 @@ def decide(
         {"data_simulacao": parse_run_date(F.col("data_simulacao")), "found": F.lit(True)}
     ).join(endings, RUN, "left")
     if wanted is not None:
-        candidates = wanted.join(candidates, RUN, "left")
+        candidates = wanted.rows.join(candidates, RUN, "left")
     broken_rules = all_matches(
         [
             ("chk_data_simulacao", F.col("data_simulacao").isNull()),

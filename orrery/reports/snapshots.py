@@ -93,12 +93,10 @@ def lookup_simulation(spark: SparkSession, source: Source) -> DataFrame:
     """For each run that a look-up request names, its rows in each table of both stores."""
     declared = (*RUN_STORE, *REVIEW_DATA)
     wanted = Lookup(_asked_for(spark, source, RUN), [RUN])
-    found = {
-        table.name: wanted.matching(rows.select(RUN))
-        for table, rows in zip(declared, read_tables(spark, source, *declared))
-    }
-    counts = wanted.rows.join(rows_per_key(found, RUN), RUN, "left").fillna(0, list(found))
-    return counts.unpivot(RUN, list(found), "table_name", "row_count")
+    names = [table.name for table in declared]
+    counts = rows_per_key(dict(zip(names, read_tables(spark, source, *declared))), RUN)
+    found = wanted.rows.join(wanted.matching(counts), RUN, "left").fillna(0, names)
+    return found.unpivot(RUN, names, "table_name", "row_count")
 
 
 def simulation_history(spark: SparkSession, source: Source, run: int | None = None) -> DataFrame:

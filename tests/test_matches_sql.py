@@ -2,6 +2,7 @@
 
 import importlib
 import importlib.util
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -24,11 +25,27 @@ QUERIES = queries()
 STATEMENTS = {name: sql for name, query in QUERIES.items() if (sql := _statement(query))}
 
 
-@pytest.mark.parametrize("data", ["sample", "odd", "empty"])
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_query_matches_sql(spark, request, name, data):
-    folder = request.getfixturevalue(data)
-    assert_matches_sql(QUERIES[name](spark, folder), folder, STATEMENTS[name])
+@pytest.fixture(scope="class")
+def comparisons(spark, request):
+    """Start the selected comparisons a few at a time; alone, each leaves most cores idle."""
+
+    def compare(name: str, folder: str) -> None:
+        assert_matches_sql(QUERIES[name](spark.newSession(), folder), folder, STATEMENTS[name])
+
+    pool, started = ThreadPoolExecutor(4), {}
+    for test in request.session.items:
+        if test.cls is request.cls:
+            name, data = test.callspec.params["name"], test.callspec.params["data"]
+            started[name, data] = pool.submit(compare, name, request.getfixturevalue(data))
+    yield started
+    pool.shutdown(cancel_futures=True)
+
+
+class TestEveryQuery:
+    @pytest.mark.parametrize("data", ["sample", "odd", "empty"])
+    @pytest.mark.parametrize("name", STATEMENTS)
+    def test_matches_sql(self, comparisons, name, data):
+        comparisons[name, data].result()
 
 
 @pytest.mark.parametrize(
