@@ -18,6 +18,7 @@ def wall_clock() -> datetime:
 
 
 def instant(moment: datetime) -> Column:
+    """A literal that, unlike ``lit(moment)``, passes through no time zone."""
     return F.lit(moment.isoformat(sep=" ")).cast("timestamp_ntz")
 
 

@@ -252,6 +252,7 @@ REQUESTS = Table(
     key=["id_pedido"],
 )
 
+FEEDS = (CALLS, REQUESTS)
 RUN_STORE = (RUNS, SNAPSHOTS, BODIES, LEDGER)
 REVIEW_DATA = (REVIEWED_RUNS, FINAL_RESULTS, FINAL_BODIES, EXPORT_HISTORY, RATINGS)
 REVIEW_STORE = (*REVIEW_DATA, PURGE_LOG)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from posixpath import dirname
 from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from orrery.model import Table
 from orrery.operators.groups import Transform, oversized_groups
 from orrery.operators.lookup import Lookup
-from orrery.sources.store import Change, read_paths
+from orrery.sources.store import Change, Store, read_paths
 
 TARGET_FILE_BYTES = 256 << 20
 SMALL_FILE_BYTES = 16 << 20
@@ -43,19 +44,26 @@ def rewrite_touched(change: Change, table: Table, keys: Lookup, edit: Transform)
     store = change.store
     touched: set[str] = set()
     if keys.size and store.holds(table):
-        stored = store.read(table)
-        hits = keys.matching(stored.select(*keys.keys, "_metadata.file_path").distinct())
-        touched = {plain_path(row[0]) for row in hits.select("file_path").distinct().collect()}
+        contents = store.read(table).select(*keys.keys, "_metadata.file_path").distinct()
+        hits = keys.matching(contents).select("file_path").distinct()
+        touched = {plain_path(row.file_path) for row in hits.collect()}
     before = read_paths(store.spark, table, sorted(touched))
     if touched:
-        opened = {path.rpartition("/")[0] for path in touched}
-        whole = set(store.locations(table)) - opened
-        files = map(plain_path, stored.inputFiles())
-        siblings = {path for path in files if path.rpartition("/")[0] in opened}
-        change.keep_only(table, sorted((whole | siblings) - touched)).append(table, edit(before))
+        change.keep_only(table, _paths_without(store, table, touched)).append(table, edit(before))
     return before
 
 
+def _paths_without(store: Store, table: Table, dropped: set[str]) -> list[str]:
+    """The table's paths less some files. A folder that loses a file is listed file by file."""
+    locations = set(store.locations(table))
+    opened = {dirname(path) for path in dropped - locations}
+    if not opened <= locations:
+        raise ValueError(f"{table.name} has files in nested folders; publish it as a store first")
+    files = map(plain_path, store.read(table).inputFiles())
+    siblings = {path for path in files if dirname(path) in opened}
+    return sorted((locations - opened | siblings) - dropped)
+
+
 def file_count(spark: SparkSession, paths: list[str], file_bytes: int = TARGET_FILE_BYTES) -> int:
     """How many files of about ``file_bytes`` the data at these paths needs.
 

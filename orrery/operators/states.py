@@ -52,6 +52,7 @@ def unrecorded_snapshots(bodies: DataFrame, snapshots: DataFrame) -> Lookup:
 
 
 def recorded_bodies(bodies: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """The bodies whose snapshot is in the snapshot table."""
     return unrecorded_snapshots(bodies, snapshots).others(bodies)
 
 

@@ -71,6 +71,7 @@ def heaviest() -> Column:
 
 
 def primary_columns(primary: Column) -> dict[str, Column]:
+    """The result of :func:`heaviest` as the columns that :func:`with_orbit` reads."""
     return {f"primary_{name}": primary[name] for name in MOTION}
 
 

@@ -16,7 +16,7 @@ from orrery.operators.lookup import Lookup
 from orrery.plans.receipts import REASON
 from orrery.session import side_by_side
 from orrery.sources.folders import checkpointed
-from orrery.sources.store import Change, Store, open_store, scratch_store
+from orrery.sources.store import Change, Store, open_store, plain_location, scratch_store
 from orrery.sources.tables import read_delivery
 
 DELETE_REQUEST = "EXCLUIR"
@@ -54,19 +54,16 @@ def delete_requested(spark: SparkSession, requests: str, run_store: str) -> Data
     asked = read_delivery(spark, requests, REQUESTS).where(F.col("operacao") == DELETE_REQUEST)
     before = open_store(spark, run_store)
     after = delete_cascading(before, RUNS, asked)
-    return union_all(
-        after.read(table)
-        .agg(F.count("*").alias("rows_left"), F.count_distinct(RUN).alias("runs_left"))
-        .select(
-            F.lit(table.name).alias("table_name"),
-            (before.read(table).select(F.count("*")).scalar() - F.col("rows_left")).alias(
-                "rows_deleted"
-            ),
-            "rows_left",
-            "runs_left",
+
+    def report(table: Table) -> DataFrame:
+        rows_before = before.read(table).select(F.count("*")).scalar()
+        left = after.read(table).agg(
+            F.count("*").alias("rows_left"), F.count_distinct(RUN).alias("runs_left")
         )
-        for table in RUN_STORE
-    )
+        deleted = (rows_before - F.col("rows_left")).alias("rows_deleted")
+        return left.select(F.lit(table.name).alias("table_name"), deleted, *left.columns)
+
+    return union_all(map(report, RUN_STORE))
 
 
 def judge_renumbering(pairs: DataFrame, runs: DataFrame, in_use: DataFrame) -> DataFrame:
@@ -120,13 +117,13 @@ def renumber_requested(spark: SparkSession, requests: str, run_store: str) -> Da
 def cascade_delete_runs(spark: SparkSession, folder: str) -> DataFrame:
     """Dry run of the delete requests: the rows deleted and left in each table of the run store."""
     root = scratch_store(spark, folder, RUN_STORE)
-    return delete_requested(spark, f"{folder}/{REQUESTS.name}.parquet", root)
+    return delete_requested(spark, plain_location(folder, REQUESTS), root)
 
 
 def cascade_renumber_runs(spark: SparkSession, folder: str) -> DataFrame:
     """Dry run of the renumber requests: each number's rows afterwards, and its old number."""
     root = scratch_store(spark, folder, RUN_STORE)
-    judged = renumber_requested(spark, f"{folder}/{REQUESTS.name}.parquet", root)
+    judged = renumber_requested(spark, plain_location(folder, REQUESTS), root)
     applied = judged.where(F.col("reason").isNull()).select(
         F.col(NEW_NUMBER).alias(RUN), F.col(RUN).alias("old_number")
     )

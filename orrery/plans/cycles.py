@@ -14,7 +14,7 @@ from orrery.plans.loading import NEW_BODY, NEW_SNAPSHOT, load_calls, of_kind
 from orrery.plans.purge import purge
 from orrery.plans.rating import rate_delivery
 from orrery.reports.review import body_figures, rating_figures, with_figures
-from orrery.sources.store import scratch_stores
+from orrery.sources.store import plain_location, scratch_stores
 from orrery.sources.tables import read_delivery, read_tables
 
 
@@ -70,12 +70,12 @@ def load_and_export_pending(
     spark: SparkSession, folder: str, now: datetime = DEFAULT_NOW
 ) -> DataFrame:
     """Dry run of catching up: the outcome for each waiting run once the late rows are in."""
-    return catch_up(spark, f"{folder}/{CALLS.name}.parquet", *scratch_stores(spark, folder), now)
+    return catch_up(spark, plain_location(folder, CALLS), *scratch_stores(spark, folder), now)
 
 
 def nightly_cycle(
     spark: SparkSession, folder: str, now: datetime = DEFAULT_NOW, days: int = RETENTION_DAYS
 ) -> DataFrame:
     """Dry run of a night: the runs left in review after export, rating and purge."""
-    requests = f"{folder}/{REQUESTS.name}.parquet"
+    requests = plain_location(folder, REQUESTS)
     return run_nightly(spark, *scratch_stores(spark, folder), requests, now, days)

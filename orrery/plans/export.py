@@ -2,7 +2,8 @@
 
 An export changes two stores. The review store is published first, together with an outbox of the
 new ledger rows, and the ledger second. So the ledger never shows an export whose rows cannot be
-seen, and if the job stops between the two, the next export first delivers the outbox.
+seen, and if the job stops between the two, the next export first delivers the outbox. For that,
+a run store must always be used with the same review store.
 """
 
 from __future__ import annotations

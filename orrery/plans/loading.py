@@ -28,7 +28,7 @@ from orrery.operators.lookup import Lookup
 from orrery.operators.ordering import highest, numbered
 from orrery.plans.receipts import REASON, receipts_since
 from orrery.session import side_by_side
-from orrery.sources.store import Change, Marks, Store, open_store, scratch_store
+from orrery.sources.store import Change, Marks, Store, open_store, plain_location, scratch_store
 from orrery.sources.tables import read_delivery, read_table
 
 NEW_RUN = "SIMULACAO"
@@ -73,9 +73,9 @@ def _named_snapshots(calls: DataFrame, runs: DataFrame, snapshots: DataFrame) ->
     """
     first_call = F.min(F.when(of_kind(NEW_SNAPSHOT), F.col("id_carga"))).alias("first_call")
     named = Lookup(calls.groupBy(SNAPSHOT).agg(first_call), SNAPSHOT)
-    facts = named.rows.join(runs.select(RUN, F.lit(True).alias("run_known")), RUN, "left").join(
-        named.matching(snapshots).withColumn("stored", F.lit(True)), SNAPSHOT, "left"
-    )
+    known = runs.select(RUN, F.lit(True).alias("run_known"))
+    stored = named.matching(snapshots).distinct().withColumn("stored", F.lit(True))
+    facts = named.rows.join(known, RUN, "left").join(stored, SNAPSHOT, "left")
     opened_by = F.when(F.col("run_known") & F.col("stored").isNull(), F.col("first_call"))
     return Lookup(facts.withColumn("opened_by", opened_by).drop("first_call"), SNAPSHOT)
 
@@ -176,6 +176,7 @@ def load_delivery(
 
 
 def accepted(kind: str) -> Column:
+    """Whether a judged call or a receipt is of this kind and was not rejected."""
     return of_kind(kind) & F.col("reason").isNull()
 
 
@@ -188,7 +189,7 @@ def _dry_run(spark: SparkSession, folder: str, *kinds: str) -> tuple[DataFrame,
 def load_feed(spark: SparkSession, folder: str) -> DataFrame:
     """Dry run of a whole delivery: the quarantined calls, each with its reason."""
     root = scratch_store(spark, folder, RUN_STORE)
-    load_delivery(spark, f"{folder}/{CALLS.name}.parquet", root)
+    load_delivery(spark, plain_location(folder, CALLS), root)
     return open_store(spark, root).read(LOAD_QUARANTINE).select("id_carga", "tipo", "reason")
 
 

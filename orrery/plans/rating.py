@@ -24,7 +24,7 @@ from orrery.operators.changes import update_where
 from orrery.operators.constraints import conform
 from orrery.operators.ordering import highest, numbered
 from orrery.plans.receipts import REASON, receipts_since, unseen
-from orrery.sources.store import Change, Marks, Store, open_store, scratch_store
+from orrery.sources.store import Change, Marks, Store, open_store, plain_location, scratch_store
 from orrery.sources.tables import read_delivery
 
 RATING_REQUEST = "AVALIAR"
@@ -55,6 +55,23 @@ def judge_requests(requests: DataFrame, reviewed: DataFrame, needs_score: bool)
     return requests.join(known, RUN, "left").select(*requests.columns, reason.alias("reason"))
 
 
+def _restated(reviewed: DataFrame, judged: DataFrame, receipts: DataFrame) -> DataFrame:
+    """The reviewed runs, each with the ``new_status`` of its highest accepted request.
+
+    A stored receipt brings no status, so where it is the highest the run keeps its own.
+    """
+    latest = (
+        judged.unionByName(receipts, allowMissingColumns=True)
+        .where(F.col("reason").isNull())
+        .groupBy(RUN)
+        .agg(F.max_by("new_status", "id_pedido").alias("new_status"))
+    )
+    new_status = F.col("new_status")
+    return update_where(
+        reviewed.join(latest, RUN, "left"), new_status.isNotNull(), {"status_avaliacao": new_status}
+    )
+
+
 def apply_ratings(
     requests: DataFrame,
     review_store: str,
@@ -85,22 +102,12 @@ def apply_ratings(
         }
     )
 
-    # An earlier receipt brings no status, so where it is the latest the run keeps its own.
-    latest = (
-        judged.unionByName(receipts, allowMissingColumns=True)
-        .where(accepted)
-        .groupBy(RUN)
-        .agg(F.max_by("new_status", "id_pedido").alias("new_status"))
-    )
-    new_status = F.col("new_status")
-    restated = update_where(
-        reviewed.join(latest, RUN, "left"), new_status.isNotNull(), {"status_avaliacao": new_status}
-    )
-    change = Change(store, marks).replace(REVIEWED_RUNS, restated)
+    change = Change(store, marks).replace(REVIEWED_RUNS, _restated(reviewed, judged, receipts))
     change.append(RATINGS, conform(judged.where(accepted), RATINGS, now))
     change.append(RATING_QUARANTINE, judged.where(~accepted))
     change.append(RATING_RECEIPTS, judged).publish()
-    reply = message("Simulação ", F.col(RUN), " avaliada com sucesso. Status: ", new_status)
+    status = F.col("new_status")
+    reply = message("Simulação ", F.col(RUN), " avaliada com sucesso. Status: ", status)
     return judged.select("id_pedido", RUN, "id_avaliacao", "reason", reply.alias("resultado"))
 
 
@@ -119,7 +126,7 @@ def rate_delivery(
 
 def _dry_run(spark: SparkSession, folder: str, two_way: bool) -> tuple[DataFrame, Store]:
     root = scratch_store(spark, folder, REVIEW_STORE)
-    answers = rate_delivery(spark, f"{folder}/{REQUESTS.name}.parquet", root, DEFAULT_NOW, two_way)
+    answers = rate_delivery(spark, plain_location(folder, REQUESTS), root, DEFAULT_NOW, two_way)
     return answers, open_store(spark, root)
 
 

@@ -49,6 +49,7 @@ def compact_table(
     """
     spark, kept, paths = store.spark, [], store.locations(table)
     if small_only:
+        # One row per file, as in the listing that Spark itself holds to plan a scan.
         sizes = files.data_files(spark, paths).collect()
         kept = [files.plain_path(path) for path, size in sizes if size >= files.SMALL_FILE_BYTES]
         paths = [files.plain_path(path) for path, size in sizes if size < files.SMALL_FILE_BYTES]

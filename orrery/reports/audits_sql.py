@@ -1,6 +1,6 @@
 """The audits in plain SQL."""
 
-from orrery.model import CALLS, REQUESTS, REVIEW_STORE, RUN_STORE
+from orrery.model import FEEDS, REVIEW_STORE, RUN_STORE
 from orrery.operators.states_sql import SNAPSHOT_SIZES, endings, folded
 
 _MEASURES = "massa_corpo, pos_x, pos_y, vel_x, vel_y, densidade_corpo"
@@ -28,7 +28,7 @@ DUPLICATE_KEYS = " UNION ALL ".join(
     f"""SELECT '{table.name}' AS table_name, concat_ws('/', {", ".join(table.key)}) AS row_key,
                count(*) AS copies
         FROM {table.name} GROUP BY row_key HAVING copies > 1"""
-    for table in (*RUN_STORE, *REVIEW_STORE, CALLS, REQUESTS)
+    for table in (*RUN_STORE, *REVIEW_STORE, *FEEDS)
 )
 
 ORPHAN_ROWS = " UNION ALL ".join(

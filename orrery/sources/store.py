@@ -16,7 +16,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orrery.model import REVIEW_STORE, RUN_STORE, Table
+from orrery.model import FEEDS, REVIEW_STORE, RUN_STORE, Table
 from orrery.session import side_by_side
 from orrery.sources import folders
 
@@ -121,17 +121,28 @@ class Change:
         return Store(spark, root, **content)
 
 
+def plain_location(folder: str, table: Table) -> str:
+    """The path of a table that is kept outside any store."""
+    return f"{folder}/{table.name}.parquet"
+
+
 def table_locations(spark: SparkSession, folder: str, *tables: Table) -> list[list[str]]:
     """Where each table lies in a folder.
 
     The folder is a store, or holds the stores ``run`` and ``review``, or holds one
-    ``<table>.parquet`` per table.
+    ``<table>.parquet`` per table. Feeds belong to no store, so they are always of the last kind.
     """
     folder = folders.qualified(spark, str(folder))
-    if folders.last_match(spark, f"{folder}/{{_versions,run/_versions,review/_versions}}") is None:
-        return [[f"{folder}/{table.name}.parquet"] for table in tables]
-    stores = [open_store(spark, root) for root in (folder, f"{folder}/run", f"{folder}/review")]
-    return [[path for store in stores for path in store.locations(table)] for table in tables]
+    stores = []
+    if folders.last_match(spark, f"{folder}/{{_versions,run/_versions,review/_versions}}"):
+        stores = [open_store(spark, f"{folder}{inner}") for inner in ("", "/run", "/review")]
+
+    def locate(table: Table) -> list[str]:
+        if not stores or table in FEEDS:
+            return [plain_location(folder, table)]
+        return [path for store in stores for path in store.locations(table)]
+
+    return [locate(table) for table in tables]
 
 
 def scratch_store(spark: SparkSession, folder: str, tables: Iterable[Table]) -> str:

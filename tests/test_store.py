@@ -4,7 +4,7 @@ from unittest import mock
 import pytest
 from pyspark.sql import functions as F
 
-from orrery.model import RUN, RUNS, SNAPSHOTS
+from orrery.model import CALLS, RUN, RUNS, SNAPSHOTS
 from orrery.operators.files import rewrite_touched
 from orrery.operators.lookup import Lookup
 from orrery.plans.export_dry_runs import DrillStop, stopping_after
@@ -12,7 +12,7 @@ from orrery.plans.upkeep import superseded_files
 from orrery.sources import folders
 from orrery.sources.store import Change, open_store, scratch_store
 from orrery.sources.tables import SchemaMismatch, read_delivery, read_table
-from tests.support import run, values
+from tests.support import call, run, values, write_rows
 
 
 def snapshots_of(spark, *runs):
@@ -70,6 +70,20 @@ def test_only_files_with_a_changed_run_are_rewritten(spark, store):
     assert len(set(old.inputFiles()) & set(new.inputFiles())) == 4
 
 
+def test_files_in_partition_folders_are_not_rewritten_one_by_one(spark, tmp_path):
+    snapshots_of(spark, 1, 2).write.partitionBy(RUN).parquet(f"{tmp_path}/resultados.parquet")
+    store = open_store(spark, scratch_store(spark, tmp_path, [SNAPSHOTS]))
+    doomed = Lookup(snapshots_of(spark, 1).select(RUN), [RUN])
+    with pytest.raises(ValueError, match="nested folders"):
+        rewrite_touched(Change(store), SNAPSHOTS, doomed, doomed.others)
+
+
+def test_a_feed_beside_a_store_is_found(spark, tmp_path):
+    Change(open_store(spark, tmp_path / "run")).publish()
+    write_rows(tmp_path / "carga.parquet", CALLS, [call(3, "SINAL")])
+    assert values(read_table(spark, str(tmp_path), CALLS), "id_carga") == [(3,)]
+
+
 def test_a_scratch_store_lies_in_the_shared_folder(spark, tables):
     root = scratch_store(spark, tables(simulacao=[run(4)]), [RUNS])
     assert root.startswith(folders.qualified(spark, folders.shared_folder(spark)))
