@@ -29,7 +29,7 @@ from orrery.plans import (
 )
 from orrery.reports import audits, ledger, monitoring, raters, retention, review, snapshots
 from orrery.session import build_session
-from orrery.sources.store import open_store
+from orrery.sources.store import open_store, retry_on_conflict
 from orrery.streaming import jobs, monitors
 from orrery.streaming.feeds import read_inbox
 
@@ -231,7 +231,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     if "runs" in options:
         numbers = F.lit(options["runs"]).cast("array<bigint>")
         options["runs"] = spark.range(1).select(F.explode(numbers).alias(RUN))
-    result = function(spark, **options)
+    result = retry_on_conflict(function, spark, **options)
     if result is None:
         return
     if output:

@@ -35,8 +35,8 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
-def create_text(spark: SparkSession, path: str, text: str) -> None:
-    """Make a new file appear whole or not at all. An existing file is never replaced."""
+def create_text(spark: SparkSession, path: str, text: str) -> bool:
+    """Make a new file appear whole or not at all. False if there is such a file already."""
     system, location = _locate(spark, path)
     draft = location.suffix(f".{uuid.uuid4().hex}.draft")
     stream = system.create(draft, False)
@@ -44,8 +44,7 @@ def create_text(spark: SparkSession, path: str, text: str) -> None:
         stream.write(text.encode())
     finally:
         stream.close()
-    if system.exists(location) or not system.rename(draft, location):
-        raise FileExistsError(path)
+    return not system.exists(location) and system.rename(draft, location)
 
 
 def shared_folder(spark: SparkSession) -> str:

@@ -3,14 +3,15 @@
 Spark commits one write at a time, but most jobs change several tables. So a job writes new
 folders beside the old ones and then publishes one small file, ``_versions/<number>.json``, that
 lists the paths of every table. Readers use the highest number. A job that stops early has
-published nothing, and an append costs only the new rows. One job writes to a store at a time.
+published nothing, and an append costs only the new rows.
 """
 
 from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
+from contextlib import suppress
 from dataclasses import dataclass
 from functools import partial
 
@@ -22,6 +23,12 @@ from orrery.sources import folders
 
 Marks = Mapping[str, int | str]
 
+CONFLICT_RETRIES = 5
+
+
+class PublishConflict(RuntimeError):
+    """Another job published a version after this one had read the store."""
+
 
 @dataclass(frozen=True)
 class Store:
@@ -113,14 +120,24 @@ class Change:
         return self
 
     def publish(self) -> Store:
-        """Show all writes at once. Raises ``FileExistsError`` if another job published first."""
+        """Show all writes at once. Raises :class:`PublishConflict` if another job came first."""
         self.write()
         spark, root, version = self.store.spark, self.store.root, self.store.version + 1
         content = {"version": version, "paths": dict(self._paths), "marks": dict(self.marks)}
-        folders.create_text(spark, f"{root}/_versions/{version:010d}.json", json.dumps(content))
+        path = f"{root}/_versions/{version:010d}.json"
+        if not folders.create_text(spark, path, json.dumps(content)):
+            raise PublishConflict(path)
         return Store(spark, root, **content)
 
 
+def retry_on_conflict(job: Callable, *arguments, **options):
+    """Run a job, and start it again on the newer version whenever another job got ahead of it."""
+    for _ in range(CONFLICT_RETRIES):
+        with suppress(PublishConflict):
+            return job(*arguments, **options)
+    return job(*arguments, **options)
+
+
 def plain_location(folder: str, table: Table) -> str:
     """The path of a table that is kept outside any store."""
     return f"{folder}/{table.name}.parquet"

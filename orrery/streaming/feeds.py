@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial
 from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,6 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from orrery.model import Table
 from orrery.sources.folders import scratch_folder
+from orrery.sources.store import retry_on_conflict
 
 REPLAY_DELIVERIES = 3
 
@@ -41,7 +43,7 @@ def consume(
         stream.writeStream.outputMode("update")
         .option("checkpointLocation", str(checkpoint))
         .trigger(**trigger)
-        .foreachBatch(apply)
+        .foreachBatch(partial(retry_on_conflict, apply))
         .start()
     )
 

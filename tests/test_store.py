@@ -10,7 +10,7 @@ from orrery.operators.lookup import Lookup
 from orrery.plans.export_dry_runs import DrillStop, stopping_after
 from orrery.plans.upkeep import superseded_files
 from orrery.sources import folders
-from orrery.sources.store import Change, open_store, scratch_store
+from orrery.sources.store import Change, PublishConflict, open_store, scratch_store
 from orrery.sources.tables import SchemaMismatch, read_delivery, read_table
 from tests.support import call, run, values, write_rows
 
@@ -46,7 +46,7 @@ def test_a_change_that_fails_midway_shows_nothing(spark, store):
 
 def test_the_second_of_two_writers_is_refused(spark, store):
     Change(store).append(SNAPSHOTS, snapshots_of(spark, 2)).publish()
-    with pytest.raises(FileExistsError):
+    with pytest.raises(PublishConflict):
         Change(store).replace(SNAPSHOTS, snapshots_of(spark, 3)).publish()
     assert values(read_table(spark, store.root, SNAPSHOTS), RUN) == [(1,), (2,)]
 

@@ -21,12 +21,14 @@ from orrery.model import (
 )
 from orrery.plans.export import export_predecessors
 from orrery.plans.loading import LOAD_QUARANTINE, load_calls
-from orrery.sources.store import open_store, scratch_store
+from orrery.plans.purge import purge
+from orrery.sources.store import Change, open_store, scratch_store
 from orrery.sources.tables import read_table
 from orrery.streaming import jobs, monitors, monitors_sql
 from orrery.streaming.feeds import read_inbox
 from tests.support import (
     NOW,
+    ago,
     assert_matches_sql,
     rating_request,
     reviewed,
@@ -123,6 +125,22 @@ def test_a_late_request_is_stored_but_does_not_set_the_status(spark, tables, fee
     assert stored == [(1, 2, 5), (2, 1, 5), (3, 1, 1), (4, 2, 2)]
 
 
+def test_a_batch_is_redone_when_another_job_publishes_first(spark, tables, feed, monkeypatch):
+    folder = tables(simulacoes_avaliadas=[reviewed(1), reviewed(2, ago(days=9))])
+    root = scratch_store(spark, folder, [REVIEWED_RUNS])
+    source = feed(REQUESTS, [[rating_request(1, 1, 5), rating_request(2, 2, 5)]])
+
+    def purge_first(change):
+        monkeypatch.undo()
+        purge(spark, root, NOW)
+        return change.publish()
+
+    monkeypatch.setattr(Change, "publish", purge_first)
+    jobs.start_rating(*source, root).awaitTermination()
+    for table in (REVIEWED_RUNS, RATINGS):
+        assert values(read_table(spark, root, table), RUN) == [(1,)]
+
+
 def shuffled_batches(rows: list[dict]) -> list[list[dict]]:
     random.Random(5).shuffle(rows)
     return [rows[start::4] for start in range(4)]
