@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from contextlib import suppress
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,6 +16,8 @@ DEFAULT_BROADCAST_BYTES = 128 << 20
 
 # Up to so many keys are spelled out in the filter of a scan.
 LISTED_KEYS = 500
+# With fewer files per key, finding the files that hold the keys costs more than it saves.
+FILES_PER_KEY = 8
 
 _FIXED_WIDTH = {"bigint", "int", "double", "boolean", "timestamp_ntz"}
 _WORD_BYTES = 8
@@ -68,6 +72,20 @@ class Lookup:
         candidates = table.where(self._scan_filter) if stored_keys else table
         return candidates.join(self._side, self.keys, "left_semi").select(table.columns)
 
+    def fetch(self, table: DataFrame) -> DataFrame:
+        """The same rows as :meth:`matching`, for a wide table that is read straight from files.
+
+        With too many keys to list but far more files, most files hold none of them. A scan of the
+        key columns alone then names the files that do, and only those are read in full.
+        """
+        if LISTED_KEYS < self.size < len(table.inputFiles()) / FILES_PER_KEY:
+            # A table that is derived from files, such as a union, cannot name them.
+            with suppress(AnalysisException):
+                file = table.metadataColumn("_metadata")["file_name"]
+                hits = self.matching(table.select(*self.keys, file.alias("file"))).select("file")
+                table = table.where(file.isin([row.file for row in hits.distinct().collect()]))
+        return self.matching(table)
+
     def others(self, table: DataFrame) -> DataFrame:
         """The table's rows that have none of the keys."""
         if not self.size:

@@ -86,7 +86,7 @@ def plan_export(
     runs: DataFrame | None = None,
     registered: DataFrame | None = None,
 ) -> Export:
-    """Decide the export of some runs, by default all, in one scan of the fact table.
+    """Decide the export of some runs, by default all, reading their final bodies once.
 
     ``registered`` are ledger rows to be added beforehand. Archived runs are settled and left out.
     """
@@ -99,7 +99,7 @@ def plan_export(
     wanted = None if runs is None else Lookup(runs.select(RUN).distinct(), [RUN])
     final = final_snapshots(snapshots, wanted)
     # The scan leaves a sliver in each of its many partitions; gather them into full ones.
-    final_bodies = checkpointed(final.matching(source.read(BODIES)).hint("rebalance", RUN))
+    final_bodies = checkpointed(final.fetch(source.read(BODIES)).hint("rebalance", RUN))
     decision = checkpointed(decide(headers, final.rows, final_bodies, ledger, policy, wanted))
     entries = ledger_entries(decision, now, policy)
     if registered is not None:

@@ -50,7 +50,7 @@ def export_decision(spark: SparkSession, source: Source) -> DataFrame:
     asked = requests.where(F.col("operacao") == EXPORT_REQUEST)
     wanted = Lookup(asked.select(RUN).distinct(), [RUN])
     final = final_snapshots(snapshots, wanted)
-    return decide(runs, final.rows, final.matching(bodies), ledger, STANDARD, wanted).select(
+    return decide(runs, final.rows, final.fetch(bodies), ledger, STANDARD, wanted).select(
         RUN, "outcome", "ultima_iteracao", "qtd_corpos_finais", reply().alias("resultado")
     )
 

@@ -68,7 +68,7 @@ def snapshot_bodies(spark: SparkSession, source: Source, run: int, iteration: in
 def bodies_at_iteration(spark: SparkSession, source: Source) -> DataFrame:
     """The bodies of all snapshots that look-up requests name, with distance and speed."""
     wanted = Lookup(_asked_for(spark, source, *SNAPSHOT), SNAPSHOT)
-    return _with_motion(_in_playback_order(wanted.matching(read_table(spark, source, BODIES))))
+    return _with_motion(_in_playback_order(wanted.fetch(read_table(spark, source, BODIES))))
 
 
 def trajectory(spark: SparkSession, source: Source, run: int, name: str) -> DataFrame:
@@ -83,9 +83,7 @@ def body_trajectory(spark: SparkSession, source: Source) -> DataFrame:
     wanted = checkpointed(asked.select(RUN, name_key("nome_corpo").alias("body")))
     # Comparing names is the costly part, so other runs are dropped first.
     runs = Lookup(wanted.select(RUN).distinct(), [RUN])
-    named = runs.matching(read_table(spark, source, BODIES)).withColumn(
-        "body", name_key("nome_corpo")
-    )
+    named = runs.fetch(read_table(spark, source, BODIES)).withColumn("body", name_key("nome_corpo"))
     return _as_trajectories(named.join(wanted, BODY, "left_semi"))
 
 
@@ -119,7 +117,7 @@ def bodies_enriched(spark: SparkSession, source: Source, run: int | None = None)
 def final_bodies(spark: SparkSession, source: Source, run: int | None = None) -> DataFrame:
     """The bodies of each run's last snapshot, with distance from the origin and speed."""
     snapshots, bodies = read_tables(spark, source, SNAPSHOTS, BODIES, run=run)
-    return _with_motion(final_snapshots(snapshots).matching(bodies))
+    return _with_motion(final_snapshots(snapshots).fetch(bodies))
 
 
 def final_body_count(spark: SparkSession, source: Source, run: int | None = None) -> DataFrame:

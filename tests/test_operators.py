@@ -1,5 +1,6 @@
 import itertools
 import random
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -65,6 +66,18 @@ def test_the_keys_of_a_lookup_reach_the_scan(spark, tmp_path, capsys, keys, push
     assert (lookup.size, values(found)) == (keys, [(-7,), (0,), (7,)])
 
 
+def test_many_keys_are_fetched_from_only_the_files_that_hold_them(spark, tmp_path, settings):
+    settings({"spark.sql.files.openCostInBytes": "1g"})
+    spark.range(0, 6000, 1, 30).withColumn("wide", F.lit("x")).write.parquet(f"{tmp_path}/table")
+    table = spark.read.parquet(f"{tmp_path}/table")
+    with mock.patch("orrery.operators.lookup.LISTED_KEYS", 1):
+        lookup = Lookup(spark.range(0, 6000, 2999), ["id"])
+        found, derived = lookup.fetch(table), lookup.fetch(table.union(table))
+    assert values(found) == [(0, "x"), (2999, "x"), (5998, "x")]
+    assert (table.rdd.getNumPartitions(), found.rdd.getNumPartitions()) == (30, 3)
+    assert derived.count() == 6
+
+
 def test_text_is_never_broadcast_since_its_size_is_unknown(spark, settings, capsys):
     settings({"spark.sql.autoBroadcastJoinThreshold": -1})
     lookup = Lookup(spark.range(2).withColumn("note", F.lit("of any length")), ["id"])
