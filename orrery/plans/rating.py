@@ -106,6 +106,7 @@ def apply_ratings(
     change.append(RATINGS, conform(judged.where(accepted), RATINGS, now))
     change.append(RATING_QUARANTINE, judged.where(~accepted))
     change.append(RATING_RECEIPTS, judged).publish()
+    # The exact text that raters know. A rejected request has no status, and so no reply.
     status = F.col("new_status")
     reply = message("Simulação ", F.col(RUN), " avaliada com sucesso. Status: ", status)
     return judged.select("id_pedido", RUN, "id_avaliacao", "reason", reply.alias("resultado"))

@@ -1,6 +1,7 @@
 import pytest
 
 from orrery.model import (
+    BODIES,
     EXPORT_HISTORY,
     FINAL_BODIES,
     FINAL_RESULTS,
@@ -18,6 +19,7 @@ from tests.support import (
     NOW,
     ago,
     by_key,
+    call,
     ledger_row,
     rating_request,
     result,
@@ -101,6 +103,18 @@ def test_an_export_stopped_at_either_store_ends_as_if_it_had_not(spark, folder,
     assert contents(spark, *stores) == contents(spark, *undisturbed)
 
 
+@pytest.mark.parametrize("published", [0, 1, 2])
+def test_a_restarted_catch_up_loads_and_exports_nothing_twice(spark, tables, published):
+    late = [("RESULTADO", snapshot(1, 10)), *(("CORPO", state) for state in system(1, 10, 3))]
+    folder = tables(simulacao=[run(1)], carga=[call(at, *sent) for at, sent in enumerate(late)])
+    stores, delivery = scratch_stores(spark, folder), f"{folder}/carga.parquet"
+    with stop_at_publication(published), pytest.raises(DrillStop):
+        cycles.catch_up(spark, delivery, *stores, NOW)
+    cycles.catch_up(spark, delivery, *stores, NOW)
+    assert open_store(spark, stores[0]).read(BODIES).count() == 3
+    assert [len(rows) for rows in contents(spark, *stores)] == [1, 1, 1, 3, 1, 0]
+
+
 @pytest.mark.parametrize("published", [1, 2, 3])
 def test_a_restarted_night_repeats_no_finished_stage(spark, folder, published):
     stores, requests = scratch_stores(spark, folder), f"{folder}/pedidos.parquet"

@@ -40,6 +40,22 @@ def test_empty_tables_give_no_rows(spark, empty, query):
     assert query(spark, empty).collect() == []
 
 
+@pytest.mark.parametrize(
+    "query, keys",
+    [
+        (prediction.predict_interest, "FROM simulacoes_avaliadas"),
+        (prediction.predict_run_time, "FROM simulacao WHERE num_simulacao NOT IN (4, 5)"),
+        (classes.cluster_body_classes, "FROM corpos_finais WHERE nome_corpo <> 'Void'"),
+        (anomalies.detect_anomalous_runs, "FROM simulacao"),
+        (classify_system_stability, "FROM simulacao"),
+    ],
+)
+def test_odd_rows_each_get_one_finite_answer(spark, odd, query, keys):
+    found = values(query(spark, odd))
+    assert [row[0] for row in found] == sorted(run_sql(odd, keys).column(0).to_pylist())
+    assert all(math.isfinite(value) for row in found for value in row if isinstance(value, float))
+
+
 @pytest.mark.parametrize("data", ["sample", "odd"])
 def test_calibration_reaches_the_exact_minimum(spark, request, data):
     folder = request.getfixturevalue(data)

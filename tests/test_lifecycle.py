@@ -19,7 +19,7 @@ from orrery.plans.export import export_runs
 from orrery.plans.publishing import publish, register_views
 from orrery.plans.purge import PROTECTED_PURGE_LOG, purge
 from orrery.plans.rating import RATING_QUARANTINE, rate_delivery
-from orrery.reports import audits, ledger, retention, review
+from orrery.reports import audits, ledger, monitoring, retention, review
 from orrery.sources.store import open_store, scratch_store
 from orrery.sources.tables import read_table, read_tables
 from tests.support import (
@@ -91,6 +91,12 @@ def test_ratings_are_stored_once_and_the_rest_quarantined(spark, stores):
     assert rejected == [(4, "NO_PARENT"), (5, "OUT_OF_RANGE")]
 
 
+def test_storage_counts_only_the_files_of_the_newest_version(spark, stores):
+    report = monitoring.storage_report(spark, stores).where("table_name = 'simulacoes_avaliadas'")
+    files = read_table(spark, stores, REVIEWED_RUNS).inputFiles()
+    assert values(report, "row_count", "files") == [(4, len(files))]
+
+
 def test_views_answer_in_sql(spark, stores):
     register_views(spark, stores, WEEK_LATER)
     best = spark.table("vw_simulacoes_interesse_cientifico").select(RUN, "media_avaliacao")

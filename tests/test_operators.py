@@ -106,6 +106,12 @@ def test_numbering_is_gapless_across_partitions(spark, settings):
     assert values(numbered, "number", "id") == list(enumerate(range(2997, -1, -3), start=2**40))
 
 
+def test_numbers_stay_even_if_their_input_would_come_out_differently(spark):
+    fickle = F.udf(lambda: random.getrandbits(60), "bigint").asNondeterministic()
+    numbered = ordering.numbered(spark.range(50).withColumn("draw", fickle()), ["id"], "number")
+    assert values(numbered) == values(numbered.repartition(3))
+
+
 @pytest.mark.parametrize("bits, span", [(3, 500), (14, 500), (8, 2**63 - 1)])
 def test_preceding_values_carry_across_blocks(spark, monkeypatch, bits, span):
     monkeypatch.setattr(ordering, "BLOCK_BITS", bits)
@@ -131,6 +137,14 @@ def test_no_block_of_a_ladder_exceeds_its_bound(spark, monkeypatch):
         assert max(len(list(inner)) for _, inner in itertools.groupby(nested, lambda r: r[0])) <= 16
 
 
+def test_copies_are_thinned_out_before_they_are_shuffled(spark, capsys):
+    copies = spark.range(0, 9000, 1, 4).selectExpr("id % 2 AS key", "id")
+    newest = groups.first_of_each(copies, ["key"], F.desc("id"))
+    _, before_the_shuffle = executed_plan(newest, capsys).split("Exchange")
+    assert "WindowGroupLimit" in before_the_shuffle
+    assert values(newest) == [(0, 8998), (1, 8999)]
+
+
 def test_block_pairs_meet_every_two_members_once_in_small_blocks(spark):
     members = spark.range(103).selectExpr("greatest(id div 2, 49) AS team", "id")
     meetings = groups.block_pairs(members, ["team"], "id", size=10)
