@@ -16,7 +16,7 @@ from orrery.sources.store import Change, Store, read_paths
 
 TARGET_FILE_BYTES = 256 << 20
 SMALL_FILE_BYTES = 16 << 20
-MAX_ROWS_KEPT_TOGETHER = 100_000
+MAX_ROWS_KEPT_TOGETHER = 10_000
 
 _A_FEW_FILES = 8
 _LEAST_FILE_BYTES = 1 << 20
@@ -74,16 +74,20 @@ def file_count(spark: SparkSession, paths: list[str], file_bytes: int = TARGET_F
     return max(1, math.ceil(total / file_bytes), min(_A_FEW_FILES, total // _LEAST_FILE_BYTES))
 
 
-def clustered(rows: DataFrame, table: Table, files: int) -> DataFrame:
+def clustered(
+    rows: DataFrame, table: Table, files: int, sized_on: DataFrame | None = None
+) -> DataFrame:
     """Partition rows into ranges of the table's layout, one range per file.
 
     The children of one parent row share a file, unless they are so many that they would
-    unbalance it; those continue in the next files in key order.
+    unbalance it; those continue in the next files in key order. Where the rows come from a join,
+    ``sized_on`` gives the plain table in which to count the children instead.
     """
     if files == 1 or table.parent is None:
         return rows.repartitionByRange(files, *table.layout)
     parent_key = table.parent.key
-    oversized = oversized_groups(rows, parent_key, MAX_ROWS_KEPT_TOGETHER)
+    counted = rows if sized_on is None else sized_on
+    oversized = oversized_groups(counted, parent_key, MAX_ROWS_KEPT_TOGETHER)
     if not oversized.size:
         return rows.repartitionByRange(files, *parent_key)
     divider = F.when(F.col("group_rows").isNotNull(), F.col(table.key[-1]))

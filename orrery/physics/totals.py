@@ -53,10 +53,11 @@ def conservation_drift(
         F.abs(F.col(name) - F.col(f"first_{name}")) > tolerance * F.abs(f"first_{name}")
         for name in ("mass", "momentum")
     )
+    # Spark will not split a hot run in a join if the next step groups by the join key itself.
     return (
-        Lookup(starts, [RUN])
+        Lookup(starts.withColumn("run", F.col(RUN)), [RUN])
         .inner_join(totals)
-        .groupBy(RUN)
+        .groupBy(F.col("run").alias(RUN))
         .agg(
             F.min(ITERATION).alias("first_iteration"),
             F.max(ITERATION).alias("last_iteration"),

@@ -72,11 +72,12 @@ def _remove(change: Change, condition: Column) -> DataFrame:
         rows = store.read(table)
         kept = expired.others(rows) if table.parent else delete_where(rows, condition)
         files = file_count(store.spark, store.locations(table))
-        change.replace(table, clustered(kept, table, files))
+        change.replace(table, clustered(kept, table, files, sized_on=rows))
 
     def count() -> DataFrame:
-        doomed = {name: expired.matching(store.read(table)) for name, table in _REMOVED.items()}
-        return checkpointed(rows_per_key(doomed))
+        per_run = rows_per_key({name: store.read(table) for name, table in _REMOVED.items()}, RUN)
+        totals = expired.matching(per_run).agg(*(F.sum(name).alias(name) for name in _REMOVED))
+        return checkpointed(totals.fillna(0))
 
     rewrites = [partial(rewrite, table) for table in _REMOVED.values() if expired.size]
     removed, *_ = side_by_side(store.spark, [count, *rewrites])
