@@ -52,15 +52,16 @@ def attach(rows: DataFrame, values: DataFrame, key: str, value: str) -> DataFram
     """Left-join a ``value`` of a few numbers, from one row per ``key`` that counts its ``uses``.
 
     The values of keys with many uses are joined apart, as a :class:`Side`. Their rows then pass
-    the join of the other keys under a salt, so that no task gets over ``ROWS_PER_KEY`` of one key.
+    the hash join of the other keys under a salt, so no task gets over ``ROWS_PER_KEY`` of one key.
     """
     is_hot = F.col("uses") > ROWS_PER_KEY
-    hot = Side(values.where(is_hot).select(key, F.col(value).alias("_hot")), F.lit(128))
+    hot_values = values.where(is_hot).select(key, F.col(value).alias("_hot"))
+    hot = Side(hot_values, F.octet_length(F.col(key).cast("string")) + 256)
     others = values.where(~is_hot).select(key, value, F.lit(0).alias("_spread"))
     spread = F.when(F.col("_hot").isNull(), 0).otherwise(F.hash(*rows.columns))
     return (
         hot.join(rows, [key], rows.columns, "left")
         .withColumn("_spread", spread)
-        .join(others, [key, "_spread"], "left")
+        .join(others.hint("shuffle_hash"), [key, "_spread"], "left")
         .select(*rows.columns, F.coalesce("_hot", value).alias(value))
     )
