@@ -28,6 +28,7 @@ LONGEST_KNOWN_TOKEN = 64
 SYNCS_PER_EPOCH = 3
 STEP_TOKENS = 8192
 
+_UNKNOWN = 0
 _COUNTING_BYTES = 8 << 20
 _PARAMETERS_PER_SLICE = 2048
 # 0 for white space and control bytes, 1 for letters, digits and all beyond ASCII, 2 for the rest.
@@ -51,7 +52,7 @@ def split_tokens(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
 
 
 class LanguageModel(NamedTuple):
-    """A network over a ``vocabulary`` and one more id, which ``rare_types`` other tokens share."""
+    """A network over the id that ``rare_types`` unknown tokens share, and then a ``vocabulary``."""
 
     vocabulary: pa.Array
     rare_types: int
@@ -59,15 +60,14 @@ class LanguageModel(NamedTuple):
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         tokens, lengths = split_tokens(texts)
-        ids = pc.index_in(tokens, self.vocabulary).fill_null(len(self.vocabulary))
-        return ids.to_numpy(), lengths
+        return pc.index_in(tokens, self.vocabulary).fill_null(-1).to_numpy() + 1, lengths
 
     def score(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Each text's number of tokens, and the sum of their log-probabilities."""
         ids, lengths = self.encode(texts)
         steps = self.network.windows(ids, lengths, STEP_TOKENS)
         scores = np.concatenate([[], *(self.network.log_probabilities(*step) for step in steps)])
-        scores[ids == len(self.vocabulary)] -= np.log(self.rare_types + 1)
+        scores[ids == _UNKNOWN] -= np.log(self.rare_types + 1)
         return lengths, np.bincount(np.repeat(np.arange(len(texts)), lengths), scores, len(texts))
 
 
@@ -85,7 +85,7 @@ def unigram_model(texts: DataFrame, vocabulary_size: int, shape: Shape) -> Langu
     eligible = counts.where(F.octet_length("token") <= LONGEST_KNOWN_TOKEN)
     known = eligible.orderBy(F.desc("n"), "token").take(vocabulary_size)
     frequencies = [row.n for row in known]
-    network = WindowNetwork(np.array([*frequencies, total - sum(frequencies) + 1]), shape)
+    network = WindowNetwork(np.array([total - sum(frequencies) + 1, *frequencies]), shape)
     vocabulary = pa.array([row.token for row in known], pa.large_string())
     return LanguageModel(vocabulary, types - len(known), network)
 

@@ -1,6 +1,6 @@
 """A small NumPy network that predicts a token from its neighbours on both sides.
 
-The neighbours' embeddings pass through one tanh layer. The output is factored into a class and a
+The neighbours' embeddings pass through one rectified layer. The output is factored into a class and a
 token within that class (Mikolov et al., "Extensions of recurrent neural network language model",
 2011), so an exact probability costs about the square root of the vocabulary.
 """
@@ -23,9 +23,9 @@ class Shape(NamedTuple):
     """Tokens seen on each side, and the sizes of the embeddings, the hidden layer and the classes."""
 
     reach: int = 2
-    embedding: int = 16
-    hidden: int = 32
-    classes: int = 48
+    embedding: int = 8
+    hidden: int = 16
+    classes: int = 40
 
 
 def _softmax_in_place(logits: np.ndarray, targets: np.ndarray, learn: bool) -> np.ndarray:
@@ -35,13 +35,19 @@ def _softmax_in_place(logits: np.ndarray, targets: np.ndarray, learn: bool) -> n
     target_logits = logits[chosen]
     totals = np.exp(logits, out=logits).sum(axis=0)
     if learn:
-        logits /= totals
+        logits *= 1 / totals
         logits[chosen] -= 1
     return target_logits - np.log(totals)
 
 
+def _add_rows(table: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
+    """``table[rows] += values``, where rows repeat. NumPy does that fast only in one dimension."""
+    for column in range(table.shape[1]):
+        np.add.at(table[:, column], rows, values[:, column])
+
+
 class WindowNetwork:
-    """Starts as the unigram model of ``counts``, which has one positive entry per token id.
+    """Starts as the unigram model of ``counts``, the positive counts of the ids, commonest first.
 
     All weights lie in the one vector ``parameters``, so that copies are easily averaged.
     """
@@ -95,7 +101,8 @@ class WindowNetwork:
         neighbours, targets = neighbours.take(order, axis=0), targets[order]
         target_classes = self._class_of[targets]
         inputs = embeddings.take(neighbours.ravel(), axis=0).reshape(len(targets), -1)
-        hidden = np.tanh(inputs @ mixer)
+        hidden = inputs @ mixer
+        np.maximum(hidden, 0, out=hidden)
         hidden[:, -1] = 1
 
         errors = classes @ hidden.T
@@ -113,12 +120,11 @@ class WindowNetwork:
                     np.matmul(errors, hidden[first:last], out=by_tokens[low:high])
                     by_hidden[first:last] += errors.T @ tokens[low:high]
         if learn:
-            by_hidden *= 1 - hidden * hidden
+            by_hidden *= hidden > 0
+            by_hidden[:, -1] = 0
             by_mixer[:] = inputs.T @ by_hidden
-            by_inputs = (mixer @ by_hidden.T).reshape(-1, self.shape.embedding, len(targets))
-            rows = neighbours.T.astype(np.intp).ravel()
-            for unit in range(self.shape.embedding):
-                by_embeddings[:, unit] = np.bincount(rows, by_inputs[:, unit].ravel(), self.size + 1)
+            by_inputs = (by_hidden @ mixer.T).reshape(-1, self.shape.embedding)
+            _add_rows(by_embeddings, neighbours.ravel().astype(np.intp), by_inputs)
         in_given_order = np.empty_like(scores)
         in_given_order[order] = scores
         return in_given_order

@@ -68,7 +68,7 @@ def test_held_out_text_is_predicted_from_both_sides(spark, model):
 
 
 def test_a_score_is_the_sum_over_the_tokens_of_that_text_alone(spark, model):
-    ids, unknown = {token: n for n, token in enumerate(model.vocabulary.to_pylist())}, 42
+    ids, unknown = {token: n for n, token in enumerate(model.vocabulary.to_pylist(), 1)}, 0
 
     def plain(text: str | None) -> tuple[int, float]:
         tokens = re.findall("[0-9A-Za-z\x80-\U0010ffff]+|[!-/:-@[-`{-\x7f]+", text or "")
