@@ -17,7 +17,7 @@ def offsets_of(lengths: np.ndarray) -> np.ndarray:
 
 
 def balanced_ranges(sizes: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:
-    """Cut items into ranges of about equal total size, none over ``limit`` but for its last item."""
+    """Cut items into ranges of about equal size, none over ``limit`` but for its last item."""
     starts = offsets_of(sizes)
     parts = max(1, -(-int(starts[-1]) // limit))
     cuts = np.searchsorted(starts[:-1], np.arange(parts) * starts[-1] / parts)

@@ -47,7 +47,7 @@ class Tolerance(NamedTuple):
     """What counts as an overlap, and the masks that find it.
 
     An overlap has ``matches`` equal words at equal distances, with at most ``substitutions`` other
-    words among them. An item with fewer words must occur whole, and have at least ``shortest_item``.
+    words among them. A shorter item must occur whole, and have at least ``shortest_item`` words.
     """
 
     matches: int = 13
@@ -113,7 +113,7 @@ class SeedFilter:
 
 
 def _items(benchmark: DataFrame, tolerance: Tolerance) -> DataFrame:
-    """Each distinct benchmark text once: its ``item`` key, ``item_words`` and ``seeds`` per mask."""
+    """Each distinct benchmark text: its ``item`` key, ``item_words`` and ``seeds`` per mask."""
 
     def hash_items(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in by_bytes(batches, "text", limit=_BATCH_BYTES):
@@ -129,7 +129,8 @@ def _items(benchmark: DataFrame, tolerance: Tolerance) -> DataFrame:
             )
 
     texts = benchmark.select(_item_key(), or_empty("text")).distinct()
-    items = texts.mapInArrow(hash_items, "item long, item_words array<long>, seeds array<array<long>>")
+    columns = "item bigint, item_words array<bigint>, seeds array<array<bigint>>"
+    items = texts.mapInArrow(hash_items, columns)
     return items.where(F.size("item_words") >= tolerance.shortest_item)
 
 
@@ -138,7 +139,7 @@ def _item_key() -> Column:
 
 
 def _excerpts(documents: DataFrame, seed_filter: SeedFilter, tolerance: Tolerance) -> DataFrame:
-    """The stretches of documents around admitted seeds: ``start``, ``words``, ``seeds``, ``places``."""
+    """The ``words`` of documents from ``start`` on, around admitted ``seeds`` at ``places``."""
     shared = broadcast_object(documents.sparkSession, seed_filter)
     reach = tolerance.window
     numbers = {name: pa.int64() for name in ("doc_id", "digest", "start")}
@@ -192,7 +193,7 @@ def _verified(alignments: DataFrame, tolerance: Tolerance) -> DataFrame:
         "size(item_words) AS item_length",
         f"least({tolerance.matches}, size(item_words)) AS needed",
         """array_compact(transform(
-            aligned, (word, i) -> if(word = get(item_words, int(first - shift + i)), first + i, null)
+            aligned, (word, i) -> if(word = item_words[int(first - shift + i)], first + i, null)
         )) AS equal""",
     )
     # The ranks of the equal words at which a window with enough of them starts.
@@ -249,7 +250,7 @@ def find_overlaps(
 ) -> DataFrame:
     """One row per ``doc_id`` and ``item_id`` that overlap. Clean documents have none.
 
-    The row tells the best alignment: its ``matched_words`` of the ``item_words``, which lie from the
+    The row tells the best alignment: ``matched_words`` of the ``item_words``, which lie from the
     document's ``start_word`` to before its ``end_word``. Of equally good ones it is the first.
     The corpus is read once, and only excerpts around likely hits are ever shuffled.
 

@@ -93,7 +93,8 @@ def _child_pairs(keys: np.ndarray, pairs: np.ndarray, depth: int) -> np.ndarray:
     a_low, a_high, b_low, b_high, errors = pairs
     shift = np.uint64(BITS - 1 - depth)
     a_mid, b_mid = (
-        np.searchsorted(keys, (keys[low] >> shift | np.uint64(1)) << shift) for low in (a_low, b_low)
+        np.searchsorted(keys, (keys[low] >> shift | np.uint64(1)) << shift)
+        for low in (a_low, b_low)
     )
     children = [
         np.stack([a_low, a_mid, b_low, b_mid, errors]),
@@ -131,11 +132,12 @@ def spanning_links(fingerprints: DataFrame, max_distance: int) -> DataFrame:
                 yield pa.record_batch({"a": nodes[nodes != roots], "b": roots[nodes != roots]})
 
     pairs = _bounded_pairs(fingerprints, max_distance)
-    return pairs.repartition(*_PAIR).sortWithinPartitions(_PAIR).mapInArrow(finish, "a long, b long")
+    together = pairs.repartition(*_PAIR).sortWithinPartitions(_PAIR)
+    return together.mapInArrow(finish, "a bigint, b bigint")
 
 
 def _bounded_pairs(fingerprints: DataFrame, max_distance: int) -> DataFrame:
-    """Each key once for every pair of nodes that it lies under. No pair is over ``KEYS_PER_PAIR``."""
+    """Each key once for every pair of nodes above it. No pair has over ``KEYS_PER_PAIR`` keys."""
     budgets, depth = error_budgets(max_distance), _block_bits(max_distance)
     keys = [_rotated(F.col("fingerprint"), turn, max_distance) for turn in range(max_distance + 1)]
     members = fingerprints.select(

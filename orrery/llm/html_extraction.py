@@ -139,7 +139,7 @@ def learn_weights(
 
 
 def extract_main_text(pages: DataFrame, weights: Weights) -> DataFrame:
-    """``page_id``, ``url``, the :func:`main_text` as ``text`` and its ``n_chars``, without a shuffle.
+    """``page_id``, ``url``, the :func:`main_text` as ``text`` and its ``n_chars``, in one scan.
 
     A null or empty page, or one without content, has the empty text. Long or broken pages are
     read whole, in linear time. Null ids and URLs and repeated rows stay as they are, other columns

@@ -53,9 +53,9 @@ _ARTICLE_SHARE = 0.2
 class Token(NamedTuple):
     """A tag, or the text between two tags.
 
-    ``feature`` is (``word``, ``inline``, ``paragraph`` or ``container``; the zone; the kind of block).
+    ``feature`` is ``word``, ``inline``, ``paragraph`` or ``container``, with its zone and block.
     The zone is ``furniture``, ``article``, ``beside`` the article, or ``unmarked`` on a page that
-    marks none. A block is ``heading``, ``prose``, ``bare`` text in a container, or mostly ``links``.
+    marks none. A block is ``heading``, ``prose``, ``bare`` text in a container, or ``links``.
     """
 
     feature: tuple[str, str, str]
@@ -70,7 +70,8 @@ class _Element:
     def __init__(self, name: str, parent: _Element | None, mark: str | None):
         self.name, self.parent, self.mark = name, parent, mark
         if name in _BLOCKS:
-            self.kind = "heading" if name in _HEADINGS else "prose" if name in _PARAGRAPHS else "bare"
+            running_text = "prose" if name in _PARAGRAPHS else "bare"
+            self.kind = "heading" if name in _HEADINGS else running_text
         else:
             self.kind = parent.kind
         self.in_link = name == "a" or (name not in _BLOCKS and parent.in_link)
@@ -78,7 +79,7 @@ class _Element:
 
 
 def _mark(name: str, attributes: str) -> str | None:
-    """What an element says it is: ``hidden``, ``furniture``, ``header``, ``article`` or ``main``."""
+    """What an element calls itself: hidden, furniture, a header, an article or the main part."""
     values, hints = {}, set()
     if _TELLING_ATTRIBUTE.search(attributes) and name not in ("html", "body"):
         values = {key.lower(): value.strip("\"'") for key, value in _ATTRIBUTE.findall(attributes)}
@@ -189,5 +190,6 @@ def page_tokens(html: str) -> list[Token]:
     for (kind, element, block, text), count in zip(pieces, counts):
         zone = "furniture" if element.zone == "article header" else element.zone
         is_links = link_surplus.get(block, 0) > 0 and element.kind != "heading"
-        tokens.append(Token((kind, zone, "links" if is_links else element.kind), count, block, text))
+        feature = kind, zone, "links" if is_links else element.kind
+        tokens.append(Token(feature, count, block, text))
     return tokens

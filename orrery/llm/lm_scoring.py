@@ -78,7 +78,7 @@ def _count_tokens(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 
 def unigram_model(texts: DataFrame, vocabulary_size: int, shape: Shape) -> LanguageModel:
-    """The untrained model, whose vocabulary is the commonest tokens by exact counts of all texts."""
+    """The untrained model, which knows the commonest tokens by exact counts over all texts."""
     partial = texts.mapInArrow(_count_tokens, "token string, n bigint")
     counts = written(partial.groupBy("token").agg(F.sum("n").alias("n")))
     types, total = counts.agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0))).first()

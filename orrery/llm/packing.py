@@ -170,10 +170,8 @@ def pack_examples(
 
 def _encode(batches: Iterable[pa.RecordBatch], encoder: Encoder, end_id: int) -> Iterator[_Example]:
     for batch in by_bytes(batches, "prompt", "text"):
-        prompts, answers = (
-            np.split(ids, np.cumsum(lengths[:-1]))
-            for ids, lengths in (encoder.encode(batch["prompt"]), encoder.encode(batch["text"], end_id))
-        )
+        encoded = encoder.encode(batch["prompt"]), encoder.encode(batch["text"], end_id)
+        prompts, answers = (np.split(ids, np.cumsum(lengths[:-1])) for ids, lengths in encoded)
         rows = zip(batch["pool"].to_pylist(), batch["doc_id"].to_pylist(), prompts, answers)
         for pool, doc_id, prompt, answer in rows:
             yield _Example(pool, doc_id, np.concatenate([prompt, answer]), len(answer))

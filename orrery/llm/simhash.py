@@ -11,7 +11,15 @@ from xxhash import xxh64_intdigest
 
 from orrery.llm.hamming_trie import BITS, spanning_links
 from orrery.llm.joins import attach
-from orrery.llm.tables import ROW_KEY, as_id, keyed_rows, or_empty, read_corpus_table, row_digest, row_keys
+from orrery.llm.tables import (
+    ROW_KEY,
+    as_id,
+    keyed_rows,
+    or_empty,
+    read_corpus_table,
+    row_digest,
+    row_keys,
+)
 from orrery.operators.graphs import connected_components
 from orrery.operators.lookup import Lookup
 from orrery.sources.folders import written
@@ -24,7 +32,7 @@ _SHINGLES_PER_STEP = (1 << 16) - 1
 
 
 def simhash(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
-    """The bits that are set in over half of the XXH64 hashes of a text's shingles, as a signed long.
+    """The bits set in over half of the XXH64 hashes of a text's shingles, as a signed long.
 
     Words lie between ASCII white space, with A to Z in lower case. A text of too few words is
     one shingle, and one without words gives zero.
@@ -56,12 +64,12 @@ def _grouped(documents: DataFrame, shingle_words: int, max_distance: int) -> Dat
         documents.select(as_id("doc_id"), row_digest(), fingerprint(text).alias("fingerprint"))
     )
     rank = F.struct(F.col("doc_id").isNull().alias("unnumbered"), "doc_id", "digest")
-    distinct = written(
-        rows.groupBy("fingerprint").agg(F.min(rank).alias("first"), F.count("*").alias("uses"))
-    )
+    uses = F.count("*").alias("uses")
+    distinct = written(rows.groupBy("fingerprint").agg(F.min(rank).alias("first"), uses))
     links = spanning_links(distinct.select("fingerprint"), max_distance)
-    linked = written(connected_components(links).toDF("fingerprint", "component").join(distinct, "fingerprint"))
-    groups = linked.groupBy("component").agg(F.min("first").alias("leader"), F.count("*").alias("uses"))
+    components = connected_components(links).withColumnRenamed("node", "fingerprint")
+    linked = written(components.join(distinct, "fingerprint"))
+    groups = linked.groupBy("component").agg(F.min("first").alias("leader"), uses)
     led = attach(linked, written(groups), "component", "leader").select("fingerprint", "leader")
     labels = distinct.join(led, "fingerprint", "left").where("uses > 1 OR leader IS NOT NULL")
     labels = labels.select("fingerprint", F.coalesce("leader", "first").alias("first"), "uses")
@@ -99,7 +107,8 @@ def drop_near_duplicates(
     broadcast.
     """
     is_first = F.expr("doc_id <=> first.doc_id AND digest = first.digest").alias("is_first")
-    verdicts = _grouped(documents, shingle_words, max_distance).groupBy("doc_id", "digest", is_first)
+    grouped = _grouped(documents, shingle_words, max_distance)
+    verdicts = grouped.groupBy("doc_id", "digest", is_first)
     contested = written(verdicts.count().where("NOT is_first OR count > 1"))
     rows = keyed_rows(documents)
     single = Lookup(row_keys(contested), ROW_KEY).others(rows)

@@ -5,7 +5,7 @@ bits lie together. A folder holds two Parquet tables, which Spark commits like a
 
 ``chunks``
     One row per run of whole documents, with their ``doc_ids`` and ``lengths``. The run's ids are
-    cut into blocks of ``block_ids`` ids, the last of which may be shorter. ``blocks`` holds for each
+    cut into blocks of ``block_ids`` ids, the last of which may be shorter. ``blocks`` has for each
     block its planes of ``plane_bits`` bits, lowest first, each as one zstandard frame with a
     checksum. Planes above a block's highest set bit are left out.
 ``index``
@@ -92,7 +92,8 @@ def write_token_files(
             ids, lengths = encoder.value.encode(batch["text"], end_id)
             offsets = offsets_of(lengths)
             for low, high in balanced_ranges(lengths, chunk_ids):
-                yield batch["doc_id"][low:high], lengths[low:high], ids[offsets[low] : offsets[high]]
+                own_ids = ids[offsets[low] : offsets[high]]
+                yield batch["doc_id"][low:high], lengths[low:high], own_ids
 
     def compress(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         compressor = zstandard.ZstdCompressor(COMPRESSION_LEVEL, write_checksum=True)

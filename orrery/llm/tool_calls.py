@@ -77,7 +77,9 @@ def _is_reference(value) -> bool:
 def _references(value) -> set[str]:
     if _is_reference(value):
         return {value["$result"]}
-    members = value.values() if isinstance(value, dict) else value if isinstance(value, list) else ()
+    if not isinstance(value, (dict, list)):
+        return set()
+    members = value.values() if isinstance(value, dict) else value
     return set().union(*map(_references, members))
 
 
@@ -98,7 +100,7 @@ def _event(kind: str, step: int, message: dict | None, call_id=None, faults=())
 
 
 def _assistant_events(text: str, tools: Mapping[str, Mapping]) -> Iterator[dict]:
-    """The prose of a message at step 0, then its calls at the odd steps, in order of their needs."""
+    """A message's prose at step 0, then its calls at the odd steps, in order of their needs."""
     calls = []
 
     def take_out(block: re.Match) -> str:
@@ -159,7 +161,8 @@ def _linked(events: DataFrame) -> DataFrame:
         for end, pick in (("first", F.min), ("last", F.max))
     ]
     keyed = events.withColumn("identifier", F.struct("conv_id", "call_id"))
-    links = keyed.groupBy("identifier").agg(F.struct(*ends).alias("link"), F.count("*").alias("uses"))
+    link = F.struct(*ends).alias("link")
+    links = keyed.groupBy("identifier").agg(link, F.count("*").alias("uses"))
     joined = attach(keyed, written(links), "identifier", "link").select("*", "link.*")
     faults = {
         "repeated call id": "kind = 'call' AND first_call != last_call",
@@ -172,7 +175,8 @@ def _linked(events: DataFrame) -> DataFrame:
     behind_call = F.col("first_call").withField("step", F.col("first_call.step") + 1)
     moved = F.coalesce(F.when(kind == "result", behind_call), place)
     columns = {name: moved[name] for name in ("turn", "message", "step")}
-    return joined.withColumns({**columns, "faults": F.concat("faults", found)}).select(events.columns)
+    columns["faults"] = F.concat("faults", found)
+    return joined.withColumns(columns).select(events.columns)
 
 
 def _pieces(events: Iterable[dict]) -> Iterator[dict]:
@@ -214,7 +218,7 @@ def format_conversations(messages: DataFrame, tools: Mapping[str, Mapping]) -> D
     """Turn rows of ``conv_id``, ``turn``, ``role`` and ``text`` into linked, checked transcripts.
 
     ``tools`` maps each tool's name to the JSON Schema of its arguments. A result row holds
-    ``conv_id``, ``part``, ``piece``, ``n_messages``, ``n_calls``, ``valid``, the sorted ``faults`` and the
+    ``conv_id``, ``part``, ``piece``, ``n_messages``, ``n_calls``, ``valid``, ``faults`` and the
     canonical ``json``. A fault never removes a message. An ordinary conversation is one row. A long
     one has a part per ``TURNS_PER_PART`` turns, and these go to different tasks; a part is cut
     between messages into pieces of about ``CHARS_PER_PIECE``.

@@ -1,6 +1,6 @@
 """A small NumPy network that predicts a token from its neighbours on both sides.
 
-The neighbours' embeddings pass through one rectified layer. The output is factored into a class and a
+The neighbours' embeddings pass one rectified layer. The output is factored into a class and a
 token within that class (Mikolov et al., "Extensions of recurrent neural network language model",
 2011), so an exact probability costs about the square root of the vocabulary.
 """
@@ -20,7 +20,7 @@ _FIRST_SQUARE = 1.0
 
 
 class Shape(NamedTuple):
-    """Tokens seen on each side, and the sizes of the embeddings, the hidden layer and the classes."""
+    """Tokens seen on each side, units per embedding and in the hidden layer, and output classes."""
 
     reach: int = 2
     embedding: int = 8
@@ -29,7 +29,7 @@ class Shape(NamedTuple):
 
 
 def _softmax_in_place(logits: np.ndarray, targets: np.ndarray, learn: bool) -> np.ndarray:
-    """The log-probability of each column's target. To ``learn``, leave the gradient in ``logits``."""
+    """The log-probability of each column's target. To ``learn``, turn ``logits`` into gradients."""
     chosen = targets, np.arange(len(targets))
     logits -= logits.max(axis=0)
     target_logits = logits[chosen]
@@ -58,7 +58,7 @@ class WindowNetwork:
         mass = np.ceil(100 * np.sqrt(counts)).astype(np.int64)
         self._classes = list(balanced_ranges(mass, -(-mass.sum() // shape.classes)))
         self._class_of = np.repeat(
-            np.arange(len(self._classes), dtype=np.int16), [high - low for low, high in self._classes]
+            np.arange(len(self._classes), dtype=np.int16), np.diff(self._classes).ravel()
         )
         # The last embedding stands for places outside the text. Each last column is a bias.
         self._shapes = [
@@ -67,7 +67,7 @@ class WindowNetwork:
             (len(self._classes), shape.hidden),
             (self.size, shape.hidden),
         ]
-        self.parameters = np.zeros(sum(rows * columns for rows, columns in self._shapes), np.float32)
+        self.parameters = np.zeros(np.prod(self._shapes, axis=1).sum(), np.float32)
         embeddings, mixer, classes, tokens = self._layers(self.parameters)
         random = np.random.default_rng(seed)
         embeddings[:] = random.normal(0, 0.3, embeddings.shape)
@@ -82,7 +82,7 @@ class WindowNetwork:
     def windows(
         self, ids: np.ndarray, lengths: np.ndarray, step: int
     ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """The neighbours and the id of every token of consecutive texts, ``step`` tokens at a time."""
+        """The neighbours and the id of every token of consecutive texts, ``step`` at a time."""
         reach = self.shape.reach
         places = np.arange(len(ids)) + reach * np.repeat(np.arange(1, len(lengths) + 1), lengths)
         padded = np.full(len(ids) + reach * (len(lengths) + 1), self.size, np.int32)
@@ -94,7 +94,7 @@ class WindowNetwork:
     def log_probabilities(
         self, neighbours: np.ndarray, targets: np.ndarray, gradient: np.ndarray | None = None
     ) -> np.ndarray:
-        """Of each target given its neighbours. Fills ``gradient`` with that of their negated sum."""
+        """Of each target given its neighbours. ``gradient`` gets that of their negated sum."""
         embeddings, mixer, classes, tokens = self._layers(self.parameters)
         learn = gradient is not None
         order = np.argsort(self._class_of[targets], kind="stable")

@@ -5,6 +5,9 @@ import random
 import re
 from functools import cache
 
+import pyarrow as pa
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -43,9 +46,11 @@ ODD_DOCUMENTS = [
 
 
 def frame(spark, rows, schema: str = "doc_id bigint, text string"):
-    """Rows in two partitions, with extra columns whose names clash with the operators' own."""
+    """Rows with extra columns, whose names clash with the operators' own."""
+    columns = to_arrow_schema(StructType.fromDDL(schema))
+    table = pa.Table.from_pylist([dict(zip(columns.names, row)) for row in rows], columns)
     extras = (f"'extra' AS {name}" for name in CLASHING)
-    return spark.createDataFrame(rows, schema).coalesce(2).selectExpr("*", *extras)
+    return spark.createDataFrame(table).coalesce(2).selectExpr("*", *extras)
 
 
 def in_order(rows) -> list[tuple]:

@@ -42,7 +42,7 @@ def test_the_scan_finds_the_best_of_all_runs():
         f"<div>{_MENU}</div><div><div>{_BODY}</div></div><div>{_MENU}</div><div>© Site</div>",
         f"<body class='has-sidebar'><form><div>{_BODY}</div><div class=sideBar-widget>{_TALK[:90]}",
         f"<article><h2><a>Teaser</a></h2></article><article>{_BODY}</article><div>{_TALK}</div>",
-        f"<article>{_BODY}<section class=comment-list><article>{_TALK}</article></section></article>",
+        f"<article>{_BODY}<section class=comment-list><article>{_TALK}</article></section>",
         f"<p class='cookie-notice'>We use cookies<div hidden>{_TALK}</div><ARTICLE>{_BODY}",
         "<article><header><h1>{}</h1>By someone</header><p>{}<div class='ad'><b>Buy</div>"
         "<script>let end = '</p></article>'</script><!-- <p>old --><p>{}<form>Sign up<input></form>"
@@ -55,7 +55,7 @@ def test_the_article_is_found_in_any_layout(page):
 
 
 def test_references_are_decoded_once_and_inline_tags_join_their_text():
-    page = "<article><p> x &lt;b&gt; &amp;amp;\n\t&#233;<b>t</b>é <i>a</i> < b<br>c<li><a>d</a></article>"
+    page = "<article><p> x &lt;b&gt; &amp;amp;\n\t&#233;<b>t</b>é <i>a</i> < b<br>c<li><a>d</a>"
     assert main_text(page, Weights()) == "x <b> &amp; été a < b c\n\nd"
 
 
@@ -68,7 +68,8 @@ def test_labels_change_what_is_extracted(spark):
     def page(seed: int) -> tuple[str, str]:
         return f"<div>{prose(-seed, 25)}</div><p>{prose(seed, 60)}</p>", prose(seed, 60)
 
-    pages = frame(spark, [*map(page, range(1, 60)), (None, ""), ("x", None)], "html string, main string")
+    rows = [*map(page, range(1, 60)), (None, ""), ("x", None)]
+    pages = frame(spark, rows, "html string, main string")
     learned, (unseen, content) = learn_weights(pages, "main", training_pages=40), page(99)
     assert main_text(unseen, learned) == content != main_text(unseen, Weights())
     assert all((learned[feature] > 0) == (feature[0] == "word") for feature in learned.counts)

@@ -22,7 +22,8 @@ def test_every_token_is_placed_once_within_all_limits(limits, max_gap):
         assert sequence and (np.sum([piece.demand for piece in sequence], axis=0) <= limits).all()
         for piece in sequence:
             end = piece.start + piece.length
-            placed[piece.example] += [(at, at >= end - piece.loss_tokens) for at in range(piece.start, end)]
+            first_loss = end - piece.loss_tokens
+            placed[piece.example] += [(at, at >= first_loss) for at in range(piece.start, end)]
     for number, _, length, loss_tokens in examples:
         assert sorted(placed[number]) == [(at, at >= length - loss_tokens) for at in range(length)]
 
@@ -43,7 +44,8 @@ def test_instructions_come_back_whole_however_they_are_partitioned(spark, monkey
     monkeypatch.setattr(packing, "EXAMPLES_PER_POOL", 20)
     monkeypatch.setattr(packing, "LOT_EXAMPLES", 15)
     rows = [(n, prose(n, n % 9) or None, prose(-n, n % 13)) for n in range(60)]
-    examples, limits = frame(spark, rows, "doc_id bigint, ask string, text string"), Limits(96, 3, 64)
+    examples = frame(spark, rows, "doc_id bigint, ask string, text string")
+    limits = Limits(96, 3, 64)
     packed = pack_examples(examples, limits, prompt="ask").collect()
     assert sorted(packed) == sorted(pack_examples(examples.repartition(3), limits, "ask").collect())
     assert len({row.sequence_id for row in packed}) == len(packed)
@@ -82,6 +84,7 @@ def test_odd_rows_are_all_packed(spark, rows):
 def test_the_sample_documents_need_little_padding(spark, data_folder):
     folder = data_folder / "sf0.001"
     pieces = packing.packed_document_pieces(spark, folder).collect()
-    assert_packed(pieces, values(spark.read.parquet(f"{folder}/documents.parquet"), "doc_id", "text"))
+    documents = spark.read.parquet(f"{folder}/documents.parquet")
+    assert_packed(pieces, values(documents, "doc_id", "text"))
     sequences = len({piece.sequence_id for piece in pieces})
     assert sum(piece.length for piece in pieces) > 0.995 * 2048 * (sequences - 1)

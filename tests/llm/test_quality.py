@@ -66,7 +66,8 @@ def test_each_rule_rejects_its_kind_of_junk(spark):
 
 def test_a_value_on_a_threshold_passes(spark):
     documents = frame(spark, [(words, prose(1, words)) for words in (49, 50, 60, 61)])
-    assert values(drop_low_quality(documents, [Rule("n_words", high=60)]), "doc_id") == [(50,), (60,)]
+    kept = drop_low_quality(documents, [Rule("n_words", high=60)])
+    assert values(kept, "doc_id") == [(50,), (60,)]
     assert drop_low_quality(documents, []).count() == 3
 
 

@@ -42,7 +42,8 @@ def test_equal_values_have_one_canonical_form():
 
 
 @pytest.mark.parametrize(
-    "text", ["", "[]", '{"a": NaN}', '{"a": 1e999}', '{"a": "\\ud800"}', '{"a":' * 500 + "1" + "}" * 500]
+    "text",
+    ["", "[]", '{"a": NaN}', '{"a": 1e999}', '{"a": "\\ud800"}', '{"a":' * 101 + "1" + "}" * 101],
 )
 def test_what_cannot_be_written_again_is_not_read(text):
     assert parse_object(text) is None
@@ -53,7 +54,8 @@ def test_what_cannot_be_written_again_is_not_read(text):
     [
         ({"terms": [0, 2], "unit": 1}, []),
         ({"unit": True}, ["$ required", "$.unit enum"]),
-        ({"terms": [True, -1, 1, 1]}, ["$.terms maxItems", "$.terms[0] type", "$.terms[1] minimum"]),
+        ({"terms": [True, -1]}, ["$.terms[0] type", "$.terms[1] minimum"]),
+        ({"terms": [1] * 4}, ["$.terms maxItems"]),
         ({"terms": None, "x": 1}, ["$.terms type", "$.x not allowed"]),
     ],
 )

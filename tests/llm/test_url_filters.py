@@ -14,7 +14,7 @@ _PAGES = "page_id bigint, url string"
 _RULES = "kind string, rule string, verdict string"
 
 _HOSTS = "WWW.Example.COM example.com xexample.com com a.net casino.org casinos.org É.org a.com:80"
-_PATHS = ["", "/", "/en", "/en/a?b/es/", "/EN/", "/es/#/fr/", "?ads", "/x.com/en/", "/Calendar/7?month=2"]
+_PATHS = ["", *"/ /en /en/a?b/es/ /EN/ /es/#/fr/ ?ads /x.com/en/ /Calendar/7?month=2".split()]
 _URLS = [f"http://{host}{path}" for host, path in itertools.product(_HOSTS.split(), _PATHS)]
 _URLS += [None, "", "example.com/en/", "://", "a?b://c.net/fr/://d", "s://a.org/(a+b)\\[1]\n"]
 _URLS += ["https://a.net/fr/" + "long/" * 20_000]
@@ -32,9 +32,11 @@ def tried_in_turn(url, rules) -> tuple:
         regex = re.escape(rule).replace(r"\*", ".*").replace(r"\^", r"([^a-z0-9]|\A|\Z)")
         return bool(re.search(regex, host + path + query, re.IGNORECASE | re.DOTALL | re.ASCII))
 
-    fitting = [(kind, len(rule), verdict, rule) for kind, rule, verdict in rules if fits(kind, rule)]
+    ranked = [(kind, len(rule), verdict, rule) for kind, rule, verdict in rules]
+    fitting = [one for one in ranked if fits(one[0], one[3])]
     kind, _, verdict, rule = max(fitting, default=(None, 0, "allow", None))
-    return host, path, rule if kind == "site" else None, verdict, rule if kind == "pattern" else None
+    deciding = {kind: rule}
+    return host, path, deciding.get("site"), verdict, deciding.get("pattern")
 
 
 @pytest.mark.parametrize("broadcast_bytes", [1 << 20, 0])
@@ -50,7 +52,8 @@ def test_the_index_finds_what_trying_every_rule_finds(spark, monkeypatch, broadc
     ]
     unusable = [("site", None, "block"), ("pattern", "", "block"), (None, "a", "block")]
     rows = [*enumerate(_URLS), (None, _URLS[3])]
-    judged = judge_urls(frame(spark, rows * 2, _PAGES), spark.createDataFrame(rules + unusable, _RULES))
+    listed = spark.createDataFrame(rules + unusable, _RULES)
+    judged = judge_urls(frame(spark, rows * 2, _PAGES), listed)
     assert values(judged) == in_order((page, *tried_in_turn(url, rules)) for page, url in rows)
 
 
