@@ -1,42 +1,49 @@
 """Names, messages and percentages."""
 
+import re
 import unicodedata
 from functools import cache
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_COMBINING_DIACRITICAL_MARKS = range(0x300, 0x370)
+# Letters without a decomposition that compare as other letters.
+_SPELLED_OUT = {"ß": "ss", "æ": "ae", "œ": "oe", "ς": "σ"}
 
 
 @cache
-def _accent_translation() -> tuple[str, str]:
-    """The two arguments with which ``translate`` removes accents, derived from Unicode's tables.
+def _leftover_accents() -> tuple[str, str]:
+    """The two arguments with which ``translate`` removes the accents outside the Latin block.
 
-    A composed letter becomes its base. The marks come last and have no counterpart, so they are
-    dropped. All sigmas are made one, as lower case would otherwise depend on their position.
+    A letter with a stroke becomes its base. The marks come last and have no counterpart, so they
+    are dropped. Both are derived from Unicode's tables.
     """
-    bases = {"Σ": "σ", "ς": "σ"}
-    accents = set(map(chr, _COMBINING_DIACRITICAL_MARKS))
+    bases, accents = {}, set()
     for letter in map(chr, range(0x80, 0x10000)):
+        name = unicodedata.name(letter, "")
+        if stroked := re.fullmatch("LATIN (?:SMALL|CAPITAL) LETTER (.) WITH STROKE", name):
+            bases[letter] = stroked[1]
         base, *marks = unicodedata.normalize("NFD", letter)
-        if marks and all(map(unicodedata.combining, marks)) and not unicodedata.combining(base):
-            bases[letter] = base
+        if all(map(unicodedata.combining, marks)) and not unicodedata.combining(base):
             accents.update(marks)
     return "".join([*bases, *sorted(accents)]), "".join(bases.values())
 
 
 def name_key(name: Column | str) -> Column:
-    """A name as it is compared and sorted: in lower case and without accents, composed or not.
+    """A name as it is compared and sorted: decomposed, without accents, and with its case folded.
 
-    Spaces count, even trailing ones. A case- and accent-blind collation would also unite the two
-    encodings of Hangul, but costs ten times as much per row and rules out hash aggregation.
+    Spaces count, even trailing ones. A case- and accent-blind collation would do the same, but
+    costs ten times as much for an ASCII name and rules out hash aggregation.
     """
     name = F.col(name) if isinstance(name, str) else name
-    is_ascii = F.octet_length(name) == F.char_length(name)
-    plain = F.when(is_ascii, name).otherwise(F.translate(name, *_accent_translation()))
-    # Never null, or a join on the key would compute it a second time to filter nulls out.
-    return F.coalesce(F.lower(plain), F.lit(""))
+    # Spark has no function that normalises Unicode, but it ships with this library, which has.
+    strings = F.lit("org.apache.commons.lang3.StringUtils")
+    decomposed = F.reflect(strings, F.lit("stripAccents"), name)
+    folded = F.lower(F.upper(F.translate(decomposed, *_leftover_accents())))
+    for letter, spelling in _SPELLED_OUT.items():
+        folded = F.replace(folded, F.lit(letter), F.lit(spelling))
+    beyond_ascii = F.octet_length(name) > F.char_length(name)
+    return F.coalesce(F.when(beyond_ascii, folded), F.lower(name), F.lit(""))
 
 
 def message(*parts: Column | str) -> Column:

@@ -1,5 +1,6 @@
 from datetime import datetime
 from decimal import Decimal
+from unicodedata import normalize
 
 import pytest
 from pyspark.sql import functions as F
@@ -43,6 +44,14 @@ def test_mechanics_go_beyond_the_float_range(spark, state, expected):
         ("Άρης", "ΑΡΗΣ", True),
         ("\u212bngström", "angstrom", True),
         ("ガ", "カ\u3099", True),
+        ("지구", normalize("NFD", "지구"), True),
+        ("கோள்", normalize("NFD", "கோள்"), True),
+        ("সোম", normalize("NFD", "সোম"), True),
+        ("Straße", "STRASSE", True),
+        ("STRAẞE", "strasse", True),
+        ("\u00b5-1", "\u039c-1", True),
+        ("Ørn", "Orn", True),
+        ("Vênus", "Vênus ", False),
         ("Terra", "Terra ", False),
         ("a-1", "a1", False),
         ("가", "고", False),
