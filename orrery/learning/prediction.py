@@ -19,7 +19,9 @@ from orrery.sources.tables import Source, read_table, read_tables
 # Every fifth run is scored like the rest but never learnt from, so that accuracy can be measured.
 HOLD_OUT_EVERY = 5
 INTEREST_PENALTY = 0.01
-OUTLIER_RESIDUALS = 4
+# Huber's loss turns from square to linear at 1.345 standard deviations, or two median residuals.
+HUBER_RESIDUALS = 2
+REWEIGHTINGS = 4
 
 _LARGEST_EXPONENT = 700.0
 
@@ -93,8 +95,8 @@ def predict_interest(spark: SparkSession, source: Source) -> DataFrame:
 def predict_run_time(spark: SparkSession, source: Source) -> DataFrame:
     """The seconds that each run should take for its size, to plan capacity and spot slow runs.
 
-    Run time is fitted as a power law of bodies and iterations. A second fit leaves out the runs
-    that the first cannot explain, so that stalled runs do not inflate everyone's estimate.
+    Run time is fitted as a power law of bodies and iterations. Every training run counts, under
+    Huber's loss by reweighted least squares, so stalled runs do not inflate everyone's estimate.
     """
     runs = read_table(spark, source, RUNS).where(~breaks_a_check(RUNS))
     features = [F.log("qtd_corpos_inicial"), F.log("num_interacoes")]
@@ -102,13 +104,19 @@ def predict_run_time(spark: SparkSession, source: Source) -> DataFrame:
         {"features": array_to_vector(F.array(features)), "label": F.log("tempo_interacoes")}
     )
     # The tiny penalty keeps the fit defined when there are few runs or all have one size.
-    regression = LinearRegression(solver="normal", regParam=1e-6)
+    regression = LinearRegression(solver="normal", regParam=1e-6, weightCol="weight")
+
+    def fitted(weight: Column) -> Column:
+        return _linear(regression.fit(training.withColumn("weight", weight)), features)
+
     expected = F.lit(0.0)
     if not training.isEmpty():
-        residual = F.abs(F.col("label") - _linear(regression.fit(training), features))
-        typical = training.agg(F.avg(residual)).first()[0]
-        usual = training.where(residual <= OUTLIER_RESIDUALS * typical)
-        expected = _linear(regression.fit(usual), features)
+        expected = fitted(F.lit(1.0))
+        for _ in range(REWEIGHTINGS):
+            residual = F.abs(F.col("label") - expected)
+            typical = training.agg(F.percentile_approx(residual, 0.5)).first()[0]
+            bend = F.lit(max(HUBER_RESIDUALS * typical, 1e-6))
+            expected = fitted(bend / F.greatest(residual, bend))
     return runs.select(
         RUN, "tempo_interacoes", _held_out(), F.exp(expected).alias("predicted_seconds")
     )

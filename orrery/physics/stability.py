@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orrery.functions.rules import first_match
@@ -19,8 +19,11 @@ CHAOTIC_MASS_SHARE = 0.1
 # The strongest mean-motion resonances, and how closely a ratio of periods must match one.
 RESONANCES = ((2, 1), (3, 2), (4, 3), (3, 1), (5, 3), (5, 2))
 RESONANCE_WIDTH = 0.01
-# Among many light bodies some ratio always matches by chance, so only the heaviest are compared.
-DOMINANT_BODIES = 4
+# A true resonance holds the ratio this close in every snapshot, not only on average.
+LIBRATION_WIDTH = 0.05
+# Among many bodies a few ratios always match by chance, so a resonant system needs at least this
+# share of its orbiting mass in resonance.
+RESONANT_MASS_SHARE = 0.15
 
 
 def _orbit_histories(bodies: DataFrame) -> DataFrame:
@@ -41,6 +44,8 @@ def _orbit_histories(bodies: DataFrame) -> DataFrame:
             F.min("id_corpo").alias("id"),
             F.max("massa_corpo").alias("mass"),
             F.avg("period_seconds").alias("period"),
+            F.min("period_seconds").alias("shortest"),
+            F.max("period_seconds").alias("longest"),
             (~F.bool_and("bound") | wanders).alias("erratic"),
         )
         .where("states > 1")
@@ -49,22 +54,36 @@ def _orbit_histories(bodies: DataFrame) -> DataFrame:
 
 
 def _resonances(orbits: DataFrame) -> DataFrame:
-    """Per run, the resonance of its heaviest resonant pair of neighbouring dominant bodies."""
-    rank = F.row_number().over(Window.partitionBy(RUN).orderBy(F.desc("mass"), "id"))
-    dominant = orbits.where("NOT erratic").withColumn("rank", rank)
+    """Per run, the mass of the bodies in resonance, and the resonance of the heaviest such pair.
+
+    Every steady body is tested against its neighbour of the next shorter period.
+    """
     outwards = Window.partitionBy(RUN).orderBy("period", "id")
+
+    def near(own: str, neighbours: str, target: float, width: float) -> Column:
+        return F.abs(F.try_divide(own, F.lag(neighbours).over(outwards)) / target - 1) <= width
+
+    def holds(target: float) -> Column:
+        return (
+            near("period", "period", target, RESONANCE_WIDTH)
+            & near("shortest", "longest", target, LIBRATION_WIDTH)
+            & near("longest", "shortest", target, LIBRATION_WIDTH)
+        )
+
     resonance = first_match(
-        (f"{outer}:{inner}", F.abs(F.col("ratio") * inner / outer - 1) <= RESONANCE_WIDTH)
-        for outer, inner in RESONANCES
+        (f"{outer}:{inner}", holds(outer / inner)) for outer, inner in RESONANCES
     )
+    pair_mass = F.when(resonance.isNotNull(), F.col("mass") + F.lag("mass").over(outwards))
     return (
-        dominant.where(F.col("rank") <= DOMINANT_BODIES)
-        .withColumn("ratio", F.try_divide("period", F.lag("period").over(outwards)))
-        .withColumn("pair_mass", F.col("mass") + F.lag("mass").over(outwards))
-        .withColumn("resonance", resonance)
-        .where(F.col("resonance").isNotNull())
+        orbits.where("NOT erratic")
+        .withColumns({"resonance": resonance, "pair_mass": pair_mass})
+        .withColumn("either_side", F.coalesce("resonance", F.lead("resonance").over(outwards)))
+        .where(F.col("either_side").isNotNull())
         .groupBy(RUN)
-        .agg(F.max_by("resonance", F.struct("pair_mass", "id")).alias("resonance"))
+        .agg(
+            F.max_by("resonance", F.struct("pair_mass", "id")).alias("resonance"),
+            F.sum("mass").alias("resonant_mass"),
+        )
     )
 
 
@@ -74,8 +93,8 @@ def classify_system_stability(
     """Give every run a ``stability`` class, with the evidence for it.
 
     In each snapshot, every body gets its orbit around the heaviest. A run is CHAOTIC if much of
-    the orbiting mass escapes or keeps changing orbit, RESONANT if neighbouring dominant bodies
-    have periods in a small whole-number ratio, and otherwise STABLE. It is UNDETERMINED if no
+    the orbiting mass escapes or keeps changing orbit, RESONANT if much of it lies in neighbours
+    whose periods keep a small whole-number ratio, and otherwise STABLE. It is UNDETERMINED if no
     orbit was recorded twice.
     """
     runs, snapshots, bodies = read_tables(spark, source, RUNS, SNAPSHOTS, BODIES, run=run)
@@ -85,17 +104,20 @@ def classify_system_stability(
         F.count("*").alias("orbiting_bodies"),
         F.count_if("erratic").alias("erratic_bodies"),
         (erratic_mass / F.sum("mass")).alias("erratic_mass_share"),
+        F.sum("mass").alias("mass"),
     )
+    resonant_share = (F.col("resonant_mass") / F.col("mass")).alias("resonant_mass_share")
     stability = first_match(
         [
             ("UNDETERMINED", F.col("orbiting_bodies") == 0),
             ("CHAOTIC", F.col("erratic_mass_share") >= CHAOTIC_MASS_SHARE),
-            ("RESONANT", F.col("resonance").isNotNull()),
+            ("RESONANT", resonant_share >= RESONANT_MASS_SHARE),
         ]
     ).otherwise("STABLE")
     return (
         runs.join(systems, RUN, "left")
         .join(_resonances(orbits), RUN, "left")
         .fillna(0, ["orbiting_bodies", "erratic_bodies"])
-        .select(RUN, stability.alias("stability"), *systems.columns[1:], "resonance")
+        .withColumn("stability", stability)
+        .select(RUN, "stability", *systems.columns[1:-1], "resonance", resonant_share)
     )
