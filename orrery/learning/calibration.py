@@ -2,18 +2,27 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from orrery.model import RATINGS, RUN
+from orrery.operators.groups import oversized_groups
 from orrery.reports.raters import with_raters
-from orrery.sources.folders import written
+from orrery.sources.folders import Rolling, written
 from orrery.sources.tables import Source, read_table
 
 PENALTY = 2.0
 TOLERANCE = 1e-9
+# The solver gives up after so many passes in a row that bring no smaller residual.
+PATIENCE = 50
+LINKS_PER_PART = 100_000
+
+
+class NoConvergence(ArithmeticError):
+    """The solver met a value that is not finite, or stopped getting closer."""
 
 
 def conjugate_gradient(
@@ -23,15 +32,17 @@ def conjugate_gradient(
 
     ``system`` has one row per unknown: ``key``, ``diagonal`` and ``target``. The matrix is that
     diagonal plus a remainder; ``off_diagonal`` multiplies the remainder with a vector of ``key``
-    and ``value``. Returns ``key`` and ``x`` once no residual exceeds ``tolerance``.
+    and ``value``. Returns ``key`` and ``x`` once no residual exceeds ``tolerance``, and raises
+    :class:`NoConvergence` rather than return less.
 
     The diagonal is the preconditioner. A pass multiplies once and collects one row of sums, from
     which both step sizes follow.
     """
     state = system.selectExpr("key", "diagonal", "0D AS x", "target AS r", "target / diagonal AS p")
-    while True:
+    states, best, stalled = Rolling(system.sparkSession), math.inf, 0
+    while stalled < PATIENCE:
         product = off_diagonal(state.selectExpr("key", "p AS value"))
-        state = written(
+        state = states.write(
             state.join(product, "key").selectExpr(*state.columns, "diagonal * p + value AS q")
         )
         worst, rr, pq, rq, qq = state.selectExpr(
@@ -41,14 +52,37 @@ def conjugate_gradient(
             "sum(r * q / diagonal)",
             "sum(q * q / diagonal)",
         ).first()
-        if not (worst or 0.0) > tolerance:
+        if worst is None or worst <= tolerance:
             return state.select("key", "x")
+        if not (math.isfinite(worst) and 0 < pq < math.inf):
+            raise NoConvergence("the system is not finite and positive definite")
+        best, stalled = (rr, 0) if rr < best else (best, stalled + 1)
         step = rr / pq
         carry = max(0.0, 1 - 2 * step * rq / rr + step * step * qq / rr)
         x, r, p, q, diagonal = (F.col(name) for name in ("x", "r", "p", "q", "diagonal"))
         state = state.withColumns(
             {"x": x + step * p, "r": r - step * q, "p": (r - step * q) / diagonal + carry * p}
         ).drop("q")
+    raise NoConvergence(f"a residual of {worst} is left after {PATIENCE} passes without progress")
+
+
+class _Layout:
+    """Links that are shuffled once by a key, so that each pass moves only a vector to them.
+
+    A key with over ``LINKS_PER_PART`` links lies in several parts, each of which gets its value.
+    """
+
+    def __init__(self, links: DataFrame, key: str):
+        self._key, self._hot = key, oversized_groups(links, [key], LINKS_PER_PART)
+        self._parts = F.coalesce(F.ceil(F.col("group_rows") / LINKS_PER_PART), F.lit(1))
+        part = F.pmod(F.xxhash64(*links.columns), self._parts)
+        placed = self._hot.left_join(links).select(*links.columns, part.alias("part"))
+        self.links = placed.repartition(key, "part").sortWithinPartitions(key, "part").persist()
+
+    def join(self, vector: DataFrame) -> DataFrame:
+        part = F.explode(F.sequence(F.lit(0), self._parts - 1))
+        copies = self._hot.left_join(vector).select(*vector.columns, part.alias("part"))
+        return self.links.join(copies, [self._key, "part"])
 
 
 def calibrated_ratings(
@@ -69,22 +103,25 @@ def calibrated_ratings(
     mean = links.selectExpr("sum(total) / sum(n)").first()[0] or 0.0
     n, value = F.col("n"), F.col("value")
     excess = F.col("total") - mean * n
+    by_run, by_rater = _Layout(links, RUN), _Layout(links, "key")
 
     def raters_with_effects(rows: DataFrame, amount: Column) -> GroupedData:
         """Spread an amount over each run, and group the links by rater with that ``effect``."""
         effect = F.sum(amount) / (F.sum(n) + penalty)
-        # As a table, the effects are broadcast if they are few; else a hot run can be split.
-        effects = written(rows.groupBy(RUN).agg(effect.alias("effect")))
-        return links.join(effects, RUN).groupBy("key")
+        return by_run.join(rows.groupBy(RUN).agg(effect.alias("effect"))).groupBy("key")
 
     def through_runs(biases: DataFrame) -> DataFrame:
-        raters = raters_with_effects(links.join(biases, "key"), -n * value)
+        raters = raters_with_effects(by_rater.join(biases), -n * value)
         return raters.agg(F.sum(n * F.col("effect")).alias("value"))
 
     system = raters_with_effects(links, excess).agg(
         (F.sum(n) + penalty).alias("diagonal"), F.sum(excess - n * F.col("effect")).alias("target")
     )
-    biases = conjugate_gradient(written(system), through_runs, tolerance * penalty)
+    try:
+        biases = conjugate_gradient(written(system), through_runs, tolerance * penalty)
+    finally:
+        by_run.links.unpersist()
+        by_rater.links.unpersist()
     effect = F.sum(excess - n * F.col("x")) / (F.sum(n) + penalty)
     return (
         links.join(biases, "key")

@@ -87,3 +87,21 @@ def written(rows: DataFrame) -> DataFrame:
     path = f"{scratch_folder(rows.sparkSession)}/rows"
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+class Rolling:
+    """Like :func:`written`, for a table that each pass of a loop replaces.
+
+    Only the newest table can be read: writing one removes the one that this object wrote before.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self._folder, self._passes = scratch_folder(spark), 0
+
+    def write(self, rows: DataFrame) -> DataFrame:
+        spark, path = rows.sparkSession, f"{self._folder}/{self._passes + 1}"
+        rows.write.parquet(path)
+        system, earlier = _locate(spark, f"{self._folder}/{self._passes}")
+        system.delete(earlier, True)
+        self._passes += 1
+        return spark.read.schema(rows.schema).parquet(path)

@@ -56,8 +56,9 @@ def test_odd_rows_each_get_one_finite_answer(spark, odd, query, keys):
     assert all(math.isfinite(value) for row in found for value in row if isinstance(value, float))
 
 
-@pytest.mark.parametrize("data", ["sample", "odd"])
-def test_calibration_reaches_the_exact_minimum(spark, request, data):
+@pytest.mark.parametrize("data, links_per_part", [("sample", 20), ("odd", 1000)])
+def test_calibration_reaches_the_exact_minimum(spark, request, monkeypatch, data, links_per_part):
+    monkeypatch.setattr(calibration, "LINKS_PER_PART", links_per_part)
     folder = request.getfixturevalue(data)
     ratings = run_sql(
         folder,
@@ -130,6 +131,20 @@ def test_run_time_is_predicted_for_runs_never_seen(spark, sample):
     np.testing.assert_allclose(again.predicted_seconds, found.predicted_seconds, rtol=1e-9)
 
 
+def test_stalled_training_runs_do_not_inflate_the_prediction(spark, sample):
+    stalled = F.expr("if(num_simulacao % 10 = 1, 50, 1) * tempo_interacoes")
+    source = {RUNS.name: read_table(spark, sample, RUNS).withColumn("tempo_interacoes", stalled)}
+    found = prediction.predict_run_time(spark, source).where("held_out").toPandas()
+    assert (found.predicted_seconds / found.tempo_interacoes - 1).abs().median() <= 0.15
+
+
+@pytest.mark.parametrize("diagonal, target", [(1.0, math.nan), (-1.0, 1.0)])
+def test_the_solver_raises_rather_than_return_a_wrong_answer(spark, diagonal, target):
+    system = spark.createDataFrame([(1, diagonal, target)], ["key", "diagonal", "target"])
+    with pytest.raises(calibration.NoConvergence):
+        calibration.conjugate_gradient(system, lambda v: v.selectExpr("key", "0D AS value"), 1e-9)
+
+
 def test_predictions_exist_with_little_to_learn_from(spark, odd, tables):
     assert all(0 < row.score < 1 for row in prediction.predict_interest(spark, odd).collect())
     for runs in ([run(5)], [run(1)], [run(1, seconds=10), run(2, seconds=1000)]):
@@ -192,6 +207,10 @@ def test_planted_systems_get_their_class(spark, tables, monkeypatch, crowded_fro
         *planetary_system(3, [1, 2], boost=lambda step: 1 + step / 20),
         *planetary_system(4, [1], boost=lambda step: 2),
         *planetary_system(5, []),
+        # Only the fifth and sixth of six equal bodies resonate.
+        *planetary_system(6, [1, 1.8, 7, 26, 100, 200]),
+        # One pair in a crowd matches by chance.
+        *planetary_system(7, [0.5, *(1.07**step for step in range(30))]),
     ]
     found = classify_system_stability(spark, recorded(tables, rows))
     assert values(found, RUN, "stability", "resonance") == [
@@ -200,6 +219,8 @@ def test_planted_systems_get_their_class(spark, tables, monkeypatch, crowded_fro
         (3, "CHAOTIC", None),
         (4, "CHAOTIC", None),
         (5, "UNDETERMINED", None),
+        (6, "RESONANT", "2:1"),
+        (7, "STABLE", "2:1"),
         (99, "UNDETERMINED", None),
     ]
 
