@@ -20,9 +20,11 @@ from orrery.plans import (
     cycles,
     export,
     export_dry_runs,
+    ingest,
     loading,
     publishing,
     purge,
+    queue,
     rating,
     repairs,
     upkeep,
@@ -38,7 +40,7 @@ _QUERY_MODULES = (
     *(totals, orbits, encounters, trajectories, stability),
     *(calibration, similarity, prediction, classes, anomalies),
     *(loading, export_dry_runs, rating, purge, cascades, upkeep, repairs, cycles, publishing),
-    *(jobs, monitors),
+    *(ingest, queue, jobs, monitors),
 )
 
 _STORED_TABLES = {
@@ -52,7 +54,11 @@ _STORED_TABLES = {
         rating.RATING_QUARANTINE,
         cascades.REFUSED_RENUMBERINGS,
         purge.PROTECTED_PURGE_LOG,
+        *repairs.REPAIR_QUARANTINES.values(),
+        queue.ANSWERS,
+        jobs.HEADER_QUARANTINE,
         monitors.RUN_PROGRESS,
+        monitors.THROUGHPUT,
     )
 }
 
@@ -95,6 +101,21 @@ def follow_calls(
     jobs.start_loading(calls, checkpoint, run_store, every).awaitTermination()
 
 
+def follow_sessions(
+    spark: SparkSession,
+    inbox: str,
+    checkpoint: str,
+    run_store: str,
+    review_store: str,
+    now: datetime,
+    every: str | None = None,
+) -> None:
+    """Create, fill and export runs as files of calls arrive. With --every, the clock runs."""
+    calls, clock = read_inbox(spark, inbox, CALLS), wall_clock if every else lambda: now
+    query = jobs.start_ingesting(calls, checkpoint, run_store, review_store, clock, every)
+    query.awaitTermination()
+
+
 def follow_runs(
     spark: SparkSession,
     inbox: str,
@@ -138,6 +159,7 @@ def follow_progress(
 JOBS = {
     "publish": publishing.publish,
     "load": loading.load_delivery,
+    "ingest": ingest.ingest_delivery,
     "export": export.export_runs,
     "export-new": export.export_predecessors,
     "export-waiting": export.export_waiting,
@@ -148,15 +170,20 @@ JOBS = {
     "nightly": cycles.run_nightly,
     "delete": cascades.delete_requested,
     "renumber": cascades.renumber_requested,
+    "work-off": queue.work_off,
     "update": update,
     "delete-where": delete_where,
     "refresh": repairs.refresh_copies,
+    "reset-and-retry": repairs.reset_and_retry,
+    "repair": repairs.repair,
     "archive": upkeep.archive_settled,
     "restore": upkeep.restore_archived,
+    "restore-requested": upkeep.restore_requested,
     "backfill": upkeep.backfill_physics,
     "compact": compact,
     "superseded": upkeep.superseded_files,
     "follow-calls": follow_calls,
+    "follow-sessions": follow_sessions,
     "follow-runs": follow_runs,
     "follow-ratings": follow_ratings,
     "follow-throughput": follow_throughput,

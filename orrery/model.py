@@ -252,6 +252,16 @@ REQUESTS = Table(
     key=["id_pedido"],
 )
 
+RESTORE_REQUESTS = Table(
+    "pedidos_restauracao",
+    (
+        Field("id_restauracao", "bigint"),
+        Field("enviado_em", "timestamp_ntz"),
+        *optional(_RUN, Field("motivo", "string")),
+    ),
+    key=["id_restauracao"],
+)
+
 FEEDS = (CALLS, REQUESTS)
 RUN_STORE = (RUNS, SNAPSHOTS, BODIES, LEDGER)
 REVIEW_DATA = (REVIEWED_RUNS, FINAL_RESULTS, FINAL_BODIES, EXPORT_HISTORY, RATINGS)
@@ -264,6 +274,7 @@ ARCHIVED_RUNS = Table(
 ARCHIVED_SNAPSHOTS = replace(SNAPSHOTS, name="archived_resultados")
 ARCHIVED_BODIES = replace(BODIES, name="archived_corpos", parent=ARCHIVED_SNAPSHOTS)
 ARCHIVE = (ARCHIVED_RUNS, ARCHIVED_SNAPSHOTS, ARCHIVED_BODIES)
+ARCHIVE_OF = {SNAPSHOTS: ARCHIVED_SNAPSHOTS, BODIES: ARCHIVED_BODIES}
 
 
 def family(table: Table) -> list[Table]:

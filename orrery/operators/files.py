@@ -35,24 +35,39 @@ def data_files(spark: SparkSession, paths: list[str]) -> DataFrame:
     return spark.read.format("binaryFile").load(paths).select("path", "length")
 
 
+def _take_touched(change: Change, table: Table, keys: Lookup) -> list[str]:
+    """Take the files that hold any of the keys out of the table, and return their names."""
+    store = change.store
+    if not (keys.size and store.holds(table)):
+        return []
+    contents = store.read(table).select(*keys.keys, "_metadata.file_path").distinct()
+    hits = keys.matching(contents).select("file_path").distinct()
+    touched = {plain_path(row.file_path) for row in hits.collect()}
+    if touched:
+        change.keep_only(table, _paths_without(store, table, touched))
+    return sorted(touched)
+
+
 def rewrite_touched(change: Change, table: Table, keys: Lookup, edit: Transform) -> DataFrame:
     """Pass the files that hold any of the keys through ``edit`` and keep all other files.
 
     Returns the rows of those files as they were. As files are sorted by run, changing a few runs
     rewrites a few files. Only file names are collected.
     """
-    store = change.store
-    touched: set[str] = set()
-    if keys.size and store.holds(table):
-        contents = store.read(table).select(*keys.keys, "_metadata.file_path").distinct()
-        hits = keys.matching(contents).select("file_path").distinct()
-        touched = {plain_path(row.file_path) for row in hits.collect()}
-    before = read_paths(store.spark, table, sorted(touched))
+    touched = _take_touched(change, table, keys)
+    before = read_paths(change.store.spark, table, touched)
     if touched:
-        change.keep_only(table, _paths_without(store, table, touched)).append(table, edit(before))
+        change.append(table, edit(before))
     return before
 
 
+def merge_touched(change: Change, table: Table, keys: Lookup, merge: Transform) -> None:
+    """Like :func:`rewrite_touched`, for a ``merge`` that also adds the keys that no file holds."""
+    if keys.size:
+        touched = _take_touched(change, table, keys)
+        change.append(table, merge(read_paths(change.store.spark, table, touched)))
+
+
 def _paths_without(store: Store, table: Table, dropped: set[str]) -> list[str]:
     """The table's paths less some files. A folder that loses a file is listed file by file."""
     locations = set(store.locations(table))

@@ -19,7 +19,7 @@ LISTED_KEYS = 500
 # With fewer files per key, finding the files that hold the keys costs more than it saves.
 FILES_PER_KEY = 8
 
-_FIXED_WIDTH = {"bigint", "int", "double", "boolean", "timestamp_ntz"}
+_MEASURABLE = {"bigint", "int", "double", "boolean", "timestamp_ntz", "string"}
 _WORD_BYTES = 8
 _HASH_ENTRY_WORDS = 6
 
@@ -30,15 +30,19 @@ class Lookup:
     Spark cannot tell the size of an aggregate in advance, so it would shuffle the large table
     before finding that the other side is tiny. Here the rows are counted first. They are
     broadcast only if they fit the byte limit, which can be proven because every column has a
-    fixed width. Beyond it they join as a plain scan, the form in which adaptive execution can
-    split the partition of a hot key.
+    fixed width or is a text that is measured. Beyond it they join as a plain scan, the form in
+    which adaptive execution can split the partition of a hot key.
+
+    Say if the rows are ``stable``: read from files or a checkpoint, so that they need none.
     """
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str]):
+    def __init__(self, rows: DataFrame, keys: Sequence[str], stable: bool = False):
         self.keys = list(keys)
-        self.rows = checkpointed(rows.dropna(subset=self.keys))
+        rows = rows.dropna(subset=self.keys)
+        self.rows = rows if stable else checkpointed(rows)
         self.size, self._scan_filter = self._measure()
-        self._side = F.broadcast(self.rows) if self._fits_broadcast() else self.rows
+        self.is_broadcast = self._fits_broadcast()
+        self._side = F.broadcast(self.rows) if self.is_broadcast else self.rows
 
     def _measure(self) -> tuple[int, str]:
         """The number of rows, and a filter on the keys by which Parquet skips whole row groups."""
@@ -59,7 +63,9 @@ class Lookup:
         limit = int(settings.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
         types = [column_type for _, column_type in self.rows.dtypes]
         row_bytes = _WORD_BYTES * (len(types) + len(self.keys) + _HASH_ENTRY_WORDS)
-        return set(types) <= _FIXED_WIDTH and self.size * row_bytes <= limit
+        texts = [F.sum(F.octet_length(name)) for name, kind in self.rows.dtypes if kind == "string"]
+        text_bytes = sum(filter(None, self.rows.agg(*texts).first())) if texts else 0
+        return set(types) <= _MEASURABLE and self.size * row_bytes + text_bytes <= limit
 
     def matching(self, table: DataFrame, stored_keys: bool = True) -> DataFrame:
         """The table's rows that have one of the keys.
@@ -82,8 +88,9 @@ class Lookup:
             # A table that is derived from files, such as a union, cannot name them.
             with suppress(AnalysisException):
                 file = table.metadataColumn("_metadata")["file_name"]
-                hits = self.matching(table.select(*self.keys, file.alias("file"))).select("file")
-                table = table.where(file.isin([row.file for row in hits.distinct().collect()]))
+                contents = table.select(*self.keys, file.alias("file")).distinct()
+                hits = self.matching(contents).select("file").distinct()
+                table = table.where(file.isin([row.file for row in hits.collect()]))
         return self.matching(table)
 
     def others(self, table: DataFrame) -> DataFrame:

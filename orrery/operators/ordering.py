@@ -12,11 +12,6 @@ from orrery.sources.folders import checkpointed
 BLOCK_BITS = 14
 
 
-def highest(rows: DataFrame, column: str) -> int:
-    """The greatest id in use, or 0 in an empty table."""
-    return rows.agg(F.max(column)).first()[0] or 0
-
-
 def numbered(
     rows: DataFrame, order: Sequence[Column | str], name: str, start: int = 1
 ) -> DataFrame:

@@ -22,14 +22,19 @@ BODY = [RUN, "body"]
 CROWDED_SNAPSHOT_ROWS = 8192
 
 
-def final_snapshots(snapshots: DataFrame, runs: Lookup | None = None) -> Lookup:
+def last_iterations(snapshots: DataFrame, runs: Lookup | None = None) -> DataFrame:
     """The highest recorded iteration of some runs, by default of all.
 
     The snapshot table decides, not the bodies: a final snapshot may be empty, and bodies may
     arrive for an iteration that was never recorded.
     """
     final = snapshots.groupBy(RUN).agg(F.max(ITERATION).alias(ITERATION))
-    return Lookup(final if runs is None else runs.matching(final), SNAPSHOT)
+    return final if runs is None else runs.matching(final)
+
+
+def final_snapshots(snapshots: DataFrame, runs: Lookup | None = None) -> Lookup:
+    """The :func:`last_iterations`, as keys by which to fetch their bodies."""
+    return Lookup(last_iterations(snapshots, runs), SNAPSHOT)
 
 
 def final_counts(snapshots: DataFrame, bodies: DataFrame) -> DataFrame:
@@ -60,6 +65,11 @@ def _named(bodies: DataFrame) -> DataFrame:
     return bodies.where(F.col("massa_corpo") > 0).withColumn("body", name_key("nome_corpo"))
 
 
+def survivors(bodies: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """The bodies that have a state of positive mass in their run's final snapshot."""
+    return _named(final_snapshots(snapshots).fetch(bodies)).select(BODY).distinct()
+
+
 def current_states(bodies: DataFrame, within: Sequence[str] = SNAPSHOT) -> DataFrame:
     """Physically meaningful states: of positive mass, and only a body's newest stored version.
 

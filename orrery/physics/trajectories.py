@@ -11,7 +11,7 @@ from orrery.operators.graphs import follow_to_roots
 from orrery.operators.lookup import Lookup
 from orrery.operators.ordering import fold_in_order
 from orrery.operators.proximity import nearest_within
-from orrery.operators.states import BODY, current_states, final_snapshots, states_by_body
+from orrery.operators.states import BODY, current_states, states_by_body, survivors
 from orrery.sources.folders import checkpointed
 from orrery.sources.tables import Source, read_table, read_tables
 
@@ -38,7 +38,6 @@ def trajectory_summary(spark: SparkSession, source: Source, run: int | None = No
         "last_mass": "massa_corpo",
     }
     states, ladder = states_by_body(bodies)
-    states = final_snapshots(snapshots).flag(states, "survived")
     stretches = states.withColumns(
         {
             **{name: F.col(column) for name, column in (at_start | at_end).items()},
@@ -60,9 +59,10 @@ def trajectory_summary(spark: SparkSession, source: Source, run: int | None = No
         F.sum(F.col("path_length") + F.col("step")).alias("path_length"),
         F.max("max_distance").alias("max_distance"),
         F.max("max_speed").alias("max_speed"),
-        F.bool_or("survived").alias("survived"),
     ]
-    return fold_in_order(stretches, BODY, ITERATION, ladder, seams, merge).select(
+    lives = fold_in_order(stretches, BODY, ITERATION, ladder, seams, merge)
+    survived = checkpointed(survivors(bodies, snapshots)).withColumn("survived", F.lit(True))
+    return lives.join(survived, BODY, "left").select(
         "first_id",
         RUN,
         "nome_corpo",
@@ -73,7 +73,7 @@ def trajectory_summary(spark: SparkSession, source: Source, run: int | None = No
         "max_distance",
         "max_speed",
         (F.col("last_mass") / F.col("first_mass")).alias("mass_ratio"),
-        "survived",
+        F.col("survived").isNotNull().alias("survived"),
     )
 
 

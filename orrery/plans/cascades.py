@@ -13,6 +13,7 @@ from orrery.operators.changes import rekey, union_all
 from orrery.operators.files import rewrite_touched
 from orrery.operators.groups import Transform, oversized_groups, rows_per_key
 from orrery.operators.lookup import Lookup
+from orrery.plans.ids import retire_ids
 from orrery.plans.receipts import REASON
 from orrery.session import side_by_side
 from orrery.sources.folders import checkpointed
@@ -30,9 +31,11 @@ REFUSED_RENUMBERINGS = Table(
 )
 
 
-def _edit_family(change: Change, table: Table, keys: Lookup, edit: Transform) -> Change:
+def edit_family(change: Change, table: Table, keys: Lookup, edit: Transform) -> Change:
+    """Edit the files that hold some keys in a table and its descendants, and retire their ids."""
     edits = [partial(rewrite_touched, change, member, keys, edit) for member in family(table)]
-    side_by_side(change.store.spark, edits)
+    marks = [partial(retire_ids, change, member) for member in family(table)]
+    side_by_side(change.store.spark, edits + marks)
     return change
 
 
@@ -46,7 +49,7 @@ def delete_cascading(store: Store, table: Table, keys: DataFrame) -> Store:
     doomed = Lookup(named.matching(store.read(table).select(table.key)), table.key)
     if not doomed.size:
         return store
-    return _edit_family(Change(store), table, doomed, doomed.others).publish()
+    return edit_family(Change(store), table, doomed, doomed.others).publish()
 
 
 def delete_requested(spark: SparkSession, requests: str, run_store: str) -> DataFrame:
@@ -103,7 +106,7 @@ def renumber_cascading(store: Store, table: Table, pairs: DataFrame) -> DataFram
     judged = checkpointed(judge_renumbering(pairs, store.read(table), in_use))
     mapping = Lookup(judged.where(F.col("reason").isNull()).drop("reason"), [RUN])
     edit = partial(rekey, mapping=mapping, replacements={RUN: NEW_NUMBER})
-    change = _edit_family(Change(store), table, mapping, edit)
+    change = edit_family(Change(store), table, mapping, edit)
     change.append(REFUSED_RENUMBERINGS, judged.where(F.col("reason").isNotNull())).publish()
     return judged
 

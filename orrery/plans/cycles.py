@@ -6,15 +6,28 @@ from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from orrery.functions.clock import DEFAULT_NOW, RETENTION_DAYS
-from orrery.model import CALLS, FINAL_BODIES, RATINGS, REQUESTS, REVIEWED_RUNS, RUN
+from orrery.model import (
+    CALLS,
+    EXPORT_HISTORY,
+    FINAL_BODIES,
+    RATINGS,
+    REQUESTS,
+    REVIEWED_RUNS,
+    RUN,
+    RUNS,
+    Table,
+)
+from orrery.operators.changes import union_all
+from orrery.plans.cascades import DELETE_REQUEST, delete_cascading
 from orrery.plans.export import export_runs, export_waiting, open_for_export
-from orrery.plans.loading import NEW_BODY, NEW_SNAPSHOT, load_calls, of_kind
+from orrery.plans.loading import NEW_BODY, NEW_RUN, NEW_SNAPSHOT, accepted, load_calls, of_kind
 from orrery.plans.purge import purge
-from orrery.plans.rating import rate_delivery
+from orrery.plans.rating import apply_ratings, rate_delivery
 from orrery.reports.review import body_figures, rating_figures, with_figures
-from orrery.sources.store import plain_location, scratch_stores
+from orrery.sources.store import open_store, plain_location, scratch_stores
 from orrery.sources.tables import read_delivery, read_tables
 
 
@@ -79,3 +92,38 @@ def nightly_cycle(
     """Dry run of a night: the runs left in review after export, rating and purge."""
     requests = plain_location(folder, REQUESTS)
     return run_nightly(spark, *scratch_stores(spark, folder), requests, now, days)
+
+
+def fresh_ids_after_removal(
+    spark: SparkSession, folder: str, now: datetime = DEFAULT_NOW
+) -> DataFrame:
+    """A drill: the ids that new rows get once the rows with the highest ids have been removed.
+
+    The newest run and those that requests name are deleted, and the review store is purged. Then
+    all runs are exported, the ratings applied and the new runs loaded, by the ordinary jobs.
+    """
+    run_store, review_store = scratch_stores(spark, folder)
+    requests, calls = read_tables(spark, folder, REQUESTS, CALLS)
+    source = open_store(spark, run_store)
+    doomed = requests.where(F.col("operacao") == DELETE_REQUEST).select(RUN)
+    delete_cascading(source, RUNS, doomed.union(source.read(RUNS).agg(F.max(RUN))))
+    purge(spark, review_store, now, days=0)
+    old_events = open_store(spark, review_store).read(EXPORT_HISTORY)
+
+    export_runs(spark, run_store, review_store, now)
+    rated = apply_ratings(requests, review_store, now)
+    created = load_calls(calls.where(of_kind(NEW_RUN)), run_store).where(accepted(NEW_RUN))
+    source, review = open_for_export(spark, run_store, review_store)
+
+    def listed(table: Table, rows: DataFrame, origin: str) -> DataFrame:
+        ids = F.col(origin).alias("source_id"), F.col(*table.key).alias("new_id")
+        return rows.select(F.lit(table.name).alias("table_name"), *ids)
+
+    events = review.read(EXPORT_HISTORY).join(old_events, EXPORT_HISTORY.key, "left_anti")
+    return union_all(
+        [
+            listed(EXPORT_HISTORY, events, RUN),
+            listed(RATINGS, review.read(RATINGS).join(rated, RATINGS.key), "id_pedido"),
+            listed(RUNS, source.read(RUNS).join(created, RUN), "id_carga"),
+        ]
+    )

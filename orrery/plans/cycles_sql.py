@@ -1,7 +1,8 @@
 """The results of the dry runs of several stages, in plain SQL."""
 
+from orrery.operators.states_sql import NOW
 from orrery.plans.export_sql import EXPORT_FINAL_BODIES, EXPORT_HEADERS, verdicts
-from orrery.plans.loading_sql import JUDGED_CALLS
+from orrery.plans.loading_sql import JUDGED_CALLS, LOAD_SIMULATIONS
 from orrery.plans.rating_sql import accepted_requests
 from orrery.reports.retention_sql import CUTOFF
 
@@ -26,3 +27,28 @@ SELECT h.num_simulacao, data_importacao,
 FROM reviewed h LEFT JOIN all_ratings USING (num_simulacao)
 WHERE data_importacao >= {CUTOFF} GROUP BY h.num_simulacao, data_importacao
 """
+
+
+def _continuing(table: str, key: str, source_id: str, rows: str) -> str:
+    return f"""
+    SELECT '{table}' AS table_name, {source_id} AS source_id,
+           (SELECT coalesce(max({key}), 0) FROM {table})
+               + row_number() OVER (ORDER BY {source_id}) AS new_id
+    FROM {rows}"""
+
+
+FRESH_IDS_AFTER_REMOVAL = f"""
+WITH {verdicts()},
+copied AS (
+    SELECT num_simulacao FROM exported
+    ANTI JOIN (FROM pedidos WHERE operacao = 'EXCLUIR') USING (num_simulacao)
+    WHERE num_simulacao < (SELECT max(num_simulacao) FROM simulacao)
+),
+in_review AS (
+    FROM copied UNION SELECT num_simulacao FROM simulacoes_avaliadas WHERE data_importacao >= {NOW}
+),
+{accepted_requests("in_review")}
+{_continuing("historico_exportacoes", "id_exportacao", "num_simulacao", "copied")}
+UNION ALL {_continuing("status_avaliacoes", "id_avaliacao", "id_pedido", "accepted")}
+UNION ALL SELECT 'simulacao', id_carga, num_simulacao FROM ({LOAD_SIMULATIONS})
+"""

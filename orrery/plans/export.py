@@ -1,26 +1,30 @@
 """Copy the final state of qualifying runs to the review store, and keep the export ledger.
 
 An export changes two stores. The review store is published first, together with an outbox of the
-new ledger rows, and the ledger second. So the ledger never shows an export whose rows cannot be
-seen, and if the job stops between the two, the next export first delivers the outbox. For that,
-a run store must always be used with the same review store.
+outcomes and the new ledger rows, and the ledger second. So the ledger never shows an export whose
+rows cannot be seen. Once the review store is published the export stands: after a stop or a
+conflict, only the outbox is delivered, and no attempt is counted twice. For that, a run store must
+always be used with the same review store.
 """
 
 from __future__ import annotations
 
+import logging
 import uuid
+from collections.abc import Callable
+from contextlib import suppress
 from dataclasses import dataclass, replace
 from datetime import datetime
-from functools import partial
+from functools import cached_property, partial
 
-from pyspark.sql import DataFrame, SparkSession
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orrery.functions.clock import instant
 from orrery.functions.mechanics import angular_momentum, kinetic_energy
 from orrery.model import (
-    ARCHIVED_RUNS,
-    BODIES,
     EXPORT_HISTORY,
     FINAL_BODIES,
     FINAL_RESULTS,
@@ -28,55 +32,97 @@ from orrery.model import (
     LEDGER,
     REVIEWED_RUNS,
     RUN,
+    RUN_STORE,
     RUNS,
-    SNAPSHOTS,
+    SNAPSHOT,
     SUCCESS,
+    Field,
+    Table,
+    optional,
 )
 from orrery.operators.changes import incoming, replace_by_key, upsert
 from orrery.operators.constraints import conform
-from orrery.operators.files import rewrite_touched
+from orrery.operators.files import merge_touched
 from orrery.operators.lookup import Lookup
-from orrery.operators.ordering import highest, numbered
-from orrery.operators.states import final_snapshots
+from orrery.operators.ordering import numbered
+from orrery.operators.states import last_iterations
 from orrery.plans.export_rules import (
     EXPORTED,
     SKIPPED,
     STANDARD,
     STRICT,
+    WRITE_FAILED,
     ExportPolicy,
     decide,
     ledger_entries,
     reply,
 )
+from orrery.plans.ids import last_id
 from orrery.reports.ledger import is_retry_due, previous_runs, waiting_runs
 from orrery.session import side_by_side
 from orrery.sources.folders import checkpointed
-from orrery.sources.store import Change, Marks, Store, open_store, write_parquet
+from orrery.sources.store import Change, Marks, PublishConflict, Store, open_store, write_parquet
 
 LEDGER_OUTBOX = replace(LEDGER, name="ledger_outbox")
+OUTCOME_OUTBOX = Table(
+    "outcome_outbox",
+    (
+        Field(RUN, "bigint"),
+        Field("outcome", "string"),
+        *optional(Field("ultima_iteracao", "bigint"), Field("qtd_corpos_finais", "bigint")),
+    ),
+    key=[RUN],
+)
 
 _LAST_EXPORT = "last_export"
+_LAST_COMMAND = "last_export_command"
+
+_log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
 class Export:
-    """An export that has been decided but not written."""
+    """An export that has been decided but not written.
+
+    ``registered`` are ledger rows that were set just before it.
+    """
 
     decision: DataFrame
     final_bodies: DataFrame
-    ledger_entries: DataFrame
     now: datetime
     policy: ExportPolicy
+    registered: DataFrame | None = None
 
     @property
     def exported(self) -> DataFrame:
         return self.decision.where(F.col("outcome") == EXPORTED)
 
+    @cached_property
+    def exported_runs(self) -> Lookup:
+        return Lookup(self.exported.select(RUN), [RUN], stable=True)
+
+    @cached_property
+    def ledger_entries(self) -> DataFrame:
+        entries = ledger_entries(self.decision, self.now, self.policy)
+        if self.registered is None:
+            return entries
+        return checkpointed(replace_by_key(self.registered, entries, [RUN]))
+
     @property
     def outcomes(self) -> DataFrame:
-        return self.decision.select(
-            RUN, "outcome", "ultima_iteracao", "qtd_corpos_finais", reply().alias("resultado")
-        )
+        return _with_replies(self.decision)
+
+    def unwritten(self) -> Export:
+        """The same export, after the copies of its runs could not be written."""
+        return replace(self, decision=self.decision.replace(EXPORTED, WRITE_FAILED, "outcome"))
+
+
+def _with_replies(decision: DataFrame) -> DataFrame:
+    return decision.select(*OUTCOME_OUTBOX.columns, reply().alias("resultado"))
+
+
+def _is_settled() -> Column:
+    return F.col("status_exportacao") == SUCCESS
 
 
 def plan_export(
@@ -85,96 +131,180 @@ def plan_export(
     policy: ExportPolicy = STANDARD,
     runs: DataFrame | None = None,
     registered: DataFrame | None = None,
+    late: DataFrame | None = None,
 ) -> Export:
-    """Decide the export of some runs, by default all, reading their final bodies once.
+    """Decide the export of some runs, by default all, whether they are live or archived.
 
-    ``registered`` are ledger rows to be added beforehand. Archived runs are settled and left out.
+    Whole final bodies are read once, and only for runs that may be copied. Those of settled runs
+    are merely counted, from their key columns. ``registered`` are ledger rows to be set beforehand.
+    ``late`` are load receipts, whose snapshots and bodies the export is not to see.
     """
-    headers, snapshots, ledger = (source.read(table) for table in (RUNS, SNAPSHOTS, LEDGER))
+    headers, snapshots, bodies, ledger = source.frames(RUN_STORE, archived=True).values()
     if registered is not None:
-        ledger = ledger.unionByName(registered)
-    if source.holds(ARCHIVED_RUNS):
-        archived = source.read(ARCHIVED_RUNS)
-        runs = (headers if runs is None else runs).join(archived, RUN, "left_anti")
+        ledger = replace_by_key(ledger, registered, [RUN])
+    if late is not None:
+        snapshots = snapshots.join(late.where(F.col("id_corpo").isNull()), SNAPSHOT, "left_anti")
     wanted = None if runs is None else Lookup(runs.select(RUN).distinct(), [RUN])
-    final = final_snapshots(snapshots, wanted)
+    if wanted is not None:
+        headers, ledger = wanted.matching(headers), wanted.matching(ledger)
+    settled = ledger.where(_is_settled() & policy.skips_done).select(RUN, F.lit(True).alias("done"))
+    final = checkpointed(last_iterations(snapshots, wanted).join(settled, RUN, "left"))
+    to_copy, to_count = side_by_side(
+        source.spark,
+        [
+            partial(Lookup, final.where(test).select(SNAPSHOT), SNAPSHOT, stable=True)
+            for test in ("done IS NULL", "done")
+        ],
+    )
+    final_bodies = to_copy.fetch(bodies)
+    if late is not None:
+        final_bodies = final_bodies.join(late, "id_corpo", "left_anti")
     # The scan leaves a sliver in each of its many partitions; gather them into full ones.
-    final_bodies = checkpointed(final.fetch(source.read(BODIES)).hint("rebalance", RUN))
-    decision = checkpointed(decide(headers, final.rows, final_bodies, ledger, policy, wanted))
-    entries = ledger_entries(decision, now, policy)
-    if registered is not None:
-        entries = replace_by_key(registered, entries, [RUN])
-    return Export(decision, final_bodies, entries, now, policy)
+    final_bodies = checkpointed(final_bodies.hint("rebalance", RUN))
+    counted = to_count.matching(bodies.select(SNAPSHOT))
+    all_bodies = final_bodies.unionByName(counted, allowMissingColumns=True)
+    decision = decide(headers, final.select(SNAPSHOT), all_bodies, ledger, policy, wanted)
+    return Export(checkpointed(decision), final_bodies, now, policy, registered)
 
 
 def copy_headers(export: Export, review: Change) -> None:
-    """Upsert headers and final results. A run that is exported again keeps its review status."""
+    """Upsert the headers. A run that is exported again keeps its review status."""
     headers = conform(export.exported, REVIEWED_RUNS, export.now)
     refresh = {column: incoming(column) for column in export.policy.refreshed_columns}
-    review.replace(REVIEWED_RUNS, upsert(review.store.read(REVIEWED_RUNS), headers, [RUN], refresh))
+    merge = partial(upsert, new=headers, keys=[RUN], on_match=refresh)
+    merge_touched(review, REVIEWED_RUNS, export.exported_runs, merge)
+
+
+def copy_results(export: Export, review: Change) -> None:
+    """Swap the final result of each exported run."""
     results = export.exported.select(
         RUN,
         F.col("ultima_iteracao").alias(ITERATION),
         F.col("tempo_interacoes").alias("tempo_execucao"),
     )
-    review.replace(FINAL_RESULTS, replace_by_key(review.store.read(FINAL_RESULTS), results, [RUN]))
+    _swap(review, FINAL_RESULTS, export.exported_runs, results)
 
 
 def copy_bodies(export: Export, review: Change) -> None:
     """Swap the stored bodies of each exported run for its final ones, which keep their ids."""
-    exported = Lookup(export.exported.select(RUN), [RUN])
-    if not exported.size:
-        return
-    bodies = exported.matching(export.final_bodies)
+    bodies = export.exported_runs.matching(export.final_bodies)
     if export.policy.derives_physics:
         bodies = bodies.withColumns(
             {"energia_total": kinetic_energy(), "momento_angular": angular_momentum()}
         )
-    rewrite_touched(review, FINAL_BODIES, exported, exported.others)
-    review.append(FINAL_BODIES, conform(bodies, FINAL_BODIES, export.now))
+    _swap(review, FINAL_BODIES, export.exported_runs, conform(bodies, FINAL_BODIES, export.now))
 
 
-def record_history(export: Export, review: Change) -> None:
-    """Append one audit event per exported run, numbered in run order."""
-    if not export.policy.keeps_history:
+def record_history(export: Export, review: Change, order: str = RUN) -> None:
+    """Append one audit event per exported run, numbered in run order unless told another."""
+    if not (export.policy.keeps_history and export.exported_runs.size):
         return
-    events = export.exported.select(
-        RUN,
-        F.lit(SUCCESS).alias("status_exportacao"),
-        F.col("qtd_corpos_finais").alias("qtd_corpos_exportados"),
+    events = export.exported.withColumns(
+        {"status_exportacao": F.lit(SUCCESS), "qtd_corpos_exportados": F.col("qtd_corpos_finais")}
     )
-    start = highest(review.store.read(EXPORT_HISTORY), "id_exportacao") + 1
-    events = numbered(events, [RUN], "id_exportacao", start)
+    events = numbered(events, [order], "id_exportacao", last_id(review.store, EXPORT_HISTORY) + 1)
     review.append(EXPORT_HISTORY, conform(events, EXPORT_HISTORY, export.now))
 
 
+def _swap(change: Change, table: Table, runs: Lookup, rows: DataFrame) -> None:
+    """Replace the rows of some runs, rewriting only the files that held any."""
+    merge_touched(change, table, runs, lambda before: runs.others(before).unionByName(rows))
+
+
+def _with_entries(change: Change, entries: DataFrame) -> Change:
+    _swap(change, LEDGER, Lookup(entries.select(RUN), [RUN], stable=True), entries)
+    return change
+
+
+def post_ledger_entries(copies: Change, entries: DataFrame) -> None:
+    """Put ledger rows into a change of the review store, for :func:`open_for_export` to deliver."""
+    copies.replace(LEDGER_OUTBOX, entries)
+    copies.marks |= {_LAST_EXPORT: uuid.uuid4().hex, _LAST_COMMAND: ""}
+
+
+def _write_copies(export: Export, copies: Change) -> bool:
+    """Write the review store's new files, and tell whether that could be done."""
+    steps = (copy_headers, copy_results, copy_bodies, record_history)
+    try:
+        if export.exported_runs.size:
+            side_by_side(copies.store.spark, [partial(step, export, copies) for step in steps])
+        copies.replace(OUTCOME_OUTBOX, export.decision).write()
+    except (Py4JJavaError, PySparkException):
+        _log.exception("Cannot write to %s; the runs are left to the retry", copies.store.root)
+        return False
+    return True
+
+
 def write_export(
     export: Export, source: Store, review: Store, marks: Marks | None = None, writer=write_parquet
-) -> None:
-    """Write a decided export to both stores. ``marks`` are published with the review store."""
-    stamp = {_LAST_EXPORT: uuid.uuid4().hex}
-    copies = Change(review, {**(marks or {}), **stamp}, writer)
-    steps = (copy_headers, copy_bodies, record_history)
-    side_by_side(source.spark, [partial(step, export, copies) for step in steps])
-    copies.replace(LEDGER_OUTBOX, export.ledger_entries)
-    ledger = _with_entries(Change(source, stamp, writer), export.ledger_entries)
-    side_by_side(source.spark, [copies.write, ledger.write])
+) -> Export:
+    """Write a decided export to both stores, with ``marks``, and return it as it turned out.
+
+    If the review store cannot be written it stays as it was. The runs meant for it are then
+    failures in the ledger, where the retry finds them.
+    """
+    copies, entries = Change(review, writer=writer), export.ledger_entries
+    post_ledger_entries(copies, entries)
+    copies.marks |= marks or {}
+    ledger = Change(source, {**(marks or {}), _LAST_EXPORT: copies.marks[_LAST_EXPORT]}, writer)
+    written, _ = side_by_side(
+        source.spark,
+        [partial(_write_copies, export, copies), lambda: _with_entries(ledger, entries).write()],
+    )
+    if not written:
+        export = export.unwritten()
+        _with_entries(Change(source, marks, writer), export.ledger_entries).publish()
+        return export
     copies.publish()
-    ledger.publish()
+    try:
+        ledger.publish()
+    except PublishConflict:
+        open_for_export(source.spark, source.root, review.root)
+    return export
 
 
-def _with_entries(change: Change, entries: DataFrame) -> Change:
-    return change.replace(LEDGER, replace_by_key(change.store.read(LEDGER), entries, [RUN]))
+def _is_undelivered(source: Store, review: Store) -> bool:
+    return review.marks.get(_LAST_EXPORT) not in (None, source.marks.get(_LAST_EXPORT))
 
 
 def open_for_export(spark: SparkSession, run_store: str, review_store: str) -> tuple[Store, Store]:
-    """Open both stores, first finishing an export that stopped before its ledger was published."""
-    source, review = open_store(spark, run_store), open_store(spark, review_store)
-    stamp = review.marks.get(_LAST_EXPORT)
-    if stamp is not None and stamp != source.marks.get(_LAST_EXPORT):
+    """Open both stores, first delivering the ledger rows of an export that has not done so."""
+    while True:
+        source, review = open_store(spark, run_store), open_store(spark, review_store)
+        if not _is_undelivered(source, review):
+            return source, review
         entries = review.read(LEDGER_OUTBOX).join(source.read(RUNS), RUN, "left_semi")
-        source = _with_entries(Change(source, {_LAST_EXPORT: stamp}), entries).publish()
-    return source, review
+        with suppress(PublishConflict):
+            stamp = {_LAST_EXPORT: review.marks[_LAST_EXPORT]}
+            _with_entries(Change(source, stamp), entries).publish()
+
+
+def _export_chosen(
+    spark: SparkSession,
+    stores: tuple[str, str],
+    now: datetime,
+    job: str,
+    choose: Callable[[Store], DataFrame | None],
+    strict: bool = False,
+    marks: Marks | None = None,
+) -> DataFrame:
+    """Export the runs that ``choose`` picks from the run store, or all, and return the outcomes.
+
+    If the same job with the same ``now`` stopped between the stores, this is its restart: the runs
+    that it had decided keep their outcomes and are not tried again.
+    """
+    command = f"{job}, strict={strict}, now={now.isoformat()}"
+    source, review = (open_store(spark, root) for root in stores)
+    runs, decided = choose(source), None
+    if _is_undelivered(source, review):
+        if review.marks.get(_LAST_COMMAND) == command:
+            asked = source.read(RUNS) if runs is None else runs
+            decided = review.read(OUTCOME_OUTBOX).join(asked, RUN, "left_semi")
+        source, review = open_for_export(spark, *stores)
+        runs = choose(source) if decided is None else asked.join(decided, RUN, "left_anti")
+    export = plan_export(source, now, STRICT if strict else STANDARD, runs)
+    export = write_export(export, source, review, {**(marks or {}), _LAST_COMMAND: command})
+    return export.outcomes if decided is None else _with_replies(decided).union(export.outcomes)
 
 
 def export_runs(
@@ -187,20 +317,19 @@ def export_runs(
     marks: Marks | None = None,
 ) -> DataFrame:
     """Export the given runs, by default all, and return the outcome of each."""
-    source, review = open_for_export(spark, run_store, review_store)
-    export = plan_export(source, now, STRICT if strict else STANDARD, runs)
-    write_export(export, source, review, marks)
-    return export.outcomes
+    stores = run_store, review_store
+    return _export_chosen(spark, stores, now, "export", lambda _: runs, strict, marks)
 
 
 def export_waiting(
     spark: SparkSession, run_store: str, review_store: str, now: datetime
 ) -> DataFrame:
     """Export the runs that are pending or unregistered, such as those whose snapshots came late."""
-    source, review = open_for_export(spark, run_store, review_store)
-    export = plan_export(source, now, runs=waiting_runs(source.read(RUNS), source.read(LEDGER)))
-    write_export(export, source, review)
-    return export.outcomes
+
+    def waiting(source: Store) -> DataFrame:
+        return waiting_runs(source.read(RUNS), source.read(LEDGER))
+
+    return _export_chosen(spark, (run_store, review_store), now, "waiting", waiting)
 
 
 def retry_failed(
@@ -210,35 +339,59 @@ def retry_failed(
 
     The strict variant backs off: it leaves an hour between attempts and gives up after five.
     """
-    source, review = open_for_export(spark, run_store, review_store)
-    due = source.read(LEDGER).where(is_retry_due(now, backoff=strict))
-    export = plan_export(source, now, STRICT if strict else STANDARD, due)
-    write_export(export, source, review)
-    return export.outcomes
 
+    def due(source: Store) -> DataFrame:
+        return source.read(LEDGER).where(is_retry_due(now, backoff=strict))
 
-def export_predecessors(
-    spark: SparkSession, run_store: str, review_store: str, now: datetime, strict: bool = False
-) -> DataFrame:
-    """Register the runs that the ledger lacks, and export the run before each of them.
+    return _export_chosen(spark, (run_store, review_store), now, "retry", due, strict)
 
-    Runs are computed one after another, so a new run means that the one before it is complete.
-    Returns each new run with its ``previous_run`` and the ``outcome`` for that run.
-    """
-    policy = STRICT if strict else STANDARD
-    source, review = open_for_export(spark, run_store, review_store)
-    ledger = source.read(LEDGER)
-    newcomers = checkpointed(previous_runs(source.read(RUNS)).join(ledger, RUN, "left_anti"))
+
+def close_predecessors(
+    source: Store,
+    review: Store,
+    newcomers: DataFrame,
+    now: datetime,
+    policy: ExportPolicy = STANDARD,
+    late: DataFrame | None = None,
+    marks: Marks | None = None,
+) -> DataFrame:
+    """Register new runs, export the ``previous_run`` of each, and add that export's ``outcome``."""
     registered = newcomers.select(RUN)
     if policy.stamps_first_export:
         registered = registered.withColumn("data_primeira_exportacao", instant(now))
     wanted = newcomers.select(F.col("previous_run").alias(RUN))
     if policy.skips_done:
-        wanted = wanted.join(ledger.where(F.col("status_exportacao") == SUCCESS), RUN, "left_anti")
-    export = plan_export(source, now, policy, wanted, conform(registered, LEDGER, now))
-    write_export(export, source, review)
-    outcomes = export.decision.select(F.col(RUN).alias("previous_run"), "outcome")
+        settled = source.read(LEDGER).where(_is_settled()).join(newcomers, RUN, "left_anti")
+        wanted = wanted.join(settled, RUN, "left_anti")
+    export = plan_export(source, now, policy, wanted, conform(registered, LEDGER, now), late)
+    decision = write_export(export, source, review, marks).decision
+    outcomes = decision.select(F.col(RUN).alias("previous_run"), "outcome")
     skipped = F.when(F.col("previous_run").isNotNull(), SKIPPED)
     return newcomers.join(outcomes, "previous_run", "left").select(
-        RUN, "previous_run", F.coalesce("outcome", skipped).alias("outcome")
+        *newcomers.columns, F.coalesce("outcome", skipped).alias("outcome")
     )
+
+
+def export_predecessors(
+    spark: SparkSession,
+    run_store: str,
+    review_store: str,
+    now: datetime,
+    strict: bool = False,
+    since: int | None = None,
+) -> DataFrame:
+    """Register the runs that the ledger lacks, and export the run before each of them.
+
+    Runs are computed one after another, so a new run means that the one before it is complete.
+    With ``since``, only runs from that number on can be new, and the older ones are not ordered.
+    Returns each new run with its ``previous_run`` and the ``outcome`` for that run.
+    """
+    source, review = open_for_export(spark, run_store, review_store)
+    runs, is_recent = source.read(RUNS).select(RUN), F.lit(True)
+    if since is not None:
+        is_recent = F.col(RUN) >= since
+        before = runs.where(~is_recent).agg(F.max(RUN)).first()[0]
+        runs = runs if before is None else runs.where(F.col(RUN) >= before)
+    newcomers = previous_runs(runs).where(is_recent).join(source.read(LEDGER), RUN, "left_anti")
+    policy = STRICT if strict else STANDARD
+    return close_predecessors(source, review, checkpointed(newcomers), now, policy)

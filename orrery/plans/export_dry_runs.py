@@ -5,7 +5,7 @@ from __future__ import annotations
 import itertools
 from collections.abc import Callable
 from contextlib import suppress
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,13 +20,17 @@ from orrery.model import (
     REVIEWED_RUNS,
     RUN,
     RUN_STORE,
+    RUNS,
+    SUCCESS,
     Table,
 )
 from orrery.operators.changes import union_all
+from orrery.operators.groups import rows_per_key
 from orrery.operators.lookup import Lookup
 from orrery.operators.states import final_snapshots
 from orrery.plans import export
-from orrery.plans.export_rules import STANDARD, decide, reply
+from orrery.plans.export_rules import STANDARD, WRITE_FAILED, decide, reply
+from orrery.sources.folders import create_text, scratch_folder
 from orrery.sources.store import Change, Store, open_store, scratch_stores, write_parquet
 from orrery.sources.tables import Source, read_tables
 
@@ -46,7 +50,8 @@ _STRICT_STANDING = [*_STANDING, "data_primeira_exportacao"]
 
 def export_decision(spark: SparkSession, source: Source) -> DataFrame:
     """Answer the export requests: what an export would do with each run, and the reply text."""
-    requests, runs, snapshots, bodies, ledger = read_tables(spark, source, REQUESTS, *RUN_STORE)
+    tables = read_tables(spark, source, REQUESTS, *RUN_STORE, archived=True)
+    requests, runs, snapshots, bodies, ledger = tables
     asked = requests.where(F.col("operacao") == EXPORT_REQUEST)
     wanted = Lookup(asked.select(RUN).distinct(), [RUN])
     final = final_snapshots(snapshots, wanted)
@@ -55,31 +60,32 @@ def export_decision(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def _after_step(
-    spark: SparkSession, folder: str, now: datetime, step: Callable[[export.Export, Change], None]
+def _after_steps(
+    spark: SparkSession, folder: str, now: datetime, *steps: Callable[[export.Export, Change], None]
 ) -> Store:
-    """The review store after one step of an export of all runs."""
+    """The review store after some steps of an export of all runs."""
     source, review = (open_store(spark, root) for root in scratch_stores(spark, folder))
-    change = Change(review)
-    step(export.plan_export(source, now), change)
+    change, planned = Change(review), export.plan_export(source, now)
+    for step in steps:
+        step(planned, change)
     return change.publish()
 
 
 def export_final_bodies(spark: SparkSession, folder: str) -> DataFrame:
     """The review store's bodies after an export, new ones with energy and angular momentum."""
-    bodies = _after_step(spark, folder, DEFAULT_NOW, export.copy_bodies).read(FINAL_BODIES)
+    bodies = _after_steps(spark, folder, DEFAULT_NOW, export.copy_bodies).read(FINAL_BODIES)
     return bodies.select(RUN, *bodies.drop(RUN).columns)
 
 
 def export_headers(spark: SparkSession, folder: str, now: datetime = DEFAULT_NOW) -> DataFrame:
     """The review store's runs with their final results after an export."""
-    review = _after_step(spark, folder, now, export.copy_headers)
+    review = _after_steps(spark, folder, now, export.copy_headers, export.copy_results)
     return review.read(REVIEWED_RUNS).join(review.read(FINAL_RESULTS), RUN, "left")
 
 
 def export_history(spark: SparkSession, folder: str, now: datetime = DEFAULT_NOW) -> DataFrame:
     """The audit events of the review store after an export."""
-    return _after_step(spark, folder, now, export.record_history).read(EXPORT_HISTORY)
+    return _after_steps(spark, folder, now, export.record_history).read(EXPORT_HISTORY)
 
 
 def _with_ledger(
@@ -156,6 +162,17 @@ def stopping_after(tables: int) -> Callable[[Table, DataFrame, str], None]:
     return write
 
 
+def unable_to_write(spark: SparkSession, broken: Table) -> Callable[[Table, DataFrame, str], None]:
+    """A table writer whose writes of one table the file system refuses: they go below a file."""
+    obstacle = f"{scratch_folder(spark)}/obstacle"
+    create_text(spark, obstacle, "")
+
+    def write(table: Table, rows: DataFrame, path: str) -> None:
+        write_parquet(table, rows, f"{obstacle}/{table.name}" if table == broken else path)
+
+    return write
+
+
 def export_restart(spark: SparkSession, folder: str, now: datetime = DEFAULT_NOW) -> DataFrame:
     """A recovery drill: the rows that readers see after a stopped, restarted and repeated export.
 
@@ -182,3 +199,42 @@ def export_restart(spark: SparkSession, folder: str, now: datetime = DEFAULT_NOW
         export.export_runs(spark, run_store, review_store, now)
         phases.append(seen(phase))
     return union_all(phases)
+
+
+def with_standing(runs: DataFrame, run_store: str, review_store: str) -> DataFrame:
+    """Add each run's ledger row and review status, and its copied bodies and history rows."""
+    source, review = (open_store(runs.sparkSession, root) for root in (run_store, review_store))
+    counted = {"copied_bodies": FINAL_BODIES, "history_rows": EXPORT_HISTORY}
+    copies = {name: review.read(table) for name, table in counted.items()}
+    return (
+        runs.join(source.read(LEDGER), RUN, "left")
+        .join(review.read(REVIEWED_RUNS).select(RUN, "status_avaliacao"), RUN, "left")
+        .join(rows_per_key(copies, RUN), RUN, "left")
+        .fillna(0, list(copies))
+    )
+
+
+def recover_export_outage(
+    spark: SparkSession, folder: str, now: datetime = DEFAULT_NOW
+) -> DataFrame:
+    """A recovery drill: the runs that an outage of the review store hits, before and after a retry.
+
+    All unsettled runs are exported while the final results cannot be written.
+    The ordinary retry follows an hour later.
+    """
+    stores = scratch_stores(spark, folder)
+    source, review = export.open_for_export(spark, *stores)
+    settled = source.read(LEDGER).where(F.col("status_exportacao") == SUCCESS)
+    unsettled = source.read(RUNS).join(settled, RUN, "left_anti")
+    planned = export.plan_export(source, now, runs=unsettled)
+    writer = unable_to_write(spark, FINAL_RESULTS)
+    outcomes = export.write_export(planned, source, review, writer=writer).outcomes
+    hit = outcomes.where(F.col("outcome") == WRITE_FAILED).select(RUN)
+
+    def seen(phase: str) -> DataFrame:
+        standing = with_standing(hit, *stores).withColumn("phase", F.lit(phase))
+        return standing.select("phase", RUN, *_STANDING[2:5], "copied_bodies", "history_rows")
+
+    during = seen("outage")
+    export.retry_failed(spark, *stores, now + timedelta(hours=1))
+    return during.union(seen("recovered"))

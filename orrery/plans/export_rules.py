@@ -31,6 +31,7 @@ TOO_FEW = "TOO_FEW"
 ALREADY_DONE = "ALREADY_DONE"
 FAILED = "FAILED"
 EXPORTED = "EXPORTED"
+WRITE_FAILED = "WRITE_FAILED"
 SKIPPED = "SKIPPED"
 
 # The exact texts that callers know, to be filled with the run number and its final body count.
@@ -40,6 +41,7 @@ REPLIES = {
     TOO_FEW: "Simulação %s não exportada: apenas %s corpos finais (mínimo: 3)",
     ALREADY_DONE: "Simulação %s já foi exportada com sucesso anteriormente.",
     FAILED: "Erro ao exportar simulação %s",
+    WRITE_FAILED: "Erro ao exportar simulação %s",
     EXPORTED: "Simulação %s exportada com sucesso! %s corpos exportados.",
 }
 
@@ -87,6 +89,7 @@ STANDARD = ExportPolicy(
             creates_row=True,
         ),
         FAILED: LedgerEffect(FAILURE, Note.BROKEN_RULES, stores_count=False),
+        WRITE_FAILED: LedgerEffect(FAILURE, "Erro ao gravar no avaliador", stores_count=False),
         EXPORTED: LedgerEffect(SUCCESS, None, creates_row=True),
     },
     refreshed_columns=("data_importacao", "qtd_corpos_finais"),
@@ -102,6 +105,7 @@ STRICT = ExportPolicy(
         NO_RESULTS: LedgerEffect(FAILURE, "Nenhuma iteração encontrada", stores_count=False),
         TOO_FEW: LedgerEffect(FAILURE, "Menos de 3 corpos finais"),
         FAILED: LedgerEffect(FAILURE, "Erro durante exportação"),
+        WRITE_FAILED: LedgerEffect(FAILURE, "Erro durante exportação"),
         EXPORTED: LedgerEffect(SUCCESS, None),
     },
     refreshed_columns=(

@@ -207,3 +207,24 @@ sizes(table_name, before, after) AS (
 SELECT phase, table_name, if(phase = 'stopped', before, after) AS row_count
 FROM (SELECT *, unnest(['stopped', 'restarted', 'repeated']) AS phase FROM sizes)
 """
+
+
+def rows_of_run(table: str, runs: str) -> str:
+    return f"(SELECT count(*) FROM {table} t WHERE t.num_simulacao = {runs}.num_simulacao)"
+
+
+RECOVER_EXPORT_OUTAGE = f"""
+WITH {verdicts()},
+phases AS (
+    SELECT *, unnest(['outage', 'recovered']) AS phase FROM exported
+    LEFT JOIN (SELECT *, true AS listed FROM controle_exportacao) USING (num_simulacao)
+),
+hit AS (SELECT *, listed AND phase = 'recovered' AS healed FROM phases)
+SELECT phase, num_simulacao,
+       CASE WHEN healed THEN 'SUCESSO' WHEN listed THEN 'FALHA' END AS status_exportacao,
+       if(listed, {NOW} + to_hours(healed::INT), NULL) AS data_ultima_tentativa,
+       num_tentativas + if(healed, 2, 1) AS num_tentativas,
+       if(healed, n, {rows_of_run("corpos_finais", "hit")}) AS copied_bodies,
+       {rows_of_run("historico_exportacoes", "hit")} + if(healed, 1, 0) AS history_rows
+FROM hit
+"""

@@ -9,8 +9,6 @@ from pyspark.sql import functions as F
 
 from orrery.functions import rules
 from orrery.model import (
-    ARCHIVED_BODIES,
-    ARCHIVED_SNAPSHOTS,
     BODIES,
     CALLS,
     RUN,
@@ -25,7 +23,8 @@ from orrery.model import (
 from orrery.operators.constraints import conform
 from orrery.operators.groups import first_of_each
 from orrery.operators.lookup import Lookup
-from orrery.operators.ordering import highest, numbered
+from orrery.operators.ordering import numbered
+from orrery.plans.ids import id_mark, last_id
 from orrery.plans.receipts import REASON, receipts_since
 from orrery.session import side_by_side
 from orrery.sources.store import Change, Marks, Store, open_store, plain_location, scratch_store
@@ -48,7 +47,12 @@ LOAD_RECEIPTS = Table(
     key=CALLS.key,
 )
 
-_LAST_BODY_ID = "last_body_id"
+# The call that created a run in a session, and the run that was the highest until then.
+CREATIONS = Table(
+    "run_creations",
+    (Field(RUN, "bigint"), Field("id_carga", "bigint"), *optional(Field("previous_run", "bigint"))),
+    key=[RUN],
+)
 
 
 class CallsRefused(ValueError):
@@ -65,31 +69,55 @@ def _value_faults(table: Table) -> list[tuple[str, Column]]:
     return [*rules.field_faults(given), (rules.NOT_POSITIVE, rules.breaks_a_check(table))]
 
 
-def _named_snapshots(calls: DataFrame, runs: DataFrame, snapshots: DataFrame) -> Lookup:
+def _created_runs(calls: DataFrame, store: Store) -> DataFrame:
+    """The rows of ``CREATIONS`` for the calls that will be accepted as new runs."""
+    valid = calls.where(of_kind(NEW_RUN) & rules.first_match(_value_faults(RUNS)).isNull())
+    first = last_id(store, RUNS) + 1
+    highest = store.read(RUNS).agg(F.max(RUN)).first()[0]
+    previous = F.when(F.col(RUN) > first, F.col(RUN) - 1).otherwise(F.lit(highest))
+    created = numbered(valid.select("id_carga").distinct(), ["id_carga"], RUN, first)
+    return created.withColumn("previous_run", previous)
+
+
+def _run_exists() -> Column:
+    """Whether a call's run is stored, or was created by an earlier call."""
+    return F.coalesce("run_stored", F.col("created_by") < F.col("id_carga"), F.lit(False))
+
+
+def _named_snapshots(
+    calls: DataFrame, runs: DataFrame, snapshots: DataFrame, created: DataFrame
+) -> Lookup:
     """What there is to know about each snapshot that the calls name.
 
     ``opened_by`` is the call that creates it. Comparing call numbers with it gives the effect of
     applying the calls one after another.
     """
-    first_call = F.min(F.when(of_kind(NEW_SNAPSHOT), F.col("id_carga"))).alias("first_call")
-    named = Lookup(calls.groupBy(SNAPSHOT).agg(first_call), SNAPSHOT)
-    known = runs.select(RUN, F.lit(True).alias("run_known"))
+    opening = F.when(of_kind(NEW_SNAPSHOT), F.col("id_carga")).alias("id_carga")
+    known = runs.select(RUN, F.lit(True).alias("run_stored")).unionByName(
+        created.select(RUN, F.col("id_carga").alias("created_by")), allowMissingColumns=True
+    )
+    first_call = F.min(F.when(_run_exists(), F.col("id_carga"))).alias("first_call")
+    attempts = calls.select(*SNAPSHOT, opening).distinct().join(known, RUN, "left")
+    named = Lookup(attempts.groupBy(*SNAPSHOT, *known.columns[1:]).agg(first_call), SNAPSHOT)
     stored = named.matching(snapshots).distinct().withColumn("stored", F.lit(True))
-    facts = named.rows.join(known, RUN, "left").join(stored, SNAPSHOT, "left")
-    opened_by = F.when(F.col("run_known") & F.col("stored").isNull(), F.col("first_call"))
+    opened_by = F.when(F.col("stored").isNull(), F.col("first_call"))
+    facts = named.rows.join(stored, SNAPSHOT, "left")
     return Lookup(facts.withColumn("opened_by", opened_by).drop("first_call"), SNAPSHOT)
 
 
-def judge_calls(calls: DataFrame, runs: DataFrame, snapshots: DataFrame) -> DataFrame:
+def judge_calls(
+    calls: DataFrame, runs: DataFrame, snapshots: DataFrame, created: DataFrame | None = None
+) -> DataFrame:
     """Each call once, with ``reason``: the first constraint it breaks, or null if it is accepted.
 
-    A new run has no number until it is stored, so no call of the same delivery can refer to it.
+    A call can refer to a run of the same delivery only if that is among ``created``.
     """
+    created = calls.limit(0) if created is None else created
     call, opened_by = F.col("id_carga"), F.col("opened_by")
     snapshot_exists = F.coalesce("stored", opened_by < call, F.lit(False))
     snapshot_faults = [
         *rules.field_faults(SNAPSHOTS.fields),
-        (rules.NO_PARENT, F.col("run_known").isNull()),
+        (rules.NO_PARENT, ~_run_exists()),
         (rules.DUPLICATE_KEY, ~opened_by.eqNullSafe(call)),
     ]
     body_faults = [*_value_faults(BODIES), (rules.NO_PARENT, ~snapshot_exists)]
@@ -100,17 +128,10 @@ def judge_calls(calls: DataFrame, runs: DataFrame, snapshots: DataFrame) -> Data
         .otherwise(rules.UNKNOWN_TYPE)
     )
     once = first_of_each(calls, CALLS.key, "id_carga")
-    informed = _named_snapshots(calls, runs, snapshots).left_join(once)
+    informed = _named_snapshots(calls, runs, snapshots, created).left_join(once)
     return informed.select(*calls.columns, reason.alias("reason"))
 
 
-def _last_body_id(store: Store) -> int:
-    """Remembered after the first load, so that later ones need not scan the fact table."""
-    if _LAST_BODY_ID in store.marks:
-        return store.marks[_LAST_BODY_ID]
-    return highest(store.read(BODIES).union(store.read(ARCHIVED_BODIES)), "id_corpo")
-
-
 def _with_new_ids(
     judged: DataFrame, store: Store
 ) -> tuple[DataFrame, dict[str | None, int], Marks]:
@@ -123,10 +144,8 @@ def _with_new_ids(
     kind_order = F.array_position(F.lit(list(TARGETS)), F.col("accepted_as"))
     judged = numbered(judged, [kind_order, "id_carga"], "position")
     stretches = judged.groupBy("accepted_as").agg(F.min("position"), F.count("*"))
-    stretches, last_run, last_body = side_by_side(
-        store.spark,
-        [stretches.collect, partial(highest, store.read(RUNS), RUN), partial(_last_body_id, store)],
-    )
+    last_ids = [partial(last_id, store, table) for table in (RUNS, BODIES)]
+    stretches, last_run, last_body = side_by_side(store.spark, [stretches.collect, *last_ids])
     starts = {kind: start for kind, start, _ in stretches}
     sizes = {kind: size for kind, _, size in stretches}
 
@@ -138,22 +157,25 @@ def _with_new_ids(
         RUN: F.coalesce(ids_after(last_run, NEW_RUN), RUN),
         "id_corpo": ids_after(last_body, NEW_BODY),
     }
-    marks = {_LAST_BODY_ID: last_body + sizes.get(NEW_BODY, 0)}
+    marks = {id_mark(BODIES): last_body + sizes.get(NEW_BODY, 0)}
     return judged.withColumns(ids).drop("position"), sizes, marks
 
 
-def load_calls(calls: DataFrame, run_store: str, flawless: bool = False) -> DataFrame:
+def load_calls(
+    calls: DataFrame, run_store: str, flawless: bool = False, session: bool = False
+) -> DataFrame:
     """Apply calls in the order of their numbers, all in one version of the store.
 
     Columns that none of the calls needs may be left out. Returns the calls that were new, each
     with its ``reason`` if it was rejected, and with the ``num_simulacao`` or ``id_corpo`` that it
     was given. With ``flawless``, one rejected call raises :class:`CallsRefused` and nothing is
-    stored.
+    stored. In a ``session``, a call may refer to a run that an earlier one of these calls creates,
+    and such runs are noted in ``CREATIONS``.
     """
     store, calls = open_store(calls.sparkSession, run_store), conform(calls, CALLS)
     fresh = calls.join(receipts_since(store, LOAD_RECEIPTS, calls), "id_carga", "left_anti")
-    snapshots = store.read(SNAPSHOTS).union(store.read(ARCHIVED_SNAPSHOTS))
-    judged = judge_calls(fresh, store.read(RUNS), snapshots)
+    created = _created_runs(fresh, store) if session else None
+    judged = judge_calls(fresh, store.read(RUNS), store.read(SNAPSHOTS, archived=True), created)
     judged = judged.withColumn("accepted_as", F.when(F.col("reason").isNull(), F.col("tipo")))
     judged, sizes, marks = _with_new_ids(judged, store)
     if flawless and None in sizes:
@@ -163,6 +185,8 @@ def load_calls(calls: DataFrame, run_store: str, flawless: bool = False) -> Data
         for kind in sizes:
             rows = judged.where(F.col("accepted_as").eqNullSafe(kind))
             change.append(TARGETS.get(kind, LOAD_QUARANTINE), rows)
+        if session and NEW_RUN in sizes:
+            change.append(CREATIONS, created)
         change.append(LOAD_RECEIPTS, judged).publish()
     return judged.drop("accepted_as")
 

@@ -28,7 +28,7 @@ from orrery.operators.constraints import conform
 from orrery.operators.files import clustered, file_count
 from orrery.operators.groups import rows_per_key
 from orrery.operators.lookup import Lookup
-from orrery.operators.ordering import highest
+from orrery.plans.ids import last_id, retire_ids
 from orrery.reports.retention import is_expired
 from orrery.session import side_by_side
 from orrery.sources.folders import checkpointed
@@ -79,8 +79,9 @@ def _remove(change: Change, condition: Column) -> DataFrame:
         totals = expired.matching(per_run).agg(*(F.sum(name).alias(name) for name in _REMOVED))
         return checkpointed(totals.fillna(0))
 
-    rewrites = [partial(rewrite, table) for table in _REMOVED.values() if expired.size]
-    removed, *_ = side_by_side(store.spark, [count, *rewrites])
+    steps = (rewrite, partial(retire_ids, change)) if expired.size else ()
+    changes = [partial(step, table) for step in steps for table in _REMOVED.values()]
+    removed, *_ = side_by_side(store.spark, [count, *changes])
     change.write()
     return removed
 
@@ -108,7 +109,7 @@ def purge(
     summary = removed.withColumns(
         {
             "data_limite": retention_cutoff(now, days),
-            "id_log": F.lit(highest(store.read(log), "id_log") + 1).cast("bigint"),
+            "id_log": F.lit(last_id(store, log) + 1).cast("bigint"),
             "observacoes": note.otherwise(F.format_string(_PURGED, *_REMOVED)),
             "dias_retencao": F.lit(days),
             "tempo_execucao": F.lit(int(time.monotonic() - started)),

@@ -22,7 +22,8 @@ from orrery.model import (
 )
 from orrery.operators.changes import update_where
 from orrery.operators.constraints import conform
-from orrery.operators.ordering import highest, numbered
+from orrery.operators.ordering import numbered
+from orrery.plans.ids import last_id
 from orrery.plans.receipts import REASON, receipts_since, unseen
 from orrery.sources.store import Change, Marks, Store, open_store, plain_location, scratch_store
 from orrery.sources.tables import read_delivery
@@ -93,7 +94,7 @@ def apply_ratings(
 
     # Rejected requests sort last, so that they use up no id.
     accepted = F.col("reason").isNull()
-    start = highest(store.read(RATINGS), "id_avaliacao") + 1
+    start = last_id(store, RATINGS) + 1
     status_of = rules.two_way_rating_status if two_way else rules.rating_status
     judged = numbered(judged, [~accepted, "id_pedido"], "id_avaliacao", start).withColumns(
         {

@@ -1,4 +1,4 @@
-"""Corrections by an operator: edit or delete rows by a condition, and renew outdated copies."""
+"""Corrections by an operator: edit or delete rows by a condition, export again, repair."""
 
 from __future__ import annotations
 
@@ -11,18 +11,41 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orrery.functions.clock import DEFAULT_NOW
-from orrery.functions.rules import broken_checks, field_faults
-from orrery.model import REVIEW_STORE, RUN, RUN_STORE, Table
-from orrery.operators.changes import update_where
-from orrery.operators.constraints import violations
+from orrery.functions.rules import breaks_a_check, broken_checks, field_faults
+from orrery.model import (
+    ARCHIVE,
+    FAILURE,
+    LEDGER,
+    REQUESTS,
+    REVIEW_DATA,
+    REVIEW_STORE,
+    RUN,
+    RUN_STORE,
+    Table,
+)
+from orrery.operators.changes import union_all, update_where
+from orrery.operators.constraints import orphans, violations
 from orrery.operators.files import rewrite_touched
 from orrery.operators.lookup import Lookup
 from orrery.plans.cascades import delete_cascading
-from orrery.plans.export import open_for_export, plan_export, write_export
+from orrery.plans.export import open_for_export, plan_export, retry_failed, write_export
+from orrery.plans.export_dry_runs import EXPORT_REQUEST, with_standing
 from orrery.plans.export_rules import STANDARD
+from orrery.plans.ids import retire_ids
+from orrery.plans.receipts import REASON
 from orrery.reports.audits import OUTDATED_COPY, reconcile_stores
+from orrery.session import side_by_side
 from orrery.sources.folders import checkpointed
 from orrery.sources.store import Change, Store, scratch_stores
+from orrery.sources.tables import read_table
+
+# The exact text that readers of the ledger know for a forced failure.
+RESET_NOTE = "Erro simulado para teste"
+
+REPAIR_QUARANTINES = {
+    table: Table(f"repair_quarantine_{table.name}", (*table.fields, REASON), key=table.key)
+    for table in (*RUN_STORE, *ARCHIVE, *REVIEW_DATA)
+}
 
 
 class UpdateRefused(ValueError):
@@ -66,13 +89,107 @@ def refresh_copies(
     would never reach the review. Returns each run with its ``finding`` and the ``outcome``.
     """
     source, review = open_for_export(spark, run_store, review_store)
-    findings = reconcile_stores(spark, source.frames(RUN_STORE) | review.frames(REVIEW_STORE))
+    tables = source.frames(RUN_STORE, archived=True) | review.frames(REVIEW_STORE)
+    findings = reconcile_stores(spark, tables)
     outdated = checkpointed(findings.where(F.col("finding").isin(*OUTDATED_COPY)))
     export = plan_export(source, now, replace(STANDARD, skips_done=False), outdated)
-    write_export(export, source, review)
+    export = write_export(export, source, review)
     return outdated.select(RUN, "finding").join(export.outcomes.drop("resultado"), RUN)
 
 
+def reset_and_retry(
+    spark: SparkSession,
+    run_store: str,
+    review_store: str,
+    now: datetime,
+    runs: DataFrame,
+    note: str = RESET_NOTE,
+) -> DataFrame:
+    """Mark the ledger rows of some runs as failed, whatever they say, and retry every failure.
+
+    A run that is exported again keeps its review. Returns each retried run with its status before
+    the reset, its outcome, and what both stores then hold of it.
+    """
+    source, _ = open_for_export(spark, run_store, review_store)
+    named = Lookup(runs.select(RUN).distinct(), [RUN])
+    failure = {"status_exportacao": F.lit(FAILURE), "mensagem_erro": F.lit(note)}
+
+    def reset(ledger: DataFrame) -> DataFrame:
+        return update_where(named.flag(ledger, "named"), F.col("named"), failure)
+
+    change = Change(source)
+    rewrite_touched(change, LEDGER, named, reset)
+    change.publish()
+    outcomes = retry_failed(spark, run_store, review_store, now).select(RUN, "outcome")
+    before = source.read(LEDGER).select(RUN, F.col("status_exportacao").alias("previous_status"))
+    retried = before.join(outcomes, RUN)
+    after = ("status_exportacao", "num_tentativas", "status_avaliacao")
+    standing = with_standing(retried, run_store, review_store)
+    return standing.select(*retried.columns, *after, "copied_bodies", "history_rows")
+
+
+def _quarantine(change: Change, table: Table, removed_parents: DataFrame | None) -> DataFrame:
+    """Move a table's offending rows to its quarantine, and return them with their ``reason``."""
+    store, rows = change.store, change.store.read(table)
+    reason, parentless = F.when(breaks_a_check(table), "RULE"), None
+    if table.parent:
+        key = table.parent.key
+        lost = orphans(rows.select(key).distinct(), store.read(table.parent), key)
+        going = removed_parents.select(*key, F.lit(False)).distinct()
+        parentless = Lookup(lost.withColumn("orphaned", F.lit(True)).union(going), key)
+        reason = reason.when(F.col("orphaned"), "ORPHAN").when(~F.col("orphaned"), "CASCADE")
+
+    def judged(some: DataFrame) -> DataFrame:
+        return (parentless.left_join(some) if parentless else some).withColumn("reason", reason)
+
+    runs = Lookup(judged(rows).where("reason IS NOT NULL").select(RUN).distinct(), [RUN])
+    before = rewrite_touched(change, table, runs, lambda some: judged(some).where("reason IS NULL"))
+    removed = judged(before).where("reason IS NOT NULL")
+    if runs.size:
+        retire_ids(change, table)
+        change.append(REPAIR_QUARANTINES[table], removed)
+    return removed
+
+
+def _repaired(store: Store, tables: tuple[Table, ...]) -> DataFrame:
+    change, removed = Change(store), {}
+    for table in tables:
+        removed[table] = _quarantine(change, table, removed.get(table.parent))
+    repaired = change.publish()
+    return union_all(
+        repaired.read(REPAIR_QUARANTINES[table]).selectExpr(
+            f"'{table.name}' AS table_name", RUN, f"{table.key[-1]} AS row_id", "reason"
+        )
+        for table in tables
+    )
+
+
+def repair(spark: SparkSession, run_store: str, review_store: str) -> DataFrame:
+    """Make both stores obey every range rule and foreign key, each in one version.
+
+    A row goes whole to a quarantine if it breaks a RULE, is an ORPHAN, or loses its parent in a
+    CASCADE. Only files that hold an affected run are rewritten. Returns the quarantines in brief.
+    """
+    source, review = open_for_export(spark, run_store, review_store)
+    archive = ARCHIVE if any(map(source.holds, ARCHIVE)) else ()
+    run_tables = RUN_STORE + archive
+    work = [partial(_repaired, source, run_tables), partial(_repaired, review, REVIEW_DATA)]
+    return union_all(side_by_side(spark, work)).distinct()
+
+
+def repair_stores(spark: SparkSession, folder: str) -> DataFrame:
+    """Dry run of the repair: every row that it quarantines, and why."""
+    return repair(spark, *scratch_stores(spark, folder))
+
+
+def reset_and_retry_exports(
+    spark: SparkSession, folder: str, now: datetime = DEFAULT_NOW
+) -> DataFrame:
+    """Dry run of forcing the runs of the export requests through the export again."""
+    asked = read_table(spark, folder, REQUESTS).where(F.col("operacao") == EXPORT_REQUEST)
+    return reset_and_retry(spark, *scratch_stores(spark, folder), now, asked)
+
+
 def refresh_stale_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Dry run of the refresh: each outdated copy, and whether its run can be exported again."""
     return refresh_copies(spark, *scratch_stores(spark, folder), DEFAULT_NOW)

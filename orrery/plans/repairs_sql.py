@@ -1,6 +1,6 @@
 """The result of the refresh dry run, in plain SQL."""
 
-from orrery.plans.export_sql import verdicts
+from orrery.plans.export_sql import rows_of_run, verdicts
 from orrery.reports.audits_sql import RECONCILE_STORES
 
 REFRESH_STALE_COPIES = f"""
@@ -9,3 +9,59 @@ SELECT num_simulacao, finding, merit AS outcome, ultima_iteracao, n AS qtd_corpo
 FROM ({RECONCILE_STORES}) JOIN verdicts USING (num_simulacao)
 WHERE finding IN ('INCOMPLETE', 'STALE', 'BODIES_DIFFER')
 """
+
+RESET_AND_RETRY_EXPORTS = f"""
+WITH {verdicts()}
+SELECT num_simulacao, l.status_exportacao AS previous_status,
+       coalesce(merit, 'NOT_FOUND') AS outcome,
+       CASE WHEN merit = 'NO_RESULTS' THEN 'PENDENTE'
+            WHEN merit IN ('TOO_FEW', 'EXPORTED') THEN 'SUCESSO'
+            ELSE 'FALHA' END AS status_exportacao,
+       num_tentativas + if(merit IN ('FAILED', 'EXPORTED'), 1, 0) AS num_tentativas,
+       if(merit = 'EXPORTED' AND data_importacao IS NULL, 'PENDENTE', status_avaliacao)
+           AS status_avaliacao,
+       if(merit = 'EXPORTED', n, {rows_of_run("corpos_finais", "l")}) AS copied_bodies,
+       {rows_of_run("historico_exportacoes", "l")} + if(merit = 'EXPORTED', 1, 0) AS history_rows
+FROM controle_exportacao l
+LEFT JOIN verdicts USING (num_simulacao) LEFT JOIN simulacoes_avaliadas USING (num_simulacao)
+WHERE l.status_exportacao = 'FALHA'
+   OR num_simulacao IN (SELECT num_simulacao FROM pedidos WHERE operacao = 'EXPORTAR')
+"""
+
+
+def _judged(
+    table: str, row_id: str, rule: str, parent: str = "", key: str = "num_simulacao"
+) -> str:
+    through_parent = f"""
+        WHEN ({key}) NOT IN (SELECT ({key}) FROM {parent}) THEN 'ORPHAN'
+        WHEN ({key}) IN (SELECT ({key}) FROM judged_{parent} WHERE reason IS NOT NULL)
+            THEN 'CASCADE'"""
+    return f"""judged_{table} AS (
+        SELECT *, '{table}' AS table_name, {row_id} AS row_id,
+               CASE WHEN NOT ({rule}) THEN 'RULE' {through_parent if parent else ""} END AS reason
+        FROM {table}
+    )"""
+
+
+_SOUND_RUN = "least(qtd_corpos_inicial, num_interacoes, tempo_interacoes) > 0"
+_SOUND_BODY = "massa_corpo > 0 AND densidade_corpo > 0"
+_SOUND_REVIEW = """qtd_corpos_inicial >= 200 AND qtd_corpos_finais >= 3
+    AND num_interacoes BETWEEN 100000 AND 500000 AND tempo_interacoes > 0"""
+_REPAIRED = [
+    ("simulacao", "num_simulacao", _SOUND_RUN),
+    ("resultados", "num_iteracao", "true", "simulacao"),
+    ("corpos", "id_corpo", _SOUND_BODY, "resultados", "num_simulacao, num_iteracao"),
+    ("controle_exportacao", "num_simulacao", "true", "simulacao"),
+    ("simulacoes_avaliadas", "num_simulacao", _SOUND_REVIEW),
+    ("resultados_finais", "num_simulacao", "true", "simulacoes_avaliadas"),
+    ("corpos_finais", "id_corpo", _SOUND_BODY, "resultados_finais"),
+    ("historico_exportacoes", "id_exportacao", "true", "simulacoes_avaliadas"),
+    ("status_avaliacoes", "id_avaliacao", "nota_interesse BETWEEN 1 AND 5", "simulacoes_avaliadas"),
+]
+
+REPAIR_STORES = f"""
+WITH {", ".join(_judged(*table) for table in _REPAIRED)}
+SELECT DISTINCT table_name, num_simulacao, row_id, reason
+FROM ({" UNION ALL BY NAME ".join(f"FROM judged_{table}" for table, *_ in _REPAIRED)})
+WHERE reason IS NOT NULL
+"""

@@ -10,13 +10,16 @@ from pyspark.sql import functions as F
 
 from orrery.functions.clock import DEFAULT_NOW, RETENTION_DAYS, instant, retention_cutoff
 from orrery.functions.mechanics import angular_momentum, kinetic_energy
+from orrery.functions.rules import first_match
 from orrery.model import (
+    ARCHIVE_OF,
     ARCHIVED_BODIES,
     ARCHIVED_RUNS,
     ARCHIVED_SNAPSHOTS,
     BODIES,
     FINAL_BODIES,
     LEDGER,
+    RESTORE_REQUESTS,
     REVIEW_STORE,
     RUN,
     RUN_STORE,
@@ -31,13 +34,19 @@ from orrery.operators.groups import rows_per_key
 from orrery.operators.lookup import Lookup
 from orrery.session import side_by_side
 from orrery.sources.folders import scratch_folder
-from orrery.sources.store import Change, Store, open_store, read_paths, scratch_store
+from orrery.sources.store import (
+    Change,
+    Store,
+    open_store,
+    plain_location,
+    read_paths,
+    scratch_store,
+)
+from orrery.sources.tables import read_delivery
 
 # A value this large was clamped to the range of a 32-bit float when it was first stored.
 _FLOAT_LIMIT = 3.4e38
 
-_ARCHIVE_OF = {SNAPSHOTS: ARCHIVED_SNAPSHOTS, BODIES: ARCHIVED_BODIES}
-
 
 def compact_table(
     store: Store, table: Table, file_bytes: int = files.TARGET_FILE_BYTES, small_only: bool = False
@@ -95,7 +104,7 @@ def archive_settled(
     )
     settled = Lookup(done.join(store.read(RUNS), RUN, "left_semi").select(RUN), [RUN])
     change = Change(store)
-    moves = [partial(_move, change, settled, *pair, archive) for pair in _ARCHIVE_OF.items()]
+    moves = [partial(_move, change, settled, *pair, archive) for pair in ARCHIVE_OF.items()]
     moved = dict(zip(("snapshots", "bodies"), side_by_side(spark, moves)))
     newly = settled.rows.join(store.read(ARCHIVED_RUNS), RUN, "left_anti")
     if settled.size:
@@ -109,12 +118,44 @@ def restore_archived(spark: SparkSession, run_store: str, runs: DataFrame) -> Da
     wanted = Lookup(store.read(ARCHIVED_RUNS).join(runs, RUN, "left_semi").select(RUN), [RUN])
     if wanted.size:
         change = Change(store)
-        for live, archived in _ARCHIVE_OF.items():
+        for live, archived in ARCHIVE_OF.items():
             _move(change, wanted, archived, live, None)
         change.replace(ARCHIVED_RUNS, wanted.others(store.read(ARCHIVED_RUNS))).publish()
     return wanted.rows
 
 
+def restore_requested(spark: SparkSession, requests: str, run_store: str) -> DataFrame:
+    """Restore the archived runs that a folder of requests names. Doing so again moves nothing.
+
+    Returns each run that was archived or is requested, with its ``outcome`` and its rows in the
+    live tables and in the archive afterwards.
+    """
+    asked = read_delivery(spark, requests, RESTORE_REQUESTS).select(RUN).dropna().distinct()
+    restored = restore_archived(spark, run_store, asked)
+    store = open_store(spark, run_store)
+    places = {
+        "live_snapshots": store.read(SNAPSHOTS),
+        "live_bodies": store.read(BODIES),
+        "archived_snapshots": store.read(ARCHIVED_SNAPSHOTS),
+        "archived_bodies": store.read(ARCHIVED_BODIES),
+    }
+    lists = {
+        "asked": asked,
+        "restored": restored,
+        "known": store.read(RUNS),
+        "archived": store.read(ARCHIVED_RUNS),
+    }
+    outcome = first_match(
+        [
+            ("NOT_FOUND", F.col("known") == 0),
+            ("RESTORED", F.col("restored") > 0),
+            ("STILL_ARCHIVED", F.col("archived") > 0),
+        ]
+    ).otherwise("NOT_ARCHIVED")
+    concerned = rows_per_key(places | lists, RUN).where("asked > 0 OR archived > 0")
+    return concerned.select(RUN, outcome.alias("outcome"), *places)
+
+
 def _is_placeholder(column: str) -> Column:
     value = F.col(column)
     return value.isNull() | (value == 0) | (F.abs(value) >= _FLOAT_LIMIT)
@@ -142,6 +183,15 @@ def archive_old_runs(
     return archive_settled(spark, root, scratch_folder(spark), now, days)
 
 
+def restore_archived_runs(
+    spark: SparkSession, folder: str, now: datetime = DEFAULT_NOW, days: int = RETENTION_DAYS
+) -> DataFrame:
+    """Dry run of the archiving and then the restore requests: where each run's rows end up."""
+    root = scratch_store(spark, folder, RUN_STORE)
+    archive_settled(spark, root, scratch_folder(spark), now, days)
+    return restore_requested(spark, plain_location(folder, RESTORE_REQUESTS), root)
+
+
 def backfill_final_physics(spark: SparkSession, folder: str) -> DataFrame:
     """Dry run of the backfill: the energy and angular momentum of every exported body."""
     return backfill_physics(spark, scratch_store(spark, folder, REVIEW_STORE))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from orrery.functions.clock import DEFAULT_NOW, elapsed, instant
 from orrery.functions.text import message, percent
-from orrery.model import FAILURE, LEDGER, PENDING, RUN, RUNS, SUCCESS
+from orrery.model import EXPORT_HISTORY, FAILURE, LEDGER, PARTIAL, PENDING, RUN, RUNS, SUCCESS
 from orrery.operators.ordering import numbered, with_preceding
 from orrery.sources.tables import Source, read_table, read_tables
 
@@ -141,3 +141,34 @@ def export_success_rate(spark: SparkSession, source: Source) -> DataFrame:
     )
     rate = percent(F.col("successes"), F.col("total"))
     return counts.withColumn("taxa_sucesso", message(rate, "%"))
+
+
+def export_incidents(spark: SparkSession, source: Source, run: int | None = None) -> DataFrame:
+    """Each unbroken series of a run's failed or partial exports, with its last error and recovery.
+
+    The events of an incident, and the success that ends it, have as many successes before them.
+    That count is a running sum over blocks, so a run with many events needs no task of its own.
+    """
+    status, time = F.col(_STATUS), F.col("data_tentativa")
+    events = read_table(spark, source, EXPORT_HISTORY, run)
+    events = events.where(status.isin(SUCCESS, FAILURE, PARTIAL))
+    ordered = numbered(events, [RUN, time, "id_exportacao"], "position")
+    counted = ordered.withColumn("successes", (status == SUCCESS).cast("bigint"))
+    series = F.coalesce("preceding_successes", F.lit(0))
+    failure_position = F.when(status != SUCCESS, F.col("position"))
+    recovery = elapsed("second", F.col("started_at"), F.col("recovered_at"))
+    figures = {
+        "started_at": F.min(time),
+        "attempts": F.count(failure_position),
+        "partial_attempts": F.count_if(status == PARTIAL),
+        "last_error": F.max_by("mensagem_erro", failure_position),
+        "recovered_at": F.max(F.when(status == SUCCESS, time)),
+    }
+    first_event = F.min_by("id_exportacao", "position").alias("first_event")
+    return (
+        with_preceding(counted, [], "position", sums=["successes"])
+        .groupBy(RUN, series)
+        .agg(first_event, *(value.alias(name) for name, value in figures.items()))
+        .where("attempts > 0")
+        .select("first_event", RUN, *figures, recovery.alias("recovery_seconds"))
+    )

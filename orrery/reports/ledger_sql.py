@@ -63,3 +63,23 @@ SELECT count(*) AS total, count(*) FILTER (status_exportacao = 'SUCESSO') AS suc
        ({hundredths("100 * successes", "total")}) || '%' AS taxa_sucesso
 FROM controle_exportacao
 """
+
+EXPORT_INCIDENTS = """
+WITH events AS (
+    SELECT *, row_number() OVER in_order AS position, status_exportacao <> 'SUCESSO' AS failed,
+           lead(data_tentativa) OVER in_order AS next_time
+    FROM historico_exportacoes WHERE status_exportacao IN ('SUCESSO', 'FALHA', 'PARCIAL')
+    WINDOW in_order AS (PARTITION BY num_simulacao ORDER BY data_tentativa, id_exportacao)
+),
+failures AS (
+    SELECT *, position - row_number() OVER (PARTITION BY num_simulacao ORDER BY position) AS series
+    FROM events WHERE failed
+)
+SELECT arg_min(id_exportacao, position) AS first_event, num_simulacao,
+       min(data_tentativa) AS started_at, count(*) AS attempts,
+       count(*) FILTER (status_exportacao = 'PARCIAL') AS partial_attempts,
+       last(mensagem_erro ORDER BY position) AS last_error,
+       last(next_time ORDER BY position) AS recovered_at,
+       date_sub('second', started_at, recovered_at) AS recovery_seconds
+FROM failures GROUP BY num_simulacao, series
+"""

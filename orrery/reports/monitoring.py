@@ -202,19 +202,23 @@ def approx_body_quantiles(
 
 
 def approx_distinct_bodies(spark: SparkSession, source: Source) -> DataFrame:
-    """Estimated distinct snapshots and bodies in the fact table, per export status and in all."""
+    """Estimated distinct snapshots and bodies in the fact table, per export status and in all.
+
+    States are reduced to their snapshots and their bodies before they meet the ledger.
+    """
     bodies, ledger = read_tables(spark, source, BODIES, LEDGER)
-    identities = bodies.select(
-        RUN,
-        F.xxhash64(*SNAPSHOT).alias("snapshots"),
-        F.xxhash64(RUN, name_key("nome_corpo")).alias("bodies"),
+    snapshots = bodies.groupBy(RUN, F.xxhash64(*SNAPSHOT).alias("snapshots")).count()
+    names = bodies.select(RUN, "nome_corpo").distinct()
+    identities = snapshots.unionByName(
+        names.select(RUN, F.xxhash64(RUN, name_key("nome_corpo")).alias("bodies")),
+        allowMissingColumns=True,
     )
     counted = ("snapshots", "bodies")
     per_status = (
         _few_sketches(identities.join(ledger, RUN, "left"))
         .groupBy("status_exportacao")
         .agg(
-            F.count("*").alias("states"),
+            F.sum("count").alias("states"),
             *(F.hll_sketch_agg(name, SKETCH_BITS).alias(name) for name in counted),
         )
     )

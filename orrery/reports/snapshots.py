@@ -103,21 +103,33 @@ def simulation_history(spark: SparkSession, source: Source, run: int | None = No
     return _in_playback_order(recorded_bodies(bodies, snapshots))
 
 
-def with_run_date(bodies: DataFrame, runs: DataFrame) -> DataFrame:
-    """The bodies of known runs, with the run's date, distance from the origin and speed."""
-    return _with_motion(bodies.join(runs, RUN).select(*BODIES.columns, "data_simulacao"))
+def with_run_date(bodies: DataFrame, snapshots: DataFrame, runs: DataFrame) -> DataFrame:
+    """The bodies of recorded snapshots of known runs, with the run's date, distance and speed.
+
+    The dates reach the bodies through their snapshots, so a long run stays spread over tasks.
+    """
+    dated = snapshots.distinct().join(runs, RUN)
+    return _with_motion(bodies.join(dated, SNAPSHOT).select(*BODIES.columns, "data_simulacao"))
 
 
 def bodies_enriched(spark: SparkSession, source: Source, run: int | None = None) -> DataFrame:
-    """All body states of recorded snapshots, with their run's date, distance and speed."""
+    """All body states of recorded snapshots, with their run's date, distance and speed.
+
+    While the dates fit a broadcast no body is shuffled, and beyond that each is shuffled once.
+    """
     runs, snapshots, bodies = read_tables(spark, source, RUNS, SNAPSHOTS, BODIES, run=run)
-    return with_run_date(recorded_bodies(bodies, snapshots), runs)
+    dates = Lookup(runs.select(RUN, "data_simulacao"), [RUN], stable=True)
+    if not dates.is_broadcast:
+        return with_run_date(bodies, snapshots, runs)
+    dated = dates.inner_join(recorded_bodies(bodies, snapshots))
+    return _with_motion(dated.select(*BODIES.columns, "data_simulacao"))
 
 
 def final_bodies(spark: SparkSession, source: Source, run: int | None = None) -> DataFrame:
-    """The bodies of each run's last snapshot, with distance from the origin and speed."""
+    """The bodies of each run's last snapshot, with distance and speed; those of one run by name."""
     snapshots, bodies = read_tables(spark, source, SNAPSHOTS, BODIES, run=run)
-    return _with_motion(final_snapshots(snapshots).fetch(bodies))
+    final = final_snapshots(snapshots).fetch(bodies)
+    return _with_motion(final if run is None else _in_playback_order(final))
 
 
 def final_body_count(spark: SparkSession, source: Source, run: int | None = None) -> DataFrame:

@@ -17,7 +17,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orrery.model import FEEDS, REVIEW_STORE, RUN_STORE, Table
+from orrery.model import ARCHIVE_OF, FEEDS, RESTORE_REQUESTS, REVIEW_STORE, RUN_STORE, Table
 from orrery.session import side_by_side
 from orrery.sources import folders
 
@@ -46,24 +46,26 @@ class Store:
     def holds(self, table: Table) -> bool:
         return bool(self.paths.get(table.name))
 
-    def locations(self, table: Table) -> list[str]:
-        """The table's files and folders."""
-        return [self._resolve(path) for path in self.paths.get(table.name, [])]
+    def locations(self, table: Table, archived: bool = False) -> list[str]:
+        """The table's files and folders; with ``archived``, also those of its archived rows."""
+        live = [self.resolve(path) for path in self.paths.get(table.name, [])]
+        has_archive = archived and table in ARCHIVE_OF
+        return live + self.locations(ARCHIVE_OF[table]) if has_archive else live
 
     def all_locations(self) -> list[str]:
-        return [self._resolve(path) for paths in self.paths.values() for path in paths]
+        return [self.resolve(path) for paths in self.paths.values() for path in paths]
 
-    def _resolve(self, path: str) -> str:
+    def resolve(self, path: str) -> str:
         """Paths inside the store are kept relative, so that it can be moved or copied."""
         return path if ":/" in path else f"{self.root}/{path}"
 
-    def read(self, table: Table) -> DataFrame:
+    def read(self, table: Table, archived: bool = False) -> DataFrame:
         """The table's rows; none if nothing was ever written to it."""
-        return read_paths(self.spark, table, self.locations(table))
+        return read_paths(self.spark, table, self.locations(table, archived))
 
-    def frames(self, tables: Iterable[Table]) -> dict[str, DataFrame]:
+    def frames(self, tables: Iterable[Table], archived: bool = False) -> dict[str, DataFrame]:
         """These tables by name, which is a source for any report."""
-        return {table.name: self.read(table) for table in tables}
+        return {table.name: self.read(table, archived) for table in tables}
 
 
 def read_paths(spark: SparkSession, table: Table, paths: list[str]) -> DataFrame:
@@ -143,35 +145,53 @@ def plain_location(folder: str, table: Table) -> str:
     return f"{folder}/{table.name}.parquet"
 
 
-def table_locations(spark: SparkSession, folder: str, *tables: Table) -> list[list[str]]:
+def _stores_in(spark: SparkSession, folder: str) -> list[Store]:
+    if not folders.last_match(spark, f"{folder}/{{_versions,run/_versions,review/_versions}}"):
+        return []
+    return [open_store(spark, f"{folder}{inner}") for inner in ("", "/run", "/review")]
+
+
+def table_locations(
+    spark: SparkSession, folder: str, *tables: Table, archived: bool = False
+) -> list[list[str]]:
     """Where each table lies in a folder.
 
     The folder is a store, or holds the stores ``run`` and ``review``, or holds one
-    ``<table>.parquet`` per table. Feeds belong to no store, so they are always of the last kind.
+    ``<table>.parquet`` per table. Calls and requests belong to no store, so they are always of the
+    last kind.
     """
     folder = folders.qualified(spark, str(folder))
-    stores = []
-    if folders.last_match(spark, f"{folder}/{{_versions,run/_versions,review/_versions}}"):
-        stores = [open_store(spark, f"{folder}{inner}") for inner in ("", "/run", "/review")]
+    stores = _stores_in(spark, folder)
 
     def locate(table: Table) -> list[str]:
-        if not stores or table in FEEDS:
+        if not stores or table in (*FEEDS, RESTORE_REQUESTS):
             return [plain_location(folder, table)]
-        return [path for store in stores for path in store.locations(table)]
+        return [path for store in stores for path in store.locations(table, archived)]
 
     return [locate(table) for table in tables]
 
 
-def scratch_store(spark: SparkSession, folder: str, tables: Iterable[Table]) -> str:
+def scratch_store(
+    spark: SparkSession, folder: str, tables: Iterable[Table], history: bool = True
+) -> str:
     """Lay a new store over a folder's tables without copying them, and return its root.
 
-    A job run on it writes to the shared scratch folder and leaves ``folder`` as it is.
+    A job run on it writes to the shared scratch folder and leaves ``folder`` as it is. With
+    ``history``, it also finds what earlier jobs left beside those tables: marks, receipts,
+    quarantines and the archive. It then does just what it would do to the real store.
     """
-    tables = list(tables)
-    change = Change(open_store(spark, folders.scratch_folder(spark)))
-    for table, paths in zip(tables, table_locations(spark, folder, *tables)):
-        change.keep_only(table, paths)
-    return change.publish().root
+    tables, folder = list(tables), folders.qualified(spark, str(folder))
+    marks, paths = {}, {}
+    declared = {table.name for table in (*RUN_STORE, *REVIEW_STORE)}
+    for store in _stores_in(spark, folder) if history else []:
+        if any(table.name in store.paths for table in tables):
+            marks |= store.marks
+            for name in store.paths.keys() - declared:
+                paths[name] = [store.resolve(path) for path in store.paths[name]]
+    for table, locations in zip(tables, table_locations(spark, folder, *tables)):
+        paths[table.name] = locations
+    root = folders.qualified(spark, folders.scratch_folder(spark))
+    return Change(Store(spark, root, 0, paths, marks)).publish().root
 
 
 def scratch_stores(spark: SparkSession, folder: str) -> tuple[str, str]:

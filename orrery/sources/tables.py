@@ -20,13 +20,20 @@ class SchemaMismatch(ValueError):
 
 
 def read_tables(
-    spark: SparkSession, source: Source, *tables: Table, run: int | None = None
+    spark: SparkSession,
+    source: Source,
+    *tables: Table,
+    run: int | None = None,
+    archived: bool = False,
 ) -> list[DataFrame]:
-    """Read tables from one version of a source, whole or only the rows of one run."""
+    """Read tables from one version of a source, whole or only the rows of one run.
+
+    With ``archived``, a store's archived snapshots and bodies are read along with the live ones.
+    """
     if isinstance(source, Mapping):
         frames = [source[table.name].selectExpr(table.casts) for table in tables]
     else:
-        locations = table_locations(spark, source, *tables)
+        locations = table_locations(spark, source, *tables, archived=archived)
         frames = [read_paths(spark, table, paths) for table, paths in zip(tables, locations)]
     return frames if run is None else [rows.where(F.col(RUN) == run) for rows in frames]
 
@@ -37,17 +44,22 @@ def read_table(
     return read_tables(spark, source, table, run=run)[0]
 
 
-def read_delivery(spark: SparkSession, path: str, table: Table) -> DataFrame:
-    """Read Parquet files that come from outside, and stop if they do not fit the table.
+def check_columns(spark: SparkSession, path: str, types: Mapping[str, str]) -> None:
+    """Stop unless the Parquet files at a path hold these columns with these types.
 
     A declared schema alone would read a missing column as nulls.
     """
     found = dict(spark.read.parquet(str(path)).dtypes)
     faults = [
-        f"{column.name} is {found.get(column.name, 'missing')}, expected {column.type}"
-        for column in table.fields
-        if found.get(column.name) != column.type
+        f"{name} is {found.get(name, 'missing')}, expected {expected}"
+        for name, expected in types.items()
+        if found.get(name) != expected
     ]
     if faults:
-        raise SchemaMismatch(f"{path} does not fit {table.name}: {'; '.join(faults)}")
+        raise SchemaMismatch(f"{path} does not fit: {'; '.join(faults)}")
+
+
+def read_delivery(spark: SparkSession, path: str, table: Table) -> DataFrame:
+    """Read Parquet files that come from outside, and stop if they do not fit the table."""
+    check_columns(spark, path, {column.name: column.type for column in table.fields})
     return read_paths(spark, table, [str(path)])

@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from functools import partial
+from collections.abc import Callable, Iterable
+from dataclasses import replace
 from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,20 +11,50 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from orrery.model import Table
+from orrery.operators.files import plain_path
+from orrery.plans.upkeep import compact_table
 from orrery.sources.folders import scratch_folder
-from orrery.sources.store import retry_on_conflict
+from orrery.sources.store import open_store, retry_on_conflict
+from orrery.sources.tables import check_columns
 
 REPLAY_DELIVERIES = 3
+BATCHES_PER_COMPACTION = 32
+
+_FILE = "_inbox_file"
 
 
 def read_inbox(
     spark: SparkSession, inbox: str, table: Table, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Stream the files of a folder, oldest first, with the table's declared schema."""
+    """Stream the files of a folder, oldest first, with the table's declared schema.
+
+    Each row also names its file, for :func:`consume` to check.
+    """
     reader = spark.readStream.schema(table.schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(str(inbox))
+    return reader.parquet(str(inbox)).withColumn(_FILE, F.col("_metadata.file_path"))
+
+
+def _checked(batch: DataFrame) -> DataFrame:
+    """Stop at a file that lacks a column, before any of its rows is taken for a faulty one.
+
+    A missing column reads as nulls, so only the files with a column of nothing else are opened.
+    """
+    rows = batch.drop(_FILE)
+    if _FILE in batch.columns:
+        fewest = F.array_min(F.array(*map(F.count, rows.columns))).alias("fewest")
+        for file, _ in batch.groupBy(_FILE).agg(fewest).where("fewest = 0").collect():
+            check_columns(batch.sparkSession, plain_path(file), dict(rows.dtypes))
+    return rows
+
+
+def compact_now_and_then(batch: DataFrame, number: int, root: str, tables: Iterable[Table]) -> None:
+    """Merge the small files that a stream's batches have added to some tables of a store."""
+    if (number + 1) % BATCHES_PER_COMPACTION == 0:
+        store = open_store(batch.sparkSession, root)
+        for table in tables:
+            store = compact_table(store, table, small_only=True)
 
 
 def consume(
@@ -36,14 +66,19 @@ def consume(
     """Start passing batches to ``apply``, which must bear being given a batch twice.
 
     With ``every``, such as ``"1 minute"``, the query keeps running. Without, it ends once it has
-    caught up, and the next start goes on from the checkpoint.
+    caught up, and the next start goes on from the checkpoint. A malformed inbox file stops the
+    query; once it is replaced under the same name, the next start loads it.
     """
+
+    def take(batch: DataFrame, number: int) -> None:
+        retry_on_conflict(apply, _checked(batch), number)
+
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (
         stream.writeStream.outputMode("update")
         .option("checkpointLocation", str(checkpoint))
         .trigger(**trigger)
-        .foreachBatch(partial(retry_on_conflict, apply))
+        .foreachBatch(take)
         .start()
     )
 
@@ -61,6 +96,7 @@ def replay(
     and resumes from its checkpoint, as a scheduled catch-up does.
     """
     spark = rows.sparkSession
+    table = replace(table, fields=tuple(one for one in table.fields if one.name in rows.columns))
     inbox, checkpoint = scratch_folder(spark), scratch_folder(spark)
     shares = [part / deliveries for part in range(1, deliveries + 1)]
     cuts = rows.agg(F.percentile_approx(arrival, shares, 100)).first()[0] or [None]

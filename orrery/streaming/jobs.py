@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from orrery.functions.clock import DEFAULT_NOW, wall_clock
+from orrery.functions.rules import NULL_VALUE, field_faults
 from orrery.model import (
     BODIES,
     CALLS,
@@ -21,14 +22,21 @@ from orrery.model import (
     LEDGER,
     RATINGS,
     REQUESTS,
+    REVIEW_DATA,
     REVIEWED_RUNS,
     RUN,
+    RUN_STORE,
     RUNS,
     SNAPSHOT,
     SNAPSHOTS,
+    Table,
+    optional,
 )
 from orrery.plans.export import export_predecessors
+from orrery.plans.ingest import ingest_calls
 from orrery.plans.loading import (
+    CREATIONS,
+    LOAD_QUARANTINE,
     LOAD_RECEIPTS,
     NEW_BODY,
     NEW_SNAPSHOT,
@@ -36,22 +44,52 @@ from orrery.plans.loading import (
     load_calls,
     of_kind,
 )
-from orrery.plans.rating import RATING_RECEIPTS, apply_ratings
-from orrery.plans.receipts import unseen
+from orrery.plans.rating import RATING_QUARANTINE, RATING_RECEIPTS, apply_ratings
+from orrery.plans.receipts import REASON, unseen
 from orrery.sources.folders import scratch_folder
 from orrery.sources.store import Change, open_store, scratch_store
 from orrery.sources.tables import read_table
-from orrery.streaming.feeds import consume, replay
+from orrery.streaming.feeds import compact_now_and_then, consume, replay
 
 Clock = Callable[[], datetime]
 
+HEADER_QUARANTINE = Table("header_quarantine", (*optional(*RUNS.fields), REASON), key=RUNS.key)
+
+_LOADED = (*RUN_STORE, CREATIONS, LOAD_RECEIPTS, LOAD_QUARANTINE)
+_RATED = (RATINGS, RATING_RECEIPTS, RATING_QUARANTINE)
+
 
 def start_loading(
     calls: DataFrame, checkpoint: str, run_store: str, every: str | None = None
 ) -> StreamingQuery:
     """Load snapshots and bodies as their calls arrive, which they must do in call order."""
-    wanted = calls.where(of_kind(NEW_SNAPSHOT, NEW_BODY))
-    return consume(wanted, checkpoint, lambda batch, _: load_calls(batch, run_store), every)
+
+    def apply(batch: DataFrame, number: int) -> None:
+        load_calls(batch.where(of_kind(NEW_SNAPSHOT, NEW_BODY)), run_store)
+        compact_now_and_then(batch, number, run_store, _LOADED)
+
+    return consume(calls, checkpoint, apply, every)
+
+
+def start_ingesting(
+    calls: DataFrame,
+    checkpoint: str,
+    run_store: str,
+    review_store: str,
+    clock: Clock = wall_clock,
+    every: str | None = None,
+) -> StreamingQuery:
+    """Follow sessions of calls that create runs and fill them, exporting each as the next begins.
+
+    Calls must arrive in call order. Where the batches are cut makes no difference.
+    """
+
+    def apply(batch: DataFrame, number: int) -> None:
+        ingest_calls(batch, run_store, review_store, clock())
+        compact_now_and_then(batch, number, run_store, _LOADED)
+        compact_now_and_then(batch, number, review_store, REVIEW_DATA)
+
+    return consume(calls, checkpoint, apply, every)
 
 
 def start_exporting(
@@ -64,13 +102,24 @@ def start_exporting(
 ) -> StreamingQuery:
     """Store and register each arriving run, and export the run before it.
 
-    Headers must arrive in the order of their numbers. The newest run stays pending.
+    Headers must arrive in the order of their numbers. The newest run stays pending. A header that
+    lacks a value goes to a quarantine. A batch orders only its own runs and the one before them,
+    and rewrites only the files that hold those.
     """
-
-    def apply(batch: DataFrame, _: int) -> None:
-        store = open_store(batch.sparkSession, run_store)
-        Change(store).append(RUNS, unseen(batch, store.read(RUNS), RUN)).publish()
-        export_predecessors(batch.sparkSession, run_store, review_store, clock())
+    incomplete = dict(field_faults(RUNS.fields))[NULL_VALUE]
+
+    def apply(batch: DataFrame, number: int) -> None:
+        spark, store = batch.sparkSession, open_store(batch.sparkSession, run_store)
+        first, refused = batch.agg(F.min(RUN), F.count_if(incomplete)).first()
+        recent = store.read(RUNS).where(F.col(RUN) >= first)
+        change = Change(store).append(RUNS, unseen(batch.where(~incomplete), recent, RUN))
+        if refused:
+            faulty = batch.where(incomplete).withColumn("reason", F.lit(NULL_VALUE))
+            change.append(HEADER_QUARANTINE, faulty.subtract(store.read(HEADER_QUARANTINE)))
+        change.publish()
+        export_predecessors(spark, run_store, review_store, clock(), since=first)
+        compact_now_and_then(batch, number, run_store, (RUNS, LEDGER))
+        compact_now_and_then(batch, number, review_store, REVIEW_DATA)
 
     return consume(headers, checkpoint, apply, every)
 
@@ -83,14 +132,17 @@ def start_rating(
     every: str | None = None,
 ) -> StreamingQuery:
     """Keep ratings and review statuses current. Requests may come repeated and in any order."""
-    return consume(
-        requests, checkpoint, lambda batch, _: apply_ratings(batch, review_store, clock()), every
-    )
+
+    def apply(batch: DataFrame, number: int) -> None:
+        apply_ratings(batch, review_store, clock())
+        compact_now_and_then(batch, number, review_store, _RATED)
+
+    return consume(requests, checkpoint, apply, every)
 
 
 def stream_load_feed(spark: SparkSession, folder: str) -> DataFrame:
     """Replay the insert calls as a stream: what it added to each snapshot."""
-    root = scratch_store(spark, folder, [RUNS, SNAPSHOTS])
+    root = scratch_store(spark, folder, [RUNS, SNAPSHOTS], history=False)
     calls = read_table(spark, folder, CALLS)
     replay(calls, CALLS, F.col("id_carga"), lambda *feed: start_loading(*feed, root))
     store = open_store(spark, root)
@@ -109,7 +161,7 @@ def stream_load_feed(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_export(spark: SparkSession, folder: str, now: datetime = DEFAULT_NOW) -> DataFrame:
     """Replay the run headers as a stream into empty stores: the final ledger and bodies copied."""
-    roots = scratch_store(spark, folder, [SNAPSHOTS, BODIES]), scratch_folder(spark)
+    roots = scratch_store(spark, folder, [SNAPSHOTS, BODIES], history=False), scratch_folder(spark)
     headers = read_table(spark, folder, RUNS)
     replay(headers, RUNS, F.col(RUN), lambda *feed: start_exporting(*feed, *roots, lambda: now))
     source, review = (open_store(spark, root) for root in roots)
@@ -126,7 +178,7 @@ def stream_export(spark: SparkSession, folder: str, now: datetime = DEFAULT_NOW)
 
 def stream_ratings(spark: SparkSession, folder: str, now: datetime = DEFAULT_NOW) -> DataFrame:
     """Replay the requests as a stream in order of sending: the status and ratings of each run."""
-    root = scratch_store(spark, folder, [REVIEWED_RUNS])
+    root = scratch_store(spark, folder, [REVIEWED_RUNS], history=False)
     sent = F.unix_seconds(F.col("enviado_em").cast("timestamp"))
     requests = read_table(spark, folder, REQUESTS)
     replay(requests, REQUESTS, sent, lambda *feed: start_rating(*feed, root, lambda: now))

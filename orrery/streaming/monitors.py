@@ -10,10 +10,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from orrery.functions.clock import start_of_hour
 from orrery.model import BODIES, CALLS, ITERATION, MIN_FINAL_BODIES, RUN, SNAPSHOT, Field, Table
-from orrery.sources.folders import scratch_folder
-from orrery.sources.store import Change, open_store
+from orrery.operators.lookup import Lookup
+from orrery.sources.folders import checkpointed, scratch_folder
+from orrery.sources.store import Change, Store, open_store
 from orrery.sources.tables import read_table
-from orrery.streaming.feeds import consume, replay
+from orrery.streaming.feeds import compact_now_and_then, consume, replay
 
 RUN_PROGRESS = Table(
     "run_progress",
@@ -24,51 +25,76 @@ RUN_PROGRESS = Table(
     key=[RUN],
 )
 
-_LAST_BATCH = "run_progress_batch"
+_HOUR_AND_KIND = (Field("hour_start", "timestamp_ntz"), Field("tipo", "string"))
+THROUGHPUT = Table(
+    "feed_throughput",
+    (*_HOUR_AND_KIND, Field("deliveries", "bigint"), Field("calls", "bigint")),
+    key=["hour_start", "tipo"],
+)
+# The call numbers seen so far as bits, 64 neighbouring numbers to a block.
+SEEN_CALLS = Table(
+    "seen_calls", (Field("id_block", "bigint"), Field("seen", "bigint")), key=["id_block"]
+)
 
 
-def start_throughput(
-    calls: DataFrame, checkpoint: str, output: str, every: str | None = None
-) -> StreamingQuery:
-    """Count deliveries and distinct calls per hour and kind; see :func:`read_throughput`.
+def _change_for(batch_id: int, store: Store, table: Table) -> Change | None:
+    """A change that notes a batch as merged into a table, or None if it is in there already."""
+    mark = f"{table.name}_batch"
+    last_batch = store.marks.get(mark, -1)
+    if batch_id < last_batch:
+        raise ValueError(f"{store.root} was filled from another stream checkpoint")
+    return Change(store, {mark: batch_id}) if batch_id > last_batch else None
+
 
-    Telling a repeat from a new call needs every id ever seen, so the state holds them as bits,
-    64 neighbouring ids to an entry. Each batch appends the entries that it changed.
+def advance_throughput(calls: DataFrame, batch_id: int, output: str) -> None:
+    """Add one batch of calls to the hourly totals, unless it is in there already.
+
+    Telling a repeat from a new call needs every number ever seen, and a watermark would drop late
+    ones. So they are a stored table, of which a batch reads and extends only the blocks it touches.
     """
-    entries = calls.groupBy(
-        start_of_hour(F.col("enviado_em")).alias("hour_start"),
-        "tipo",
-        F.shiftright("id_carga", 6).alias("id_block"),
-    ).agg(
-        F.count("*").alias("deliveries"),
-        F.bit_count(F.bit_or(F.expr("shiftleft(1L, int(id_carga & 63))"))).alias("calls"),
+    store = open_store(calls.sparkSession, output)
+    if not (change := _change_for(batch_id, store, THROUGHPUT)):
+        return
+    arrivals = checkpointed(
+        calls.groupBy(
+            start_of_hour(F.col("enviado_em")).alias("hour_start"),
+            "tipo",
+            F.shiftright("id_carga", 6).alias("id_block"),
+        ).agg(
+            F.count("*").alias("deliveries"),
+            F.bit_or(F.expr("shiftleft(1L, int(id_carga & 63))")).alias("bits"),
+        )
     )
-    return consume(
-        entries, checkpoint, lambda batch, _: batch.write.mode("append").parquet(str(output)), every
+    touched = Lookup(arrivals.select("id_block").distinct(), ["id_block"])
+    stored = store.read(SEEN_CALLS).groupBy("id_block").agg(F.bit_or("seen").alias("old"))
+    news = arrivals.join(touched.matching(stored), "id_block", "left")
+    news = news.withColumn("seen", F.expr("bits & ~nvl(old, 0L)"))
+    totals = (
+        news.select(*THROUGHPUT.key, "deliveries", F.bit_count("seen").alias("calls"))
+        .union(store.read(THROUGHPUT))
+        .groupBy(THROUGHPUT.key)
+        .agg(*(F.sum(name).alias(name) for name in ("deliveries", "calls")))
     )
+    change.append(SEEN_CALLS, news.where("seen != 0")).replace(THROUGHPUT, totals).publish()
+    compact_now_and_then(calls, batch_id, output, [SEEN_CALLS])
+
+
+def start_throughput(
+    calls: DataFrame, checkpoint: str, output: str, every: str | None = None
+) -> StreamingQuery:
+    """Count deliveries and distinct calls per hour and kind; see :func:`read_throughput`."""
+    return consume(calls, checkpoint, partial(advance_throughput, output=output), every)
 
 
 def read_throughput(spark: SparkSession, output: str) -> DataFrame:
-    """The ingest rate so far. Counts only grow, so an entry's highest is its current one."""
-    schema = "hour_start timestamp_ntz, tipo string, id_block bigint, deliveries bigint, calls int"
-    counts = ("deliveries", "calls")
-    return (
-        spark.read.schema(schema)
-        .parquet(str(output))
-        .groupBy("hour_start", "tipo", "id_block")
-        .agg(*(F.max(name).alias(name) for name in counts))
-        .groupBy("hour_start", "tipo")
-        .agg(*(F.sum(name).alias(name) for name in counts))
-    )
+    """The ingest rate so far."""
+    return open_store(spark, output).read(THROUGHPUT)
 
 
 def advance_progress(states: DataFrame, batch_id: int, progress_store: str) -> None:
     """Merge one batch of body states into the progress table, unless it is in there already."""
     store = open_store(states.sparkSession, progress_store)
-    last_batch = store.marks.get(_LAST_BATCH, -1)
-    if batch_id < last_batch:
-        raise ValueError(f"{progress_store} was filled from another stream checkpoint")
-    if batch_id == last_batch:
+    if not (change := _change_for(batch_id, store, RUN_PROGRESS)):
         return
     counts = ("states", "latest_bodies")
     arrivals = states.select(
@@ -86,7 +112,7 @@ def advance_progress(states: DataFrame, batch_id: int, progress_store: str) -> N
         )
         .withColumn("has_three_bodies", F.col("latest_bodies") >= MIN_FINAL_BODIES)
     )
-    Change(store, {_LAST_BATCH: batch_id}).replace(RUN_PROGRESS, progress).publish()
+    change.replace(RUN_PROGRESS, progress).publish()
 
 
 def start_progress(

@@ -36,6 +36,14 @@ def odd(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("odd"), odd_tables())
 
 
+@pytest.fixture(scope="session")
+def dirty(data_folder) -> str:
+    """A copy of the sample with nulls and repeated rows, where the data folder has one."""
+    if not (data_folder / "odd").is_dir():
+        pytest.skip("the data folder has no odd copy of the tables")
+    return str(data_folder / "odd")
+
+
 @pytest.fixture(scope="session")
 def empty(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"), {})

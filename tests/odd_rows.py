@@ -123,7 +123,12 @@ def _review_store() -> dict[str, list[dict]]:
             body(0, 5, "Void", mass=-2.0, vx=3.0, density=0.0),
             body(601, 5),
         ],
-        "historico_exportacoes": [event(2), event(2), event(0), event(602)],
+        "historico_exportacoes": [
+            event(2, minute=5),
+            event(2, "FALHA", mensagem_erro="timeout"),
+            event(0),
+            event(602, "PARCIAL"),
+        ],
         "status_avaliacoes": [
             rating(0, 9, "Ána"),
             rating(0, 1, "ANA"),
@@ -214,4 +219,9 @@ def _requests() -> list[dict]:
 
 
 def odd_tables() -> dict[str, list[dict]]:
-    return {**_run_store(), **_review_store(), "carga": _calls(), "pedidos": _requests()}
+    restores = [
+        {"id_restauracao": at // 2, "enviado_em": ago(days=1), "num_simulacao": number}
+        for at, number in enumerate([12, 12, None, None, 0, 0, 998])
+    ]
+    feeds = {"carga": _calls(), "pedidos": _requests(), "pedidos_restauracao": restores}
+    return {**_run_store(), **_review_store(), **feeds}

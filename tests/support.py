@@ -10,12 +10,12 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from orrery.model import CALLS, REQUESTS, REVIEW_STORE, RUN_STORE, Table
+from orrery.model import CALLS, REQUESTS, RESTORE_REQUESTS, REVIEW_STORE, RUN_STORE, Table
 from orrery.plans.export_dry_runs import DrillStop
 from orrery.sources.store import Change
 
 NOW = datetime(2024, 2, 1)
-ALL_TABLES = (*RUN_STORE, *REVIEW_STORE, CALLS, REQUESTS)
+ALL_TABLES = (*RUN_STORE, *REVIEW_STORE, CALLS, REQUESTS, RESTORE_REQUESTS)
 
 _ARROW_TYPES = {
     "bigint": pa.int64(),
@@ -95,12 +95,13 @@ def result(number, iteration=10) -> dict:
     return {**snapshot(number, iteration), "tempo_execucao": 60}
 
 
-def event(number) -> dict:
+def event(number, status="SUCESSO", minute=0, **columns) -> dict:
     return {
         "id_exportacao": next(_ids),
         "num_simulacao": number,
-        "data_tentativa": ago(days=9),
-        "status_exportacao": "SUCESSO",
+        "data_tentativa": ago(days=9, minutes=-minute),
+        "status_exportacao": status,
+        **columns,
     }
 
 

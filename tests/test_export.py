@@ -1,7 +1,10 @@
+from unittest import mock
+
 import pytest
 
 from orrery.model import (
     BODIES,
+    CALLS,
     EXPORT_HISTORY,
     FINAL_BODIES,
     FINAL_RESULTS,
@@ -11,10 +14,15 @@ from orrery.model import (
     REVIEW_DATA,
     REVIEWED_RUNS,
     RUN,
+    RUNS,
 )
-from orrery.plans import cycles, export
+from orrery.plans import cycles, export, export_dry_runs, upkeep
+from orrery.plans.cascades import delete_cascading
 from orrery.plans.export_dry_runs import DrillStop
-from orrery.sources.store import open_store, scratch_stores
+from orrery.plans.loading import load_calls, load_feed
+from orrery.plans.publishing import publish
+from orrery.reports.audits import reconcile_stores
+from orrery.sources.store import Change, open_store, scratch_stores
 from tests.support import (
     NOW,
     ago,
@@ -29,6 +37,7 @@ from tests.support import (
     stop_at_publication,
     system,
     values,
+    write_rows,
 )
 
 
@@ -128,3 +137,62 @@ def test_a_restarted_night_repeats_no_finished_stage(spark, folder, published):
     assert values(source.read(LEDGER), RUN, "num_tentativas") == [(1, 2), (2, 1), (3, 1)]
     appended = [review.read(table).count() for table in (EXPORT_HISTORY, RATINGS, PURGE_LOG)]
     assert appended == [2, 1, 1]
+
+
+@pytest.mark.parametrize("job, strict", [(export.export_runs, False), (export.retry_failed, True)])
+def test_a_disturbed_export_counts_each_attempt_once(spark, folder, job, strict):
+    undisturbed, overtaken, stopped = (scratch_stores(spark, folder) for _ in range(3))
+    expected = values(job(spark, *undisturbed, NOW, strict=strict)), contents(spark, *undisturbed)
+    original = Change.publish
+
+    def publish_then_load(change: Change):
+        published = original(change)
+        if published.root == overtaken[1]:
+            original(Change(open_store(spark, overtaken[0])))
+        return published
+
+    with mock.patch.object(Change, "publish", publish_then_load):
+        outcomes = job(spark, *overtaken, NOW, strict=strict)
+    assert (values(outcomes), contents(spark, *overtaken)) == expected
+
+    with stop_at_publication(1), pytest.raises(DrillStop):
+        job(spark, *stopped, NOW, strict=strict)
+    assert (values(job(spark, *stopped, NOW, strict=strict)), contents(spark, *stopped)) == expected
+
+
+def test_an_export_reads_no_settled_body_and_rewrites_no_other_ledger_file(spark, folder):
+    stores = scratch_stores(spark, folder)
+    before = open_store(spark, stores[0]).read(LEDGER).inputFiles()
+    export.export_runs(spark, *stores, NOW, spark.range(2, 3).toDF(RUN))
+    source = open_store(spark, stores[0])
+    assert set(before) < set(source.read(LEDGER).inputFiles())
+    planned = export.plan_export(source, NOW)
+    assert set(values(planned.final_bodies, RUN)) == {(1,), (3,)}
+    assert by_key(planned.outcomes)[2][1:4] == ("ALREADY_DONE", 10, 3)
+
+
+def test_an_archived_run_is_answered_like_a_live_one(spark, folder, tmp_path):
+    lake, stores = str(tmp_path), (f"{tmp_path}/run", f"{tmp_path}/review")
+    publish(spark, folder, *stores, NOW)
+    export.export_runs(spark, *stores, ago(days=9))
+    upkeep.archive_settled(spark, stores[0], f"{tmp_path}/cold", NOW)
+    calls = write_rows(tmp_path / "carga.parquet", CALLS, [call(1, "SINAL")])
+    load_calls(spark.read.parquet(calls), stores[0])
+
+    assert load_feed(spark, lake).count() == 1
+    assert values(reconcile_stores(spark, lake), RUN, "finding") == [(1, "IN_SYNC"), (2, "IN_SYNC")]
+    expected = [(1, "ALREADY_DONE"), (2, "ALREADY_DONE"), (3, "FAILED")]
+    assert values(export_dry_runs.export_simulations(spark, lake), RUN, "outcome") == expected
+    assert values(export.export_runs(spark, *stores, NOW), RUN, "outcome") == expected
+    again = export.export_runs(spark, *stores, NOW, strict=True)
+    assert values(again, RUN, "outcome")[:2] == [(1, "EXPORTED"), (2, "EXPORTED")]
+    assert open_store(spark, stores[1]).read(FINAL_BODIES).count() == 8
+
+
+def test_a_deleted_run_leaves_its_ids_to_no_other(spark, folder):
+    source = open_store(spark, scratch_stores(spark, folder)[0])
+    last_body = max(values(source.read(BODIES), "id_corpo"))[0]
+    delete_cascading(source, RUNS, spark.range(3, 4).toDF(RUN))
+    calls = [call(1, "SIMULACAO", run(None)), call(2, "CORPO", system(1, 10, 1)[0])]
+    loaded = load_calls(spark.createDataFrame(calls, CALLS.schema), source.root)
+    assert values(loaded, RUN, "id_corpo") == [(1, last_body + 1), (4, None)]

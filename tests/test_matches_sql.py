@@ -48,6 +48,22 @@ class TestEveryQuery:
         comparisons[name, data].result()
 
 
+@pytest.mark.parametrize(
+    "name",
+    [
+        "load_feed",
+        "export_simulations",
+        "rate_simulations",
+        "export_incidents",
+        "bodies_enriched",
+        "snapshot_totals",
+        "trajectory_summary",
+    ],
+)
+def test_nulls_and_repeated_rows_in_the_sample_change_nothing(spark, dirty, name):
+    assert_matches_sql(QUERIES[name](spark, dirty), dirty, STATEMENTS[name])
+
+
 @pytest.mark.parametrize(
     "name",
     [

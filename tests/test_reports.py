@@ -2,12 +2,15 @@
 
 import math
 import os
+import re
 from decimal import ROUND_HALF_UP, Decimal
+from itertools import takewhile
 
 import numpy as np
 import pytest
 
 from orrery.model import RUN
+from orrery.operators.lookup import BROADCAST_BYTES_SETTING
 from orrery.operators.states_sql import DISTANCE, SPEED, folded
 from orrery.physics import encounters, totals, trajectories
 from orrery.reports import audits, ledger, monitoring, retention, review, snapshots
@@ -148,7 +151,6 @@ def test_a_run_and_its_last_iteration_reach_the_scan(spark, odd, settings, capsy
         (snapshots.simulation_history, 1),
         (audits.duplicate_body_keys, 1),
         (totals.snapshot_totals, 1),
-        (trajectories.trajectory_summary, 1),
         (encounters.close_encounters, 1),
         (encounters.body_groups, 1),
     ],
@@ -158,3 +160,31 @@ def test_the_fact_table_is_shuffled_at_most_once(spark, sample, capsys, query, s
     assert plan.count("- Exchange ") == shuffles
     for unwanted in ("Cartesian", "NestedLoop", "SinglePartition", "EvalPython"):
         assert unwanted not in plan
+
+
+@pytest.mark.parametrize("broadcasts", [True, False])
+@pytest.mark.parametrize(
+    "query",
+    [snapshots.bodies_enriched, trajectories.trajectory_summary, monitoring.approx_distinct_bodies],
+)
+def test_body_states_are_never_shuffled_twice_or_by_run(
+    spark, sample, settings, capsys, query, broadcasts
+):
+    if not broadcasts:
+        settings({BROADCAST_BYTES_SETTING: 0, "spark.sql.autoBroadcastJoinThreshold": -1})
+    settings({"spark.sql.maxMetadataStringLength": 2000})
+    plan = executed_plan(query(spark, sample), capsys)
+    assert not any(unwanted in plan for unwanted in ("Cartesian", "NestedLoop", "EvalPython"))
+    ancestors, scans = {}, 0
+    for line in plan.splitlines():
+        depth = line.find("- ")
+        ancestors = {above: node for above, node in ancestors.items() if above < depth}
+        if "corpos.parquet" in line:
+            scans += 1
+            above = reversed(ancestors.values())
+            unreduced = takewhile(lambda node: "Aggregate" not in node, above)
+            shuffles = [node for node in unreduced if "- Exchange " in node]
+            assert len(shuffles) <= 1
+            assert not any(re.search(r"\(num_simulacao#\d+L, \d+\)", node) for node in shuffles)
+        ancestors[depth] = line
+    assert scans

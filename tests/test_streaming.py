@@ -2,6 +2,7 @@
 
 import os
 import random
+from dataclasses import replace
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -30,8 +31,12 @@ from tests.support import (
     NOW,
     ago,
     assert_matches_sql,
+    body,
+    call,
     rating_request,
     reviewed,
+    run,
+    snapshot,
     stop_at_publication,
     values,
     write_rows,
@@ -107,6 +112,26 @@ def test_streamed_headers_export_as_one_batch_does(spark, odd, feed, tmp_path):
             assert values(ours) == values(expected)
 
 
+def test_a_file_without_a_column_stops_its_batch_until_corrected(spark, tables, feed, tmp_path):
+    root = scratch_store(spark, tables(simulacao=[run(1)], resultados=[snapshot(1, 0)]), RUN_STORE)
+    calls = [call(number, "CORPO", body(1, 0)) for number in range(4)]
+    source = feed(CALLS, [calls])
+    narrow = replace(CALLS, fields=tuple(one for one in CALLS.fields if one.name != "vel_y"))
+    write_rows(tmp_path / "inbox" / "0.parquet", narrow, calls)
+    with pytest.raises(StreamingQueryException, match="vel_y is missing"):
+        jobs.start_loading(*source, root).awaitTermination()
+    jobs.start_loading(*feed(CALLS, [calls]), root).awaitTermination()
+    assert read_table(spark, root, BODIES).count() == 4
+
+
+def test_an_incomplete_header_is_quarantined(spark, feed, tmp_path):
+    source = feed(RUNS, [[run(1), run(2, date=None), run(None)]])
+    jobs.start_exporting(*source, f"{tmp_path}/run", f"{tmp_path}/review").awaitTermination()
+    store = open_store(spark, f"{tmp_path}/run")
+    assert values(store.read(RUNS), RUN) == values(store.read(LEDGER), RUN) == [(1,)]
+    assert values(store.read(jobs.HEADER_QUARANTINE), RUN) == [(None,), (2,)]
+
+
 def test_a_late_request_is_stored_but_does_not_set_the_status(spark, tables, feed):
     folder = tables(simulacoes_avaliadas=[reviewed(1), reviewed(2)])
     root = scratch_store(spark, folder, [REVIEWED_RUNS])
