@@ -29,7 +29,7 @@ _FURNITURE_WORDS = set(
     header masthead banner footer contentinfo copyright sidebar aside complementary widget related
     recommended share sharing social notice alert cookie cookies consent gdpr popup modal dialog
     ad ads advert adverts advertisement advertising sponsor sponsored promo newsletter subscribe
-    signup login search comment comments reply replies respond disqus""".split()
+    disclaimer signup login search comment comments reply replies respond disqus""".split()
 )
 
 _ATTRIBUTES = r"""(?:=\s*+"[^"]*+"|=\s*+'[^']*+'|[^>=]++|=)*+"""
@@ -42,12 +42,14 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
 _TELLING_ATTRIBUTE = re.compile("class|id|role|hidden|none|itemprop", re.IGNORECASE)
-_NAME_PART = re.compile("[A-Z]?[a-z]+|[A-Z]+")
-# Classes such as ``has-sidebar`` describe a layout or a topic, not the element itself.
-_DESCRIPTIVE_CLASS = re.compile(r"\b(?:has|with|no|tag|category)[-_]\S+")
+# A word of a name may be numbered, but letters amid the digits of a generated name are no word.
+_NAME_PART = re.compile("((?:[A-Z]|(?<![A-Za-z0-9]))[a-z]++|[A-Z]++)[0-9]*+(?![a-z])")
+# Classes such as ``has-sidebar`` and ``post-header`` hold such a word, yet mark no furniture.
+_DESCRIPTIVE_CLASS = re.compile(r"\b(has|with|no|tag|category)[-_]\S+|(entry|post|article).header")
 
 # A marked article needs a top heading or this share of the page's words. Teasers have neither.
 _ARTICLE_SHARE = 0.2
+_LONG_BLOCK_WORDS = 20
 
 
 class Token(NamedTuple):
@@ -55,7 +57,8 @@ class Token(NamedTuple):
 
     ``feature`` is ``word``, ``inline``, ``paragraph`` or ``container``, with its zone and block.
     The zone is ``furniture``, ``article``, ``beside`` the article, or ``unmarked`` on a page that
-    marks none. A block is ``heading``, ``prose``, ``bare`` text in a container, or ``links``.
+    marks none. A block is a ``heading``, ``prose``, mostly ``links``, or text straight in a
+    container, which is ``bare`` or ``long``.
     """
 
     feature: tuple[str, str, str]
@@ -189,7 +192,10 @@ def page_tokens(html: str) -> list[Token]:
     tokens = []
     for (kind, element, block, text), count in zip(pieces, counts):
         zone = "furniture" if element.zone == "article header" else element.zone
-        is_links = link_surplus.get(block, 0) > 0 and element.kind != "heading"
-        feature = kind, zone, "links" if is_links else element.kind
-        tokens.append(Token(feature, count, block, text))
+        block_kind, surplus = element.kind, link_surplus.get(block, 0)
+        if surplus > 0 and block_kind != "heading":
+            block_kind = "links"
+        elif -surplus >= _LONG_BLOCK_WORDS and block_kind == "bare":
+            block_kind = "long"
+        tokens.append(Token((kind, zone, block_kind), count, block, text))
     return tokens

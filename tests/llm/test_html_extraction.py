@@ -39,7 +39,7 @@ def test_the_scan_finds_the_best_of_all_runs():
     [
         f"<title>Site</title><nav>{_MENU}</nav><article>{_BODY}</article><footer>{_TALK}",
         f"<header><h1>Site</h1></header><main>{_BODY}<div id=comments>{_TALK}</div></main>",
-        f"<div>{_MENU}</div><div><div>{_BODY}</div></div><div>{_MENU}</div><div>© Site</div>",
+        f"<div>{_MENU}</div><div><div class=c3ad9f>{_BODY}</div></div><div>{_MENU}</div>© Site",
         f"<body class='has-sidebar'><form><div>{_BODY}</div><div class=sideBar-widget>{_TALK[:90]}",
         f"<article><h2><a>Teaser</a></h2></article><article>{_BODY}</article><div>{_TALK}</div>",
         f"<article>{_BODY}<section class=comment-list><article>{_TALK}</article></section>",
@@ -100,3 +100,11 @@ def test_the_sample_pages_give_their_articles(spark, sample):
     pages = values(spark.read.parquet(f"{sample}/pages.parquet"), "page_id", "html")
     expected = [(page_id, article(page)) for page_id, page in pages]
     assert values(page_main_texts(spark, sample), "page_id", "text") == expected
+
+
+def test_weights_from_marked_pages_serve_pages_that_mark_nothing(spark, sample):
+    weights = learn_weights(spark.read.parquet(f"{sample}/pages.parquet"))
+    for tag in ("p", "div"):
+        content = "".join(f"<{tag}>{block}</{tag}>" for block in _BLOCKS[1:])
+        page = f"{_MENU}<div>{prose(5, 12)}</div><div>{content}</div><div>{prose(6, 12)}</div>"
+        assert main_text(page, weights) == "\n\n".join(_BLOCKS[1:])
