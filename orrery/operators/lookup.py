@@ -19,7 +19,7 @@ LISTED_KEYS = 500
 # With fewer files per key, finding the files that hold the keys costs more than it saves.
 FILES_PER_KEY = 8
 
-_MEASURABLE = {"bigint", "int", "double", "boolean", "timestamp_ntz", "string"}
+_FIXED_WIDTH = {"bigint", "int", "double", "boolean", "timestamp_ntz"}
 _WORD_BYTES = 8
 _HASH_ENTRY_WORDS = 6
 
@@ -30,18 +30,21 @@ class Lookup:
     Spark cannot tell the size of an aggregate in advance, so it would shuffle the large table
     before finding that the other side is tiny. Here the rows are counted first. They are
     broadcast only if they fit the byte limit, which can be proven because every column has a
-    fixed width or is a text that is measured. Beyond it they join as a plain scan, the form in
-    which adaptive execution can split the partition of a hot key.
+    fixed width. Beyond it they join as a plain scan, the form in which adaptive execution can
+    split the partition of a hot key.
 
-    Say if the rows are ``stable``: read from files or a checkpoint, so that they need none.
+    Say if the rows are ``stable``: read from files or a checkpoint, so that they need none. Rows
+    with text have no known size, unless ``measure_text`` adds a pass that sums it up.
     """
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str], stable: bool = False):
+    def __init__(
+        self, rows: DataFrame, keys: Sequence[str], stable: bool = False, measure_text: bool = False
+    ):
         self.keys = list(keys)
         rows = rows.dropna(subset=self.keys)
         self.rows = rows if stable else checkpointed(rows)
         self.size, self._scan_filter = self._measure()
-        self.is_broadcast = self._fits_broadcast()
+        self.is_broadcast = self._fits_broadcast(measure_text)
         self._side = F.broadcast(self.rows) if self.is_broadcast else self.rows
 
     def _measure(self) -> tuple[int, str]:
@@ -58,14 +61,15 @@ class Lookup:
             tests = [f"BETWEEN {low} AND {high}" for low, high in ranges]
         return size, " AND ".join(f"{key} {test}" for key, test in zip(self.keys, tests))
 
-    def _fits_broadcast(self) -> bool:
+    def _fits_broadcast(self, measure_text: bool) -> bool:
         settings = self.rows.sparkSession.conf
         limit = int(settings.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
         types = [column_type for _, column_type in self.rows.dtypes]
         row_bytes = _WORD_BYTES * (len(types) + len(self.keys) + _HASH_ENTRY_WORDS)
-        texts = [F.sum(F.octet_length(name)) for name, kind in self.rows.dtypes if kind == "string"]
-        text_bytes = sum(filter(None, self.rows.agg(*texts).first())) if texts else 0
-        return set(types) <= _MEASURABLE and self.size * row_bytes + text_bytes <= limit
+        texts = [name for name, kind in self.rows.dtypes if kind == "string" and measure_text]
+        sizes = self.rows.agg(*map(F.sum, map(F.octet_length, texts))).first() if texts else []
+        is_known = all(kind in _FIXED_WIDTH or name in texts for name, kind in self.rows.dtypes)
+        return is_known and self.size * row_bytes + sum(filter(None, sizes)) <= limit
 
     def matching(self, table: DataFrame, stored_keys: bool = True) -> DataFrame:
         """The table's rows that have one of the keys.

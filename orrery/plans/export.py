@@ -12,7 +12,6 @@ from __future__ import annotations
 import logging
 import uuid
 from collections.abc import Callable
-from contextlib import suppress
 from dataclasses import dataclass, replace
 from datetime import datetime
 from functools import cached_property, partial
@@ -61,7 +60,15 @@ from orrery.plans.ids import last_id
 from orrery.reports.ledger import is_retry_due, previous_runs, waiting_runs
 from orrery.session import side_by_side
 from orrery.sources.folders import checkpointed
-from orrery.sources.store import Change, Marks, PublishConflict, Store, open_store, write_parquet
+from orrery.sources.store import (
+    Change,
+    Marks,
+    PublishConflict,
+    Store,
+    open_store,
+    retry_on_conflict,
+    write_parquet,
+)
 
 LEDGER_OUTBOX = replace(LEDGER, name="ledger_outbox")
 OUTCOME_OUTBOX = Table(
@@ -269,14 +276,16 @@ def _is_undelivered(source: Store, review: Store) -> bool:
 
 def open_for_export(spark: SparkSession, run_store: str, review_store: str) -> tuple[Store, Store]:
     """Open both stores, first delivering the ledger rows of an export that has not done so."""
-    while True:
+
+    def deliver() -> tuple[Store, Store]:
         source, review = open_store(spark, run_store), open_store(spark, review_store)
-        if not _is_undelivered(source, review):
-            return source, review
-        entries = review.read(LEDGER_OUTBOX).join(source.read(RUNS), RUN, "left_semi")
-        with suppress(PublishConflict):
+        if _is_undelivered(source, review):
+            entries = review.read(LEDGER_OUTBOX).join(source.read(RUNS), RUN, "left_semi")
             stamp = {_LAST_EXPORT: review.marks[_LAST_EXPORT]}
-            _with_entries(Change(source, stamp), entries).publish()
+            source = _with_entries(Change(source, stamp), entries).publish()
+        return source, review
+
+    return retry_on_conflict(deliver)
 
 
 def _export_chosen(

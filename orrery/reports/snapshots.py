@@ -118,7 +118,7 @@ def bodies_enriched(spark: SparkSession, source: Source, run: int | None = None)
     While the dates fit a broadcast no body is shuffled, and beyond that each is shuffled once.
     """
     runs, snapshots, bodies = read_tables(spark, source, RUNS, SNAPSHOTS, BODIES, run=run)
-    dates = Lookup(runs.select(RUN, "data_simulacao"), [RUN], stable=True)
+    dates = Lookup(runs.select(RUN, "data_simulacao"), [RUN], stable=True, measure_text=True)
     if not dates.is_broadcast:
         return with_run_date(bodies, snapshots, runs)
     dated = dates.inner_join(recorded_bodies(bodies, snapshots))

@@ -1,8 +1,12 @@
-"""A session of calls, worked through by hand."""
+"""Sessions of calls, worked through by hand and by plain Python."""
+
+import math
+from collections import Counter, defaultdict
 
 import pytest
 
-from orrery.model import EXPORT_HISTORY, FINAL_BODIES, LEDGER, RUN
+from orrery.model import EXPORT_HISTORY, FINAL_BODIES, LEDGER, MEASURES, RUN, RUNS
+from orrery.operators.states_sql import RUN_DATE
 from orrery.plans.export_dry_runs import DrillStop
 from orrery.plans.ingest import ingest_and_export, ingest_delivery
 from orrery.plans.loading import LOAD_QUARANTINE
@@ -13,6 +17,7 @@ from tests.support import (
     call,
     ledger_row,
     run,
+    run_sql,
     snapshot,
     stop_at_publication,
     system,
@@ -66,3 +71,58 @@ def test_a_restart_numbers_loads_and_exports_nothing_twice(spark, folder, publis
 
 def test_no_calls_and_no_runs_give_no_rows(spark, empty):
     assert ingest_and_export(spark, empty).collect() == []
+
+
+def one_by_one(folder: str) -> list[tuple]:
+    def rows(query: str) -> list[dict]:
+        return run_sql(folder, query).to_pylist()
+
+    def is_sound(state: dict) -> bool:
+        return state["massa_corpo"] > 0 and state["densidade_corpo"] > 0
+
+    fit = f"""{RUN_DATE} IS NOT NULL AND qtd_corpos_inicial >= 200 AND tempo_interacoes > 0
+        AND num_interacoes BETWEEN 100000 AND 500000 AS fit"""
+    runs = {row[RUN]: row for row in rows(f"SELECT *, {fit} FROM simulacao")}
+    ledger = {row[RUN]: row["status_exportacao"] for row in rows("FROM controle_exportacao")}
+    iterations, bodies, outcomes, added = defaultdict(set), defaultdict(list), {}, Counter()
+    for row in rows("FROM resultados"):
+        iterations[row[RUN]].add(row["num_iteracao"])
+    for row in rows("FROM corpos"):
+        bodies[row[RUN], row["num_iteracao"]].append(row)
+
+    def export(number: int) -> tuple[str, str | None]:
+        final = bodies[number, max(iterations[number], default=None)]
+        if ledger.get(number) == "SUCESSO":
+            return "SKIPPED", "SUCESSO"
+        if len(final) < 3:
+            return ("TOO_FEW", "SUCESSO") if iterations[number] else ("NO_RESULTS", "PENDENTE")
+        if runs[number]["fit"] and all(map(is_sound, final)):
+            return "EXPORTED", "SUCESSO"
+        return "FAILED", "FALHA" if number in ledger else None
+
+    for sent in rows(f"SELECT DISTINCT *, {fit} FROM carga ORDER BY id_carga"):
+        kind, number, iteration = sent["tipo"], sent[RUN], sent["num_iteracao"]
+        date, *sizes = (sent[name] for name in RUNS.columns[1:])
+        name, *measures = (sent[name] for name in ("nome_corpo", *MEASURES))
+        is_header = None not in (date, *sizes) and len(date) <= 50 and min(sizes) > 0
+        is_new = iteration not in {None, *iterations[number]}
+        if kind == "SIMULACAO" and is_header:
+            previous = max(runs)
+            outcomes[previous], ledger[previous] = export(previous)
+            runs[previous + 1], ledger[previous + 1] = sent, "PENDENTE"
+        elif kind == "RESULTADO" and number in runs and is_new:
+            iterations[number].add(iteration)
+            added[number, kind] += 1
+        elif kind == "CORPO" and iteration in iterations[number] and None not in (name, *measures):
+            if len(name) <= 100 and all(map(math.isfinite, measures)) and is_sound(sent):
+                bodies[number, iteration].append(sent)
+                added[number, kind] += 1
+    return [
+        (number, runs[number].get("id_carga"), outcomes.get(number), ledger.get(number))
+        + (added[number, "RESULTADO"], added[number, "CORPO"])
+        for number in sorted(runs)
+    ]
+
+
+def test_the_sample_delivery_ends_as_one_call_after_another(spark, sample):
+    assert values(ingest_and_export(spark, sample)) == one_by_one(sample)

@@ -78,6 +78,13 @@ def test_many_keys_are_fetched_from_only_the_files_that_hold_them(spark, tmp_pat
     assert derived.count() == 6
 
 
+def test_measured_text_counts_towards_the_broadcast_limit(spark, settings):
+    settings({BROADCAST_BYTES_SETTING: 1000})
+    for length, fits in ((10, True), (1000, False)):
+        rows = spark.range(2).withColumn("note", F.lit("x" * length))
+        assert Lookup(rows, ["id"], measure_text=True).is_broadcast == fits
+
+
 def test_text_is_never_broadcast_since_its_size_is_unknown(spark, settings, capsys):
     settings({"spark.sql.autoBroadcastJoinThreshold": -1})
     lookup = Lookup(spark.range(2).withColumn("note", F.lit("of any length")), ["id"])

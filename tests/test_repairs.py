@@ -13,7 +13,7 @@ from orrery.model import (
 )
 from orrery.plans import repairs
 from orrery.plans.export import export_runs, retry_failed
-from orrery.reports.audits import reconcile_stores
+from orrery.reports.audits import check_rules, orphan_rows, reconcile_stores
 from orrery.sources.store import open_store, scratch_store, scratch_stores
 from tests.support import NOW, by_key, run, snapshot, system, values
 
@@ -60,3 +60,14 @@ def test_refreshed_copies_are_in_sync(spark, odd):
     source, review = (open_store(spark, root) for root in stores)
     after = reconcile_stores(spark, source.frames(RUN_STORE) | review.frames(REVIEW_STORE))
     assert by_key(after)[0].finding == "IN_SYNC"
+
+
+def test_a_repair_leaves_nothing_for_the_audits_and_loses_no_row(spark, odd):
+    stores = scratch_stores(spark, odd)
+    bodies = values(open_store(spark, stores[0]).read(BODIES))
+    repairs.repair(spark, *stores)
+    source, review = (open_store(spark, root) for root in stores)
+    tables = source.frames(RUN_STORE) | review.frames(REVIEW_STORE)
+    assert check_rules(spark, tables).isEmpty() and orphan_rows(spark, tables).isEmpty()
+    removed = source.read(repairs.REPAIR_QUARANTINES[BODIES]).drop("reason")
+    assert values(source.read(BODIES).union(removed)) == bodies

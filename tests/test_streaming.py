@@ -25,7 +25,7 @@ from orrery.plans.loading import LOAD_QUARANTINE, load_calls
 from orrery.plans.purge import purge
 from orrery.sources.store import Change, open_store, scratch_store
 from orrery.sources.tables import read_table
-from orrery.streaming import jobs, monitors, monitors_sql
+from orrery.streaming import feeds, jobs, monitors, monitors_sql
 from orrery.streaming.feeds import read_inbox
 from tests.support import (
     NOW,
@@ -79,7 +79,8 @@ def run_with_a_repeated_batch(module, start) -> None:
     start().awaitTermination()
 
 
-def test_streamed_calls_load_as_one_delivery_does(spark, odd, feed):
+def test_streamed_calls_load_as_one_delivery_does(spark, odd, feed, monkeypatch):
+    monkeypatch.setattr(feeds, "BATCHES_PER_COMPACTION", 3)
     whole, streamed = (scratch_store(spark, odd, RUN_STORE) for _ in range(2))
     load_calls(read_table(spark, odd, CALLS).where("tipo IN ('RESULTADO', 'CORPO')"), whole)
     calls = rows_of(spark, odd, CALLS)
@@ -87,6 +88,7 @@ def test_streamed_calls_load_as_one_delivery_does(spark, odd, feed):
     run_with_a_repeated_batch(jobs, lambda: jobs.start_loading(*source, streamed))
     for table in (SNAPSHOTS, BODIES):
         assert values(read_table(spark, streamed, table)) == values(read_table(spark, whole, table))
+    assert len(read_table(spark, streamed, BODIES).inputFiles()) == 1
     rejected = (open_store(spark, root).read(LOAD_QUARANTINE) for root in (streamed, whole))
     ours, expected = (values(rows, "id_carga", "reason") for rows in rejected)
     assert ours == expected
