@@ -24,7 +24,7 @@ from tests.llm.support import (
 )
 from tests.support import values
 
-_FRAGMENTS = [*"ab Z9é'.,_<|\n\t\x1c\x85  　▁漢🪐́", "  ", "'s"]
+_FRAGMENTS = [*"ab Z9é'.,_<|\n\t\x1c\x85\xa0\u2003\u3000\u0301▁漢🪐", "  ", "'s"]
 _FRAGMENTS += ["<|endoftext|>", "<s>"]
 _TEXTS = st.lists(st.lists(st.sampled_from(_FRAGMENTS), max_size=30).map("".join) | st.text())
 
