@@ -19,6 +19,7 @@ TOLERANCE = 1e-9
 # The solver gives up after so many passes in a row that bring no smaller residual.
 PATIENCE = 50
 LINKS_PER_PART = 100_000
+LINKS_PER_TASK = 2_000_000
 
 
 class NoConvergence(ArithmeticError):
@@ -77,7 +78,8 @@ class _Layout:
         self._parts = F.coalesce(F.ceil(F.col("group_rows") / LINKS_PER_PART), F.lit(1))
         part = F.pmod(F.xxhash64(*links.columns), self._parts)
         placed = self._hot.left_join(links).select(*links.columns, part.alias("part"))
-        self.links = placed.repartition(key, "part").sortWithinPartitions(key, "part").persist()
+        placed = placed.repartition(links.count() // LINKS_PER_TASK + 1, key, "part")
+        self.links = placed.sortWithinPartitions(key, "part").persist()
 
     def join(self, vector: DataFrame) -> DataFrame:
         part = F.explode(F.sequence(F.lit(0), self._parts - 1))

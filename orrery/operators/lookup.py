@@ -16,6 +16,8 @@ DEFAULT_BROADCAST_BYTES = 128 << 20
 
 # Up to so many keys are spelled out in the filter of a scan.
 LISTED_KEYS = 500
+# Up to so many are measured by fetching them, which spares a small batch two more Spark jobs.
+FETCHED_KEYS = 4000
 # With fewer files per key, finding the files that hold the keys costs more than it saves.
 FILES_PER_KEY = 8
 
@@ -49,15 +51,16 @@ class Lookup:
 
     def _measure(self) -> tuple[int, str]:
         """The number of rows, and a filter on the keys by which Parquet skips whole row groups."""
-        few = self.rows.select(self.keys).take(LISTED_KEYS + 1)
+        few = self.rows.select(self.keys).take(FETCHED_KEYS + 1)
         if not few:
             return 0, "false"
-        if len(few) <= LISTED_KEYS:
-            size = len(few)
-            tests = [f"IN ({', '.join(map(str, sorted(set(values))))})" for values in zip(*few)]
-        else:
+        size, ranges = len(few), [(min(values), max(values)) for values in zip(*few)]
+        if size > FETCHED_KEYS:
             ends = (f"array(min({key}), max({key}))" for key in self.keys)
             size, *ranges = self.rows.selectExpr("count(*)", *ends).first()
+        if size <= LISTED_KEYS:
+            tests = [f"IN ({', '.join(map(str, sorted(set(values))))})" for values in zip(*few)]
+        else:
             tests = [f"BETWEEN {low} AND {high}" for low, high in ranges]
         return size, " AND ".join(f"{key} {test}" for key, test in zip(self.keys, tests))
 

@@ -78,6 +78,12 @@ def test_many_keys_are_fetched_from_only_the_files_that_hold_them(spark, tmp_pat
     assert derived.count() == 6
 
 
+@pytest.mark.parametrize("size", [3, 1000, 5000])
+def test_a_lookup_matches_all_its_keys_however_it_was_measured(spark, size):
+    lookup = Lookup(spark.range(0, 2 * size, 2), ["id"])
+    assert lookup.size == lookup.matching(spark.range(-9, 20_000)).count() == size
+
+
 def test_measured_text_counts_towards_the_broadcast_limit(spark, settings):
     settings({BROADCAST_BYTES_SETTING: 1000})
     for length, fits in ((10, True), (1000, False)):
