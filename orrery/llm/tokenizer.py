@@ -17,7 +17,7 @@ from pyspark.sql import SparkSession
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from orrery.llm.batches import BATCH_BYTES, balanced_ranges, offsets_of, utf8_bytes
+from orrery.llm.batches import balanced_ranges, offsets_of, utf8_bytes
 from orrery.llm.joins import broadcast_object
 from orrery.llm.word_cache import Encoded, WordCache, encode_in_batches, flatten, keeps_words_apart
 
@@ -25,6 +25,8 @@ DEFAULT_FILE = "byte_bpe_50k.json"
 LARGEST_FILE_BYTES = 64 << 20
 
 SEGMENT_CHARS = 1 << 14
+# Encoding needs some twenty times the memory of its text.
+BATCH_BYTES = 1 << 20
 
 _WORD_GAP = re.compile(r"(?<=[^\W_]) (?=[^\W_])")
 _PROBE = "A probe of 12 words, it's cut at é 7 gaps\nand 漢 字 too"
