@@ -7,8 +7,9 @@ from functools import cache
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Letters without a decomposition that compare as other letters.
-_SPELLED_OUT = {"ß": "ss", "æ": "ae", "œ": "oe", "ς": "σ"}
+# Letters without a decomposition that compare as other letters. A JVM in a Turkish locale makes
+# the last one of every I.
+_SPELLED_OUT = {"ß": "ss", "æ": "ae", "œ": "oe", "ς": "σ", "ı": "i"}
 
 
 @cache

@@ -16,6 +16,8 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # A job has more stages than the default cache holds, so a stream would recompile every batch.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # The ICU case tables take every executor seconds to build, and the JVM's serve as well.
+    "spark.sql.icu.caseMappings.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every expression slows plan building several times over.
     "spark.python.sql.dataFrameDebugging.enabled": "false",

@@ -41,6 +41,7 @@ def test_mechanics_go_beyond_the_float_range(spark, state, expected):
         ("Vênus", "Ve\u0302nus", True),
         ("Việt", "VIET", True),
         ("İo", "io", True),
+        ("Yıldız", "YILDIZ", True),
         ("Άρης", "ΑΡΗΣ", True),
         ("\u212bngström", "angstrom", True),
         ("ガ", "カ\u3099", True),
@@ -58,7 +59,9 @@ def test_mechanics_go_beyond_the_float_range(spark, state, expected):
         ("🪐", "🌍", False),
     ],
 )
-def test_names_ignore_case_and_accents_but_nothing_else(spark, one, other, same):
+@pytest.mark.parametrize("icu", ["false", "true"])
+def test_names_ignore_case_and_accents_but_nothing_else(spark, settings, icu, one, other, same):
+    settings({"spark.sql.icu.caseMappings.enabled": icu})
     assert evaluate(spark, text.name_key(F.lit(one)) == text.name_key(F.lit(other))) == (same,)
 
 
