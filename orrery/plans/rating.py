@@ -22,6 +22,8 @@ from orrery.model import (
 )
 from orrery.operators.changes import update_where
 from orrery.operators.constraints import conform
+from orrery.operators.files import rewrite_touched
+from orrery.operators.lookup import Lookup
 from orrery.operators.ordering import numbered
 from orrery.plans.ids import last_id
 from orrery.plans.receipts import REASON, receipts_since, unseen
@@ -85,6 +87,7 @@ def apply_ratings(
     A run's highest request number sets its status, even when a lower one is delivered later. The
     two-way variant accepts a missing score and never dismisses a run. Returns the requests that
     were new, each with its rating id and reply, or with the reason for its rejection.
+    Of the headers, only the files that hold a rated run are rewritten.
     """
     store = open_store(requests.sparkSession, review_store)
     reviewed = store.read(REVIEWED_RUNS)
@@ -103,7 +106,9 @@ def apply_ratings(
         }
     )
 
-    change = Change(store, marks).replace(REVIEWED_RUNS, _restated(reviewed, judged, receipts))
+    change = Change(store, marks)
+    rated = Lookup(judged.where(accepted).select(RUN).distinct(), [RUN])
+    rewrite_touched(change, REVIEWED_RUNS, rated, lambda runs: _restated(runs, judged, receipts))
     change.append(RATINGS, conform(judged.where(accepted), RATINGS, now))
     change.append(RATING_QUARANTINE, judged.where(~accepted))
     change.append(RATING_RECEIPTS, judged).publish()

@@ -56,7 +56,7 @@ Clock = Callable[[], datetime]
 HEADER_QUARANTINE = Table("header_quarantine", (*optional(*RUNS.fields), REASON), key=RUNS.key)
 
 _LOADED = (*RUN_STORE, CREATIONS, LOAD_RECEIPTS, LOAD_QUARANTINE)
-_RATED = (RATINGS, RATING_RECEIPTS, RATING_QUARANTINE)
+_RATED = (REVIEWED_RUNS, RATINGS, RATING_RECEIPTS, RATING_QUARANTINE)
 
 
 def start_loading(

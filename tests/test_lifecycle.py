@@ -20,13 +20,14 @@ from orrery.plans.publishing import publish, register_views
 from orrery.plans.purge import PROTECTED_PURGE_LOG, purge
 from orrery.plans.rating import RATING_QUARANTINE, rate_delivery
 from orrery.reports import audits, ledger, monitoring, retention, review
-from orrery.sources.store import open_store, scratch_store
+from orrery.sources.store import Change, open_store, scratch_store
 from orrery.sources.tables import read_table, read_tables
 from tests.support import (
     NOW,
     by_key,
     ledger_row,
     rating_request,
+    reviewed,
     run,
     snapshot,
     system,
@@ -91,6 +92,20 @@ def test_ratings_are_stored_once_and_the_rest_quarantined(spark, stores):
     assert rejected == [(4, "NO_PARENT"), (5, "OUT_OF_RANGE")]
 
 
+def test_a_rating_rewrites_only_the_header_file_of_its_run(spark, tables, tmp_path):
+    change = Change(open_store(spark, tmp_path))
+    for numbers in ([1], [2, 3]):
+        headers = tables(simulacoes_avaliadas=[*map(reviewed, numbers)])
+        change.append(REVIEWED_RUNS, read_table(spark, headers, REVIEWED_RUNS))
+    untouched, touched = change.publish().paths[REVIEWED_RUNS.name]
+    requests = tables(pedidos=[rating_request(1, 2, 5), rating_request(2, 1, 0)])
+    rate_delivery(spark, f"{requests}/pedidos.parquet", tmp_path, NOW)
+    store = open_store(spark, tmp_path)
+    assert {untouched, touched} & set(store.paths[REVIEWED_RUNS.name]) == {untouched}
+    statuses = values(store.read(REVIEWED_RUNS), RUN, "status_avaliacao")
+    assert statuses == [(1, "PENDENTE"), (2, "INTERESSE_CIENTIFICO"), (3, "PENDENTE")]
+
+
 def test_storage_counts_only_the_files_of_the_newest_version(spark, stores):
     report = monitoring.storage_report(spark, stores).where("table_name = 'simulacoes_avaliadas'")
     files = read_table(spark, stores, REVIEWED_RUNS).inputFiles()
