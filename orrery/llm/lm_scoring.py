@@ -14,7 +14,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from orrery.llm.batches import by_bytes, cut_texts, utf8_bytes
@@ -30,6 +30,7 @@ STEP_TOKENS = 8192
 
 _UNKNOWN = 0
 _COUNTING_BYTES = 8 << 20
+_RANKING_TASKS = 16
 _PARAMETERS_PER_SLICE = 2048
 # 0 for white space and control bytes, 1 for letters, digits and all beyond ASCII, 2 for the rest.
 _BYTE_KIND = np.array(
@@ -77,13 +78,29 @@ def _count_tokens(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield pa.record_batch({"token": tokens.cast(pa.string()), "n": counts})
 
 
+def commonest_tokens(counts: DataFrame, size: int) -> list[Row]:
+    """The ``size`` rows with the highest ``n``, and among equal ones with the lowest ``token``.
+
+    A plain top-k would collect that many rows from every partition. Here a histogram of at most 63
+    magnitudes first gives a floor for ``n``, and a fixed number of tasks ranks the rows above it.
+    """
+    magnitudes = counts.groupBy(F.length(F.bin("n"))).agg(F.min("n"), F.count("*"))
+    floor, missing = 0, size
+    for _, least, tokens in sorted(magnitudes.collect(), reverse=True):
+        floor, missing = least, missing - tokens
+        if missing <= 0:
+            break
+    contenders = counts.where(F.col("n") >= floor).repartition(_RANKING_TASKS, "token")
+    return contenders.orderBy(F.desc("n"), "token").take(size)
+
+
 def unigram_model(texts: DataFrame, vocabulary_size: int, shape: Shape) -> LanguageModel:
     """The untrained model, which knows the commonest tokens by exact counts over all texts."""
     partial = texts.mapInArrow(_count_tokens, "token string, n bigint")
     counts = written(partial.groupBy("token").agg(F.sum("n").alias("n")))
     types, total = counts.agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0))).first()
     eligible = counts.where(F.octet_length("token") <= LONGEST_KNOWN_TOKEN)
-    known = eligible.orderBy(F.desc("n"), "token").take(vocabulary_size)
+    known = commonest_tokens(eligible, vocabulary_size)
     frequencies = [row.n for row in known]
     network = WindowNetwork(np.array([total - sum(frequencies) + 1, *frequencies]), shape)
     vocabulary = pa.array([row.token for row in known], pa.large_string())

@@ -6,7 +6,12 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from orrery.llm.lm_scoring import score_documents, split_tokens, train_language_model
+from orrery.llm.lm_scoring import (
+    commonest_tokens,
+    score_documents,
+    split_tokens,
+    train_language_model,
+)
 from orrery.llm.window_network import Shape, WindowNetwork
 from tests.llm.support import ODD_DOCUMENTS, frame, in_order
 from tests.support import values
@@ -58,6 +63,13 @@ def test_tokens_are_words_and_runs_of_punctuation():
     assert (tokens.to_pylist(), list(lengths)) == (["Été", "!!", "a", "b", "2x", ","], [3, 0, 3])
 
 
+@pytest.mark.parametrize("size", [1, 6, 150, 1000])
+def test_the_vocabulary_is_that_of_a_full_sort(spark, size):
+    rows = [(f"t{rank}", 200 // rank + 1) for rank in range(1, 400)] + [("the", 1 << 40)]
+    found = commonest_tokens(spark.createDataFrame(rows, "token string, n bigint"), size)
+    assert list(map(tuple, found)) == sorted(rows, key=lambda row: (-row[1], row[0]))[:size]
+
+
 def test_held_out_text_is_predicted_from_both_sides(spark, model):
     fluent = sentences(999)
     shuffled = " ".join(random.Random(1).sample(fluent.split(), 240))
