@@ -11,6 +11,7 @@ from typing import NamedTuple
 _UNREAD = "script style title noscript template textarea iframe".split()
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 _HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
+_SUBHEADINGS = _HEADINGS - {"h1"}
 _PARAGRAPHS = set("p li dt dd td th pre blockquote caption figcaption summary address".split())
 _PAGE_PARTS = set("nav header footer aside menu dialog".split())
 _CONTAINERS = _PAGE_PARTS | set(
@@ -31,6 +32,12 @@ _FURNITURE_WORDS = set(
     ad ads advert adverts advertisement advertising sponsor sponsored promo newsletter subscribe
     disclaimer signup login search comment comments reply replies respond disqus""".split()
 )
+# The headings that announce reader comments, in English, German, French and Spanish.
+_COMMENTS_HEADING = re.compile(
+    r"([0-9]+ )?(reader |user )?(comments?|kommentare?|commentaires?|comentarios?)( \([0-9]+\))?:?"
+    r"|[0-9]+ (responses?|reply|replies)|leave a (comment|reply)",
+    re.IGNORECASE,
+)
 
 _ATTRIBUTES = r"""(?:=\s*+"[^"]*+"|=\s*+'[^']*+'|[^>=]++|=)*+"""
 _MARKUP = re.compile(
@@ -46,6 +53,8 @@ _TELLING_ATTRIBUTE = re.compile("class|id|role|hidden|none|itemprop", re.IGNOREC
 _NAME_PART = re.compile("((?:[A-Z]|(?<![A-Za-z0-9]))[a-z]++|[A-Z]++)[0-9]*+(?![a-z])")
 # Classes such as ``has-sidebar`` and ``post-header`` hold such a word, yet mark no furniture.
 _DESCRIPTIVE_CLASS = re.compile(r"\b(has|with|no|tag|category)[-_]\S+|(entry|post|article).header")
+# Eight digits after the leading zeros are enough to tell that a number is no code point.
+_DECIMAL_REFERENCE = re.compile("&#0*([0-9]{1,8})[0-9]*")
 
 # A marked article needs a top heading or this share of the page's words. Teasers have neither.
 _ARTICLE_SHARE = 0.2
@@ -103,6 +112,14 @@ def _mark(name: str, attributes: str) -> str | None:
     return None
 
 
+def _decoded(text: str) -> str:
+    try:
+        return unescape(text)
+    except ValueError:
+        # Python refuses to read a number of thousands of digits.
+        return unescape(_DECIMAL_REFERENCE.sub(r"&#\1", text))
+
+
 def _parse(html: str) -> tuple[list[_Element], list[tuple[str, _Element, int, str]]]:
     """All elements, parents first, and each token's type, element, block number and text."""
     elements = [_Element("html", None, None)]
@@ -114,7 +131,7 @@ def _parse(html: str) -> tuple[list[_Element], list[tuple[str, _Element, int, st
 
     for markup in _MARKUP.finditer(html):
         if markup.start() > position:
-            pieces.append(("word", stack[-1], block, unescape(html[position : markup.start()])))
+            pieces.append(("word", stack[-1], block, _decoded(html[position : markup.start()])))
         position = markup.end()
         _, closing, name, attributes = markup.groups()
         if not name:
@@ -135,10 +152,25 @@ def _parse(html: str) -> tuple[list[_Element], list[tuple[str, _Element, int, st
         block += name in _BLOCKS
         kind = "container" if name in _CONTAINERS else "paragraph" if name in _BLOCKS else "inline"
         pieces.append((kind, element, block, " " if name == "br" else ""))
-    pieces.append(("word", stack[-1], block, unescape(html[position:])))
+    pieces.append(("word", stack[-1], block, _decoded(html[position:])))
     return elements, pieces
 
 
+def _mark_comments(elements: list[_Element], headings: set[_Element]) -> None:
+    """Make furniture of these headings and the containers that directly follow them.
+
+    Where running text follows instead, the heading opens a section of the article and stays.
+    """
+    latest = {}
+    for element in elements:
+        before = latest.pop(element.parent, None)
+        if element in headings:
+            latest[element.parent] = element
+        elif before and element.name in _CONTAINERS and element.mark != "main":
+            before.mark = element.mark = "furniture"
+            latest[element.parent] = element
+
+
 def _assign_zones(elements: list[_Element]) -> None:
     """Set each element's zone, given the ``words`` directly inside it."""
     root, *others = elements
@@ -183,11 +215,15 @@ def page_tokens(html: str) -> list[Token]:
     """The tokens of a page in order. Scripts, styles and comments give none; any markup is read."""
     elements, pieces = _parse(html)
     counts = [len(text.split()) if kind == "word" else 1 for kind, _, _, text in pieces]
-    link_surplus = Counter()
-    for (kind, element, block, _), count in zip(pieces, counts):
+    link_surplus, announcing = Counter(), set()
+    for (kind, element, block, text), count in zip(pieces, counts):
         if kind == "word":
             link_surplus[block] += count if element.in_link else -count
             element.words += 0 if element.in_link else count
+            if element.name in _SUBHEADINGS and _COMMENTS_HEADING.fullmatch(text.strip()):
+                announcing.add(element)
+    if announcing:
+        _mark_comments(elements, announcing)
     _assign_zones(elements)
     tokens = []
     for (kind, element, block, text), count in zip(pieces, counts):

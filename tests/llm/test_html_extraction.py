@@ -59,6 +59,23 @@ def test_references_are_decoded_once_and_inline_tags_join_their_text():
     assert main_text(page, Weights()) == "x <b> &amp; été a < b c\n\nd"
 
 
+def test_references_of_any_length_are_decoded():
+    page = f"<p>a &#{'0' * 5000}66; &#{'9' * 5000}; &#{'0' * 5000}; &#233;"
+    assert main_text(page, Weights()) == "a B \ufffd \ufffd é"
+
+
+@pytest.mark.parametrize("heading", ["Comments", " 2 Responses\n", "Kommentare (2)"])
+@pytest.mark.parametrize("thread", [f"<div>{_TALK}</div>" * 2, f"<ol><li>{_TALK}</ol>"], ids="ab")
+def test_comments_are_known_by_their_heading_where_nothing_is_marked(heading, thread):
+    page = f"<div><div>{_BODY}</div><h3>{heading}</h3>\n{thread}</div>"
+    assert main_text(page, Weights()) == "\n\n".join(_BLOCKS)
+
+
+def test_a_section_about_comments_is_content():
+    page = f"<div>{_BODY}<h2>Comments</h2><p>{prose(7)}</p><ul><li>{prose(8)}</ul></div>"
+    assert main_text(page, Weights()) == "\n\n".join([*_BLOCKS, "Comments", prose(7), prose(8)])
+
+
 @pytest.mark.parametrize("unit", ["<div>", "</b>", "<a x='", "<!--", "<script>", "<p><b>", "<a "])
 def test_endless_broken_markup_is_read_in_linear_time(unit):
     assert main_text(unit * 20_000, Weights()) == ""
