@@ -14,7 +14,7 @@ from orrery.reports import raters
 from tests.support import assert_matches_sql
 
 
-def _statement(function) -> str | None:
+def statement_of(function) -> str | None:
     module = function.__module__.removesuffix("_dry_runs") + "_sql"
     if importlib.util.find_spec(module) is None:
         return None
@@ -22,7 +22,7 @@ def _statement(function) -> str | None:
 
 
 QUERIES = queries()
-STATEMENTS = {name: sql for name, query in QUERIES.items() if (sql := _statement(query))}
+STATEMENTS = {name: sql for name, query in QUERIES.items() if (sql := statement_of(query))}
 
 
 @pytest.fixture(scope="class")
