@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from bisect import bisect_left
 from collections.abc import Callable, Iterable, Mapping
 from contextlib import suppress
 from dataclasses import dataclass
@@ -76,10 +77,29 @@ def read_paths(spark: SparkSession, table: Table, paths: list[str]) -> DataFrame
     return spark.sql(f"SELECT {', '.join(blanks)} LIMIT 0")
 
 
+def _version_file(root: str, version: int) -> str:
+    return f"{root}/_versions/{version:010d}.json"
+
+
+def _newest_version_file(spark: SparkSession, root: str) -> str | None:
+    """Versions have no gaps, so a few probes find the newest, however long a stream has run."""
+
+    def is_missing(version: int) -> bool:
+        return not folders.exists(spark, _version_file(root, version))
+
+    if is_missing(1):
+        # The folder is unused, or its oldest versions have been expired.
+        return folders.last_match(spark, f"{root}/_versions/*.json")
+    known = 1
+    while not is_missing(2 * known):
+        known *= 2
+    return _version_file(root, bisect_left(range(2 * known), True, known + 1, key=is_missing) - 1)
+
+
 def open_store(spark: SparkSession, root: str) -> Store:
     """The newest version of the store in a folder. An unused folder is an empty store."""
     root = folders.qualified(spark, str(root))
-    newest = folders.last_match(spark, f"{root}/_versions/*.json")
+    newest = _newest_version_file(spark, root)
     if newest is None:
         return Store(spark, root, 0, {}, {})
     return Store(spark, root, **json.loads(folders.read_text(spark, newest)))
@@ -126,7 +146,7 @@ class Change:
         self.write()
         spark, root, version = self.store.spark, self.store.root, self.store.version + 1
         content = {"version": version, "paths": dict(self._paths), "marks": dict(self.marks)}
-        path = f"{root}/_versions/{version:010d}.json"
+        path = _version_file(root, version)
         if not folders.create_text(spark, path, json.dumps(content)):
             raise PublishConflict(path)
         return Store(spark, root, **content)

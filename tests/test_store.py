@@ -1,4 +1,5 @@
 import shutil
+from dataclasses import replace
 from unittest import mock
 
 import pytest
@@ -35,6 +36,22 @@ def test_an_earlier_version_stays_readable(spark, store):
     assert (newest.version, newest.marks) == (3, {"batch": 4})
 
 
+def test_the_newest_version_is_found_without_listing_the_others(spark, store, monkeypatch):
+    probe = mock.Mock(wraps=folders.exists)
+    monkeypatch.setattr(folders, "exists", probe)
+    monkeypatch.delattr(folders, "last_match")
+    for version in range(2, 35):
+        store = Change(store).publish()
+        probe.reset_mock()
+        assert open_store(spark, store.root).version == version
+        assert probe.call_count <= 2 * version.bit_length()
+
+
+def test_a_store_without_its_oldest_versions_still_opens(spark, tmp_path):
+    later = Change(replace(open_store(spark, tmp_path), version=40)).publish()
+    assert open_store(spark, Change(later).publish().root).version == 42
+
+
 def test_a_change_that_fails_midway_shows_nothing(spark, store):
     change = Change(store, {"batch": 1}, writer=stopping_after(1))
     change.append(SNAPSHOTS, snapshots_of(spark, 2)).append(SNAPSHOTS, snapshots_of(spark, 3))
