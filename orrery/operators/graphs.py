@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orrery.operators.kernels import component_roots
+from orrery.operators.groups import by_group_size
+from orrery.operators.kernels import component_roots, forest_roots, whole_groups
 from orrery.sources.folders import written
 
 EDGES_FOR_ONE_TASK = 200_000
@@ -73,3 +76,22 @@ def follow_to_roots(links: DataFrame) -> DataFrame:
         )
         paths = written(paths.where("NOT open").unionByName(extended))
     return paths.drop("open")
+
+
+def roots_within(links: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows of :func:`follow_to_roots`, where no link leaves its group of the keys.
+
+    Groups of ordinary size are walked inside the tasks after one shuffle, however deep their trees
+    are. Only the larger ones take passes of joins.
+    """
+
+    def walk(batches):
+        for batch, _ in whole_groups(batches, keys):
+            roots, steps = forest_roots(batch["node"].to_numpy(), batch["parent"].to_numpy())
+            yield pa.record_batch({"node": batch["node"], "root": roots, "steps": steps})
+
+    def in_tasks(rows: DataFrame) -> DataFrame:
+        columns = "node bigint, root bigint, steps int"
+        return rows.sortWithinPartitions(*keys).mapInArrow(walk, columns)
+
+    return by_group_size(links, keys, EDGES_FOR_ONE_TASK, in_tasks, follow_to_roots)

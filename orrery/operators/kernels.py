@@ -127,3 +127,14 @@ def nearest_in_block(points: np.ndarray, count: int) -> Iterator[tuple[np.ndarra
         nearest = distances.argmin(axis=1)
         yield nearest, distances[rows, nearest]
         distances[rows, nearest] = np.inf
+
+
+def forest_roots(nodes: np.ndarray, parents: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For distinct nodes and their parents in a forest, each one's root and the steps to it."""
+    order = np.argsort(nodes)
+    found = order[np.searchsorted(nodes, parents, sorter=order) % len(nodes)]
+    goes_on = nodes[found] == parents
+    above, steps = np.where(goes_on, found, np.arange(len(nodes))), goes_on.astype(np.int32)
+    for _ in range(len(nodes).bit_length()):
+        above, steps = above[above], steps + steps[above]
+    return parents[above], steps + 1

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from orrery.functions.mechanics import distance_from_origin, magnitude, speed
 from orrery.model import BODIES, ITERATION, RUN, SNAPSHOT, SNAPSHOTS
-from orrery.operators.graphs import follow_to_roots
+from orrery.operators.graphs import roots_within
 from orrery.operators.lookup import Lookup
 from orrery.operators.ordering import fold_in_order
 from orrery.operators.proximity import nearest_within
@@ -112,10 +112,11 @@ def merger_lineage(
         .where(F.col("last_iteration") > F.col(ITERATION))
         .withColumnsRenamed({"pos_x": "x", "pos_y": "y"})
     )
-    absorbers = checkpointed(
-        nearest_within(vanished, bystanders, SNAPSHOT, metres).select("id", "nearest")
+    mergers = checkpointed(
+        nearest_within(vanished, bystanders, SNAPSHOT, metres).select(RUN, "id", "nearest")
     )
-    chains = follow_to_roots(absorbers.toDF("node", "parent")).withColumnRenamed("node", "id")
+    absorbers, links = mergers.drop(RUN), mergers.toDF(RUN, "node", "parent")
+    chains = roots_within(links, [RUN]).withColumnRenamed("node", "id")
     # A root has no absorber, so it has either survived or vanished without one.
     lost = Lookup(vanished.join(absorbers, "id", "left_anti").selectExpr("id AS root"), ["root"])
     traced = (

@@ -178,3 +178,14 @@ def test_components_of_long_chains(spark, monkeypatch):
 def test_roots_of_a_long_chain(spark):
     links = spark.range(1, 300).selectExpr("id AS node", "id - 1 AS parent")
     assert values(graphs.follow_to_roots(links)) == [(node, 0, node) for node in range(1, 300)]
+
+
+def test_roots_are_alike_in_small_and_large_groups(spark, settings, monkeypatch):
+    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": 7})
+    monkeypatch.setattr(graphs, "EDGES_FOR_ONE_TASK", 40)
+    sizes = enumerate([1, 2, 33, 40, 41])
+    depths = [(tree, depth) for tree, size in sizes for depth in range(1, size + 1)]
+    rows = [(tree, 100 * tree - depth, 100 * tree - depth + 1) for tree, depth in depths]
+    links = spark.createDataFrame(rows, "tree bigint, node bigint, parent bigint").coalesce(1)
+    expected = sorted((100 * tree - depth, 100 * tree, depth) for tree, depth in depths)
+    assert values(graphs.roots_within(links, ["tree"])) == expected
