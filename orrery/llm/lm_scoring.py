@@ -2,6 +2,9 @@
 
 Each token is masked in turn and predicted from both sides, and the log-probabilities are summed
 (Salazar et al., "Masked Language Model Scoring", 2020).
+
+The network has an output for each common token, and one for the class of all rare tokens. Within
+that class, a token's probability is its share by exact counts, so every token has its own.
 """
 
 from __future__ import annotations
@@ -17,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from orrery.llm.batches import by_bytes, cut_texts, utf8_bytes
+from orrery.llm.batches import by_bytes, cut_texts, offsets_of, utf8_bytes
 from orrery.llm.joins import broadcast_object
 from orrery.llm.tables import as_id, or_empty, read_corpus_table
 from orrery.llm.window_network import Shape, WindowNetwork
@@ -27,8 +30,13 @@ VOCABULARY_SIZE = 8192
 LONGEST_KNOWN_TOKEN = 64
 SYNCS_PER_EPOCH = 3
 STEP_TOKENS = 8192
+# As neighbours, rare tokens are hashed to so many embeddings.
+RARE_EMBEDDINGS = 8192
+# So many counts travel with the model, which only shortens the join that finds all others.
+CARRIED_COUNTS = 1 << 18
+# The count that stands in for a token that the corpus never had.
+UNSEEN_COUNT = 0.5
 
-_UNKNOWN = 0
 _COUNTING_BYTES = 8 << 20
 _RANKING_TASKS = 16
 _PARAMETERS_PER_SLICE = 2048
@@ -37,6 +45,7 @@ _BYTE_KIND = np.array(
     [0 if byte <= 0x20 else 1 if byte >= 0x80 or chr(byte).isalnum() else 2 for byte in range(256)],
     np.uint8,
 )
+_BYTE_CODES = np.random.default_rng(0).integers(1 << 32, size=16 << 8, dtype=np.uint32)
 
 
 def split_tokens(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
@@ -52,24 +61,56 @@ def split_tokens(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return cut_texts(data, cuts).filter(is_token), lengths
 
 
+def token_hashes(tokens: pa.Array) -> np.ndarray:
+    """A hash of each token: the sum of a code for every byte and its place."""
+    if not len(tokens):
+        return np.zeros(0, np.uint32)
+    data, offsets = utf8_bytes(tokens)
+    places = np.arange(len(data)) - np.repeat(offsets[:-1], np.diff(offsets))
+    return np.add.reduceat(_BYTE_CODES[(places & 15) << 8 | data], offsets[:-1], dtype=np.uint32)
+
+
 class LanguageModel(NamedTuple):
-    """A network over the id that ``rare_types`` unknown tokens share, and then a ``vocabulary``."""
+    """A network over the class of rare tokens and then a ``vocabulary``, and all token ``counts``.
+
+    The class has ``rare_total`` occurrences. The counts stay in Spark, and tasks get the model
+    without them, but with a copy of the highest ones in ``carried``.
+    """
 
     vocabulary: pa.Array
-    rare_types: int
+    rare_total: int
     network: WindowNetwork
+    carried: pa.Table | None
+    counts: DataFrame | None
+
+    def _ids(self, tokens: pa.Array) -> np.ndarray:
+        ids = pc.index_in(tokens, self.vocabulary).fill_null(-1).to_numpy() + 1
+        is_rare = ids == 0
+        variants = token_hashes(tokens.filter(is_rare)) % RARE_EMBEDDINGS
+        ids[is_rare] = self.network.size + 1 + variants
+        return ids
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         tokens, lengths = split_tokens(texts)
-        return pc.index_in(tokens, self.vocabulary).fill_null(-1).to_numpy() + 1, lengths
+        return self._ids(tokens), lengths
+
+    def score(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
+        """Each text's number of tokens, their summed log-probability, and its pending tokens.
 
-    def score(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Each text's number of tokens, and the sum of their log-probabilities."""
-        ids, lengths = self.encode(texts)
+        The counts of the pending tokens are not carried, and the sum still lacks their logarithms.
+        """
+        tokens, lengths = split_tokens(texts)
+        ids, owners = self._ids(tokens), np.repeat(np.arange(len(texts)), lengths)
         steps = self.network.windows(ids, lengths, STEP_TOKENS)
         scores = np.concatenate([[], *(self.network.log_probabilities(*step) for step in steps)])
-        scores[ids == _UNKNOWN] -= np.log(self.rare_types + 1)
-        return lengths, np.bincount(np.repeat(np.arange(len(texts)), lengths), scores, len(texts))
+        is_rare = ids > self.network.size
+        rare = tokens.filter(is_rare)
+        counts = self.carried["n"].take(pc.index_in(rare, self.carried["token"]))
+        scores[is_rare] += np.log(counts.fill_null(1).to_numpy() / (self.rare_total + UNSEEN_COUNT))
+        is_pending = counts.is_null().to_numpy()
+        offsets = offsets_of(np.bincount(owners[is_rare][is_pending], minlength=len(texts)))
+        pending = pa.ListArray.from_arrays(offsets, rare.filter(is_pending).cast(pa.string()))
+        return lengths, np.bincount(owners, scores, len(texts)), pending
 
 
 def _count_tokens(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -79,7 +120,12 @@ def _count_tokens(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 
 def commonest_tokens(counts: DataFrame, size: int) -> list[Row]:
-    """The ``size`` rows with the highest ``n``, and among equal ones with the lowest ``token``.
+    """The ``size`` rows with the highest ``n``, and among equal ones with the lowest ``token``."""
+    return _commonest(counts, size).collect()
+
+
+def _commonest(counts: DataFrame, size: int) -> DataFrame:
+    """The rows of :func:`commonest_tokens`, not yet collected.
 
     A plain top-k would collect that many rows from every partition. Here a histogram of at most 63
     magnitudes first gives a floor for ``n``, and a fixed number of tasks ranks the rows above it.
@@ -91,20 +137,24 @@ def commonest_tokens(counts: DataFrame, size: int) -> list[Row]:
         if missing <= 0:
             break
     contenders = counts.where(F.col("n") >= floor).repartition(_RANKING_TASKS, "token")
-    return contenders.orderBy(F.desc("n"), "token").take(size)
+    return contenders.orderBy(F.desc("n"), "token").limit(size)
 
 
 def unigram_model(texts: DataFrame, vocabulary_size: int, shape: Shape) -> LanguageModel:
-    """The untrained model, which knows the commonest tokens by exact counts over all texts."""
+    """The untrained model, which knows every token by its exact count over all texts."""
     partial = texts.mapInArrow(_count_tokens, "token string, n bigint")
     counts = written(partial.groupBy("token").agg(F.sum("n").alias("n")))
-    types, total = counts.agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0))).first()
+    total = counts.agg(F.sum("n")).first()[0] or 0
     eligible = counts.where(F.octet_length("token") <= LONGEST_KNOWN_TOKEN)
     known = commonest_tokens(eligible, vocabulary_size)
     frequencies = [row.n for row in known]
-    network = WindowNetwork(np.array([total - sum(frequencies) + 1, *frequencies]), shape)
+    rare_total = total - sum(frequencies)
+    outputs = np.array([rare_total + 1, *frequencies])
+    network = WindowNetwork(outputs, shape, variants=RARE_EMBEDDINGS)
     vocabulary = pa.array([row.token for row in known], pa.large_string())
-    return LanguageModel(vocabulary, types - len(known), network)
+    columns = pa.schema({"token": pa.large_string(), "n": pa.int64()})
+    carried = _commonest(eligible, CARRIED_COUNTS).toArrow().cast(columns)
+    return LanguageModel(vocabulary, rare_total, network, carried, counts)
 
 
 def _mean_changes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -121,7 +171,7 @@ def _mean_changes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 def _trained_on(model: LanguageModel, texts: DataFrame, step_tokens: int) -> LanguageModel:
     """Train a copy of the model in every partition, and move the model by their mean change."""
-    shared = broadcast_object(texts.sparkSession, model)
+    shared = broadcast_object(texts.sparkSession, model._replace(carried=None, counts=None))
 
     def train(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         before = shared.value
@@ -175,22 +225,36 @@ def train_language_model(
 def score_documents(documents: DataFrame, model: LanguageModel) -> DataFrame:
     """``doc_id``, ``n_tokens``, ``pseudo_log_likelihood`` and ``pseudo_perplexity`` for every row.
 
-    A token outside the vocabulary gets an equal part of the probability of all such tokens.
+    A token outside the vocabulary gets a part of the probability of all such tokens, in
+    proportion to its count in the corpus that the model was trained on.
 
     A null, empty or blank text has no tokens, the likelihood 0 and a null perplexity. Long texts
     are scored whole, and equal texts alike. Null ids and repeated rows stay as they are, other
     columns are ignored, and an empty table gives no rows.
     """
-    shared = broadcast_object(documents.sparkSession, model)
+    shared = broadcast_object(documents.sparkSession, model._replace(counts=None))
 
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in by_bytes(batches, "text"):
-            lengths, sums = shared.value.score(batch["text"])
-            scores = {"n_tokens": lengths, "pseudo_log_likelihood": sums.astype(float)}
+            lengths, sums, pending = shared.value.score(batch["text"])
+            scores = {"n_tokens": lengths, "partial": sums.astype(float), "pending": pending}
             yield pa.record_batch({"doc_id": batch["doc_id"], **scores})
 
     texts = documents.select(as_id("doc_id"), or_empty("text"))
-    scored = texts.mapInArrow(score, "doc_id bigint, n_tokens bigint, pseudo_log_likelihood double")
+    columns = "doc_id bigint, n_tokens bigint, partial double, pending array<string>"
+    numbered = texts.mapInArrow(score, columns).withColumn("row", F.monotonically_increasing_id())
+    rows = written(numbered)
+    # Single-precision terms add up exactly as doubles, so the order of their arrival is immaterial.
+    log_count = F.log(F.coalesce("n", F.lit(UNSEEN_COUNT))).cast("float")
+    rests = (
+        rows.select("row", F.explode("pending").alias("token"))
+        .join(model.counts, "token", "left")
+        .groupBy("row")
+        .agg(F.sum(log_count).alias("rest"))
+    )
+    scored = rows.join(rests, "row", "left").selectExpr(
+        "doc_id", "n_tokens", "partial + nvl(rest, 0) AS pseudo_log_likelihood"
+    )
     per_token = F.try_divide("pseudo_log_likelihood", "n_tokens")
     return scored.withColumn("pseudo_perplexity", F.exp(-per_token))
 

@@ -50,9 +50,14 @@ class WindowNetwork:
     """Starts as the unigram model of ``counts``, the positive counts of the ids, commonest first.
 
     All weights lie in the one vector ``parameters``, so that copies are easily averaged.
+
+    The ids above ``size`` are ``variants`` of id 0. They are predicted as that id, but each has an
+    embedding of its own as a neighbour.
     """
 
-    def __init__(self, counts: np.ndarray, shape: Shape = Shape(), seed: int = 0):
+    def __init__(
+        self, counts: np.ndarray, shape: Shape = Shape(), seed: int = 0, variants: int = 0
+    ):
         self.shape, self.size = shape, len(counts)
         # Classes of equal summed root frequency need the fewest outputs per token.
         mass = np.ceil(100 * np.sqrt(counts)).astype(np.int64)
@@ -60,9 +65,9 @@ class WindowNetwork:
         self._class_of = np.repeat(
             np.arange(len(self._classes), dtype=np.int16), np.diff(self._classes).ravel()
         )
-        # The last embedding stands for places outside the text. Each last column is a bias.
+        # Embedding ``size`` stands for places outside the text. Each last column is a bias.
         self._shapes = [
-            (self.size + 1, shape.embedding),
+            (self.size + 1 + variants, shape.embedding),
             (2 * shape.reach * shape.embedding, shape.hidden),
             (len(self._classes), shape.hidden),
             (self.size, shape.hidden),
@@ -71,6 +76,8 @@ class WindowNetwork:
         embeddings, mixer, classes, tokens = self._layers(self.parameters)
         random = np.random.default_rng(seed)
         embeddings[:] = random.normal(0, 0.3, embeddings.shape)
+        # Variants start close together, but not equal, or training might never part them.
+        embeddings[self.size + 1 :] = embeddings[0] + 0.1 * embeddings[self.size + 1 :]
         mixer[:] = random.normal(0, len(mixer) ** -0.5, mixer.shape)
         classes[:, -1] = np.log(np.bincount(self._class_of, counts))
         tokens[:, -1] = np.log(counts)
@@ -88,8 +95,9 @@ class WindowNetwork:
         padded = np.full(len(ids) + reach * (len(lengths) + 1), self.size, np.int32)
         padded[places] = ids
         around = np.r_[-reach:0, 1 : reach + 1]
+        targets = np.where(ids > self.size, 0, ids)
         for start in range(0, len(ids), step):
-            yield padded[places[start : start + step, None] + around], ids[start : start + step]
+            yield padded[places[start : start + step, None] + around], targets[start : start + step]
 
     def log_probabilities(
         self, neighbours: np.ndarray, targets: np.ndarray, gradient: np.ndarray | None = None

@@ -1,11 +1,13 @@
 import math
 import random
 import re
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
+from orrery.llm import lm_scoring
 from orrery.llm.lm_scoring import (
     commonest_tokens,
     score_documents,
@@ -80,16 +82,21 @@ def test_held_out_text_is_predicted_from_both_sides(spark, model):
 
 
 def test_a_score_is_the_sum_over_the_tokens_of_that_text_alone(spark, model):
-    ids, unknown = {token: n for n, token in enumerate(model.vocabulary.to_pylist(), 1)}, 0
+    ids = {token: n for n, token in enumerate(model.vocabulary.to_pylist(), 1)}
+
+    def as_neighbour(token: str) -> int:
+        return ids.get(token) or 44 + lm_scoring.token_hashes(pa.array([token]))[0] % 8192
 
     def plain(text: str | None) -> tuple[int, float]:
         tokens = re.findall("[0-9A-Za-z\x80-\U0010ffff]+|[!-/:-@[-`{-\x7f]+", text or "")
-        padded = [43, 43, *(ids.get(token, unknown) for token in tokens), 43, 43]
+        padded = [43, 43, *map(as_neighbour, tokens), 43, 43]
         windows = [padded[at : at + 2] + padded[at + 3 : at + 5] for at in range(len(tokens))]
         if not tokens:
             return 0, 0.0
-        total = model.network.log_probabilities(np.array(windows), np.array(padded[2:-2])).sum()
-        return len(tokens), total - padded.count(unknown) * math.log(model.rare_types + 1)
+        targets = np.array([ids.get(token, 0) for token in tokens])
+        total = model.network.log_probabilities(np.array(windows), targets).sum()
+        # The corpus has one rare token, which none of these texts holds.
+        return len(tokens), total + np.sum(targets == 0) * math.log(0.5 / 1.5)
 
     found = values(score_documents(frame(spark, ODD_DOCUMENTS), model))
     expected = in_order((doc_id, *plain(text)) for doc_id, text in ODD_DOCUMENTS)
@@ -98,6 +105,27 @@ def test_a_score_is_the_sum_over_the_tokens_of_that_text_alone(spark, model):
     assert all((row[3] is None) == (row[1] == 0) for row in found)
 
 
+@pytest.mark.parametrize("carried", [3, 1000])
+def test_every_rare_token_has_the_probability_of_its_count(spark, monkeypatch, carried):
+    monkeypatch.setattr(lm_scoring, "CARRIED_COUNTS", carried, raising=False)
+    counts = Counter({"often": 48, "x" * 70: 20, "seldom": 5, "twice": 2, "once": 1})
+    corpus = frame(spark, [(1, "the " * 100 + " ".join(counts.elements()))])
+    model = train_language_model(corpus, vocabulary_size=1, syncs=1)
+    scored = score_documents(frame(spark, list(enumerate([*counts, "never", "the"]))), model)
+    *rare, unseen, common = (math.exp(row[2]) for row in values(scored))
+    assert [chance / rare[-1] for chance in rare] == pytest.approx(list(counts.values()), rel=1e-4)
+    assert unseen < rare[-1] and sum(rare) + unseen + common == pytest.approx(1, rel=1e-4)
+
+
+def test_rare_neighbours_are_told_apart(spark):
+    pairs = ["left a", "right b"]
+    corpus = frame(spark, list(enumerate(pairs * 1000)))
+    model = train_language_model(corpus, vocabulary_size=2, step_tokens=32, syncs=1)
+    assert model.vocabulary.to_pylist() == ["a", "b"]
+    (step,) = model.network.windows(*model.encode(pa.array(pairs)), 100)
+    assert np.exp(model.network.log_probabilities(*step))[[1, 3]].min() > 0.9
+
+
 def test_an_empty_corpus_gives_a_model_and_no_rows(spark):
     model = train_language_model(frame(spark, []), syncs=1)
     assert score_documents(frame(spark, []), model).collect() == []
