@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -24,6 +26,8 @@ LIBRATION_WIDTH = 0.05
 # Among many bodies a few ratios always match by chance, so a resonant system needs at least this
 # share of its orbiting mass in resonance.
 RESONANT_MASS_SHARE = 0.15
+# In telling a resonant pair from a chance match, a mass under this share of another is negligible.
+NEGLIGIBLE_SHARE = 0.1
 
 
 def _orbit_histories(bodies: DataFrame) -> DataFrame:
@@ -53,37 +57,67 @@ def _orbit_histories(bodies: DataFrame) -> DataFrame:
     )
 
 
-def _resonances(orbits: DataFrame) -> DataFrame:
-    """Per run, the mass of the bodies in resonance, and the resonance of the heaviest such pair.
+def _matching_pairs(orbits: DataFrame) -> DataFrame:
+    """All pairs of an ``inner`` and an ``outer`` steady body whose periods hold a ``resonance``.
 
-    Every steady body is tested against its neighbour of the next shorter period.
+    Bodies are binned by the logarithm of their period. Each probes only the bins that its period
+    times a ratio can fall in, so bodies far from any ratio are never compared.
     """
-    outwards = Window.partitionBy(RUN).orderBy("period", "id")
 
-    def near(own: str, neighbours: str, target: float, width: float) -> Column:
-        return F.abs(F.try_divide(own, F.lag(neighbours).over(outwards)) / target - 1) <= width
+    def bin_of(period: Column) -> Column:
+        return F.floor(F.log(period) / RESONANCE_WIDTH)
 
-    def holds(target: float) -> Column:
-        return (
-            near("period", "period", target, RESONANCE_WIDTH)
-            & near("shortest", "longest", target, LIBRATION_WIDTH)
-            & near("longest", "shortest", target, LIBRATION_WIDTH)
-        )
+    def near(outer: str, inner: str, width: float) -> Column:
+        return F.abs(F.try_divide(f"outer.{outer}", f"inner.{inner}") / F.col("ratio") - 1) <= width
 
-    resonance = first_match(
-        (f"{outer}:{inner}", holds(outer / inner)) for outer, inner in RESONANCES
+    in_run = Window.partitionBy(RUN)
+    body = F.struct(
+        *("id", "mass", "period", "shortest", "longest"),
+        F.sum("mass").over(in_run.orderBy("period", "id")).alias("mass_within"),
+        F.sum("mass").over(in_run).alias("steady_mass"),
     )
-    pair_mass = F.when(resonance.isNotNull(), F.col("mass") + F.lag("mass").over(outwards))
+    steady = orbits.where("NOT erratic").select(RUN, body.alias("body"))
+    ratios = (
+        F.struct(F.lit(f"{outer}:{inner}").alias("resonance"), F.lit(outer / inner).alias("ratio"))
+        for outer, inner in RESONANCES
+    )
+    wanted = F.col("inner.period") * F.col("ratio")
+    ends = (bin_of(wanted * (1 + side * RESONANCE_WIDTH)) for side in (-1, 1))
+    probes = (
+        steady.select(RUN, F.col("body").alias("inner"), F.inline(F.array(*ratios)))
+        .where(wanted * (1 + RESONANCE_WIDTH) < math.inf)
+        .withColumn("bin", F.explode(F.sequence(*ends)))
+    )
+    binned = steady.toDF(RUN, "outer").withColumn("bin", bin_of(F.col("outer.period")))
+    return probes.join(binned, [RUN, "bin"]).where(
+        near("period", "period", RESONANCE_WIDTH)
+        & near("shortest", "longest", LIBRATION_WIDTH)
+        & near("longest", "shortest", LIBRATION_WIDTH)
+    )
+
+
+def _resonances(orbits: DataFrame) -> DataFrame:
+    """Per run, the mass of the bodies in resonance, and the resonance of the heaviest such pair.
+
+    In a crowd every body matches some other by chance, so the masses of both partners must speak
+    for a pair. Either the lighter stands out among all steady bodies but the heavier, or the two
+    are of like mass and what orbits between them is negligible, as in a resonant chain.
+    """
+    inner, outer = F.col("inner.mass"), F.col("outer.mass")
+    lighter, heavier = F.least(inner, outer), F.greatest(inner, outer)
+    between = F.col("outer.mass_within") - outer - F.col("inner.mass_within")
+    stands_out = lighter >= NEGLIGIBLE_SHARE * (F.col("inner.steady_mass") - heavier)
+    alike = lighter >= NEGLIGIBLE_SHARE * heavier
+    adjoin = between < NEGLIGIBLE_SHARE * (inner + outer)
+    pair = F.struct((inner + outer).alias("mass"), "outer.id", "resonance").alias("pair")
     return (
-        orbits.where("NOT erratic")
-        .withColumns({"resonance": resonance, "pair_mass": pair_mass})
-        .withColumn("either_side", F.coalesce("resonance", F.lead("resonance").over(outwards)))
-        .where(F.col("either_side").isNotNull())
+        _matching_pairs(orbits)
+        .where(stands_out | (alike & adjoin))
+        .select(RUN, pair, F.inline(F.array("inner", "outer")))
+        .groupBy(RUN, "id", "mass")
+        .agg(F.max("pair").alias("pair"))
         .groupBy(RUN)
-        .agg(
-            F.max_by("resonance", F.struct("pair_mass", "id")).alias("resonance"),
-            F.sum("mass").alias("resonant_mass"),
-        )
+        .agg(F.max("pair")["resonance"].alias("resonance"), F.sum("mass").alias("resonant_mass"))
     )
 
 
@@ -93,7 +127,7 @@ def classify_system_stability(
     """Give every run a ``stability`` class, with the evidence for it.
 
     In each snapshot, every body gets its orbit around the heaviest. A run is CHAOTIC if much of
-    the orbiting mass escapes or keeps changing orbit, RESONANT if much of it lies in neighbours
+    the orbiting mass escapes or keeps changing orbit, RESONANT if much of it lies in pairs
     whose periods keep a small whole-number ratio, and otherwise STABLE. It is UNDETERMINED if no
     orbit was recorded twice.
     """

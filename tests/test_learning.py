@@ -225,6 +225,34 @@ def test_planted_systems_get_their_class(spark, tables, monkeypatch, crowded_fro
     ]
 
 
+def test_a_resonance_is_judged_by_its_partners_whatever_lies_between(spark, tables):
+    def weighed(number: int, masses: dict[float, float]) -> list[dict]:
+        by_name = {f"Planet {period}": mass for period, mass in masses.items()}
+        rows = planetary_system(number, masses)
+        return [row | {"massa_corpo": by_name.get(row["nome_corpo"], SUN)} for row in rows]
+
+    dice = random.Random(3)
+    rows = [
+        *weighed(1, {1: 1e24, 1.2: 1e19, 1.5: 1e24}),
+        *weighed(2, {1: 1e26, 2.5: 1e24} | {dice.uniform(1, 2.5): 1e19 for _ in range(50)}),
+        *planetary_system(3, [1, 1.41, 2]),
+        *planetary_system(4, [1.5**step for step in range(25)]),
+        # A speck that matches a giant does not make the giant resonant.
+        *weighed(5, {1: 1e24, 2: 1e19, 7: 1e24}),
+        *planetary_system(6, [dice.uniform(1, 5) for _ in range(60)]),
+    ]
+    found = classify_system_stability(spark, recorded(tables, rows))
+    assert values(found, RUN, "stability", "resonance", "resonant_mass_share") == [
+        (1, "RESONANT", "3:2", pytest.approx(1, abs=1e-4)),
+        (2, "RESONANT", "5:2", pytest.approx(1, abs=1e-4)),
+        (3, "RESONANT", "2:1", pytest.approx(2 / 3)),
+        (4, "RESONANT", "3:2", pytest.approx(1)),
+        (5, "STABLE", None, None),
+        (6, "STABLE", None, None),
+        (99, "UNDETERMINED", None, None),
+    ]
+
+
 def test_planted_faults_are_flagged_and_sound_runs_are_not(spark, tables):
     dice = random.Random(2)
     sound = (planetary_system(n, [dice.uniform(0.5, 2), dice.uniform(3, 9)]) for n in range(60))
