@@ -56,17 +56,18 @@ _DESCRIPTIVE_CLASS = re.compile(r"\b(has|with|no|tag|category)[-_]\S+|(entry|pos
 # Eight digits after the leading zeros are enough to tell that a number is no code point.
 _DECIMAL_REFERENCE = re.compile("&#0*([0-9]{1,8})[0-9]*")
 
-# A marked article needs a top heading or this share of the page's words. Teasers have neither.
+# A marked article needs the only top heading or this share of the words. Teasers have neither.
 _ARTICLE_SHARE = 0.2
 _LONG_BLOCK_WORDS = 20
+_SCORED_AS = {"article header": "furniture", "article candidate": "unmarked"}
 
 
 class Token(NamedTuple):
     """A tag, or the text between two tags.
 
     ``feature`` is ``word``, ``inline``, ``paragraph`` or ``container``, with its zone and block.
-    The zone is ``furniture``, ``article``, ``beside`` the article, or ``unmarked`` on a page that
-    marks none. A block is a ``heading``, ``prose``, mostly ``links``, or text straight in a
+    The zone is ``furniture``, ``article``, ``beside`` the article, or ``unmarked`` where the marks
+    leave it open. A block is a ``heading``, ``prose``, mostly ``links``, or text straight in a
     container, which is ``bare`` or ``long``.
     """
 
@@ -171,6 +172,30 @@ def _mark_comments(elements: list[_Element], headings: set[_Element]) -> None:
             latest[element.parent] = element
 
 
+def _story_zones(elements: list[_Element], marked: list[_Element]) -> dict[_Element, str]:
+    """The zone of the largest article, and of the elements that may hold more of its story.
+
+    Those are the other marked parts, its sibling articles but for teasers, whose headings are
+    links, and what a main part holds before them. They are scored as if nothing marked them.
+    """
+    article = max(marked, key=lambda one: (one.mark == "article", one.words))
+    teasers = set()
+    for element in reversed(elements):
+        if element in teasers or element.name in _HEADINGS and not element.words:
+            teasers.add(element.parent)
+    siblings = (one for one in elements if one.mark == "article" and one.parent is article.parent)
+    parts = {*marked, *(one for one in siblings if one not in teasers)}
+    zones = dict.fromkeys(parts, "article candidate") | {article: "article"}
+    last = max(at for at, element in enumerate(elements) if element in parts)
+    inside = {elements[last]}
+    for element in elements[last + 1 :]:
+        if element.parent in inside:
+            inside.add(element)
+        else:
+            zones[element] = "beside"
+    return zones
+
+
 def _assign_zones(elements: list[_Element]) -> None:
     """Set each element's zone, given the ``words`` directly inside it."""
     root, *others = elements
@@ -185,30 +210,33 @@ def _assign_zones(elements: list[_Element]) -> None:
         if element.mark not in ("furniture", "header", "hidden"):
             element.parent.words += element.words
 
-    def descend(outside: str, article: _Element | None) -> None:
+    def descend(outside: str, zones: dict[_Element, str]) -> None:
         root.zone = outside
         for element in others:
             zone = element.parent.zone
             if element.mark in ("furniture", "hidden"):
                 zone = "furniture"
             elif element.mark == "header":
-                zone = "article header" if zone.startswith("article") else "furniture"
-            elif element is article:
-                zone = "article"
+                is_own = zones.get(element, zone).startswith("article")
+                zone = "article header" if is_own else "furniture"
+            elif zone not in ("article", "furniture"):
+                zone = zones.get(element, zone)
             # Of an article's own header, only the headings are content.
             is_headline = zone == "article header" and element.name in _HEADINGS
             element.zone = "article" if is_headline else zone
 
-    descend("unmarked", None)
+    descend("unmarked", {})
+    titles = [one for one in others if one.name == "h1" and one.zone != "furniture"]
+    is_titled_once = len(titles) <= 1 and all(title.words for title in titles)
     marked = [
         element
         for element in others
         if element.mark in ("article", "main")
         and element.zone != "furniture"
-        and (element.has_title or element.words >= _ARTICLE_SHARE * root.words)
+        and (element.has_title and is_titled_once or element.words >= _ARTICLE_SHARE * root.words)
     ]
     if marked:
-        descend("beside", max(marked, key=lambda one: (one.mark == "article", one.words)))
+        descend("beside", _story_zones(others, marked))
 
 
 def page_tokens(html: str) -> list[Token]:
@@ -227,7 +255,7 @@ def page_tokens(html: str) -> list[Token]:
     _assign_zones(elements)
     tokens = []
     for (kind, element, block, text), count in zip(pieces, counts):
-        zone = "furniture" if element.zone == "article header" else element.zone
+        zone = _SCORED_AS.get(element.zone, element.zone)
         block_kind, surplus = element.kind, link_surplus.get(block, 0)
         if surplus > 0 and block_kind != "heading":
             block_kind = "links"

@@ -54,6 +54,24 @@ def test_the_article_is_found_in_any_layout(page):
     assert main_text(page, Weights()) == "\n\n".join(_BLOCKS)
 
 
+@pytest.mark.parametrize(
+    "layout",
+    [
+        "<main><h1>{}</h1><p>{}</p><article><p>{}</p></article>" + f"<div>{_TALK}</div></main>",
+        "<main><header><h1>{}</h1>By someone</header><p>{}</p><article><p>{}</p></article></main>",
+        "<article><h1>{}</h1><p>{}</p></article><article><p>{}</p></article>",
+        "<article><h2>{}</h2><p>{}</p></article><article><p>{}</p></article>"
+        f"<article><h2><a>Teaser</a></h2><p>{prose(4, 30)}</p></article>",
+        f"<article><h1>Teaser</h1></article>{_MENU}" + "<main><h1>{}</h1><p>{}<p>{}</main>",
+        f"<article><h1>Teaser</h1></article>{_MENU}" + "<div><h1>{}</h1><p>{}<p>{}</div>",
+    ],
+    ids=range(6),
+)
+def test_a_story_is_whole_where_no_one_article_element_holds_it(layout):
+    blocks = ["A title", prose(1, 40), prose(2, 400)]
+    assert main_text(layout.format(*blocks), Weights()) == "\n\n".join(blocks)
+
+
 def test_references_are_decoded_once_and_inline_tags_join_their_text():
     page = "<article><p> x &lt;b&gt; &amp;amp;\n\t&#233;<b>t</b>é <i>a</i> < b<br>c<li><a>d</a>"
     assert main_text(page, Weights()) == "x <b> &amp; été a < b c\n\nd"
