@@ -8,6 +8,7 @@ aligns an item with a document, where their words are then compared.
 
 from __future__ import annotations
 
+import math
 import re
 import unicodedata
 from collections.abc import Iterable, Iterator
@@ -47,18 +48,47 @@ class Tolerance(NamedTuple):
     """What counts as an overlap, and the masks that find it.
 
     An overlap has ``matches`` equal words at equal distances, with at most ``substitutions`` other
-    words among them. A shorter item must occur whole, and have at least ``shortest_item`` words.
+    words among them, or it has ``share`` of all the item's words in their places. An item must
+    have at least ``shortest_item`` words.
+
+    ``masks`` find the first kind. The second also takes ``share_masks``, and for items of at most
+    ``matches`` words the lighter ``short_masks``.
     """
 
     matches: int = 13
     substitutions: int = 3
     shortest_item: int = 8
     masks: tuple[str, ...] = ("11010111", "11100010011")
+    share: float = 0.75
+    share_masks: tuple[str, ...] = ("111111", "11101101", "1101100011", "1100010000111")
+    short_masks: tuple[str, ...] = (
+        *("1001111", "1011101", "1110011"),
+        *("10110101", "10101011", "11011001"),
+    )
 
     @property
     def window(self) -> int:
         return self.matches + self.substitutions
 
+    def masks_for(self, length: int) -> tuple[str, ...]:
+        """The masks for items of ``length`` words, which include those for all longer items."""
+        return self.masks + self.share_masks + (self.short_masks if length <= self.matches else ())
+
+    def _finds_share_of(self, length: int) -> bool:
+        """Whether some mask fits on every copy that keeps ``share`` of ``length`` words."""
+        masks = [int(mask, 2) for mask in self.masks_for(length)]
+        recent = (1 << max(masks).bit_length()) - 1
+        # The copies that no mask fits so far: which last words are equal, and how many may yet not.
+        copies = {(0, length - math.ceil(self.share * length))}
+        for _ in range(length):
+            longer = (
+                (bits << 1 & recent | equal, spare - 1 + equal)
+                for bits, spare in copies
+                for equal in ((0, 1) if spare else (1,))
+            )
+            copies = {copy for copy in longer if all(copy[0] & mask != mask for mask in masks)}
+        return not copies
+
     def is_lossless(self) -> bool:
         """Whether some mask fits on equal words, wherever in an overlap the others lie."""
         some_mask = re.compile("|".join(mask.replace("0", ".") for mask in self.masks))
@@ -66,7 +96,9 @@ class Tolerance(NamedTuple):
             "".join("0" if at in changed else "1" for at in range(self.window)).strip("0")
             for changed in combinations(range(self.window), self.substitutions)
         )
-        return all(map(some_mask.search, ["1" * self.shortest_item, *overlaps]))
+        # A longer item splits into parts of over ``matches`` words, one of which keeps the share.
+        lengths = range(min(self.shortest_item, self.matches + 1), 2 * self.matches + 2)
+        return all(map(some_mask.search, overlaps)) and all(map(self._finds_share_of, lengths))
 
 
 def word_hashes(text: str) -> np.ndarray:
@@ -118,7 +150,10 @@ def _items(benchmark: DataFrame, tolerance: Tolerance) -> DataFrame:
     def hash_items(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in by_bytes(batches, "text", limit=_BATCH_BYTES):
             items = [word_hashes(text) for text in batch["text"].to_pylist()]
-            seeds = [[spaced_seeds(words, mask) for mask in tolerance.masks] for words in items]
+            seeds = [
+                [spaced_seeds(words, mask) for mask in tolerance.masks_for(len(words))]
+                for words in items
+            ]
             hashes = pa.list_(pa.int64())
             yield pa.record_batch(
                 {
@@ -138,17 +173,18 @@ def _item_key() -> Column:
     return F.xxhash64(or_empty("text")).alias("item")
 
 
-def _excerpts(documents: DataFrame, seed_filter: SeedFilter, tolerance: Tolerance) -> DataFrame:
+def _excerpts(
+    documents: DataFrame, seed_filter: SeedFilter, masks: tuple[str, ...], reach: int
+) -> DataFrame:
     """The ``words`` of documents from ``start`` on, around admitted ``seeds`` at ``places``."""
     shared = broadcast_object(documents.sparkSession, seed_filter)
-    reach = tolerance.window
     numbers = {name: pa.int64() for name in ("doc_id", "digest", "start")}
     lists = {name: pa.list_(pa.int64()) for name in ("words", "seeds", "places")}
     schema = pa.schema(numbers | lists)
 
     def admitted(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         found = []
-        for mask in tolerance.masks:
+        for mask in masks:
             seeds = spaced_seeds(words, mask)
             at = shared.value.admitted(seeds)
             found.append((at, seeds[at]))
@@ -200,7 +236,10 @@ def _verified(alignments: DataFrame, tolerance: Tolerance) -> DataFrame:
     dense = f"""array_compact(transform(
         equal, (at, i) -> if(get(equal, i + needed - 1) - at < {tolerance.window}, i, null)
     ))"""
-    overlap = f"inline(transform(array({dense}), d -> struct(array_min(d), array_max(d) + needed)))"
+    whole = f"size(equal) >= {tolerance.share}D * item_length"
+    overlap = f"""inline(transform(array({dense}), d -> struct(
+        if({whole}, 0, array_min(d)), if({whole}, size(equal), array_max(d) + needed)
+    )))"""
     return (
         compared.selectExpr("*", f"{overlap} AS (low, high)")
         .where("low IS NOT NULL")
@@ -222,7 +261,11 @@ def _overlaps(documents: DataFrame, benchmark: DataFrame, tolerance: Tolerance)
     items = written(_items(benchmark, tolerance))
     seeds = items.select("item", F.size("item_words").alias("length"), F.explode("seeds"))
     seeds = seeds.select("item", "length", F.posexplode("col").alias("item_place", "seed"))
-    excerpts = written(_excerpts(documents, SeedFilter(seeds), tolerance))
+    shortest, longest = items.selectExpr("min(size(item_words))", "max(size(item_words))").first()
+    masks = tolerance.masks_for(shortest or tolerance.window)
+    # A single seed may be all that betrays an item, so its excerpt must hold the whole of any.
+    reach = max(longest or 0, tolerance.window)
+    excerpts = written(_excerpts(documents, SeedFilter(seeds), masks, reach))
     excerpt = [*ROW_KEY, "start"]
     hits = row_keys(excerpts, "start", "seeds", "places").select(
         *excerpt, F.inline(F.arrays_zip("seeds", "places")).alias("seed", "place")

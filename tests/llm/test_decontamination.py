@@ -1,5 +1,6 @@
 import random
 import re
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -18,7 +19,8 @@ def overlaps_somewhere(text: str, item: str) -> bool:
     equal, needed = words[None, :] == wanted[:, None], min(13, len(wanted))
     for shift in range(-len(wanted), len(words)):
         at = np.flatnonzero(equal.diagonal(shift))
-        if any(last - first < 16 for first, last in zip(at, at[needed - 1 :])):
+        dense = any(last - first < 16 for first, last in zip(at, at[needed - 1 :]))
+        if dense or 4 * len(at) >= 3 * len(wanted):
             return len(wanted) >= 8
     return False
 
@@ -58,11 +60,27 @@ def test_an_overlap_is_located_whatever_its_case_and_punctuation(spark):
     assert values(drop_contaminated(frame(spark, rows), items)) == values(clean)
 
 
+def test_an_item_is_found_with_any_quarter_of_its_words_replaced(spark):
+    def copy(size: int, replaced=()) -> str:
+        return " ".join("other" if at in replaced else f"w{size}x{at}" for at in range(size))
+
+    cases = [(n, gone) for n in (8, 13, 14, 15) for gone in combinations(range(n), n // 4)]
+    # In the second, seeds survive only far from the item's first words.
+    cases += [(80, range(3, 80, 4)), (80, [at for at in range(50) if at % 5 < 2])]
+    rows = [(n, f"{prose(n, 30)} {copy(*case)} {prose(n, 30)}") for n, case in enumerate(cases)]
+    documents = frame(spark, [*rows, (-1, copy(8, (1, 4, 6)))])
+    items = frame(spark, [(size, copy(size)) for size in dict(cases)], _ITEMS)
+    found = values(find_overlaps(documents, items), "doc_id", "item_id", "matched_words")
+    assert found == [(n, size, size - len(gone)) for n, (size, gone) in enumerate(cases)]
+    assert values(drop_contaminated(documents, items), "doc_id") == [(-1,)]
+
+
 def test_an_empty_benchmark_drops_nothing(spark):
     assert drop_contaminated(frame(spark, [(1, prose(1))]), frame(spark, [], _ITEMS)).count() == 1
 
 
 def test_masks_that_could_miss_an_overlap_are_refused(spark):
     assert Tolerance().is_lossless()
+    assert not any(Tolerance(**{name: ()}).is_lossless() for name in ("share_masks", "short_masks"))
     with pytest.raises(ValueError, match="would miss"):
         find_overlaps(frame(spark, []), frame(spark, [], _ITEMS), Tolerance(masks=("111111",)))
