@@ -1,8 +1,9 @@
 """Work off a mixed queue of requests as if one by one, but in a fixed number of passes.
 
 Only deleting and renumbering change which run a number stands for, and only among numbers that
-renumberings connect. Those requests are replayed in order per connected group. Every other request
-then looks up the ``origin`` of its number, which is the number that run had at the start.
+renumberings connect. Joins set aside those that are sure to fail, and the rest are replayed in
+order per connected group. Every other request then looks up the ``origin`` of its number, which is
+the number that run had at the start.
 
 The review store is published first, with all answers. Ledger, ratings, deletions and new numbers
 follow from those answers, so a restart finishes them and decides nothing anew.
@@ -53,15 +54,51 @@ def _asks(*kinds: str) -> Column:
     return F.col("operacao").isin(*kinds)
 
 
-def _replay_moves(requests: DataFrame, source: Store) -> DataFrame:
-    """The ``outcome`` and ``origin`` of each request to delete or renumber a named run."""
-    moves = requests.where(_asks(DELETE_REQUEST, RENUMBER_REQUEST) & F.col(RUN).isNotNull())
-    new = F.when(_asks(RENUMBER_REQUEST), F.col(NEW_NUMBER)).alias("new")
+def _with_turns(moves: DataFrame) -> DataFrame:
+    """Add the first and last request to move a run to each move's number, and from its new one."""
+    ends = [F.min("id_pedido"), F.max("id_pedido")]
+    arrivals = moves.groupBy("new").agg(*ends).toDF(RUN, "first_arrival", "last_arrival")
+    departures = moves.groupBy(RUN).agg(*ends).toDF("new", "first_departure", "last_departure")
+    return Lookup(departures, ["new"]).left_join(Lookup(arrivals, [RUN]).left_join(moves))
+
+
+def _possible_moves(requests: DataFrame, source: Store) -> DataFrame:
+    """The requests to delete or renumber, less those that fail whatever becomes of the others."""
+    renumbers = _asks(RENUMBER_REQUEST) & (F.col(NEW_NUMBER) != F.col(RUN))
+    moves = requests.where((_asks(DELETE_REQUEST) | renumbers) & F.col(RUN).isNotNull())
+    new = F.when(renumbers, F.col(NEW_NUMBER)).alias("new")
     moves = moves.select("id_pedido", RUN, new, _asks(DELETE_REQUEST).alias("deletes"))
-    groups = connected_components(moves.selectExpr(f"{RUN} AS a", "new AS b")).toDF(RUN, "group")
     in_use = union_all(source.read(table).select(RUN) for table in family(RUNS)).distinct()
     moves = Lookup(source.read(RUNS).select(RUN), [RUN], stable=True).flag(moves, "stored")
     moves = Lookup(in_use.toDF("new"), ["new"]).flag(moves, "new_in_use")
+    moves = checkpointed(
+        _with_turns(moves)
+        .where("stored OR first_arrival < id_pedido")
+        .where("NOT new_in_use OR first_departure < id_pedido")
+        .select(moves.columns)
+    )
+
+    def first_for(rows: DataFrame, number: str, name: str) -> Lookup:
+        return Lookup(rows.groupBy(number).agg(F.min("id_pedido").alias(name)), [number])
+
+    timed = first_for(moves, RUN, "first_try").left_join(_with_turns(moves))
+    timed = checkpointed(first_for(moves, "new", "first_claim").left_join(timed))
+    # A number is empty after a delete, or after the first claim to a free number has left it.
+    empties = "deletes OR (NOT new_in_use AND id_pedido = first_claim)"
+    emptied = timed.where(empties).where("(id_pedido < last_arrival) IS NOT TRUE")
+    # A number is taken, by one run or another, once a run that has not moved yet asks for it.
+    fills = "stored AND id_pedido = first_try"
+    filled = timed.where(fills).where("(id_pedido < last_departure) IS NOT TRUE")
+    timed = first_for(emptied, RUN, "empty_for_good").left_join(timed)
+    timed = first_for(filled, "new", "taken_for_good").left_join(timed)
+    too_late = "id_pedido > empty_for_good OR id_pedido > taken_for_good"
+    return checkpointed(timed.where(f"({too_late}) IS NOT TRUE").select(moves.columns))
+
+
+def _replay_moves(requests: DataFrame, source: Store) -> DataFrame:
+    """The ``outcome`` and ``origin`` of each request to delete or renumber that might succeed."""
+    moves = _possible_moves(requests, source)
+    groups = connected_components(moves.selectExpr(f"{RUN} AS a", "new AS b")).toDF(RUN, "group")
     moves = Lookup(groups, [RUN]).left_join(moves).withColumn("group", F.coalesce("group", RUN))
     schema = pa.schema({"id_pedido": pa.int64(), "outcome": pa.string(), "origin": pa.int64()})
 
@@ -79,7 +116,7 @@ def _replay_moves(requests: DataFrame, source: Store) -> DataFrame:
                     row["outcome"] = NOT_FOUND
                 elif row["deletes"]:
                     row["outcome"], origins[old] = DELETED, None
-                elif new is None or taken:
+                elif taken:
                     row["outcome"] = REJECTED
                 else:
                     row["outcome"], origins[old], origins[new] = RENUMBERED, None, origin
@@ -195,13 +232,15 @@ def work_off(
     source, review = _finish(spark, stores, now)
     fresh = checkpointed(unseen(delivered, receipts_since(review, ANSWERS, delivered), "id_pedido"))
     moved = checkpointed(_replay_moves(fresh, source).join(fresh, "id_pedido"))
-    reading = fresh.where(_asks(EXPORT_REQUEST, LOOKUP_REQUEST))
+    futile = fresh.where(_asks(RENUMBER_REQUEST)).join(moved, "id_pedido", "left_anti")
+    reading = fresh.where(_asks(EXPORT_REQUEST, LOOKUP_REQUEST)).unionByName(futile)
     located = checkpointed(_with_origins(reading, moved, source.read(RUNS)))
     copies = Change(review, {_LAST_QUEUE: uuid.uuid4().hex})
     exports = _export(located.where(_asks(EXPORT_REQUEST)), source, copies, now)
     found = located.where(_asks(LOOKUP_REQUEST)).withColumn("outcome", F.lit(FOUND))
+    refused = located.where(_asks(RENUMBER_REQUEST)).withColumn("outcome", F.lit(REJECTED))
     rated = _rated(fresh, exports, review).withColumn("outcome", F.lit(RATED))
-    kinds = (moved, exports, found, rated.withColumn("origin", F.lit(None)))
+    kinds = (moved, exports, found, refused, rated.withColumn("origin", F.lit(None)))
     decided = (rows.select("id_pedido", "outcome", "origin") for rows in kinds)
     needs_run = _asks(EXPORT_REQUEST, LOOKUP_REQUEST, DELETE_REQUEST, RENUMBER_REQUEST)
     refusal = F.when(needs_run, NOT_FOUND).when(_asks(RATING_REQUEST), REJECTED)

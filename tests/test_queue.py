@@ -6,7 +6,7 @@ import pytest
 
 from orrery.model import BODIES, EXPORT_HISTORY, FINAL_BODIES, LEDGER, RATINGS, RUN
 from orrery.plans.export_dry_runs import DrillStop
-from orrery.plans.queue import apply_request_queue, work_off
+from orrery.plans.queue import _replay_moves, apply_request_queue, work_off
 from orrery.sources.store import open_store, scratch_stores
 from tests.support import (
     NOW,
@@ -96,5 +96,19 @@ def test_a_stopped_and_restarted_queue_ends_as_one_by_one(spark, tables):
     assert review.read(RATINGS).count() == outcomes.count("RATED")
 
 
+def test_requests_that_are_sure_to_fail_are_not_replayed(spark, tables):
+    unknown, taken = [(500, 501)] * 30, [(1, None), (1, 1), (1, 2)] * 30
+    one_run = [(4, new) for new in range(100, 130)]
+    one_number = [(number, 200) for number in range(10, 40)]
+    requests = [request(at, "EXCLUIR", 3) for at in range(30)] + [
+        request(at, "RENUMERAR", number, novo_num_simulacao=new)
+        for at, (number, new) in enumerate(unknown + taken + one_run + one_number, 30)
+    ]
+    folder = tables(simulacao=list(map(run, range(40))), pedidos=requests)
+    source = open_store(spark, scratch_stores(spark, folder)[0])
+    replayed = _replay_moves(spark.read.parquet(f"{folder}/pedidos.parquet"), source)
+    assert values(replayed) == [(0, "DELETED", 3), (150, "RENUMBERED", 4), (180, "RENUMBERED", 10)]
+
+
 def test_an_empty_queue_has_no_answers(spark, empty):
     assert apply_request_queue(spark, empty).collect() == []
