@@ -32,7 +32,7 @@ _BRACKETS = "<>|[]_/"
 _ENDS_WORD = _IS_PUNCTUATION & ~np.isin(_BYTES, list(_BRACKETS.encode()))
 # A byte-level vocabulary spells printable Latin-1 bytes as themselves, and the rest from U+0100 on.
 _IS_PRINTABLE = np.array([chr(byte).isprintable() and byte != 0x20 for byte in _BYTES])
-_SPELLING = np.where(_IS_PRINTABLE, _BYTES, 0xFF + np.cumsum(~_IS_PRINTABLE)).astype("<u2")
+SPELLING = np.where(_IS_PRINTABLE, _BYTES, 0xFF + np.cumsum(~_IS_PRINTABLE)).astype("<u2")
 # The pre-tokenizer leaves such a word in one piece, so it can go straight to the model.
 _LATIN_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-ɏ]+$"
 
@@ -118,7 +118,7 @@ class WordCache:
 
     def _merge(self, words: pa.Array) -> Iterator[list[int]]:
         data, offsets = utf8_bytes(words)
-        spelled, offsets = _SPELLING[data].tobytes().decode("utf-16-le"), offsets.tolist()
+        spelled, offsets = SPELLING[data].tobytes().decode("utf-16-le"), offsets.tolist()
         tokenize = self._tokenizer.model.tokenize
         for start, stop in zip(offsets, offsets[1:]):
             yield [token.id for token in tokenize(spelled[start:stop])]
