@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from orrery.model import IN_ANALYSIS, NO_INTEREST, OF_INTEREST, RATINGS, Field, Table
 
 # Reasons for which a row is refused.
+MALFORMED = "MALFORMED"
 NULL_VALUE = "NULL_VALUE"
 NOT_FINITE = "NOT_FINITE"
 TOO_LONG = "TOO_LONG"

@@ -13,38 +13,59 @@ _SPELLED_OUT = {"ß": "ss", "æ": "ae", "œ": "oe", "ς": "σ", "ı": "i"}
 
 
 @cache
-def _leftover_accents() -> tuple[str, str]:
-    """The two arguments with which ``translate`` removes the accents outside the Latin block.
-
-    A letter with a stroke becomes its base. The marks come last and have no counterpart, so they
-    are dropped. Both are derived from Unicode's tables.
-    """
-    bases, accents = {}, set()
-    for letter in map(chr, range(0x80, 0x10000)):
-        name = unicodedata.name(letter, "")
-        if stroked := re.fullmatch("LATIN (?:SMALL|CAPITAL) LETTER (.) WITH STROKE", name):
-            bases[letter] = stroked[1]
-        base, *marks = unicodedata.normalize("NFD", letter)
+def _foldings() -> dict[str, str]:
+    """What each lower-case letter and each accent is compared as, by Unicode's own tables."""
+    letters = [*map(chr, range(0x80, 0x30000))]
+    composed = (letter for letter in letters if unicodedata.decomposition(letter)[:1].isalnum())
+    parts = {letter: unicodedata.normalize("NFD", letter) for letter in composed}
+    accents = set(map(chr, range(0x300, 0x370)))
+    for base, *marks in parts.values():
         if all(map(unicodedata.combining, marks)) and not unicodedata.combining(base):
             accents.update(marks)
-    return "".join([*bases, *sorted(accents)]), "".join(bases.values())
+    simple = dict.fromkeys(sorted(accents), "") | _SPELLED_OUT
+    for letter in filter(str.islower, letters):
+        if stroked := re.fullmatch("LATIN SMALL LETTER (.) WITH STROKE", unicodedata.name(letter)):
+            simple[letter] = stroked[1].lower()
+    table = str.maketrans(simple)
+    return {one: parts[one].translate(table) for one in parts if one == one.lower()} | simple
+
+
+def _hangul_letters(syllable: Column) -> Column:
+    """A Korean syllable as its two or three letters, by the arithmetic of Unicode; else null."""
+
+    def letter(first: int, count: int, number: Column) -> Column:
+        return F.substring(F.lit("".join(map(chr, range(first, first + count)))), number + 1, 1)
+
+    index = F.ascii(syllable) - 0xAC00
+    letters = F.concat_ws(
+        "",
+        letter(0x1100, 19, (index / 588).cast("int")),
+        letter(0x1161, 21, (index % 588 / 28).cast("int")),
+        F.when(index % 28 > 0, letter(0x11A7, 28, index % 28)),
+    )
+    return F.when((index >= 0) & (index < 19 * 588), letters)
+
+
+def is_beyond_ascii(text: Column) -> Column:
+    return F.octet_length(text) > F.char_length(text)
 
 
 def name_key(name: Column | str) -> Column:
     """A name as it is compared and sorted: decomposed, without accents, and with its case folded.
 
     Spaces count, even trailing ones. A case- and accent-blind collation would do the same, but
-    costs ten times as much for an ASCII name and rules out hash aggregation.
+    costs ten times as much for an ASCII name and rules out hash aggregation. For the fact table,
+    ``operators.names`` computes this once per distinct name.
     """
     name = F.col(name) if isinstance(name, str) else name
-    # Spark has no function that normalises Unicode, but it ships with this library, which has.
-    strings = F.lit("org.apache.commons.lang3.StringUtils")
-    decomposed = F.reflect(strings, F.lit("stripAccents"), name)
-    folded = F.lower(F.upper(F.translate(decomposed, *_leftover_accents())))
-    for letter, spelling in _SPELLED_OUT.items():
-        folded = F.replace(folded, F.lit(letter), F.lit(spelling))
-    beyond_ascii = F.octet_length(name) > F.char_length(name)
-    return F.coalesce(F.when(beyond_ascii, folded), F.lower(name), F.lit(""))
+    # ``translate`` drops the signs that come last and have no counterpart.
+    short = [one for size in (1, 0) for one, folded in _foldings().items() if len(folded) == size]
+    longer = (f"'{one}', '{folded}'" for one, folded in _foldings().items() if len(folded) > 1)
+    spelled = F.expr(f"map({', '.join(longer)})")
+    bare = F.translate(F.lower(F.upper(name)), "".join(short), "".join(map(_foldings().get, short)))
+    signs = F.transform(F.split(bare, ""), lambda c: F.coalesce(spelled[c], _hangul_letters(c), c))
+    folded = F.when(is_beyond_ascii(name), F.array_join(signs, ""))
+    return F.coalesce(folded, F.lower(name), F.lit(""))
 
 
 def message(*parts: Column | str) -> Column:

@@ -59,6 +59,10 @@ class Table:
     def columns(self) -> list[str]:
         return [column.name for column in self.fields]
 
+    @property
+    def types(self) -> dict[str, str]:
+        return {column.name: column.type for column in self.fields}
+
     @property
     def schema(self) -> str:
         return ", ".join(f"{column.name} {column.type}" for column in self.fields)
@@ -276,6 +280,22 @@ ARCHIVED_BODIES = replace(BODIES, name="archived_corpos", parent=ARCHIVED_SNAPSH
 ARCHIVE = (ARCHIVED_RUNS, ARCHIVED_SNAPSHOTS, ARCHIVED_BODIES)
 ARCHIVE_OF = {SNAPSHOTS: ARCHIVED_SNAPSHOTS, BODIES: ARCHIVED_BODIES}
 
+# How each run ends. The invalid bodies are final ones whose mass or density breaks its rule.
+RUN_SUMMARY = Table(
+    "run_summary",
+    (
+        _RUN,
+        Field("snapshots", "bigint"),
+        Field("ultima_iteracao", "bigint", required=False),
+        Field("qtd_corpos_finais", "bigint"),
+        Field("invalid_bodies", "bigint"),
+        Field("invalid_masses", "bigint"),
+        Field("invalid_densities", "bigint"),
+    ),
+    key=[RUN],
+)
+SUMMARISED = (RUNS, SNAPSHOTS, BODIES, ARCHIVED_SNAPSHOTS, ARCHIVED_BODIES)
+
 
 def family(table: Table) -> list[Table]:
     """The table and all that descend from it. No foreign key crosses between the stores."""

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orrery.functions.casts import exact_cast
 from orrery.functions.clock import instant, wall_clock
 from orrery.functions.rules import Cases, any_of
 from orrery.model import CLOCK, Field, Table
@@ -26,6 +27,30 @@ def conform(rows: DataFrame, table: Table, now: datetime | None = None) -> DataF
     return rows.select("*", *defaults).selectExpr(table.casts)
 
 
+def conform_leniently(
+    rows: DataFrame, table: Table, needed: Mapping[str, Column], *others: Column
+) -> DataFrame:
+    """Like :func:`conform`, but a value that is none of its column's type becomes null.
+
+    ``needed`` tells for some columns in which rows their value matters. The first such value that
+    is malformed is added as ``bad_column`` and, as it was sent, ``raw_value``. ``others`` follow.
+    """
+    given, values, faults = {name.lower(): kind for name, kind in rows.dtypes}, [], []
+    for column in table.fields:
+        name, raw = column.name, F.col(column.name)
+        if name not in given:
+            values.append(default_value(column, None).alias(name))
+        elif given[name] == column.type:
+            values.append(name)
+        else:
+            value = exact_cast(raw, given[name], column.type)
+            values.append(value.alias(name))
+            is_malformed = raw.isNotNull() & value.isNull() & needed.get(name, False)
+            faults.append(F.when(is_malformed, F.array(F.lit(name), raw.cast("string"))))
+    fault = F.coalesce(*faults, F.lit(None).cast("array<string>"))
+    return rows.select(*values, fault[0].alias("bad_column"), fault[1].alias("raw_value"), *others)
+
+
 def violations(rows: DataFrame, cases: Cases) -> DataFrame:
     """One row per input row and case that applies to it, with the case's label as ``fault``.
 

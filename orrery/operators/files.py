@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import math
 from posixpath import dirname
-from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +11,10 @@ from pyspark.sql import functions as F
 from orrery.model import Table
 from orrery.operators.groups import Transform, oversized_groups
 from orrery.operators.lookup import Lookup
-from orrery.sources.store import Change, Store, read_paths
+from orrery.sources.footers import plain_path
+from orrery.sources.layout import read_paths
+from orrery.sources.metrics import measured
+from orrery.sources.store import Change, Store
 
 TARGET_FILE_BYTES = 256 << 20
 SMALL_FILE_BYTES = 16 << 20
@@ -22,12 +24,6 @@ _A_FEW_FILES = 8
 _LEAST_FILE_BYTES = 1 << 20
 
 
-def plain_path(uri: str) -> str:
-    """A file's URI in the spelling that stores use."""
-    parts = urlsplit(uri)
-    return f"{parts.scheme}:{'//' + parts.netloc if parts.netloc else ''}{unquote(parts.path)}"
-
-
 def data_files(spark: SparkSession, paths: list[str]) -> DataFrame:
     """The ``path`` and ``length`` of every data file. No file's content is read."""
     if not paths:
@@ -38,11 +34,11 @@ def data_files(spark: SparkSession, paths: list[str]) -> DataFrame:
 def _take_touched(change: Change, table: Table, keys: Lookup) -> list[str]:
     """Take the files that hold any of the keys out of the table, and return their names."""
     store = change.store
-    if not (keys.size and store.holds(table)):
+    if not (keys.size and (paths := store.locations(table, within=keys.may_hold))):
         return []
-    contents = store.read(table).select(*keys.keys, "_metadata.file_path").distinct()
-    hits = keys.matching(contents).select("file_path").distinct()
-    touched = {plain_path(row.file_path) for row in hits.collect()}
+    contents = read_paths(store.spark, table, paths).select(*keys.keys, "_metadata.file_path")
+    hits = keys.matching(contents if keys.is_broadcast else contents.distinct())
+    touched = set(map(plain_path, *measured(hits, "collect_set(file_path)")))
     if touched:
         change.keep_only(table, _paths_without(store, table, touched))
     return sorted(touched)
@@ -68,14 +64,19 @@ def merge_touched(change: Change, table: Table, keys: Lookup, merge: Transform)
         change.append(table, merge(read_paths(change.store.spark, table, touched)))
 
 
+def swap_touched(change: Change, table: Table, keys: Lookup, rows: DataFrame) -> Change:
+    """Replace the rows that have some keys, rewriting only the files that held any."""
+    merge_touched(change, table, keys, lambda before: keys.others(before).unionByName(rows))
+    return change
+
+
 def _paths_without(store: Store, table: Table, dropped: set[str]) -> list[str]:
     """The table's paths less some files. A folder that loses a file is listed file by file."""
     locations = set(store.locations(table))
     opened = {dirname(path) for path in dropped - locations}
     if not opened <= locations:
         raise ValueError(f"{table.name} has files in nested folders; publish it as a store first")
-    files = map(plain_path, store.read(table).inputFiles())
-    siblings = {path for path in files if dirname(path) in opened}
+    siblings = set(map(plain_path, read_paths(store.spark, table, sorted(opened)).inputFiles()))
     return sorted((locations - opened | siblings) - dropped)
 
 
@@ -85,7 +86,7 @@ def file_count(spark: SparkSession, paths: list[str], file_bytes: int = TARGET_F
     A modest table gets a few smaller files instead. They cost a reader nothing, and spare one
     task the whole write.
     """
-    total = data_files(spark, paths).agg(F.sum("length")).first()[0] or 0
+    total = measured(data_files(spark, paths), "sum(length)")[0] or 0
     return max(1, math.ceil(total / file_bytes), min(_A_FEW_FILES, total // _LEAST_FILE_BYTES))
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -26,7 +27,17 @@ def rows_per_key(tables: Mapping[str, DataFrame], *keys: str) -> DataFrame:
     return tagged.groupBy(*keys).agg(*counts)
 
 
-def first_of_each(rows: DataFrame, keys: Sequence[str], order: Column | str) -> DataFrame:
+def merged_by_key(frames: Sequence[DataFrame], key: str) -> DataFrame:
+    """The full outer join of tables that have one row per key at most, in a single shuffle.
+
+    Tables may share a column if they agree on it.
+    """
+    stacked = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), frames)
+    values = (F.expr(f"first({name}, true) AS {name}") for name in stacked.columns if name != key)
+    return stacked.groupBy(key).agg(*values)
+
+
+def first_of_each(rows: DataFrame, keys: Sequence[Column | str], order: Column | str) -> DataFrame:
     """The first row of each group.
 
     Spark keeps only each task's first row of a group before it shuffles, so a group may be of any

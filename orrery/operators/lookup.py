@@ -2,77 +2,114 @@
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections.abc import Sequence
 from contextlib import suppress
+from functools import cached_property
+from itertools import chain, islice
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orrery.sources.folders import checkpointed
+from orrery.sources.metrics import measured, observed
 
 BROADCAST_BYTES_SETTING = "spark.orrery.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 128 << 20
 
 # Up to so many keys are spelled out in the filter of a scan.
 LISTED_KEYS = 500
-# Up to so many are measured by fetching them, which spares a small batch two more Spark jobs.
-FETCHED_KEYS = 4000
+# Up to so many are fetched, where that can spare a store's folders from being read.
+FETCHED_KEYS = 200_000
 # With fewer files per key, finding the files that hold the keys costs more than it saves.
 FILES_PER_KEY = 8
 
 _FIXED_WIDTH = {"bigint", "int", "double", "boolean", "timestamp_ntz"}
 _WORD_BYTES = 8
-_HASH_ENTRY_WORDS = 6
+_HASH_ENTRY_WORDS = 8
+
+
+def fits_broadcast(rows: DataFrame, size: int, text_bytes: int = 0) -> bool:
+    """Whether so many of these rows, with so much text in all, are within the byte limit."""
+    limit = int(rows.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+    return size * _WORD_BYTES * (len(rows.columns) + _HASH_ENTRY_WORDS) + text_bytes <= limit
+
+
+def _key_metrics(keys: Sequence[str], texts: Sequence[str] = (), among: str = "true") -> list[str]:
+    """The number of rows and their bytes of text, then the ends and commonest values of each key.
+
+    The sketch of those values has a fixed size, and is exact for as few rows as are ever listed.
+    """
+    text_bytes = " + ".join(f"coalesce(sum(octet_length({name})), 0)" for name in texts)
+    metrics, slots = [f"count(if({among}, 1, NULL))", text_bytes or "0"], LISTED_KEYS + 1
+    for value in (f"if({among}, {key}, NULL)" for key in keys):
+        metrics += [f"min({value})", f"max({value})", f"approx_top_k({value}, {slots}, {slots})"]
+    return metrics
 
 
 class Lookup:
     """Narrow rows keyed by whole numbers, computed once and measured. Null keys match nothing.
 
     Spark cannot tell the size of an aggregate in advance, so it would shuffle the large table
-    before finding that the other side is tiny. Here the rows are counted first. They are
-    broadcast only if they fit the byte limit, which can be proven because every column has a
-    fixed width. Beyond it they join as a plain scan, the form in which adaptive execution can
-    split the partition of a hot key.
+    before finding that the other side is tiny. Here the rows are counted as they are checkpointed.
+    They are broadcast only if they fit the byte limit, which can be proven because every column
+    has a fixed width. Beyond it they join as a plain scan, the form in which adaptive execution
+    can split the partition of a hot key.
 
     Say if the rows are ``stable``: read from files or a checkpoint, so that they need none. Rows
-    with text have no known size, unless ``measure_text`` adds a pass that sums it up.
+    with text have no known size, unless ``measure_text`` sums it up.
     """
 
     def __init__(
-        self, rows: DataFrame, keys: Sequence[str], stable: bool = False, measure_text: bool = False
+        self,
+        rows: DataFrame,
+        keys: Sequence[str],
+        stable: bool = False,
+        measure_text: bool = False,
+        figures: list | None = None,
     ):
-        self.keys = list(keys)
-        rows = rows.dropna(subset=self.keys)
-        self.rows = rows if stable else checkpointed(rows)
-        self.size, self._scan_filter = self._measure()
-        self.is_broadcast = self._fits_broadcast(measure_text)
+        self.keys, self.rows = list(keys), rows.dropna(subset=list(keys))
+        texts = [name for name, kind in rows.dtypes if kind == "string" and measure_text]
+        if figures is None and stable:
+            figures = measured(self.rows.select(*keys, *texts), *_key_metrics(keys, texts))
+        elif figures is None:
+            self.rows, figures = observed(self.rows, _key_metrics(keys, texts), checkpointed)
+        self.size, text_bytes, *per_key = figures
+        self._ends = dict(zip(keys, zip(per_key[::3], per_key[1::3])))
+        self._listed = {
+            key: sorted(value for value, _ in commonest if value is not None)
+            for key, commonest in zip(keys, per_key[2::3])
+            if self.size <= LISTED_KEYS
+        }
+        is_known = all(kind in _FIXED_WIDTH or name in texts for name, kind in rows.dtypes)
+        self.is_broadcast = is_known and fits_broadcast(rows, self.size, text_bytes)
         self._side = F.broadcast(self.rows) if self.is_broadcast else self.rows
 
-    def _measure(self) -> tuple[int, str]:
-        """The number of rows, and a filter on the keys by which Parquet skips whole row groups."""
-        few = self.rows.select(self.keys).take(FETCHED_KEYS + 1)
-        if not few:
-            return 0, "false"
-        size, ranges = len(few), [(min(values), max(values)) for values in zip(*few)]
-        if size > FETCHED_KEYS:
-            ends = (f"array(min({key}), max({key}))" for key in self.keys)
-            size, *ranges = self.rows.selectExpr("count(*)", *ends).first()
-        if size <= LISTED_KEYS:
-            tests = [f"IN ({', '.join(map(str, sorted(set(values))))})" for values in zip(*few)]
-        else:
-            tests = [f"BETWEEN {low} AND {high}" for low, high in ranges]
-        return size, " AND ".join(f"{key} {test}" for key, test in zip(self.keys, tests))
-
-    def _fits_broadcast(self, measure_text: bool) -> bool:
-        settings = self.rows.sparkSession.conf
-        limit = int(settings.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
-        types = [column_type for _, column_type in self.rows.dtypes]
-        row_bytes = _WORD_BYTES * (len(types) + len(self.keys) + _HASH_ENTRY_WORDS)
-        texts = [name for name, kind in self.rows.dtypes if kind == "string" and measure_text]
-        sizes = self.rows.agg(*map(F.sum, map(F.octet_length, texts))).first() if texts else []
-        is_known = all(kind in _FIXED_WIDTH or name in texts for name, kind in self.rows.dtypes)
-        return is_known and self.size * row_bytes + sum(filter(None, sizes)) <= limit
+    @cached_property
+    def _scan_filter(self) -> str:
+        """A filter on the keys by which Parquet skips whole row groups."""
+        listed = [f"{key} IN ({', '.join(map(str, few))})" for key, few in self._listed.items()]
+        ranges = [f"{key} BETWEEN {low} AND {high}" for key, (low, high) in self._ends.items()]
+        return " AND ".join(listed or ranges) if self.size else "false"
+
+    @cached_property
+    def _values(self) -> dict[str, list[int]]:
+        distinct = (f"collect_set({key})" for key in self.keys)
+        return self._listed or dict(zip(self.keys, map(sorted, measured(self.rows, *distinct))))
+
+    def may_hold(self, column: str, low: int, high: int) -> bool:
+        """Whether a key may lie between these values of a column. A store is read ``within`` it."""
+        if column not in self.keys or not self.size:
+            return self.size > 0
+        first, last = self._ends[column]
+        if first < low and high < last and self.size <= FETCHED_KEYS:
+            return self._values[column][bisect_left(self._values[column], low)] <= high
+        return low <= last and first <= high
+
+    def near(self, table: DataFrame) -> DataFrame:
+        """The table's rows that may have one of the keys, found by a filter alone."""
+        return table.where(self._scan_filter)
 
     def matching(self, table: DataFrame, stored_keys: bool = True) -> DataFrame:
         """The table's rows that have one of the keys.
@@ -117,3 +154,19 @@ class Lookup:
         """All rows of the table, with a column that tells whether they have one of the keys."""
         marked = self._side.select(*self.keys, F.lit(True).alias(name))
         return table.join(marked, self.keys, "left").fillna({name: False})
+
+
+def checkpointed_with_keys(
+    rows: DataFrame, *parts: tuple[Sequence[str], str]
+) -> tuple[DataFrame, list[Lookup]]:
+    """Checkpoint rows, and in the same job measure the keys of some parts of them.
+
+    A part is its key columns, and a SQL condition under which those are not null.
+    """
+    metrics = [_key_metrics(keys, among=condition) for keys, condition in parts]
+    stored, figures = observed(rows, [*chain(*metrics)], checkpointed)
+    figures = iter(figures)
+    return stored, [
+        Lookup(stored.where(condition).select(*keys), keys, figures=[*islice(figures, len(own))])
+        for (keys, condition), own in zip(parts, metrics)
+    ]

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -12,14 +13,35 @@ from orrery.sources.folders import checkpointed
 BLOCK_BITS = 14
 
 
+def _is_one_block(size: int | None) -> bool:
+    return size is not None and size <= 1 << BLOCK_BITS
+
+
+def in_portions(rows: DataFrame, order: Column, portions: int) -> Iterator[DataFrame]:
+    """Cut rows into about equal portions by rising ``order``, which must not be null."""
+    shares = [part / portions for part in range(1, portions + 1)]
+    cuts = rows.agg(F.percentile_approx(order, shares, 100)).first()[0] or [None]
+    for after, up_to in pairwise([None, *cuts[:-1], None]):
+        portion = rows if after is None else rows.where(order > after)
+        yield portion if up_to is None else portion.where(order <= up_to)
+
+
 def numbered(
-    rows: DataFrame, order: Sequence[Column | str], name: str, start: int = 1
+    rows: DataFrame,
+    order: Sequence[Column | str],
+    name: str,
+    start: int = 1,
+    size: int | None = None,
 ) -> DataFrame:
     """Number rows without gaps, in an order that must leave no ties.
 
     The rows are sorted in ranges and checkpointed, so a lost executor cannot renumber them.
-    Only one count per range is collected, to tell each range where it begins.
+    Only one count per range is collected, to tell each range where it begins. Rows that are known
+    to be of no larger ``size`` than a block are simply sorted by one task.
     """
+    if _is_one_block(size):
+        in_order = rows.coalesce(1).sortWithinPartitions(*order)
+        return in_order.withColumn(name, F.monotonically_increasing_id() + start)
     ranges = checkpointed(
         rows.repartitionByRange(*order)
         .sortWithinPartitions(*order)
@@ -85,11 +107,13 @@ def with_preceding(
     order: str,
     sums: Sequence[str] = (),
     lasts: Sequence[str] = (),
+    size: int | None = None,
 ) -> DataFrame:
     """Add ``preceding_<column>``: the sum, or the last value, over the key's earlier rows.
 
     It is null on a key's first row. ``order`` must be unique within a key, and the columns must
     not be null. Windows run inside blocks, and block totals carry over to the later blocks.
+    The blocks are measured first, unless all rows are known to be of no larger ``size`` than one.
     """
     totals = {
         order: F.max(order),
@@ -117,4 +141,4 @@ def with_preceding(
             *level.columns, *(value.alias(f"preceding_{name}") for name, value in values.items())
         )
 
-    return climb(rows, block_ladder(rows, keys, order))
+    return climb(rows, [F.lit(0)] if _is_one_block(size) else block_ladder(rows, keys, order))

@@ -8,11 +8,11 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orrery.functions.text import name_key
-from orrery.model import ITERATION, RUN, SNAPSHOT
+from orrery.model import BODIES, ITERATION, RUN, SNAPSHOT
 from orrery.operators.constraints import orphans
 from orrery.operators.groups import Transform, by_group_size, first_of_each, oversized_groups
 from orrery.operators.lookup import Lookup
+from orrery.operators.names import NameDictionary
 from orrery.operators.ordering import block_ladder
 from orrery.session import side_by_side
 
@@ -21,6 +21,14 @@ BODY = [RUN, "body"]
 # Snapshots hold up to about a thousand bodies. Far larger ones are never given to one task.
 CROWDED_SNAPSHOT_ROWS = 8192
 
+# What is counted among the bodies of a final snapshot.
+FINAL_COUNTS = {
+    "qtd_corpos_finais": "true",
+    "invalid_bodies": f"NOT ({' AND '.join(BODIES.checks.values())})",
+    "invalid_masses": f"NOT ({BODIES.checks['chk_massa']})",
+    "invalid_densities": f"NOT ({BODIES.checks['chk_densidade']})",
+}
+
 
 def last_iterations(snapshots: DataFrame, runs: Lookup | None = None) -> DataFrame:
     """The highest recorded iteration of some runs, by default of all.
@@ -37,6 +45,13 @@ def final_snapshots(snapshots: DataFrame, runs: Lookup | None = None) -> Lookup:
     return Lookup(last_iterations(snapshots, runs), SNAPSHOT)
 
 
+def count_endings(final: Lookup, bodies: DataFrame) -> list[DataFrame]:
+    """How runs end, as two tables by run: ``ultima_iteracao``, and any ``FINAL_COUNTS``."""
+    counts = (F.expr(f"count_if({test}) AS {name}") for name, test in FINAL_COUNTS.items())
+    counted = final.matching(bodies.groupBy(SNAPSHOT).agg(*counts))
+    return [final.rows.withColumnRenamed(ITERATION, "ultima_iteracao"), counted.drop(ITERATION)]
+
+
 def final_counts(snapshots: DataFrame, bodies: DataFrame) -> DataFrame:
     """``ultima_iteracao`` and ``qtd_corpos_finais`` of every run that has a snapshot."""
     final = final_snapshots(snapshots)
@@ -61,21 +76,24 @@ def recorded_bodies(bodies: DataFrame, snapshots: DataFrame) -> DataFrame:
     return unrecorded_snapshots(bodies, snapshots).others(bodies)
 
 
-def _named(bodies: DataFrame) -> DataFrame:
-    return bodies.where(F.col("massa_corpo") > 0).withColumn("body", name_key("nome_corpo"))
+def _named(bodies: DataFrame, names: NameDictionary | None = None) -> DataFrame:
+    return (names or NameDictionary(bodies)).with_keys(bodies.where(F.col("massa_corpo") > 0))
 
 
-def survivors(bodies: DataFrame, snapshots: DataFrame) -> DataFrame:
+def survivors(bodies: DataFrame, snapshots: DataFrame, names: NameDictionary) -> DataFrame:
     """The bodies that have a state of positive mass in their run's final snapshot."""
-    return _named(final_snapshots(snapshots).fetch(bodies)).select(BODY).distinct()
+    return _named(final_snapshots(snapshots).fetch(bodies), names).select(BODY).distinct()
 
 
-def current_states(bodies: DataFrame, within: Sequence[str] = SNAPSHOT) -> DataFrame:
+def current_states(
+    bodies: DataFrame, within: Sequence[str] = SNAPSHOT, names: NameDictionary | None = None
+) -> DataFrame:
     """Physically meaningful states: of positive mass, and only a body's newest stored version.
 
-    The added column ``body`` is the name as it is compared.
+    The added column ``body`` is the name as it is compared. Pass the dictionary of the ``names``
+    if there is one, and always for rows that are not read straight from files.
     """
-    return first_of_each(_named(bodies), [*within, "body"], F.desc("id_corpo"))
+    return first_of_each(_named(bodies, names), [*within, "body"], F.desc("id_corpo"))
 
 
 def per_snapshot(
@@ -86,16 +104,17 @@ def per_snapshot(
     ``ordinary`` finds each snapshot whole in one partition. The states of crowded snapshots stay
     spread out and go to ``crowded``, which is the same computation unless given.
     """
+    current = partial(current_states, names=NameDictionary(bodies))
     return by_group_size(
         bodies,
         SNAPSHOT,
         CROWDED_SNAPSHOT_ROWS,
-        small=lambda rows: ordinary(current_states(rows)),
-        large=lambda rows: (crowded or ordinary)(current_states(rows)),
+        small=lambda rows: ordinary(current(rows)),
+        large=lambda rows: (crowded or ordinary)(current(rows)),
     )
 
 
-def states_by_body(bodies: DataFrame) -> tuple[DataFrame, list[Column]]:
+def states_by_body(bodies: DataFrame, names: NameDictionary) -> tuple[DataFrame, list[Column]]:
     """The current states, and the ladder of iteration blocks on which to fold them per body.
 
     The states come partitioned and sorted for the first rung, so the fact table is shuffled once.
@@ -108,9 +127,9 @@ def states_by_body(bodies: DataFrame) -> tuple[DataFrame, list[Column]]:
             partial(block_ladder, bodies.select(SNAPSHOT).distinct(), [RUN], ITERATION),
         ],
     )
-    named = _named(crowded.others(bodies))
+    named = _named(crowded.others(bodies), names)
     if crowded.size:
-        named = named.unionByName(current_states(crowded.matching(bodies)))
+        named = named.unionByName(current_states(crowded.matching(bodies), names=names))
     stretch = [*BODY, "_stretch"]
     placed = named.withColumn("_stretch", ladder[0]).repartition(*stretch)
     states = first_of_each(placed, [*stretch, ITERATION], F.desc("id_corpo"))

@@ -9,6 +9,7 @@ from orrery.functions.mechanics import distance_from_origin, magnitude, speed
 from orrery.model import BODIES, ITERATION, RUN, SNAPSHOT, SNAPSHOTS
 from orrery.operators.graphs import roots_within
 from orrery.operators.lookup import Lookup
+from orrery.operators.names import NameDictionary
 from orrery.operators.ordering import fold_in_order
 from orrery.operators.proximity import nearest_within
 from orrery.operators.states import BODY, current_states, states_by_body, survivors
@@ -37,7 +38,8 @@ def trajectory_summary(spark: SparkSession, source: Source, run: int | None = No
         "last_y": "pos_y",
         "last_mass": "massa_corpo",
     }
-    states, ladder = states_by_body(bodies)
+    names = NameDictionary(bodies)
+    states, ladder = states_by_body(bodies, names)
     stretches = states.withColumns(
         {
             **{name: F.col(column) for name, column in (at_start | at_end).items()},
@@ -61,7 +63,7 @@ def trajectory_summary(spark: SparkSession, source: Source, run: int | None = No
         F.max("max_speed").alias("max_speed"),
     ]
     lives = fold_in_order(stretches, BODY, ITERATION, ladder, seams, merge)
-    survived = checkpointed(survivors(bodies, snapshots)).withColumn("survived", F.lit(True))
+    survived = checkpointed(survivors(bodies, snapshots, names)).withColumn("survived", F.lit(True))
     return lives.join(survived, BODY, "left").select(
         "first_id",
         RUN,
@@ -77,9 +79,9 @@ def trajectory_summary(spark: SparkSession, source: Source, run: int | None = No
     )
 
 
-def _last_sightings(bodies: DataFrame) -> DataFrame:
+def _last_sightings(bodies: DataFrame, names: NameDictionary) -> DataFrame:
     """One row per body: its lowest state ``id``, and when and where it was last seen."""
-    states, _ = states_by_body(bodies)
+    states, _ = states_by_body(bodies, names)
     return states.groupBy(BODY).agg(
         F.min("id_corpo").alias("id"),
         F.max(ITERATION).alias("last_iteration"),
@@ -97,7 +99,8 @@ def merger_lineage(
     searched, which in a long run is a tiny part of them.
     """
     bodies = read_table(spark, source, BODIES, run)
-    lives = checkpointed(_last_sightings(bodies))
+    names = NameDictionary(bodies)
+    lives = checkpointed(_last_sightings(bodies, names))
     run_ends = Lookup(lives.groupBy(RUN).agg(F.max("last_iteration").alias("run_end")), [RUN])
     vanished = (
         run_ends.inner_join(lives)
@@ -107,7 +110,7 @@ def merger_lineage(
 
     moments = Lookup(vanished.select(SNAPSHOT).distinct(), SNAPSHOT)
     bystanders = (
-        current_states(moments.matching(bodies))
+        current_states(moments.matching(bodies), names=names)
         .join(lives.drop("x", "y"), BODY)
         .where(F.col("last_iteration") > F.col(ITERATION))
         .withColumnsRenamed({"pos_x": "x", "pos_y": "y"})

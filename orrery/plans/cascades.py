@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orrery.functions.rules import NULL_VALUE, first_match
-from orrery.model import REQUESTS, RUN, RUN_STORE, RUNS, Field, Table, family, optional
+from orrery.model import REQUESTS, RUN, RUN_STORE, RUNS, SUMMARISED, Field, Table, family, optional
 from orrery.operators.changes import rekey, union_all
 from orrery.operators.files import rewrite_touched
 from orrery.operators.groups import Transform, oversized_groups, rows_per_key
 from orrery.operators.lookup import Lookup
+from orrery.operators.summary import recount_runs
 from orrery.plans.ids import retire_ids
 from orrery.plans.receipts import REASON
 from orrery.session import side_by_side
@@ -46,10 +47,12 @@ def delete_cascading(store: Store, table: Table, keys: DataFrame) -> Store:
     even where a row between them and the deleted one is missing.
     """
     named = Lookup(keys.select(table.key).distinct(), table.key)
-    doomed = Lookup(named.matching(store.read(table).select(table.key)), table.key)
+    found = named.matching(store.read(table, within=named.may_hold))
+    doomed = Lookup(found.select(table.key), table.key)
     if not doomed.size:
         return store
-    return edit_family(Change(store), table, doomed, doomed.others).publish()
+    change = edit_family(Change(store), table, doomed, doomed.others)
+    return (recount_runs(change, found) if table in SUMMARISED else change).publish()
 
 
 def delete_requested(spark: SparkSession, requests: str, run_store: str) -> DataFrame:
@@ -107,6 +110,7 @@ def renumber_cascading(store: Store, table: Table, pairs: DataFrame) -> DataFram
     mapping = Lookup(judged.where(F.col("reason").isNull()).drop("reason"), [RUN])
     edit = partial(rekey, mapping=mapping, replacements={RUN: NEW_NUMBER})
     change = edit_family(Change(store), table, mapping, edit)
+    recount_runs(change, mapping.rows.select(RUN).union(mapping.rows.select(NEW_NUMBER)))
     change.append(REFUSED_RENUMBERINGS, judged.where(F.col("reason").isNotNull())).publish()
     return judged
 

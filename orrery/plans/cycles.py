@@ -25,7 +25,7 @@ from orrery.plans.cascades import DELETE_REQUEST, delete_cascading
 from orrery.plans.export import export_runs, export_waiting, open_for_export
 from orrery.plans.loading import NEW_BODY, NEW_RUN, NEW_SNAPSHOT, accepted, load_calls, of_kind
 from orrery.plans.purge import purge
-from orrery.plans.rating import apply_ratings, rate_delivery
+from orrery.plans.rating import apply_ratings
 from orrery.reports.review import body_figures, rating_figures, with_figures
 from orrery.sources.store import open_store, plain_location, scratch_stores
 from orrery.sources.tables import read_delivery, read_tables
@@ -59,9 +59,10 @@ def run_nightly(
     ``now`` identifies the night. Each stage publishes it along with its tables, so a restart with
     the same ``now`` skips the stages that had finished.
     """
+    delivered = read_delivery(spark, requests, REQUESTS)
     stages = {
         "nightly_export": partial(export_runs, spark, run_store, review_store, now),
-        "nightly_rating": partial(rate_delivery, spark, requests, review_store, now),
+        "nightly_rating": partial(apply_ratings, delivered, review_store, now),
         "nightly_purge": partial(purge, spark, review_store, now, days),
     }
     _, review = open_for_export(spark, run_store, review_store)

@@ -12,9 +12,10 @@ from __future__ import annotations
 import logging
 import uuid
 from collections.abc import Callable
-from dataclasses import dataclass, replace
+from contextlib import suppress
+from dataclasses import replace
 from datetime import datetime
-from functools import cached_property, partial
+from functools import partial
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -32,6 +33,7 @@ from orrery.model import (
     REVIEWED_RUNS,
     RUN,
     RUN_STORE,
+    RUN_SUMMARY,
     RUNS,
     SNAPSHOT,
     SUCCESS,
@@ -41,10 +43,11 @@ from orrery.model import (
 )
 from orrery.operators.changes import incoming, replace_by_key, upsert
 from orrery.operators.constraints import conform
-from orrery.operators.files import merge_touched
-from orrery.operators.lookup import Lookup
+from orrery.operators.files import merge_touched, swap_touched
+from orrery.operators.groups import rows_per_key
+from orrery.operators.lookup import Lookup, checkpointed_with_keys
 from orrery.operators.ordering import numbered
-from orrery.operators.states import last_iterations
+from orrery.operators.states import count_endings, final_snapshots
 from orrery.plans.export_rules import (
     EXPORTED,
     SKIPPED,
@@ -53,21 +56,24 @@ from orrery.plans.export_rules import (
     WRITE_FAILED,
     ExportPolicy,
     decide,
+    is_noted,
     ledger_entries,
     reply,
 )
 from orrery.plans.ids import last_id
 from orrery.reports.ledger import is_retry_due, previous_runs, waiting_runs
 from orrery.session import side_by_side
-from orrery.sources.folders import checkpointed
+from orrery.sources.folders import checkpointed, is_storage_failure
+from orrery.sources.layout import LOWEST_KEY, write_parquet
+from orrery.sources.metrics import measured
 from orrery.sources.store import (
     Change,
     Marks,
     PublishConflict,
     Store,
+    key_range,
     open_store,
     retry_on_conflict,
-    write_parquet,
 )
 
 LEDGER_OUTBOX = replace(LEDGER, name="ledger_outbox")
@@ -83,37 +89,37 @@ OUTCOME_OUTBOX = Table(
 
 _LAST_EXPORT = "last_export"
 _LAST_COMMAND = "last_export_command"
+_SPARK_ERRORS = (Py4JJavaError, PySparkException, OSError)
 
 _log = logging.getLogger(__name__)
 
 
-@dataclass(frozen=True)
 class Export:
-    """An export that has been decided but not written.
+    """An export that has been decided but not written. ``bodies`` include its runs' final ones.
 
-    ``registered`` are ledger rows that were set just before it.
+    The decision is stored, and the runs to copy and to note in the ledger are measured meanwhile.
     """
 
-    decision: DataFrame
-    final_bodies: DataFrame
-    now: datetime
-    policy: ExportPolicy
-    registered: DataFrame | None = None
+    def __init__(self, decision: DataFrame, bodies: DataFrame, now: datetime, policy: ExportPolicy):
+        self.now, self.policy, self._bodies = now, policy, bodies
+        is_exported = f"outcome = '{EXPORTED}'"
+        self._rows, (self.exported_runs, self._copied, self.noted_runs) = checkpointed_with_keys(
+            decision.withColumn(ITERATION, F.col("ultima_iteracao")),
+            ([RUN], is_exported),
+            (SNAPSHOT, is_exported),
+            ([RUN], f"registration IS NOT NULL OR {is_noted(policy)}"),
+        )
+        self.decision = self._rows.where("outcome IS NOT NULL")
+        self.exported = self._rows.where(is_exported)
 
     @property
-    def exported(self) -> DataFrame:
-        return self.decision.where(F.col("outcome") == EXPORTED)
-
-    @cached_property
-    def exported_runs(self) -> Lookup:
-        return Lookup(self.exported.select(RUN), [RUN], stable=True)
+    def final_bodies(self) -> DataFrame:
+        """Those of the exported runs, which are the only bodies that are read whole."""
+        return self._copied.fetch(self._bodies)
 
-    @cached_property
+    @property
     def ledger_entries(self) -> DataFrame:
-        entries = ledger_entries(self.decision, self.now, self.policy)
-        if self.registered is None:
-            return entries
-        return checkpointed(replace_by_key(self.registered, entries, [RUN]))
+        return ledger_entries(self._rows, self.now, self.policy)
 
     @property
     def outcomes(self) -> DataFrame:
@@ -121,7 +127,8 @@ class Export:
 
     def unwritten(self) -> Export:
         """The same export, after the copies of its runs could not be written."""
-        return replace(self, decision=self.decision.replace(EXPORTED, WRITE_FAILED, "outcome"))
+        failed = self._rows.replace(EXPORTED, WRITE_FAILED, "outcome")
+        return Export(failed, self._bodies, self.now, self.policy)
 
 
 def _with_replies(decision: DataFrame) -> DataFrame:
@@ -142,36 +149,23 @@ def plan_export(
 ) -> Export:
     """Decide the export of some runs, by default all, whether they are live or archived.
 
-    Whole final bodies are read once, and only for runs that may be copied. Those of settled runs
-    are merely counted, from their key columns. ``registered`` are ledger rows to be set beforehand.
-    ``late`` are load receipts, whose snapshots and bodies the export is not to see.
+    The store's summary tells how they end. Without one, their final snapshots are counted.
+    ``registered`` are ledger rows to be set beforehand. ``late`` are load receipts, whose snapshots
+    and bodies the export is not to see.
     """
-    headers, snapshots, bodies, ledger = source.frames(RUN_STORE, archived=True).values()
-    if registered is not None:
-        ledger = replace_by_key(ledger, registered, [RUN])
-    if late is not None:
-        snapshots = snapshots.join(late.where(F.col("id_corpo").isNull()), SNAPSHOT, "left_anti")
     wanted = None if runs is None else Lookup(runs.select(RUN).distinct(), [RUN])
-    if wanted is not None:
-        headers, ledger = wanted.matching(headers), wanted.matching(ledger)
-    settled = ledger.where(_is_settled() & policy.skips_done).select(RUN, F.lit(True).alias("done"))
-    final = checkpointed(last_iterations(snapshots, wanted).join(settled, RUN, "left"))
-    to_copy, to_count = side_by_side(
-        source.spark,
-        [
-            partial(Lookup, final.where(test).select(SNAPSHOT), SNAPSHOT, stable=True)
-            for test in ("done IS NULL", "done")
-        ],
-    )
-    final_bodies = to_copy.fetch(bodies)
+    within = wanted and wanted.may_hold
+    headers, snapshots, bodies, ledger = source.frames(RUN_STORE, True, within).values()
     if late is not None:
-        final_bodies = final_bodies.join(late, "id_corpo", "left_anti")
-    # The scan leaves a sliver in each of its many partitions; gather them into full ones.
-    final_bodies = checkpointed(final_bodies.hint("rebalance", RUN))
-    counted = to_count.matching(bodies.select(SNAPSHOT))
-    all_bodies = final_bodies.unionByName(counted, allowMissingColumns=True)
-    decision = decide(headers, final.select(SNAPSHOT), all_bodies, ledger, policy, wanted)
-    return Export(checkpointed(decision), final_bodies, now, policy, registered)
+        snapshots = snapshots.join(late.where(F.col("id_corpo").isNull()), SNAPSHOT, "left_anti")
+        final = final_snapshots(snapshots, wanted)
+        bodies = checkpointed(final.fetch(bodies).join(late, "id_corpo", "left_anti"))
+        endings = count_endings(final, bodies)
+    elif source.has_summary:
+        endings = [source.read(RUN_SUMMARY, within=within)]
+    else:
+        endings = count_endings(final_snapshots(snapshots, wanted), bodies)
+    return Export(decide(headers, endings, ledger, policy, wanted, registered), bodies, now, policy)
 
 
 def copy_headers(export: Export, review: Change) -> None:
@@ -184,22 +178,19 @@ def copy_headers(export: Export, review: Change) -> None:
 
 def copy_results(export: Export, review: Change) -> None:
     """Swap the final result of each exported run."""
-    results = export.exported.select(
-        RUN,
-        F.col("ultima_iteracao").alias(ITERATION),
-        F.col("tempo_interacoes").alias("tempo_execucao"),
-    )
-    _swap(review, FINAL_RESULTS, export.exported_runs, results)
+    results = export.exported.selectExpr(*SNAPSHOT, "tempo_interacoes AS tempo_execucao")
+    swap_touched(review, FINAL_RESULTS, export.exported_runs, results)
 
 
 def copy_bodies(export: Export, review: Change) -> None:
     """Swap the stored bodies of each exported run for its final ones, which keep their ids."""
-    bodies = export.exported_runs.matching(export.final_bodies)
+    # The scan leaves a sliver in each of its many partitions; gather them into full ones.
+    bodies = export.final_bodies.hint("rebalance", RUN)
     if export.policy.derives_physics:
         bodies = bodies.withColumns(
             {"energia_total": kinetic_energy(), "momento_angular": angular_momentum()}
         )
-    _swap(review, FINAL_BODIES, export.exported_runs, conform(bodies, FINAL_BODIES, export.now))
+    swap_touched(review, FINAL_BODIES, export.exported_runs, conform(bodies, FINAL_BODIES))
 
 
 def record_history(export: Export, review: Change, order: str = RUN) -> None:
@@ -209,60 +200,68 @@ def record_history(export: Export, review: Change, order: str = RUN) -> None:
     events = export.exported.withColumns(
         {"status_exportacao": F.lit(SUCCESS), "qtd_corpos_exportados": F.col("qtd_corpos_finais")}
     )
-    events = numbered(events, [order], "id_exportacao", last_id(review.store, EXPORT_HISTORY) + 1)
+    first_id = last_id(review.store, EXPORT_HISTORY) + 1
+    events = numbered(events, [order], "id_exportacao", first_id, export.exported_runs.size)
     review.append(EXPORT_HISTORY, conform(events, EXPORT_HISTORY, export.now))
 
 
-def _swap(change: Change, table: Table, runs: Lookup, rows: DataFrame) -> None:
-    """Replace the rows of some runs, rewriting only the files that held any."""
-    merge_touched(change, table, runs, lambda before: runs.others(before).unionByName(rows))
-
-
-def _with_entries(change: Change, entries: DataFrame) -> Change:
-    _swap(change, LEDGER, Lookup(entries.select(RUN), [RUN], stable=True), entries)
-    return change
-
-
 def post_ledger_entries(copies: Change, entries: DataFrame) -> None:
     """Put ledger rows into a change of the review store, for :func:`open_for_export` to deliver."""
     copies.replace(LEDGER_OUTBOX, entries)
     copies.marks |= {_LAST_EXPORT: uuid.uuid4().hex, _LAST_COMMAND: ""}
 
 
-def _write_copies(export: Export, copies: Change) -> bool:
-    """Write the review store's new files, and tell whether that could be done."""
-    steps = (copy_headers, copy_results, copy_bodies, record_history)
+def _gets_through(review: Store, write: Callable[[], object]) -> bool:
+    """Write to the review store, and tell if its file system allowed that. Other errors rise."""
     try:
-        if export.exported_runs.size:
-            side_by_side(copies.store.spark, [partial(step, export, copies) for step in steps])
-        copies.replace(OUTCOME_OUTBOX, export.decision).write()
-    except (Py4JJavaError, PySparkException):
-        _log.exception("Cannot write to %s; the runs are left to the retry", copies.store.root)
+        write()
+    except _SPARK_ERRORS as error:
+        if not is_storage_failure(review.spark, error):
+            raise
+        _log.exception("Cannot write to %s; the runs are left to the retry", review.root)
         return False
     return True
 
 
+def _write_copies(export: Export, copies: Change) -> None:
+    steps = (copy_headers, copy_results, copy_bodies, record_history)
+    if export.exported_runs.size:
+        side_by_side(copies.store.spark, [partial(step, export, copies) for step in steps])
+    copies.replace(OUTCOME_OUTBOX, export.decision).write()
+
+
+def _is_published(copies: Change) -> bool:
+    """Whether a publication took effect although the file system's answer was lost."""
+    with suppress(*_SPARK_ERRORS):
+        newest = open_store(copies.store.spark, copies.store.root)
+        return newest.marks.get(_LAST_EXPORT) == copies.marks[_LAST_EXPORT]
+    return False
+
+
 def write_export(
     export: Export, source: Store, review: Store, marks: Marks | None = None, writer=write_parquet
 ) -> Export:
     """Write a decided export to both stores, with ``marks``, and return it as it turned out.
 
-    If the review store cannot be written it stays as it was. The runs meant for it are then
-    failures in the ledger, where the retry finds them.
+    If the review store's files or its new version cannot be written, it stays as it was. The runs
+    meant for it are then failures in the ledger, where the retry finds them.
     """
-    copies, entries = Change(review, writer=writer), export.ledger_entries
+    copies, ledger = (Change(store, marks, writer, export.now) for store in (review, source))
+    entries = export.ledger_entries
     post_ledger_entries(copies, entries)
     copies.marks |= marks or {}
-    ledger = Change(source, {**(marks or {}), _LAST_EXPORT: copies.marks[_LAST_EXPORT]}, writer)
+    ledger.marks[_LAST_EXPORT] = copies.marks[_LAST_EXPORT]
     written, _ = side_by_side(
         source.spark,
-        [partial(_write_copies, export, copies), lambda: _with_entries(ledger, entries).write()],
+        [
+            partial(_gets_through, review, partial(_write_copies, export, copies)),
+            lambda: swap_touched(ledger, LEDGER, export.noted_runs, entries).write(),
+        ],
     )
-    if not written:
-        export = export.unwritten()
-        _with_entries(Change(source, marks, writer), export.ledger_entries).publish()
+    if not (written and (_gets_through(review, copies.publish) or _is_published(copies))):
+        export, ledger = export.unwritten(), Change(source, marks, writer, export.now)
+        swap_touched(ledger, LEDGER, export.noted_runs, export.ledger_entries).publish()
         return export
-    copies.publish()
     try:
         ledger.publish()
     except PublishConflict:
@@ -274,15 +273,27 @@ def _is_undelivered(source: Store, review: Store) -> bool:
     return review.marks.get(_LAST_EXPORT) not in (None, source.marks.get(_LAST_EXPORT))
 
 
+def _posted_entries(source: Store, review: Store) -> DataFrame:
+    return review.read(LEDGER_OUTBOX).join(source.read(RUNS), RUN, "left_semi")
+
+
+def delivered_ledger(source: Store, review: Store) -> DataFrame:
+    """The ledger as it goes with a review store, even while an export is between the two."""
+    if not _is_undelivered(source, review):
+        return source.read(LEDGER)
+    return replace_by_key(source.read(LEDGER), _posted_entries(source, review), [RUN])
+
+
 def open_for_export(spark: SparkSession, run_store: str, review_store: str) -> tuple[Store, Store]:
     """Open both stores, first delivering the ledger rows of an export that has not done so."""
 
     def deliver() -> tuple[Store, Store]:
         source, review = open_store(spark, run_store), open_store(spark, review_store)
         if _is_undelivered(source, review):
-            entries = review.read(LEDGER_OUTBOX).join(source.read(RUNS), RUN, "left_semi")
-            stamp = {_LAST_EXPORT: review.marks[_LAST_EXPORT]}
-            source = _with_entries(Change(source, stamp), entries).publish()
+            entries = _posted_entries(source, review)
+            ledger = Change(source, {_LAST_EXPORT: review.marks[_LAST_EXPORT]})
+            runs = Lookup(entries.select(RUN), [RUN])
+            source = swap_touched(ledger, LEDGER, runs, entries).publish()
         return source, review
 
     return retry_on_conflict(deliver)
@@ -365,13 +376,18 @@ def close_predecessors(
     marks: Marks | None = None,
 ) -> DataFrame:
     """Register new runs, export the ``previous_run`` of each, and add that export's ``outcome``."""
-    registered = newcomers.select(RUN)
+    newcomers, (closed,) = checkpointed_with_keys(
+        newcomers.withColumnRenamed(RUN, "new_run").withColumn(RUN, F.col("previous_run")),
+        ([RUN], f"{RUN} IS NOT NULL"),
+    )
+    newcomers = newcomers.drop(RUN).withColumnRenamed("new_run", RUN)
+    registered, wanted = newcomers.select(RUN), closed.rows
     if policy.stamps_first_export:
         registered = registered.withColumn("data_primeira_exportacao", instant(now))
-    wanted = newcomers.select(F.col("previous_run").alias(RUN))
     if policy.skips_done:
-        settled = source.read(LEDGER).where(_is_settled()).join(newcomers, RUN, "left_anti")
-        wanted = wanted.join(settled, RUN, "left_anti")
+        settled = closed.near(source.read(LEDGER, within=closed.may_hold)).where(_is_settled())
+        standing = rows_per_key({"closed": wanted, "settled": settled, "new": newcomers}, RUN)
+        wanted = standing.where("closed > 0 AND (settled = 0 OR new > 0)")
     export = plan_export(source, now, policy, wanted, conform(registered, LEDGER, now), late)
     decision = write_export(export, source, review, marks).decision
     outcomes = decision.select(F.col(RUN).alias("previous_run"), "outcome")
@@ -396,11 +412,11 @@ def export_predecessors(
     Returns each new run with its ``previous_run`` and the ``outcome`` for that run.
     """
     source, review = open_for_export(spark, run_store, review_store)
-    runs, is_recent = source.read(RUNS).select(RUN), F.lit(True)
-    if since is not None:
-        is_recent = F.col(RUN) >= since
-        before = runs.where(~is_recent).agg(F.max(RUN)).first()[0]
-        runs = runs if before is None else runs.where(F.col(RUN) >= before)
-    newcomers = previous_runs(runs).where(is_recent).join(source.read(LEDGER), RUN, "left_anti")
-    policy = STRICT if strict else STANDARD
-    return close_predecessors(source, review, checkpointed(newcomers), now, policy)
+    since = LOWEST_KEY if since is None else since
+    older, newer = f"max(if({RUN} < {since}L, {RUN}, NULL))", f"count_if({RUN} >= {since}L)"
+    before, size = measured(source.read(RUNS).select(RUN), older, newer)
+    first = since if before is None else before
+    runs = source.read(RUNS, within=key_range(RUN, first)).where(F.col(RUN) >= first)
+    recent = previous_runs(runs, size + 1).where(F.col(RUN) >= since)
+    newcomers = recent.join(source.read(LEDGER, within=key_range(RUN, since)), RUN, "left_anti")
+    return close_predecessors(source, review, newcomers, now, STRICT if strict else STANDARD)

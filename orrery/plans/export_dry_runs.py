@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from orrery.functions.clock import DEFAULT_NOW
 from orrery.model import (
+    BODIES,
     EXPORT_HISTORY,
     FINAL_BODIES,
     FINAL_RESULTS,
@@ -19,20 +20,22 @@ from orrery.model import (
     REQUESTS,
     REVIEWED_RUNS,
     RUN,
-    RUN_STORE,
+    RUN_SUMMARY,
     RUNS,
+    SNAPSHOTS,
     SUCCESS,
     Table,
 )
 from orrery.operators.changes import union_all
 from orrery.operators.groups import rows_per_key
 from orrery.operators.lookup import Lookup
-from orrery.operators.states import final_snapshots
+from orrery.operators.states import count_endings, final_snapshots
 from orrery.plans import export
 from orrery.plans.export_rules import STANDARD, WRITE_FAILED, decide, reply
 from orrery.sources.folders import create_text, scratch_folder
-from orrery.sources.store import Change, Store, open_store, scratch_stores, write_parquet
-from orrery.sources.tables import Source, read_tables
+from orrery.sources.layout import Layout, Spans, write_parquet
+from orrery.sources.store import Change, Store, open_store, scratch_stores
+from orrery.sources.tables import Source, has_summary, read_tables
 
 EXPORT_REQUEST = "EXPORTAR"
 
@@ -50,12 +53,15 @@ _STRICT_STANDING = [*_STANDING, "data_primeira_exportacao"]
 
 def export_decision(spark: SparkSession, source: Source) -> DataFrame:
     """Answer the export requests: what an export would do with each run, and the reply text."""
-    tables = read_tables(spark, source, REQUESTS, *RUN_STORE, archived=True)
-    requests, runs, snapshots, bodies, ledger = tables
+    counted = [RUN_SUMMARY] if has_summary(spark, source) else [SNAPSHOTS, BODIES]
+    tables = read_tables(spark, source, REQUESTS, RUNS, LEDGER, *counted, archived=True)
+    requests, runs, ledger, *endings = tables
     asked = requests.where(F.col("operacao") == EXPORT_REQUEST)
     wanted = Lookup(asked.select(RUN).distinct(), [RUN])
-    final = final_snapshots(snapshots, wanted)
-    return decide(runs, final.rows, final.fetch(bodies), ledger, STANDARD, wanted).select(
+    if BODIES in counted:
+        snapshots, bodies = endings
+        endings = count_endings(final_snapshots(snapshots, wanted), bodies)
+    return decide(runs, endings, ledger, STANDARD, wanted).select(
         RUN, "outcome", "ultima_iteracao", "qtd_corpos_finais", reply().alias("resultado")
     )
 
@@ -150,25 +156,25 @@ class DrillStop(RuntimeError):
     """The deliberate stop of a recovery drill."""
 
 
-def stopping_after(tables: int) -> Callable[[Table, DataFrame, str], None]:
+def stopping_after(tables: int) -> Callable[..., Spans]:
     """A table writer that writes so many tables and then fails."""
     started = itertools.count()
 
-    def write(table: Table, rows: DataFrame, path: str) -> None:
+    def write(table: Table, rows: DataFrame, path: str, layout: Layout) -> Spans:
         if next(started) >= tables:
             raise DrillStop(f"stopped before writing {table.name}")
-        write_parquet(table, rows, path)
+        return write_parquet(table, rows, path, layout)
 
     return write
 
 
-def unable_to_write(spark: SparkSession, broken: Table) -> Callable[[Table, DataFrame, str], None]:
+def unable_to_write(spark: SparkSession, broken: Table) -> Callable[..., Spans]:
     """A table writer whose writes of one table the file system refuses: they go below a file."""
     obstacle = f"{scratch_folder(spark)}/obstacle"
     create_text(spark, obstacle, "")
 
-    def write(table: Table, rows: DataFrame, path: str) -> None:
-        write_parquet(table, rows, f"{obstacle}/{table.name}" if table == broken else path)
+    def write(table: Table, rows: DataFrame, path: str, layout: Layout) -> Spans:
+        return write_parquet(table, rows, f"{obstacle}/rows" if table == broken else path, layout)
 
     return write
 

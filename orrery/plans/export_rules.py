@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 from enum import Enum, auto
@@ -13,16 +13,8 @@ from pyspark.sql import functions as F
 from orrery.functions.clock import instant, parse_run_date
 from orrery.functions.rules import all_matches, broken_checks, first_match
 from orrery.functions.text import message
-from orrery.model import (
-    FAILURE,
-    FINAL_BODIES,
-    ITERATION,
-    MIN_FINAL_BODIES,
-    PENDING,
-    REVIEWED_RUNS,
-    RUN,
-    SUCCESS,
-)
+from orrery.model import FAILURE, MIN_FINAL_BODIES, PENDING, REVIEWED_RUNS, RUN, SUCCESS
+from orrery.operators.groups import merged_by_key
 from orrery.operators.lookup import Lookup
 
 NOT_FOUND = "NOT_FOUND"
@@ -123,38 +115,44 @@ STRICT = ExportPolicy(
 
 def decide(
     runs: DataFrame,
-    final_snapshots: DataFrame,
-    final_bodies: DataFrame,
+    endings: Sequence[DataFrame],
     ledger: DataFrame,
     policy: ExportPolicy,
     wanted: Lookup | None = None,
+    registered: DataFrame | None = None,
 ) -> DataFrame:
     """Give each wanted run, by default every run, its ``outcome``.
 
-    The run is shaped as the review store would hold it and tried against that store's rules
-    before anything is written, so a bad run fails alone. The result also has ``ultima_iteracao``,
-    ``qtd_corpos_finais``, ``broken_rules`` and the run's present ``ledger`` row.
+    ``endings`` together have the columns of the run summary. The run is shaped as the review store
+    would hold it and tried against that store's rules before anything is written, so a bad run
+    fails alone. The result also has ``ultima_iteracao``, ``qtd_corpos_finais``, ``broken_rules``
+    and the run's present ``ledger`` row. That is its row in ``registered`` if it has one; such a
+    run is always in the result, but has an outcome only if it is wanted.
     """
-    body_checks = broken_checks(FINAL_BODIES)
-    bodies = final_bodies.groupBy(RUN).agg(
-        F.count("*").alias("qtd_corpos_finais"),
-        *(F.bool_or(condition).alias(name) for name, condition in body_checks),
-    )
-    endings = (
-        final_snapshots.withColumnRenamed(ITERATION, "ultima_iteracao")
-        .join(bodies, RUN, "left")
-        .fillna({"qtd_corpos_finais": 0})
-    )
-    candidates = runs.withColumns(
-        {"data_simulacao": parse_run_date(F.col("data_simulacao")), "found": F.lit(True)}
-    ).join(endings, RUN, "left")
+    facts = [
+        runs.withColumns(
+            {"data_simulacao": parse_run_date(F.col("data_simulacao")), "found": F.lit(True)}
+        ),
+        ledger.selectExpr(RUN, "struct(*) AS ledger"),
+        *endings,
+    ]
+    is_asked = F.col("found" if wanted is None else "wanted")
     if wanted is not None:
-        candidates = wanted.rows.join(candidates, RUN, "left")
+        facts = [wanted.rows.selectExpr(RUN, "true AS wanted"), *map(wanted.near, facts)]
+    registered = ledger.limit(0) if registered is None else registered
+    facts.append(registered.selectExpr(RUN, "struct(*) AS registration"))
+    candidates = merged_by_key(facts, RUN).withColumns(
+        {
+            "ledger": F.coalesce("registration", "ledger"),
+            "qtd_corpos_finais": F.expr("nvl2(ultima_iteracao, nvl(qtd_corpos_finais, 0), NULL)"),
+        }
+    )
     broken_rules = all_matches(
         [
             ("chk_data_simulacao", F.col("data_simulacao").isNull()),
             *broken_checks(REVIEWED_RUNS),
-            *((name, F.col(name)) for name, _ in body_checks),
+            ("chk_massa_final", F.expr("invalid_masses > 0")),
+            ("chk_densidade_final", F.expr("invalid_densities > 0")),
         ]
     )
     outcome = first_match(
@@ -167,10 +165,9 @@ def decide(
         ]
     ).otherwise(EXPORTED)
     return (
-        candidates.join(ledger.select(RUN, F.struct("*").alias("ledger")), RUN, "left")
+        candidates.where(is_asked | F.col("registration").isNotNull())
         .withColumn("broken_rules", broken_rules)
-        .withColumn("outcome", outcome)
-        .drop("found", *FINAL_BODIES.checks)
+        .withColumn("outcome", F.when(is_asked, outcome))
     )
 
 
@@ -180,6 +177,15 @@ def reply() -> Column:
     return F.printf(template, F.col(RUN), F.col("qtd_corpos_finais"))
 
 
+def is_noted(policy: ExportPolicy) -> str:
+    """The SQL condition under which the outcome of a run is written to the ledger."""
+    cases = (
+        f"outcome <=> '{name}'" + ("" if effect.creates_row else " AND ledger IS NOT NULL")
+        for name, effect in policy.effects.items()
+    )
+    return f"({' OR '.join(cases)})"
+
+
 def ledger_entries(decision: DataFrame, now: datetime, policy: ExportPolicy) -> DataFrame:
     """The ledger rows that a decision creates or changes, as they stand afterwards."""
     outcome, before = F.col("outcome"), F.col("ledger")
@@ -200,10 +206,8 @@ def ledger_entries(decision: DataFrame, now: datetime, policy: ExportPolicy) ->
     attempts = F.when(before.isNull(), 0).otherwise(before["num_tentativas"])
     one_more = F.try_add(attempts, effect_has(lambda effect: effect.is_attempt).cast("int"))
     first_export = F.when((outcome == EXPORTED) & policy.stamps_first_export, instant(now))
-    written = decision.where(outcome.isin(list(policy.effects))).where(
-        before.isNotNull() | effect_has(lambda effect: effect.creates_row)
-    )
-    return written.select(
+    only_registered = decision.where(f"registration IS NOT NULL AND NOT {is_noted(policy)}")
+    noted = decision.where(is_noted(policy)).select(
         RUN,
         F.when(~untried, instant(now)).alias("data_ultima_tentativa"),
         by_outcome(lambda effect: effect.status).alias("status_exportacao"),
@@ -217,3 +221,4 @@ def ledger_entries(decision: DataFrame, now: datetime, policy: ExportPolicy) ->
             "data_primeira_exportacao"
         ),
     )
+    return noted.unionByName(only_registered.select("registration.*"))

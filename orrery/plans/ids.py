@@ -2,9 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import functions as F
-
 from orrery.model import BODIES, EXPORT_HISTORY, PURGE_LOG, RATINGS, RUNS, Table
+from orrery.sources.metrics import measured
 from orrery.sources.store import Change, Store
 
 _NUMBERED = (RUNS, BODIES, EXPORT_HISTORY, RATINGS, PURGE_LOG)
@@ -21,8 +20,9 @@ def last_id(store: Store, table: Table) -> int:
     # Every load renews the mark of the bodies, so that none has to scan the fact table again.
     if table == BODIES and remembered is not None:
         return remembered
-    highest = F.greatest(F.max(*table.key), F.lit(remembered))
-    return store.read(table, archived=True).agg(highest).first()[0] or 0
+    (key,) = table.key
+    (highest,) = measured(store.read(table, archived=True).select(key), f"max({key})")
+    return max((known for known in (highest, remembered) if known is not None), default=0)
 
 
 def retire_ids(change: Change, table: Table) -> None:

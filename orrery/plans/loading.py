@@ -20,22 +20,34 @@ from orrery.model import (
     Table,
     optional,
 )
-from orrery.operators.constraints import conform
+from orrery.operators.constraints import conform_leniently
 from orrery.operators.groups import first_of_each
 from orrery.operators.lookup import Lookup
 from orrery.operators.ordering import numbered
+from orrery.operators.summary import recount_runs
 from orrery.plans.ids import id_mark, last_id
 from orrery.plans.receipts import REASON, receipts_since
 from orrery.session import side_by_side
-from orrery.sources.store import Change, Marks, Store, open_store, plain_location, scratch_store
-from orrery.sources.tables import read_delivery, read_table
+from orrery.sources.store import (
+    Change,
+    Marks,
+    Store,
+    layout_of,
+    open_store,
+    plain_location,
+    scratch_store,
+)
+from orrery.sources.tables import read_delivery
+from orrery.sources.text_files import BROKEN_RECORD, read_text_delivery
 
 NEW_RUN = "SIMULACAO"
 NEW_SNAPSHOT = "RESULTADO"
 NEW_BODY = "CORPO"
 TARGETS = {NEW_RUN: RUNS, NEW_SNAPSHOT: SNAPSHOTS, NEW_BODY: BODIES}
 
-LOAD_QUARANTINE = Table("load_quarantine", (*CALLS.fields, REASON), key=CALLS.key)
+# A call that came in other types than the declared ones is also kept as it was sent, as JSON.
+_AS_SENT = optional(*(Field(name, "string") for name in ("bad_column", "raw_value", "raw_call")))
+LOAD_QUARANTINE = Table("load_quarantine", (*CALLS.fields, REASON, *_AS_SENT), key=CALLS.key)
 LOAD_RECEIPTS = Table(
     "load_receipts",
     (
@@ -54,6 +66,8 @@ CREATIONS = Table(
     key=[RUN],
 )
 
+_UNNUMBERED = "without a number"
+
 
 class CallsRefused(ValueError):
     """A delivery that had to be flawless holds calls that break a constraint."""
@@ -63,6 +77,21 @@ def of_kind(*kinds: str) -> Column:
     return F.col("tipo").isin(*kinds)
 
 
+def _typed_calls(calls: DataFrame) -> DataFrame:
+    """Calls in the declared types, with ``_AS_SENT``. Unused arguments are never faulty."""
+    needed = {
+        "id_carga": F.lit(True),
+        **dict.fromkeys(RUNS.columns, of_kind(NEW_RUN)),
+        **dict.fromkeys(BODIES.columns, of_kind(NEW_BODY)),
+        **dict.fromkeys(SNAPSHOT, of_kind(NEW_SNAPSHOT, NEW_BODY)),
+    }
+    is_raw = any(CALLS.types.get(name, kind) != kind for name, kind in calls.dtypes)
+    as_sent = F.when(F.col("id_carga").isNull() | is_raw, F.to_json(F.struct("*")))
+    broken = F.col(BROKEN_RECORD) if BROKEN_RECORD in calls.columns else F.lit(None)
+    typed = conform_leniently(calls, CALLS, needed, as_sent.alias("raw_call"), broken.alias("line"))
+    return typed.withColumn("raw_value", F.coalesce("raw_value", "line")).drop("line")
+
+
 def _value_faults(table: Table) -> list[tuple[str, Column]]:
     """Faults of a call's own values, for a table whose key the store assigns."""
     given = [column for column in table.fields if column.name not in table.key]
@@ -84,30 +113,28 @@ def _run_exists() -> Column:
     return F.coalesce("run_stored", F.col("created_by") < F.col("id_carga"), F.lit(False))
 
 
-def _named_snapshots(
-    calls: DataFrame, runs: DataFrame, snapshots: DataFrame, created: DataFrame
-) -> Lookup:
+def _named_snapshots(calls: DataFrame, store: Store, created: DataFrame) -> Lookup:
     """What there is to know about each snapshot that the calls name.
 
     ``opened_by`` is the call that creates it. Comparing call numbers with it gives the effect of
     applying the calls one after another.
     """
     opening = F.when(of_kind(NEW_SNAPSHOT), F.col("id_carga")).alias("id_carga")
-    known = runs.select(RUN, F.lit(True).alias("run_stored")).unionByName(
+    known = store.read(RUNS).select(RUN, F.lit(True).alias("run_stored"))
+    known = known.unionByName(
         created.select(RUN, F.col("id_carga").alias("created_by")), allowMissingColumns=True
     )
     first_call = F.min(F.when(_run_exists(), F.col("id_carga"))).alias("first_call")
     attempts = calls.select(*SNAPSHOT, opening).distinct().join(known, RUN, "left")
     named = Lookup(attempts.groupBy(*SNAPSHOT, *known.columns[1:]).agg(first_call), SNAPSHOT)
+    snapshots = store.read(SNAPSHOTS, archived=True, within=named.may_hold)
     stored = named.matching(snapshots).distinct().withColumn("stored", F.lit(True))
     opened_by = F.when(F.col("stored").isNull(), F.col("first_call"))
     facts = named.rows.join(stored, SNAPSHOT, "left")
     return Lookup(facts.withColumn("opened_by", opened_by).drop("first_call"), SNAPSHOT)
 
 
-def judge_calls(
-    calls: DataFrame, runs: DataFrame, snapshots: DataFrame, created: DataFrame | None = None
-) -> DataFrame:
+def _judged(calls: DataFrame, store: Store, created: DataFrame | None) -> DataFrame:
     """Each call once, with ``reason``: the first constraint it breaks, or null if it is accepted.
 
     A call can refer to a run of the same delivery only if that is among ``created``.
@@ -122,13 +149,15 @@ def judge_calls(
     ]
     body_faults = [*_value_faults(BODIES), (rules.NO_PARENT, ~snapshot_exists)]
     reason = (
-        F.when(of_kind(NEW_BODY), rules.first_match(body_faults))
+        F.when(F.col("raw_value").isNotNull(), rules.MALFORMED)
+        .when(call.isNull(), rules.NULL_VALUE)
+        .when(of_kind(NEW_BODY), rules.first_match(body_faults))
         .when(of_kind(NEW_SNAPSHOT), rules.first_match(snapshot_faults))
         .when(of_kind(NEW_RUN), rules.first_match(_value_faults(RUNS)))
         .otherwise(rules.UNKNOWN_TYPE)
     )
-    once = first_of_each(calls, CALLS.key, "id_carga")
-    informed = _named_snapshots(calls, runs, snapshots, created).left_join(once)
+    once = first_of_each(calls, ["id_carga", F.when(call.isNull(), F.col("raw_call"))], "id_carga")
+    informed = _named_snapshots(calls, store, created).left_join(once)
     return informed.select(*calls.columns, reason.alias("reason"))
 
 
@@ -166,36 +195,57 @@ def load_calls(
 ) -> DataFrame:
     """Apply calls in the order of their numbers, all in one version of the store.
 
-    Columns that none of the calls needs may be left out. Returns the calls that were new, each
+    Columns that none of the calls needs may be left out, and any may come as text: a value that
+    is no number of its column's type fails only its own call. Returns the calls that were new, each
     with its ``reason`` if it was rejected, and with the ``num_simulacao`` or ``id_corpo`` that it
     was given. With ``flawless``, one rejected call raises :class:`CallsRefused` and nothing is
     stored. In a ``session``, a call may refer to a run that an earlier one of these calls creates,
     and such runs are noted in ``CREATIONS``.
     """
-    store, calls = open_store(calls.sparkSession, run_store), conform(calls, CALLS)
+    store, calls = open_store(calls.sparkSession, run_store), _typed_calls(calls)
     fresh = calls.join(receipts_since(store, LOAD_RECEIPTS, calls), "id_carga", "left_anti")
     created = _created_runs(fresh, store) if session else None
-    judged = judge_calls(fresh, store.read(RUNS), store.read(SNAPSHOTS, archived=True), created)
-    judged = judged.withColumn("accepted_as", F.when(F.col("reason").isNull(), F.col("tipo")))
+    kind = F.expr(f"if(id_carga IS NULL, '{_UNNUMBERED}', if(reason IS NULL, tipo, NULL))")
+    judged = _judged(fresh, store, created).withColumn("accepted_as", kind)
     judged, sizes, marks = _with_new_ids(judged, store)
-    if flawless and None in sizes:
-        raise CallsRefused(f"{sizes[None]} calls break a constraint")
+    if flawless and (refused := sum(sizes[kind] for kind in sizes.keys() - TARGETS)):
+        raise CallsRefused(f"{refused} calls break a constraint")
     if sizes:
         change = Change(store, marks)
         for kind in sizes:
+            table = TARGETS.get(kind, LOAD_QUARANTINE)
             rows = judged.where(F.col("accepted_as").eqNullSafe(kind))
-            change.append(TARGETS.get(kind, LOAD_QUARANTINE), rows)
+            if kind == _UNNUMBERED:
+                # Such a call can have no receipt, so a rerun knows it by its text.
+                known = store.read(table).where("id_carga IS NULL")
+                rows = rows.join(known, "raw_call", "left_anti")
+            change.append(table, layout_of(store.marks, table).gathered(rows))
         if session and NEW_RUN in sizes:
             change.append(CREATIONS, created)
-        change.append(LOAD_RECEIPTS, judged).publish()
+        change.append(LOAD_RECEIPTS, judged.where("id_carga IS NOT NULL"))
+        recount_runs(change, judged.where("reason IS NULL")).publish()
     return judged.drop("accepted_as")
 
 
 def load_delivery(
     spark: SparkSession, delivery: str, run_store: str, flawless: bool = False
 ) -> DataFrame:
-    """Load a folder of insert calls into the run store and return the calls it quarantined."""
-    loaded = load_calls(read_delivery(spark, delivery, CALLS), run_store, flawless)
+    """Load a folder of insert calls into the run store and return the calls it quarantined.
+
+    If any file lacks a column or has it in another type, :class:`SchemaMismatch` names all such
+    files. Nothing is then stored or marked as done, so the corrected folder loads in full.
+    """
+    return _quarantined(load_calls(read_delivery(spark, delivery, CALLS), run_store, flawless))
+
+
+def load_text_delivery(
+    spark: SparkSession, delivery: str, run_store: str, flawless: bool = False
+) -> DataFrame:
+    """Load a folder of CSV calls, and return those it quarantined with the text that was sent."""
+    return _quarantined(load_calls(read_text_delivery(spark, delivery, CALLS), run_store, flawless))
+
+
+def _quarantined(loaded: DataFrame) -> DataFrame:
     return loaded.where(F.col("reason").isNotNull()).select(LOAD_QUARANTINE.columns)
 
 
@@ -206,8 +256,8 @@ def accepted(kind: str) -> Column:
 
 def _dry_run(spark: SparkSession, folder: str, *kinds: str) -> tuple[DataFrame, Store]:
     root = scratch_store(spark, folder, {RUNS, *(TARGETS[kind] for kind in kinds)})
-    loaded = load_calls(read_table(spark, folder, CALLS).where(of_kind(*kinds)), root)
-    return loaded, open_store(spark, root)
+    calls = read_delivery(spark, plain_location(folder, CALLS), CALLS)
+    return load_calls(calls.where(of_kind(*kinds)), root), open_store(spark, root)
 
 
 def load_feed(spark: SparkSession, folder: str) -> DataFrame:

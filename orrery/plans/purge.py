@@ -47,7 +47,8 @@ PROTECTED_PURGE_LOG = Table(
     key=["id_log"],
 )
 
-_REMOVED = {
+# The tables that a purge removes rows from, by the name under which it counts them.
+REMOVED = {
     "simulacoes_removidas": REVIEWED_RUNS,
     "resultados_removidos": FINAL_RESULTS,
     "corpos_removidos": FINAL_BODIES,
@@ -75,12 +76,12 @@ def _remove(change: Change, condition: Column) -> DataFrame:
         change.replace(table, clustered(kept, table, files, sized_on=rows))
 
     def count() -> DataFrame:
-        per_run = rows_per_key({name: store.read(table) for name, table in _REMOVED.items()}, RUN)
-        totals = expired.matching(per_run).agg(*(F.sum(name).alias(name) for name in _REMOVED))
+        per_run = rows_per_key({name: store.read(table) for name, table in REMOVED.items()}, RUN)
+        totals = expired.matching(per_run).agg(*(F.sum(name).alias(name) for name in REMOVED))
         return checkpointed(totals.fillna(0))
 
     steps = (rewrite, partial(retire_ids, change)) if expired.size else ()
-    changes = [partial(step, table) for step in steps for table in _REMOVED.values()]
+    changes = [partial(step, table) for step in steps for table in REMOVED.values()]
     removed, *_ = side_by_side(store.spark, [count, *changes])
     change.write()
     return removed
@@ -102,7 +103,7 @@ def purge(
     """
     started = time.monotonic()
     store = open_store(spark, review_store)
-    change = Change(store, marks)
+    change = Change(store, marks, now=now)
     removed = _remove(change, is_expired(now, days, protect))
     log = PROTECTED_PURGE_LOG if protect else PURGE_LOG
     note = F.when(F.col("simulacoes_removidas") == 0, _NOTHING_EXPIRED)
@@ -110,7 +111,7 @@ def purge(
         {
             "data_limite": retention_cutoff(now, days),
             "id_log": F.lit(last_id(store, log) + 1).cast("bigint"),
-            "observacoes": note.otherwise(F.format_string(_PURGED, *_REMOVED)),
+            "observacoes": note.otherwise(F.format_string(_PURGED, *REMOVED)),
             "dias_retencao": F.lit(days),
             "tempo_execucao": F.lit(int(time.monotonic() - started)),
         }
@@ -141,7 +142,7 @@ def purge_expired(
     summary, store = _dry_run(spark, folder, now, days)
     runs_left = store.read(REVIEWED_RUNS).select(F.count("*")).scalar()
     return summary.select(
-        *_REMOVED, "data_limite", runs_left.alias("runs_left"), "id_log", "observacoes"
+        *REMOVED, "data_limite", runs_left.alias("runs_left"), "id_log", "observacoes"
     )
 
 
@@ -151,4 +152,4 @@ def purge_expired_protected(
     """Dry run of the protective purge: the rows that each run number has left in each table."""
     _, store = _dry_run(spark, folder, now, days, protect=True)
     labels = ("headers", "results", "bodies", "ratings", "history_rows")
-    return rows_per_key(dict(zip(labels, map(store.read, _REMOVED.values()))), RUN)
+    return rows_per_key(dict(zip(labels, map(store.read, REMOVED.values()))), RUN)

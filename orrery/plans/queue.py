@@ -26,6 +26,7 @@ from orrery.operators.changes import rekey, union_all
 from orrery.operators.graphs import connected_components
 from orrery.operators.groups import first_of_each
 from orrery.operators.lookup import Lookup
+from orrery.operators.summary import recount_runs
 from orrery.plans import export
 from orrery.plans.cascades import DELETE_REQUEST, NEW_NUMBER, RENUMBER_REQUEST, edit_family
 from orrery.plans.export_dry_runs import EXPORT_REQUEST
@@ -170,7 +171,7 @@ def _export(asked: DataFrame, source: Store, copies: Change, now: datetime) -> D
     }
 
     def take(step, runs: DataFrame) -> None:
-        renumbered = checkpointed(runs.withColumn(RUN, F.col("number")))
+        renumbered = runs.withColumn(RUN, F.col("number"))
         step(export.Export(renumbered, bodies, now, planned.policy), copies)
 
     side_by_side(source.spark, [partial(take, *step) for step in steps.items()])
@@ -217,7 +218,8 @@ def _finish(spark: SparkSession, stores: tuple[str, str], now: datetime) -> tupl
         kept = fates.left_join(rows).where("moved IS NULL OR number IS NOT NULL")
         return kept.withColumn(RUN, F.coalesce("number", RUN))
 
-    edit_family(Change(source, {_LAST_QUEUE: queue}), RUNS, fates, move).publish()
+    change = edit_family(Change(source, {_LAST_QUEUE: queue}, now=now), RUNS, fates, move)
+    recount_runs(change, fates.rows.select(RUN).union(fates.rows.select("number"))).publish()
     return export.open_for_export(spark, *stores)
 
 
@@ -235,7 +237,7 @@ def work_off(
     futile = fresh.where(_asks(RENUMBER_REQUEST)).join(moved, "id_pedido", "left_anti")
     reading = fresh.where(_asks(EXPORT_REQUEST, LOOKUP_REQUEST)).unionByName(futile)
     located = checkpointed(_with_origins(reading, moved, source.read(RUNS)))
-    copies = Change(review, {_LAST_QUEUE: uuid.uuid4().hex})
+    copies = Change(review, {_LAST_QUEUE: uuid.uuid4().hex}, now=now)
     exports = _export(located.where(_asks(EXPORT_REQUEST)), source, copies, now)
     found = located.where(_asks(LOOKUP_REQUEST)).withColumn("outcome", F.lit(FOUND))
     refused = located.where(_asks(RENUMBER_REQUEST)).withColumn("outcome", F.lit(REJECTED))

@@ -106,7 +106,7 @@ def apply_ratings(
         }
     )
 
-    change = Change(store, marks)
+    change = Change(store, marks, now=now)
     rated = Lookup(judged.where(accepted).select(RUN).distinct(), [RUN])
     rewrite_touched(change, REVIEWED_RUNS, rated, lambda runs: _restated(runs, judged, receipts))
     change.append(RATINGS, conform(judged.where(accepted), RATINGS, now))

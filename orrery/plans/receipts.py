@@ -11,18 +11,19 @@ from pyspark.sql import functions as F
 
 from orrery.model import Field, Table
 from orrery.operators.groups import first_of_each
-from orrery.sources.store import Store
+from orrery.sources.metrics import measured
+from orrery.sources.store import Store, key_range
 
 REASON = Field("reason", "string", required=False)
 
 
 def receipts_since(store: Store, receipts: Table, calls: DataFrame) -> DataFrame:
     """The stored receipts from the lowest of these calls on. Older files are skipped unread."""
-    stored = store.read(receipts)
     if not store.holds(receipts):
-        return stored
+        return store.read(receipts)
     (key,) = receipts.key
-    return stored.where(F.col(key) >= calls.agg(F.min(key)).first()[0])
+    lowest = measured(calls.select(key), f"min({key})")[0] or 0
+    return store.read(receipts, within=key_range(key, lowest)).where(F.col(key) >= lowest)
 
 
 def unseen(calls: DataFrame, receipts: DataFrame, key: str) -> DataFrame:

@@ -21,12 +21,14 @@ from orrery.model import (
     REVIEW_STORE,
     RUN,
     RUN_STORE,
+    SUMMARISED,
     Table,
 )
 from orrery.operators.changes import union_all, update_where
 from orrery.operators.constraints import orphans, violations
 from orrery.operators.files import rewrite_touched
 from orrery.operators.lookup import Lookup
+from orrery.operators.summary import recount_runs
 from orrery.plans.cascades import delete_cascading
 from orrery.plans.export import open_for_export, plan_export, retry_failed, write_export
 from orrery.plans.export_dry_runs import EXPORT_REQUEST, with_standing
@@ -72,6 +74,8 @@ def update_rows(
     change = Change(store)
     edit = partial(update_where, condition=condition, assignments=assignments)
     rewrite_touched(change, table, touched, edit)
+    if table in SUMMARISED:
+        recount_runs(change, touched.rows)
     return change.publish() if touched.size else store
 
 
@@ -117,7 +121,7 @@ def reset_and_retry(
     def reset(ledger: DataFrame) -> DataFrame:
         return update_where(named.flag(ledger, "named"), F.col("named"), failure)
 
-    change = Change(source)
+    change = Change(source, now=now)
     rewrite_touched(change, LEDGER, named, reset)
     change.publish()
     outcomes = retry_failed(spark, run_store, review_store, now).select(RUN, "outcome")
@@ -155,6 +159,8 @@ def _repaired(store: Store, tables: tuple[Table, ...]) -> DataFrame:
     change, removed = Change(store), {}
     for table in tables:
         removed[table] = _quarantine(change, table, removed.get(table.parent))
+    if counted := [rows.select(RUN) for table, rows in removed.items() if table in SUMMARISED]:
+        recount_runs(change, union_all(counted))
     repaired = change.publish()
     return union_all(
         repaired.read(REPAIR_QUARANTINES[table]).selectExpr(

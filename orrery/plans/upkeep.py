@@ -34,14 +34,8 @@ from orrery.operators.groups import rows_per_key
 from orrery.operators.lookup import Lookup
 from orrery.session import side_by_side
 from orrery.sources.folders import scratch_folder
-from orrery.sources.store import (
-    Change,
-    Store,
-    open_store,
-    plain_location,
-    read_paths,
-    scratch_store,
-)
+from orrery.sources.layout import read_paths
+from orrery.sources.store import Change, Store, open_store, plain_location, scratch_store
 from orrery.sources.tables import read_delivery
 
 # A value this large was clamped to the range of a 32-bit float when it was first stored.
@@ -60,20 +54,20 @@ def compact_table(
     if small_only:
         # One row per file, as in the listing that Spark itself holds to plan a scan.
         sizes = files.data_files(spark, paths).collect()
-        kept = [files.plain_path(path) for path, size in sizes if size >= files.SMALL_FILE_BYTES]
-        paths = [files.plain_path(path) for path, size in sizes if size < files.SMALL_FILE_BYTES]
+        kept = [path for path, size in sizes if size >= files.SMALL_FILE_BYTES]
+        paths = [path for path, size in sizes if size < files.SMALL_FILE_BYTES]
     if not paths:
         return store
     count = files.file_count(spark, paths, file_bytes)
     rows = files.clustered(read_paths(spark, table, paths), table, count)
-    return Change(store).keep_only(table, kept).append(table, rows).publish()
+    change = Change(store, summary_is_current=True)
+    return change.keep_only(table, kept).append(table, rows).publish()
 
 
 def superseded_files(spark: SparkSession, store: str) -> DataFrame:
     """The data files in a store's folder that its newest version does not use, with their size.
 
-    No job deletes files, so readers of earlier versions are never disturbed. Remove these with
-    the tools of the file system once those readers are done and while no job is writing.
+    Earlier readers and running jobs may still need them; ``plans.reclaim`` tells which are safe.
     """
     newest = open_store(spark, store)
     reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
@@ -103,7 +97,7 @@ def archive_settled(
         & (F.col("data_ultima_tentativa") < retention_cutoff(now, days))
     )
     settled = Lookup(done.join(store.read(RUNS), RUN, "left_semi").select(RUN), [RUN])
-    change = Change(store)
+    change = Change(store, now=now, summary_is_current=True)
     moves = [partial(_move, change, settled, *pair, archive) for pair in ARCHIVE_OF.items()]
     moved = dict(zip(("snapshots", "bodies"), side_by_side(spark, moves)))
     newly = settled.rows.join(store.read(ARCHIVED_RUNS), RUN, "left_anti")
@@ -117,7 +111,7 @@ def restore_archived(spark: SparkSession, run_store: str, runs: DataFrame) -> Da
     store = open_store(spark, run_store)
     wanted = Lookup(store.read(ARCHIVED_RUNS).join(runs, RUN, "left_semi").select(RUN), [RUN])
     if wanted.size:
-        change = Change(store)
+        change = Change(store, summary_is_current=True)
         for live, archived in ARCHIVE_OF.items():
             _move(change, wanted, archived, live, None)
         change.replace(ARCHIVED_RUNS, wanted.others(store.read(ARCHIVED_RUNS))).publish()

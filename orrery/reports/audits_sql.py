@@ -85,3 +85,21 @@ SELECT num_simulacao, count(size) AS snapshots, max(gap) AS largest_gap,
        coalesce(bool_or(num_iteracao >= num_interacoes), false) AS reached_plan
 FROM simulacao LEFT JOIN steps USING (num_simulacao) GROUP BY num_simulacao
 """
+
+
+def _profile(table: str, name: str, kind: str) -> str:
+    text = name if kind == "string" else "NULL::VARCHAR"
+    number = name if kind in ("int", "bigint", "double") else "NULL"
+    return f"""
+    SELECT '{table}' AS table_name, '{name}' AS column_name, count(*) AS row_count,
+           count(*) - count({name}) AS nulls, count(DISTINCT {name}) AS distinct_values,
+           sum(length({text}))::BIGINT AS characters,
+           min({number})::DOUBLE AS lowest, max({number})::DOUBLE AS highest
+    FROM {table}"""
+
+
+COLUMN_PROFILE = " UNION ALL ".join(
+    _profile(table.name, *column)
+    for table in (*RUN_STORE, *REVIEW_STORE)
+    for column in table.types.items()
+)

@@ -48,10 +48,10 @@ def waiting_runs(runs: DataFrame, ledger: DataFrame) -> DataFrame:
     )
 
 
-def previous_runs(runs: DataFrame) -> DataFrame:
-    """Each run number with the greatest number below it, as ``previous_run``."""
+def previous_runs(runs: DataFrame, size: int | None = None) -> DataFrame:
+    """Each run number with the greatest below it, as ``previous_run``. Give any known ``size``."""
     numbers = runs.select(RUN, F.col(RUN).alias("run"))
-    linked = with_preceding(numbers, [], RUN, lasts=["run"])
+    linked = with_preceding(numbers, [], RUN, lasts=["run"], size=size)
     return linked.select(RUN, F.col("preceding_run").alias("previous_run"))
 
 

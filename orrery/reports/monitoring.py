@@ -33,7 +33,8 @@ from orrery.operators.files import SMALL_FILE_BYTES, data_files
 from orrery.operators.groups import rows_per_key
 from orrery.operators.states import final_counts
 from orrery.reports.retention import is_expired
-from orrery.sources.store import read_paths, table_locations
+from orrery.sources.layout import read_paths
+from orrery.sources.store import table_locations
 from orrery.sources.tables import Source, read_table, read_tables
 
 # The labels that each metric sheet shows, with the figure behind each.

@@ -5,6 +5,8 @@ Where a report takes ``run``, it narrows every table to that run at the scan.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,15 +19,18 @@ from orrery.model import (
     REVIEW_DATA,
     RUN,
     RUN_STORE,
+    RUN_SUMMARY,
     RUNS,
     SNAPSHOT,
     SNAPSHOTS,
 )
 from orrery.operators.groups import rows_per_key
 from orrery.operators.lookup import Lookup
+from orrery.operators.names import NameDictionary
 from orrery.operators.states import BODY, final_counts, final_snapshots, recorded_bodies
+from orrery.session import side_by_side
 from orrery.sources.folders import checkpointed
-from orrery.sources.tables import Source, read_table, read_tables
+from orrery.sources.tables import Source, has_summary, read_table, read_tables
 
 LOOKUP_REQUEST = "CONSULTAR"
 
@@ -36,9 +41,12 @@ def _with_motion(bodies: DataFrame) -> DataFrame:
     )
 
 
-def _in_playback_order(bodies: DataFrame) -> DataFrame:
-    # As a column the key is computed once per row, as a sort expression once per comparison.
-    named = bodies.withColumn("body", name_key("nome_corpo"))
+def _named(bodies: DataFrame) -> DataFrame:
+    """Add ``body`` to chosen snapshots, which are too few to be worth a pass for a dictionary."""
+    return bodies.withColumn("body", name_key("nome_corpo"))
+
+
+def _in_playback_order(named: DataFrame) -> DataFrame:
     return named.orderBy(*SNAPSHOT, "body", "id_corpo").drop("body")
 
 
@@ -62,19 +70,21 @@ def _as_trajectories(named: DataFrame) -> DataFrame:
 def snapshot_bodies(spark: SparkSession, source: Source, run: int, iteration: int) -> DataFrame:
     """The bodies of one snapshot by name, with distance from the origin and speed."""
     bodies = read_table(spark, source, BODIES, run).where(F.col(ITERATION) == iteration)
-    return _with_motion(_in_playback_order(bodies))
+    return _with_motion(_in_playback_order(_named(bodies)))
 
 
 def bodies_at_iteration(spark: SparkSession, source: Source) -> DataFrame:
     """The bodies of all snapshots that look-up requests name, with distance and speed."""
     wanted = Lookup(_asked_for(spark, source, *SNAPSHOT), SNAPSHOT)
-    return _with_motion(_in_playback_order(wanted.fetch(read_table(spark, source, BODIES))))
+    bodies = wanted.fetch(read_table(spark, source, BODIES, within=wanted.may_hold))
+    return _with_motion(_in_playback_order(_named(bodies)))
 
 
 def trajectory(spark: SparkSession, source: Source, run: int, name: str) -> DataFrame:
     """The positions of one body through its run, however its name is spelled."""
-    named = read_table(spark, source, BODIES, run).withColumn("body", name_key("nome_corpo"))
-    return _as_trajectories(named.where(F.col("body") == name_key(F.lit(name))))
+    bodies = read_table(spark, source, BODIES, run)
+    key = spark.sql("VALUES (:name)", {"name": name}).select(name_key("col1")).first()[0]
+    return _as_trajectories(NameDictionary(bodies).with_keys(bodies).where(F.col("body") == key))
 
 
 def body_trajectory(spark: SparkSession, source: Source) -> DataFrame:
@@ -83,16 +93,32 @@ def body_trajectory(spark: SparkSession, source: Source) -> DataFrame:
     wanted = checkpointed(asked.select(RUN, name_key("nome_corpo").alias("body")))
     # Comparing names is the costly part, so other runs are dropped first.
     runs = Lookup(wanted.select(RUN).distinct(), [RUN])
-    named = runs.fetch(read_table(spark, source, BODIES)).withColumn("body", name_key("nome_corpo"))
+    bodies = runs.fetch(read_table(spark, source, BODIES, within=runs.may_hold))
+    named = NameDictionary(bodies).with_keys(bodies)
     return _as_trajectories(named.join(wanted, BODY, "left_semi"))
 
 
+def name_spellings(spark: SparkSession, source: Source, run: int | None = None) -> DataFrame:
+    """Each distinct spelling of a body's name, with its states and the usual spelling of that name.
+
+    The usual one has the most states, and among equals sorts first.
+    """
+    bodies = read_table(spark, source, BODIES, run)
+    spelled = checkpointed(_named(bodies.groupBy("nome_corpo").agg(F.count("*").alias("states"))))
+    names = spelled.groupBy("body").agg(
+        F.expr("min_by(nome_corpo, (-states, nome_corpo)) AS usual_spelling"),
+        F.count("*").alias("spellings"),
+    )
+    return spelled.join(names, "body").drop("body")
+
+
 def lookup_simulation(spark: SparkSession, source: Source) -> DataFrame:
     """For each run that a look-up request names, its rows in each table of both stores."""
     declared = (*RUN_STORE, *REVIEW_DATA)
     wanted = Lookup(_asked_for(spark, source, RUN), [RUN])
     names = [table.name for table in declared]
-    counts = rows_per_key(dict(zip(names, read_tables(spark, source, *declared))), RUN)
+    tables = read_tables(spark, source, *declared, within=wanted.may_hold)
+    counts = rows_per_key(dict(zip(names, tables)), RUN)
     found = wanted.rows.join(wanted.matching(counts), RUN, "left").fillna(0, names)
     return found.unpivot(RUN, names, "table_name", "row_count")
 
@@ -100,7 +126,9 @@ def lookup_simulation(spark: SparkSession, source: Source) -> DataFrame:
 def simulation_history(spark: SparkSession, source: Source, run: int | None = None) -> DataFrame:
     """Every recorded snapshot with its bodies, in playback order."""
     snapshots, bodies = read_tables(spark, source, SNAPSHOTS, BODIES, run=run)
-    return _in_playback_order(recorded_bodies(bodies, snapshots))
+    passes = partial(NameDictionary, bodies), partial(recorded_bodies, bodies, snapshots)
+    names, recorded = side_by_side(spark, passes)
+    return _in_playback_order(names.with_keys(recorded))
 
 
 def with_run_date(bodies: DataFrame, snapshots: DataFrame, runs: DataFrame) -> DataFrame:
@@ -115,7 +143,7 @@ def with_run_date(bodies: DataFrame, snapshots: DataFrame, runs: DataFrame) -> D
 def bodies_enriched(spark: SparkSession, source: Source, run: int | None = None) -> DataFrame:
     """All body states of recorded snapshots, with their run's date, distance and speed.
 
-    While the dates fit a broadcast no body is shuffled, and beyond that each is shuffled once.
+    No body is shuffled while the dates fit a broadcast or the store has buckets; else just once.
     """
     runs, snapshots, bodies = read_tables(spark, source, RUNS, SNAPSHOTS, BODIES, run=run)
     dates = Lookup(runs.select(RUN, "data_simulacao"), [RUN], stable=True, measure_text=True)
@@ -129,13 +157,21 @@ def final_bodies(spark: SparkSession, source: Source, run: int | None = None) ->
     """The bodies of each run's last snapshot, with distance and speed; those of one run by name."""
     snapshots, bodies = read_tables(spark, source, SNAPSHOTS, BODIES, run=run)
     final = final_snapshots(snapshots).fetch(bodies)
-    return _with_motion(final if run is None else _in_playback_order(final))
+    return _with_motion(final if run is None else _in_playback_order(_named(final)))
 
 
 def final_body_count(spark: SparkSession, source: Source, run: int | None = None) -> DataFrame:
-    """How many bodies are left in the last snapshot of each run that has one."""
-    runs, snapshots, bodies = read_tables(spark, source, RUNS, SNAPSHOTS, BODIES, run=run)
-    return runs.select(RUN, "data_simulacao").join(final_counts(snapshots, bodies), RUN)
+    """How many bodies are left in the last snapshot of each run that has one, archived or not.
+
+    A store answers from its summary, without reading a snapshot or a body.
+    """
+    if has_summary(spark, source):
+        runs, summary = read_tables(spark, source, RUNS, RUN_SUMMARY, run=run)
+        counts = summary.select(RUN, "ultima_iteracao", "qtd_corpos_finais").dropna()
+    else:
+        runs, *facts = read_tables(spark, source, RUNS, SNAPSHOTS, BODIES, run=run, archived=True)
+        counts = final_counts(*facts)
+    return runs.select(RUN, "data_simulacao").join(counts, RUN)
 
 
 def simulation_overview(spark: SparkSession, source: Source, run: int | None = None) -> DataFrame:
@@ -157,15 +193,16 @@ def result_count(spark: SparkSession, source: Source, run: int | None = None) ->
 
 
 def simulation_inventory(spark: SparkSession, source: Source) -> DataFrame:
-    """Every run with its number of snapshots and of final bodies."""
-    runs, snapshots, bodies = read_tables(spark, source, RUNS, SNAPSHOTS, BODIES)
-    return (
-        runs.drop("tempo_interacoes")
-        .join(snapshots.groupBy(RUN).agg(F.count("*").alias("qtd_resultados")), RUN, "left")
-        .join(final_counts(snapshots, bodies).drop("ultima_iteracao"), RUN, "left")
-        .fillna(0, ["qtd_resultados", "qtd_corpos_finais"])
-        .orderBy(RUN)
-    )
+    """Every run with its number of snapshots and of final bodies, archived or not."""
+    if has_summary(spark, source):
+        runs, summary = read_tables(spark, source, RUNS, RUN_SUMMARY)
+        runs = runs.join(summary.withColumnRenamed("snapshots", "qtd_resultados"), RUN)
+    else:
+        runs, snapshots, bodies = read_tables(spark, source, RUNS, SNAPSHOTS, BODIES, archived=True)
+        recorded = snapshots.groupBy(RUN).agg(F.count("*").alias("qtd_resultados"))
+        runs = runs.join(recorded, RUN, "left").join(final_counts(snapshots, bodies), RUN, "left")
+    counts = ["qtd_resultados", "qtd_corpos_finais"]
+    return runs.select(*RUNS.columns, *counts).drop("tempo_interacoes").fillna(0, counts).sort(RUN)
 
 
 def snapshot_sizes(snapshots: DataFrame, bodies: DataFrame) -> DataFrame:

@@ -63,3 +63,10 @@ BODIES_PER_ITERATION = f"""
 SELECT num_simulacao, num_iteracao, data_simulacao, size AS qtd_corpos
 FROM {SNAPSHOT_SIZES} JOIN simulacao USING (num_simulacao)
 """
+
+NAME_SPELLINGS = f"""
+SELECT nome_corpo, count(*) AS states,
+       first_value(nome_corpo) OVER (alike ORDER BY count(*) DESC, nome_corpo) AS usual_spelling,
+       count(*) OVER alike AS spellings
+FROM corpos GROUP BY nome_corpo WINDOW alike AS (PARTITION BY {folded("nome_corpo")})
+"""

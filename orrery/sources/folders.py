@@ -4,9 +4,14 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from posixpath import dirname
 
+from py4j.java_gateway import is_instance_of
 from pyspark.sql import DataFrame, SparkSession
 
+# The folders and files that this program has created. It removes no others.
+_made: set[str] = set()
+
 
 def _locate(spark: SparkSession, path: str):
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
@@ -24,11 +29,24 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def matches(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that match a glob pattern, in order."""
+    system, location = _locate(spark, pattern)
+    return [status.getPath().toString() for status in system.globStatus(location) or ()]
+
+
+def size_and_time(spark: SparkSession, folder: str) -> tuple[int, int]:
+    """The bytes of all files below a folder, and its time of change in milliseconds since 1970."""
+    system, location = _locate(spark, folder)
+    size = system.getContentSummary(location).getLength()
+    return size, system.getFileStatus(location).getModificationTime()
+
+
 def last_match(spark: SparkSession, pattern: str) -> str | None:
     """The path that sorts last among those matching a glob pattern."""
     system, location = _locate(spark, pattern)
-    matches = system.globStatus(location)
-    return matches[-1].getPath().toString() if matches else None
+    found = system.globStatus(location)
+    return found[-1].getPath().toString() if found else None
 
 
 def read_text(spark: SparkSession, path: str) -> str:
@@ -49,7 +67,42 @@ def create_text(spark: SparkSession, path: str, text: str) -> bool:
         stream.write(text.encode())
     finally:
         stream.close()
-    return not system.exists(location) and system.rename(draft, location)
+    if not system.exists(location) and system.rename(draft, location):
+        _made.add(path)
+        return True
+    system.delete(draft, False)
+    if not system.exists(location):
+        raise OSError(f"cannot create {path}")
+    return False
+
+
+def new_folder(prefix: str) -> str:
+    """A path that nothing else has, for a folder that the caller is about to write."""
+    path = f"{prefix}{uuid.uuid4().hex[:12]}"
+    _made.add(path)
+    return path
+
+
+def remove_if_own(spark: SparkSession, path: str) -> bool:
+    """Remove a file or folder if this program wrote it, and tell whether it did.
+
+    That is a file from :func:`create_text`, or a :func:`new_folder` or a part of one.
+    """
+    if _made.isdisjoint((path, dirname(path), dirname(dirname(path)))) or "/.." in path:
+        return False
+    system, location = _locate(spark, path)
+    if not system.delete(location, True) and system.exists(location):
+        raise OSError(f"cannot remove {path}")
+    _made.discard(path)
+    return True
+
+
+def is_storage_failure(spark: SparkSession, error: Exception) -> bool:
+    """Whether a file system caused an error, rather than the program or a cancelled job."""
+    cause = getattr(error, "java_exception", None) or getattr(error, "_origin", None)
+    while cause and not is_instance_of(spark.sparkContext._gateway, cause, "java.io.IOException"):
+        cause = cause.getCause()
+    return cause is not None or isinstance(error, OSError)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -83,14 +136,14 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def written(rows: DataFrame) -> DataFrame:
+def written(rows: DataFrame, options: dict | None = None) -> DataFrame:
     """Like :func:`checkpointed`, but as a Parquet table, whose true size Spark then knows.
 
     Loops need this: a checkpoint inherits the estimated size of its plan, and that estimate is
     squared by every pass that joins a table to itself.
     """
     path = f"{scratch_folder(rows.sparkSession)}/rows"
-    rows.write.parquet(path)
+    rows.write.options(**(options or {})).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

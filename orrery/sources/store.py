@@ -9,23 +9,51 @@ published nothing, and an append costs only the new rows.
 from __future__ import annotations
 
 import json
-import uuid
 from bisect import bisect_left
 from collections.abc import Callable, Iterable, Mapping
 from contextlib import suppress
-from dataclasses import dataclass
+from dataclasses import dataclass, field, replace
+from datetime import datetime
 from functools import partial
+from posixpath import dirname
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orrery.model import ARCHIVE_OF, FEEDS, RESTORE_REQUESTS, REVIEW_STORE, RUN_STORE, Table
+from orrery.functions.clock import wall_clock
+from orrery.model import (
+    ARCHIVE_OF,
+    FEEDS,
+    RESTORE_REQUESTS,
+    REVIEW_STORE,
+    RUN_STORE,
+    RUN_SUMMARY,
+    SUMMARISED,
+    Table,
+)
 from orrery.session import side_by_side
 from orrery.sources import folders
+from orrery.sources.layout import (
+    HIGHEST_KEY,
+    Layout,
+    Spans,
+    read_buckets,
+    read_paths,
+    write_parquet,
+)
 
 Marks = Mapping[str, int | str]
+# Whether a column may hold a wanted key between a lowest and a highest value.
+KeyTest = Callable[[str, int, int], bool]
 
 CONFLICT_RETRIES = 5
 
+# What is told of each version that this program publishes, by who asked for it.
+followers: dict[object, Callable[[Store], None]] = {}
+
+
+def key_range(column: str, first: int, last: int = HIGHEST_KEY) -> KeyTest:
+    return lambda name, low, high: name != column or low <= last and first <= high
+
 
 class PublishConflict(RuntimeError):
     """Another job published a version after this one had read the store."""
@@ -36,6 +64,7 @@ class Store:
     """One published version of a store. Later versions never alter what it reads.
 
     ``marks`` are small facts published with the tables, such as the last batch that was applied.
+    ``spans`` were measured as the folders were written, and let a reader pass over most of them.
     """
 
     spark: SparkSession
@@ -43,15 +72,31 @@ class Store:
     version: int
     paths: Mapping[str, list[str]]
     marks: Marks
+    spans: Spans = field(default_factory=dict)
+    published_at: str | None = None
 
     def holds(self, table: Table) -> bool:
         return bool(self.paths.get(table.name))
 
-    def locations(self, table: Table, archived: bool = False) -> list[str]:
-        """The table's files and folders; with ``archived``, also those of its archived rows."""
-        live = [self.resolve(path) for path in self.paths.get(table.name, [])]
-        has_archive = archived and table in ARCHIVE_OF
-        return live + self.locations(ARCHIVE_OF[table]) if has_archive else live
+    @property
+    def has_summary(self) -> bool:
+        return RUN_SUMMARY.name in self.paths
+
+    def locations(
+        self, table: Table, archived: bool = False, within: KeyTest | None = None
+    ) -> list[str]:
+        """The table's files and folders; with ``archived``, also those of its archived rows.
+
+        ``within`` leaves out those that are known to hold no wanted key.
+        """
+
+        def is_wanted(path: str) -> bool:
+            span = within and (self.spans.get(path) or self.spans.get(dirname(path)))
+            return not span or within(table.layout[0], *span)
+
+        parts = [table, ARCHIVE_OF[table]] if archived and table in ARCHIVE_OF else [table]
+        paths = (path for part in parts for path in self.paths.get(part.name, []))
+        return [self.resolve(path) for path in paths if is_wanted(path)]
 
     def all_locations(self) -> list[str]:
         return [self.resolve(path) for paths in self.paths.values() for path in paths]
@@ -60,24 +105,28 @@ class Store:
         """Paths inside the store are kept relative, so that it can be moved or copied."""
         return path if ":/" in path else f"{self.root}/{path}"
 
-    def read(self, table: Table, archived: bool = False) -> DataFrame:
-        """The table's rows; none if nothing was ever written to it."""
-        return read_paths(self.spark, table, self.locations(table, archived))
+    def read(
+        self, table: Table, archived: bool = False, within: KeyTest | None = None
+    ) -> DataFrame:
+        """The rows at the table's :meth:`locations`; none if nothing was ever written to it."""
+        return read_paths(self.spark, table, self.locations(table, archived, within))
 
-    def frames(self, tables: Iterable[Table], archived: bool = False) -> dict[str, DataFrame]:
+    def frames(
+        self, tables: Iterable[Table], archived: bool = False, within: KeyTest | None = None
+    ) -> dict[str, DataFrame]:
         """These tables by name, which is a source for any report."""
-        return {table.name: self.read(table, archived) for table in tables}
+        return {table.name: self.read(table, archived, within) for table in tables}
 
 
-def read_paths(spark: SparkSession, table: Table, paths: list[str]) -> DataFrame:
-    """Read Parquet files with the table's declared schema."""
-    if paths:
-        return spark.read.schema(table.schema).parquet(*paths)
-    blanks = (f"CAST(NULL AS {column.type}) AS {column.name}" for column in table.fields)
-    return spark.sql(f"SELECT {', '.join(blanks)} LIMIT 0")
+def layout_of(marks: Marks, table: Table) -> Layout:
+    """Snapshots and bodies have the layout that a store's marks name; archived ones no buckets."""
+    layout = Layout(*(marks.get(name, 0) for name in Layout._fields))
+    if table in ARCHIVE_OF.values():
+        return layout._replace(buckets=0)
+    return layout if table in ARCHIVE_OF else Layout()
 
 
-def _version_file(root: str, version: int) -> str:
+def version_file(root: str, version: int) -> str:
     return f"{root}/_versions/{version:010d}.json"
 
 
@@ -85,7 +134,7 @@ def _newest_version_file(spark: SparkSession, root: str) -> str | None:
     """Versions have no gaps, so a few probes find the newest, however long a stream has run."""
 
     def is_missing(version: int) -> bool:
-        return not folders.exists(spark, _version_file(root, version))
+        return not folders.exists(spark, version_file(root, version))
 
     if is_missing(1):
         # The folder is unused, or its oldest versions have been expired.
@@ -93,7 +142,7 @@ def _newest_version_file(spark: SparkSession, root: str) -> str | None:
     known = 1
     while not is_missing(2 * known):
         known *= 2
-    return _version_file(root, bisect_left(range(2 * known), True, known + 1, key=is_missing) - 1)
+    return version_file(root, bisect_left(range(2 * known), True, known + 1, key=is_missing) - 1)
 
 
 def open_store(spark: SparkSession, root: str) -> Store:
@@ -105,32 +154,41 @@ def open_store(spark: SparkSession, root: str) -> Store:
     return Store(spark, root, **json.loads(folders.read_text(spark, newest)))
 
 
-def write_parquet(table: Table, rows: DataFrame, path: str) -> None:
-    """Write rows to a new folder with the table's columns, types and row order."""
-    rows.selectExpr(table.casts).sortWithinPartitions(*table.layout).write.parquet(path)
-
-
 class Change:
-    """The writes that lead from one version of a store to the next."""
+    """The writes that lead from one version of a store to the next, which is dated ``now``.
 
-    def __init__(self, store: Store, marks: Marks | None = None, writer=write_parquet):
-        self.store = store
+    A change of runs, snapshots or bodies withdraws the store's summary, so that it can never
+    mislead, unless it is told that the ``summary_is_current``.
+    """
+
+    def __init__(
+        self,
+        store: Store,
+        marks: Marks | None = None,
+        writer=write_parquet,
+        now: datetime | None = None,
+        summary_is_current: bool = False,
+    ):
+        self.store, self.summary_is_current = store, summary_is_current
         self.marks = {**store.marks, **(marks or {})}
-        self._writer = writer
-        self._paths = dict(store.paths)
-        self._writes: list[tuple[Table, DataFrame, str]] = []
+        self._writer, self._now = writer, now
+        self._paths, self._spans = dict(store.paths), dict(store.spans)
+        self._writes: list[tuple[Table, DataFrame, str, Layout]] = []
+
+    def _relative(self, path: str) -> str:
+        return path.removeprefix(f"{self.store.root}/")
 
     def keep_only(self, table: Table, paths: Iterable[str]) -> Change:
-        """Let the table consist of existing Parquet paths, which are only ever read."""
-        self._paths[table.name] = [path.removeprefix(f"{self.store.root}/") for path in paths]
+        """Let the table consist of existing Parquet paths, and of what is queued for it."""
+        self._paths[table.name] = [*map(self._relative, paths)]
         return self
 
     def append(self, table: Table, rows: DataFrame, under: str | None = None) -> Change:
         """Add rows. ``under`` puts their files in another folder, such as a cheaper tier."""
         parent = folders.qualified(self.store.spark, under) if under else self.store.root
-        path = f"{parent}/{table.name}/{self.store.version + 1:010d}-{uuid.uuid4().hex[:12]}"
-        self._writes.append((table, rows, path))
-        return self.keep_only(table, [*self._paths.get(table.name, []), path])
+        path = folders.new_folder(f"{parent}/{table.name}/{self.store.version + 1:010d}-")
+        self._writes.append((table, rows, path, layout_of(self.marks, table)))
+        return self
 
     def replace(self, table: Table, rows: DataFrame) -> Change:
         return self.keep_only(table, []).append(table, rows)
@@ -138,18 +196,42 @@ class Change:
     def write(self) -> Change:
         """Run the queued writes side by side. Readers do not see them yet."""
         writes, self._writes = self._writes, []
-        side_by_side(self.store.spark, [partial(self._writer, *write) for write in writes])
+        done = side_by_side(self.store.spark, [partial(self._writer, *write) for write in writes])
+        for (table, *_), spans in zip(writes, done):
+            self.keep_only(table, [*self._paths.get(table.name, []), *spans])
+            self._spans |= {self._relative(path): span for path, span in spans.items()}
         return self
 
+    def preview(self) -> Store:
+        """The version that the finished writes would make."""
+        paths, before = dict(self._paths), self.store.paths
+        is_changed = any(paths.get(one.name) != before.get(one.name) for one in SUMMARISED)
+        if is_changed and not self.summary_is_current:
+            paths.pop(RUN_SUMMARY.name, None)
+        used = {one for some in paths.values() for path in some for one in (path, dirname(path))}
+        return replace(
+            self.store,
+            version=self.store.version + 1,
+            paths=paths,
+            marks=dict(self.marks),
+            spans={path: span for path, span in self._spans.items() if path in used},
+            published_at=(self._now or wall_clock()).isoformat(),
+        )
+
     def publish(self) -> Store:
         """Show all writes at once. Raises :class:`PublishConflict` if another job came first."""
-        self.write()
-        spark, root, version = self.store.spark, self.store.root, self.store.version + 1
-        content = {"version": version, "paths": dict(self._paths), "marks": dict(self.marks)}
-        path = _version_file(root, version)
-        if not folders.create_text(spark, path, json.dumps(content)):
+        published = self.write().preview()
+        content = dict(vars(published))
+        spark, root = content.pop("spark"), content.pop("root")
+        path = version_file(root, published.version)
+        # If the version that was read has expired, so may the next have, and left its number free.
+        has_expired = not folders.exists(spark, version_file(root, self.store.version))
+        is_overtaken = has_expired and open_store(spark, root).version > self.store.version
+        if is_overtaken or not folders.create_text(spark, path, json.dumps(content)):
             raise PublishConflict(path)
-        return Store(spark, root, **content)
+        for follower in list(followers.values()):
+            follower(published)
+        return published
 
 
 def retry_on_conflict(job: Callable, *arguments, **options):
@@ -165,12 +247,31 @@ def plain_location(folder: str, table: Table) -> str:
     return f"{folder}/{table.name}.parquet"
 
 
-def _stores_in(spark: SparkSession, folder: str) -> list[Store]:
+def stores_in(spark: SparkSession, folder: str) -> list[Store]:
+    """The stores that a folder may be or hold, or none if it has only plain tables."""
+    folder = folders.qualified(spark, str(folder))
     if not folders.last_match(spark, f"{folder}/{{_versions,run/_versions,review/_versions}}"):
         return []
     return [open_store(spark, f"{folder}{inner}") for inner in ("", "/run", "/review")]
 
 
+def is_plain(stores: list[Store], table: Table) -> bool:
+    """Whether a table lies outside a folder's stores, as calls and requests always do."""
+    return not stores or table in (*FEEDS, RESTORE_REQUESTS)
+
+
+def scan_stores(
+    stores: list[Store], table: Table, archived: bool = False, within: KeyTest | None = None
+) -> DataFrame:
+    """A table's rows for a report. Where they are all of its buckets, Spark is told so."""
+    paths = [path for store in stores for path in store.locations(table, archived, within)]
+    for store in stores:
+        buckets = layout_of(store.marks, table).buckets
+        if buckets and paths and paths == store.locations(table):
+            return read_buckets(store.spark, table, paths, buckets)
+    return read_paths(stores[0].spark, table, paths)
+
+
 def table_locations(
     spark: SparkSession, folder: str, *tables: Table, archived: bool = False
 ) -> list[list[str]]:
@@ -181,10 +282,10 @@ def table_locations(
     last kind.
     """
     folder = folders.qualified(spark, str(folder))
-    stores = _stores_in(spark, folder)
+    stores = stores_in(spark, folder)
 
     def locate(table: Table) -> list[str]:
-        if not stores or table in (*FEEDS, RESTORE_REQUESTS):
+        if is_plain(stores, table):
             return [plain_location(folder, table)]
         return [path for store in stores for path in store.locations(table, archived)]
 
@@ -201,17 +302,20 @@ def scratch_store(
     quarantines and the archive. It then does just what it would do to the real store.
     """
     tables, folder = list(tables), folders.qualified(spark, str(folder))
-    marks, paths = {}, {}
+    marks, paths, spans = {}, {}, {}
     declared = {table.name for table in (*RUN_STORE, *REVIEW_STORE)}
-    for store in _stores_in(spark, folder) if history else []:
+    if not set(tables) >= set(RUN_STORE):
+        declared.add(RUN_SUMMARY.name)
+    for store in stores_in(spark, folder) if history else []:
         if any(table.name in store.paths for table in tables):
             marks |= store.marks
+            spans |= {store.resolve(path): span for path, span in store.spans.items()}
             for name in store.paths.keys() - declared:
                 paths[name] = [store.resolve(path) for path in store.paths[name]]
     for table, locations in zip(tables, table_locations(spark, folder, *tables)):
         paths[table.name] = locations
     root = folders.qualified(spark, folders.scratch_folder(spark))
-    return Change(Store(spark, root, 0, paths, marks)).publish().root
+    return Change(Store(spark, root, 0, paths, marks, spans)).publish().root
 
 
 def scratch_stores(spark: SparkSession, folder: str) -> tuple[str, str]:

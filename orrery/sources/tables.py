@@ -7,16 +7,28 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orrery.model import RUN, Table
-from orrery.sources.store import read_paths, table_locations
+from orrery.model import RUN, RUN_SUMMARY, Table
+from orrery.sources.footers import SchemaMismatch, check_files, file_faults
+from orrery.sources.layout import read_paths
+from orrery.sources.store import (
+    KeyTest,
+    is_plain,
+    key_range,
+    plain_location,
+    scan_stores,
+    stores_in,
+)
 
 # A folder of tables, a store, a folder holding both stores, or DataFrames by table name.
 # DataFrames, from JDBC for example, are cast to the declared types.
 Source = str | Mapping[str, DataFrame]
 
 
-class SchemaMismatch(ValueError):
-    """Input files lack a declared column or hold it with another type."""
+def _scan_plain(spark: SparkSession, folder: str, table: Table) -> DataFrame:
+    """Spark itself refuses a type that it cannot read, so only missing columns are looked for."""
+    rows = read_paths(spark, table, [plain_location(folder, table)])
+    check_files(spark, rows.inputFiles(), {one.name: None for one in table.fields if one.required})
+    return rows
 
 
 def read_tables(
@@ -25,41 +37,60 @@ def read_tables(
     *tables: Table,
     run: int | None = None,
     archived: bool = False,
+    within: KeyTest | None = None,
 ) -> list[DataFrame]:
     """Read tables from one version of a source, whole or only the rows of one run.
 
     With ``archived``, a store's archived snapshots and bodies are read along with the live ones.
+    ``within`` leaves out a store's folders that hold no wanted key. Outside a store, a file that
+    lacks a required column raises :class:`SchemaMismatch`.
     """
     if isinstance(source, Mapping):
         frames = [source[table.name].selectExpr(table.casts) for table in tables]
     else:
-        locations = table_locations(spark, source, *tables, archived=archived)
-        frames = [read_paths(spark, table, paths) for table, paths in zip(tables, locations)]
+        stores = stores_in(spark, source)
+        within = within if run is None else key_range(RUN, run, run)
+        frames = [
+            _scan_plain(spark, source, table)
+            if is_plain(stores, table)
+            else scan_stores(stores, table, archived, within)
+            for table in tables
+        ]
     return frames if run is None else [rows.where(F.col(RUN) == run) for rows in frames]
 
 
 def read_table(
-    spark: SparkSession, source: Source, table: Table, run: int | None = None
+    spark: SparkSession,
+    source: Source,
+    table: Table,
+    run: int | None = None,
+    within: KeyTest | None = None,
 ) -> DataFrame:
-    return read_tables(spark, source, table, run=run)[0]
+    return read_tables(spark, source, table, run=run, within=within)[0]
+
+
+def has_summary(spark: SparkSession, source: Source) -> bool:
+    """Whether ``RUN_SUMMARY`` can be read from a source."""
+    if isinstance(source, Mapping):
+        return RUN_SUMMARY.name in source
+    return any(store.has_summary for store in stores_in(spark, source))
 
 
-def check_columns(spark: SparkSession, path: str, types: Mapping[str, str]) -> None:
-    """Stop unless the Parquet files at a path hold these columns with these types.
+def read_deliveries(spark: SparkSession, paths: Mapping[Table, str]) -> dict[Table, DataFrame]:
+    """Read Parquet files that come from outside, or name every one that does not fit its table.
 
-    A declared schema alone would read a missing column as nulls.
+    The rows come from just the files that were checked, even if more arrive meanwhile.
     """
-    found = dict(spark.read.parquet(str(path)).dtypes)
+    frames = {table: read_paths(spark, table, [str(path)]) for table, path in paths.items()}
     faults = [
-        f"{name} is {found.get(name, 'missing')}, expected {expected}"
-        for name, expected in types.items()
-        if found.get(name) != expected
+        fault
+        for table, rows in frames.items()
+        for fault in file_faults(spark, rows.inputFiles(), table.types)
     ]
     if faults:
-        raise SchemaMismatch(f"{path} does not fit: {'; '.join(faults)}")
+        raise SchemaMismatch(faults)
+    return frames
 
 
 def read_delivery(spark: SparkSession, path: str, table: Table) -> DataFrame:
-    """Read Parquet files that come from outside, and stop if they do not fit the table."""
-    check_columns(spark, path, {column.name: column.type for column in table.fields})
-    return read_paths(spark, table, [str(path)])
+    return read_deliveries(spark, {table: path})[table]

@@ -4,18 +4,18 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable
 from dataclasses import replace
-from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from orrery.model import Table
-from orrery.operators.files import plain_path
+from orrery.operators.ordering import in_portions
 from orrery.plans.upkeep import compact_table
 from orrery.sources.folders import scratch_folder
+from orrery.sources.footers import check_files
+from orrery.sources.metrics import measured
 from orrery.sources.store import open_store, retry_on_conflict
-from orrery.sources.tables import check_columns
 
 REPLAY_DELIVERIES = 3
 BATCHES_PER_COMPACTION = 32
@@ -37,15 +37,11 @@ def read_inbox(
 
 
 def _checked(batch: DataFrame) -> DataFrame:
-    """Stop at a file that lacks a column, before any of its rows is taken for a faulty one.
-
-    A missing column reads as nulls, so only the files with a column of nothing else are opened.
-    """
+    """Stop at a file that lacks a column, before any of its rows is taken for a faulty one."""
     rows = batch.drop(_FILE)
     if _FILE in batch.columns:
-        fewest = F.array_min(F.array(*map(F.count, rows.columns))).alias("fewest")
-        for file, _ in batch.groupBy(_FILE).agg(fewest).where("fewest = 0").collect():
-            check_columns(batch.sparkSession, plain_path(file), dict(rows.dtypes))
+        (files,) = measured(batch.select(_FILE), f"collect_set({_FILE})")
+        check_files(batch.sparkSession, files, dict(rows.dtypes))
     return rows
 
 
@@ -98,10 +94,6 @@ def replay(
     spark = rows.sparkSession
     table = replace(table, fields=tuple(one for one in table.fields if one.name in rows.columns))
     inbox, checkpoint = scratch_folder(spark), scratch_folder(spark)
-    shares = [part / deliveries for part in range(1, deliveries + 1)]
-    cuts = rows.agg(F.percentile_approx(arrival, shares, 100)).first()[0] or [None]
-    for after, up_to in pairwise([None, *cuts[:-1], None]):
-        delivery = rows if after is None else rows.where(arrival > after)
-        delivery = delivery if up_to is None else delivery.where(arrival <= up_to)
+    for delivery in in_portions(rows, arrival, deliveries):
         delivery.write.mode("append").parquet(inbox)
         start(read_inbox(spark, inbox, table), checkpoint).awaitTermination()

@@ -26,12 +26,14 @@ from orrery.model import (
     REVIEWED_RUNS,
     RUN,
     RUN_STORE,
+    RUN_SUMMARY,
     RUNS,
     SNAPSHOT,
     SNAPSHOTS,
     Table,
     optional,
 )
+from orrery.operators.summary import recount_runs
 from orrery.plans.export import export_predecessors
 from orrery.plans.ingest import ingest_calls
 from orrery.plans.loading import (
@@ -47,7 +49,8 @@ from orrery.plans.loading import (
 from orrery.plans.rating import RATING_QUARANTINE, RATING_RECEIPTS, apply_ratings
 from orrery.plans.receipts import REASON, unseen
 from orrery.sources.folders import scratch_folder
-from orrery.sources.store import Change, open_store, scratch_store
+from orrery.sources.metrics import measured
+from orrery.sources.store import Change, key_range, open_store, scratch_store
 from orrery.sources.tables import read_table
 from orrery.streaming.feeds import compact_now_and_then, consume, replay
 
@@ -55,7 +58,7 @@ Clock = Callable[[], datetime]
 
 HEADER_QUARANTINE = Table("header_quarantine", (*optional(*RUNS.fields), REASON), key=RUNS.key)
 
-_LOADED = (*RUN_STORE, CREATIONS, LOAD_RECEIPTS, LOAD_QUARANTINE)
+_LOADED = (*RUN_STORE, RUN_SUMMARY, CREATIONS, LOAD_RECEIPTS, LOAD_QUARANTINE)
 _RATED = (REVIEWED_RUNS, RATINGS, RATING_RECEIPTS, RATING_QUARANTINE)
 
 
@@ -110,15 +113,16 @@ def start_exporting(
 
     def apply(batch: DataFrame, number: int) -> None:
         spark, store = batch.sparkSession, open_store(batch.sparkSession, run_store)
-        first, refused = batch.agg(F.min(RUN), F.count_if(incomplete)).first()
-        recent = store.read(RUNS).where(F.col(RUN) >= first)
+        flagged = batch.select(RUN, incomplete.alias("incomplete"))
+        first, refused = measured(flagged, f"coalesce(min({RUN}), 0)", "count_if(incomplete)")
+        recent = store.read(RUNS, within=key_range(RUN, first)).where(F.col(RUN) >= first)
         change = Change(store).append(RUNS, unseen(batch.where(~incomplete), recent, RUN))
         if refused:
             faulty = batch.where(incomplete).withColumn("reason", F.lit(NULL_VALUE))
             change.append(HEADER_QUARANTINE, faulty.subtract(store.read(HEADER_QUARANTINE)))
-        change.publish()
+        recount_runs(change, batch).publish()
         export_predecessors(spark, run_store, review_store, clock(), since=first)
-        compact_now_and_then(batch, number, run_store, (RUNS, LEDGER))
+        compact_now_and_then(batch, number, run_store, (RUNS, LEDGER, RUN_SUMMARY))
         compact_now_and_then(batch, number, review_store, REVIEW_DATA)
 
     return consume(headers, checkpoint, apply, every)

@@ -1,6 +1,8 @@
 from unittest import mock
 
 import pytest
+from pyspark.errors import AnalysisException, PySparkException
+from pyspark.sql import functions as F
 
 from orrery.model import (
     BODIES,
@@ -22,6 +24,7 @@ from orrery.plans.export_dry_runs import DrillStop
 from orrery.plans.loading import load_calls, load_feed
 from orrery.plans.publishing import publish
 from orrery.reports.audits import reconcile_stores
+from orrery.sources import folders
 from orrery.sources.store import Change, open_store, scratch_stores
 from tests.support import (
     NOW,
@@ -167,10 +170,39 @@ def test_an_export_reads_no_settled_body_and_rewrites_no_other_ledger_file(spark
     source = open_store(spark, stores[0])
     assert set(before) < set(source.read(LEDGER).inputFiles())
     planned = export.plan_export(source, NOW)
-    assert set(values(planned.final_bodies, RUN)) == {(1,), (3,)}
+    assert set(values(planned.final_bodies, RUN)) == {(1,)}
     assert by_key(planned.outcomes)[2][1:4] == ("ALREADY_DONE", 10, 3)
 
 
+@pytest.mark.parametrize("took_effect", [False, True])
+def test_a_failed_publication_is_a_failure_unless_it_took_effect(spark, folder, took_effect):
+    stores, create = scratch_stores(spark, folder), folders.create_text
+
+    def refuse_review(session, path: str, text: str) -> bool:
+        if path.startswith(stores[1]):
+            if took_effect:
+                create(session, path, text)
+            raise OSError("the file system does not answer")
+        return create(session, path, text)
+
+    with mock.patch.object(folders, "create_text", refuse_review):
+        outcomes = export.retry_failed(spark, *stores, NOW)
+    assert values(outcomes, "outcome") == [("EXPORTED" if took_effect else "WRITE_FAILED",)]
+    ledger, _, _, bodies, _, _ = contents(spark, *stores)
+    assert (*ledger[0][2:4], len(bodies)) == (("SUCESSO", 2, 5) if took_effect else ("FALHA", 2, 9))
+
+
+@pytest.mark.parametrize(
+    "mistake, error", [("no_such_column", AnalysisException), ("massa_corpo / 0", PySparkException)]
+)
+def test_a_mistake_in_the_program_is_no_outage(spark, folder, monkeypatch, mistake, error):
+    stores = scratch_stores(spark, folder)
+    monkeypatch.setattr(export, "kinetic_energy", lambda: F.expr(mistake))
+    with pytest.raises(error):
+        export.export_runs(spark, *stores, NOW)
+    assert [open_store(spark, root).version for root in stores] == [1, 1]
+
+
 def test_an_archived_run_is_answered_like_a_live_one(spark, folder, tmp_path):
     lake, stores = str(tmp_path), (f"{tmp_path}/run", f"{tmp_path}/review")
     publish(spark, folder, *stores, NOW)

@@ -54,6 +54,9 @@ def test_mechanics_go_beyond_the_float_range(spark, state, expected):
         ("Ørn", "Orn", True),
         ("Vênus", "Vênus ", False),
         ("Terra", "Terra ", False),
+        ("Sol´", "Sol ", False),
+        ("Łódź", "LODZ", True),
+        ("힣", normalize("NFD", "힣"), True),
         ("a-1", "a1", False),
         ("가", "고", False),
         ("🪐", "🌍", False),

@@ -142,6 +142,19 @@ def test_a_run_and_its_last_iteration_reach_the_scan(spark, odd, settings, capsy
     assert scan.endswith("ReadSchema: struct<num_simulacao:bigint,num_iteracao:bigint>")
 
 
+@pytest.mark.parametrize("query", [snapshots.simulation_history, snapshots.body_trajectory])
+@pytest.mark.parametrize("limit", [1 << 20, 0])
+def test_a_filter_on_named_bodies_reaches_their_scan(spark, odd, settings, capsys, query, limit):
+    settings({"spark.sql.maxMetadataStringLength": 2000, BROADCAST_BYTES_SETTING: limit})
+    rows = query(spark, odd)
+    number = rows.first().num_simulacao
+    plan = executed_plan(rows.where(f"num_simulacao = {number}"), capsys)
+    (scan,) = (line for line in plan.splitlines() if "corpos.parquet" in line)
+    assert f"EqualTo(num_simulacao,{number})" in scan and "reflect" not in plan
+    # Only a dictionary that is too large to broadcast leaves the folding in the bodies' own plan.
+    assert ("lambdafunction" in plan) == (limit == 0)
+
+
 @pytest.mark.parametrize(
     "query, shuffles",
     [

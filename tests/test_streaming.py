@@ -114,6 +114,16 @@ def test_streamed_headers_export_as_one_batch_does(spark, odd, feed, tmp_path):
             assert values(ours) == values(expected)
 
 
+def test_a_batch_of_headers_takes_at_most_thirty_spark_jobs(spark, sample, feed, tmp_path):
+    stores = scratch_store(spark, sample, [SNAPSHOTS, BODIES]), str(tmp_path / "review")
+    headers = rows_of(spark, sample, RUNS)
+    for batches in ([headers[:100]], [headers[:100], headers[100:]]):
+        query = jobs.start_exporting(*feed(RUNS, batches), *stores)
+        query.awaitTermination()
+        started = spark.sparkContext.statusTracker().getJobIdsForGroup(str(query.runId))
+        assert 10 < len(started) <= 30
+
+
 def test_a_file_without_a_column_stops_its_batch_until_corrected(spark, tables, feed, tmp_path):
     root = scratch_store(spark, tables(simulacao=[run(1)], resultados=[snapshot(1, 0)]), RUN_STORE)
     calls = [call(number, "CORPO", body(1, 0)) for number in range(4)]
