@@ -13,20 +13,24 @@ from pyspark.sql import functions as F
 
 from orrery.functions.clock import wall_clock
 from orrery.learning import anomalies, calibration, classes, prediction, similarity
-from orrery.model import BODIES, CALLS, REQUESTS, REVIEW_STORE, RUN, RUN_STORE, RUNS
+from orrery.model import BODIES, CALLS, REQUESTS, REVIEW_STORE, RUN, RUN_STORE, RUN_SUMMARY, RUNS
 from orrery.physics import encounters, orbits, stability, totals, trajectories
 from orrery.plans import (
+    arranging,
     cascades,
     cycles,
     export,
     export_dry_runs,
     ingest,
     loading,
+    migration,
     publishing,
     purge,
     queue,
     rating,
+    reclaim,
     repairs,
+    store_drills,
     upkeep,
 )
 from orrery.reports import audits, ledger, monitoring, raters, retention, review, snapshots
@@ -40,7 +44,7 @@ _QUERY_MODULES = (
     *(totals, orbits, encounters, trajectories, stability),
     *(calibration, similarity, prediction, classes, anomalies),
     *(loading, export_dry_runs, rating, purge, cascades, upkeep, repairs, cycles, publishing),
-    *(ingest, queue, jobs, monitors),
+    *(ingest, queue, store_drills, jobs, monitors),
 )
 
 _STORED_TABLES = {
@@ -48,6 +52,8 @@ _STORED_TABLES = {
     for table in (
         *RUN_STORE,
         *REVIEW_STORE,
+        RUN_SUMMARY,
+        migration.IMPORT_QUARANTINE,
         loading.LOAD_RECEIPTS,
         loading.LOAD_QUARANTINE,
         rating.RATING_RECEIPTS,
@@ -158,7 +164,10 @@ def follow_progress(
 
 JOBS = {
     "publish": publishing.publish,
+    "import-sql": migration.import_scripts,
+    "dump-sql": migration.write_scripts,
     "load": loading.load_delivery,
+    "load-text": loading.load_text_delivery,
     "ingest": ingest.ingest_delivery,
     "export": export.export_runs,
     "export-new": export.export_predecessors,
@@ -181,7 +190,10 @@ JOBS = {
     "restore-requested": upkeep.restore_requested,
     "backfill": upkeep.backfill_physics,
     "compact": compact,
+    "lay-out": arranging.lay_out,
+    "summarise": arranging.summarise,
     "superseded": upkeep.superseded_files,
+    "clean-up": reclaim.clean_up,
     "follow-calls": follow_calls,
     "follow-sessions": follow_sessions,
     "follow-runs": follow_runs,
