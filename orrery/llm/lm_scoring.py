@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import copy
 from collections.abc import Iterable, Iterator
-from itertools import groupby
+from itertools import groupby, product
 from typing import NamedTuple
 
 import numpy as np
@@ -19,16 +19,19 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from xxhash import xxh3_128_hexdigest
 
 from orrery.llm.batches import by_bytes, cut_texts, offsets_of, utf8_bytes
-from orrery.llm.joins import broadcast_object
-from orrery.llm.tables import as_id, or_empty, read_corpus_table
+from orrery.llm.joins import attach, broadcast_object
+from orrery.llm.tables import as_id, or_empty, read_corpus_table, row_digest
 from orrery.llm.window_network import Shape, WindowNetwork
-from orrery.sources.folders import written
+from orrery.sources.folders import scratch_folder, written
 
 VOCABULARY_SIZE = 8192
-LONGEST_KNOWN_TOKEN = 64
-SYNCS_PER_EPOCH = 3
+# A token of more bytes goes by its hash, which bounds the size of a model.
+LONGEST_PLAIN_TOKEN = 64
+# One task trains on about so many tokens between two averagings.
+SHARD_TOKENS = 1 << 20
 STEP_TOKENS = 8192
 # As neighbours, rare tokens are hashed to so many embeddings.
 RARE_EMBEDDINGS = 8192
@@ -58,7 +61,17 @@ def split_tokens(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     cuts = np.flatnonzero(is_cut)
     is_token = kinds[cuts[:-1]] > 0
     lengths = np.diff(np.searchsorted(cuts[:-1][is_token], offsets))
-    return cut_texts(data, cuts).filter(is_token), lengths
+    tokens = cut_texts(data, cuts).filter(is_token)
+    if (is_long := np.diff(cuts)[is_token] > LONGEST_PLAIN_TOKEN).any():
+        # No token holds a space, so none can be mistaken for a hash.
+        hashes = [f" {xxh3_128_hexdigest(one.as_buffer())}" for one in tokens.filter(is_long)]
+        tokens = pc.replace_with_mask(tokens, is_long, pa.array(hashes, tokens.type))
+    return tokens, lengths
+
+
+def _rounded_log(counts: np.ndarray | float) -> np.ndarray:
+    """Single-precision terms add up exactly as doubles, in whatever order and place."""
+    return np.log(counts).astype(np.float32).astype(float)
 
 
 def token_hashes(tokens: pa.Array) -> np.ndarray:
@@ -73,12 +86,13 @@ def token_hashes(tokens: pa.Array) -> np.ndarray:
 class LanguageModel(NamedTuple):
     """A network over the class of rare tokens and then a ``vocabulary``, and all token ``counts``.
 
-    The class has ``rare_total`` occurrences. The counts stay in Spark, and tasks get the model
-    without them, but with a copy of the highest ones in ``carried``.
+    The class has ``rare_total`` of the ``total`` occurrences. The counts stay in Spark, and tasks
+    get the model without them, but with a copy of the highest ones in ``carried``.
     """
 
     vocabulary: pa.Array
     rare_total: int
+    total: int
     network: WindowNetwork
     carried: pa.Table | None
     counts: DataFrame | None
@@ -106,7 +120,8 @@ class LanguageModel(NamedTuple):
         is_rare = ids > self.network.size
         rare = tokens.filter(is_rare)
         counts = self.carried["n"].take(pc.index_in(rare, self.carried["token"]))
-        scores[is_rare] += np.log(counts.fill_null(1).to_numpy() / (self.rare_total + UNSEEN_COUNT))
+        of_all_rare = _rounded_log(self.rare_total + UNSEEN_COUNT)
+        scores[is_rare] += _rounded_log(counts.fill_null(1).to_numpy()) - of_all_rare
         is_pending = counts.is_null().to_numpy()
         offsets = offsets_of(np.bincount(owners[is_rare][is_pending], minlength=len(texts)))
         pending = pa.ListArray.from_arrays(offsets, rare.filter(is_pending).cast(pa.string()))
@@ -145,16 +160,15 @@ def unigram_model(texts: DataFrame, vocabulary_size: int, shape: Shape) -> Langu
     partial = texts.mapInArrow(_count_tokens, "token string, n bigint")
     counts = written(partial.groupBy("token").agg(F.sum("n").alias("n")))
     total = counts.agg(F.sum("n")).first()[0] or 0
-    eligible = counts.where(F.octet_length("token") <= LONGEST_KNOWN_TOKEN)
-    known = commonest_tokens(eligible, vocabulary_size)
+    known = commonest_tokens(counts, vocabulary_size)
     frequencies = [row.n for row in known]
     rare_total = total - sum(frequencies)
     outputs = np.array([rare_total + 1, *frequencies])
     network = WindowNetwork(outputs, shape, variants=RARE_EMBEDDINGS)
     vocabulary = pa.array([row.token for row in known], pa.large_string())
     columns = pa.schema({"token": pa.large_string(), "n": pa.int64()})
-    carried = _commonest(eligible, CARRIED_COUNTS).toArrow().cast(columns)
-    return LanguageModel(vocabulary, rare_total, network, carried, counts)
+    carried = _commonest(counts, CARRIED_COUNTS).toArrow().cast(columns)
+    return LanguageModel(vocabulary, rare_total, total, network, carried, counts)
 
 
 def _mean_changes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -170,7 +184,7 @@ def _mean_changes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 
 def _trained_on(model: LanguageModel, texts: DataFrame, step_tokens: int) -> LanguageModel:
-    """Train a copy of the model in every partition, and move the model by their mean change."""
+    """Train a copy of the model in every partition, and move its state by their mean change."""
     shared = broadcast_object(texts.sparkSession, model._replace(carried=None, counts=None))
 
     def train(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -182,20 +196,19 @@ def _trained_on(model: LanguageModel, texts: DataFrame, step_tokens: int) -> Lan
             for step in network.windows(*before.encode(batch["text"]), step_tokens)
         )
         if tokens:
-            change = network.parameters - before.network.parameters
+            change = network.state - before.network.state
             starts = np.arange(0, len(change), _PARAMETERS_PER_SLICE)
             slices = [part.tobytes() for part in np.split(change, starts[1:])]
             weights = np.full(len(starts), tokens)
             yield pa.record_batch({"start": starts, "tokens": weights, "change": slices})
 
     changes = texts.mapInArrow(train, "start bigint, tokens bigint, change binary")
-    by_slice = changes.repartition("start").sortWithinPartitions("start")
+    by_slice = changes.repartition("start").sortWithinPartitions(changes.columns)
     means = sorted(by_slice.mapInArrow(_mean_changes, "start bigint, change binary").collect())
     shared.destroy()
     network = copy.copy(model.network)
     if means:
-        change = np.frombuffer(b"".join(row.change for row in means), np.float32)
-        network.parameters = network.parameters + change
+        network.state += np.frombuffer(b"".join(row.change for row in means), np.float32)
     return model._replace(network=network)
 
 
@@ -205,20 +218,28 @@ def train_language_model(
     vocabulary_size: int = VOCABULARY_SIZE,
     shape: Shape = Shape(),
     step_tokens: int = STEP_TOKENS,
-    syncs: int = SYNCS_PER_EPOCH,
+    syncs: int | None = None,
 ) -> LanguageModel:
     """Train on every token of every ``text``, once per epoch.
 
-    An epoch deals the documents by hash into ``syncs`` shares, and averages the partitions' models
-    after each. Spark adds those models up slice by slice, so only one model is ever collected.
-    The weights depend a little on the partitioning.
+    The documents are dealt by hash into ``syncs`` shares, by default one more for each doubling of
+    the corpus, and each share into shards of ``SHARD_TOKENS``. The shards of a share train side by
+    side, and their weights and optimiser states are then averaged. Spark adds those up slice by
+    slice, so only one model is ever collected. How the rows lie in files makes no difference.
     """
-    texts = documents.select(as_id("doc_id"), or_empty("text"))
+    texts = documents.select(row_digest(), or_empty("text"))
     model = unigram_model(texts.select("text"), vocabulary_size, shape)
-    for epoch in range(epochs):
-        share_of = F.pmod(F.xxhash64(F.lit(epoch), "doc_id"), F.lit(syncs))
-        for share in range(syncs):
-            model = _trained_on(model, texts.where(share_of == share).select("text"), step_tokens)
+    all_shards = -(-model.total // SHARD_TOKENS) or 1
+    syncs = syncs or min(all_shards, all_shards.bit_length() + 1)
+    shards, path = -(-all_shards // syncs), f"{scratch_folder(documents.sparkSession)}/shares"
+    dealt = texts.withColumn("share", F.pmod("digest", F.lit(syncs)))
+    dealt.write.parquet(path, partitionBy="share")
+    dealt = documents.sparkSession.read.schema(dealt.schema).parquet(path)
+    for epoch, share in product(range(epochs), range(syncs)):
+        draw = F.xxhash64(F.lit(epoch), "digest")
+        own = dealt.where(F.col("share") == share)
+        own = own.repartitionById(shards, F.pmod(draw, F.lit(shards)).cast("int"))
+        model = _trained_on(model, own.sortWithinPartitions(draw).select("text"), step_tokens)
     return model
 
 
@@ -244,14 +265,11 @@ def score_documents(documents: DataFrame, model: LanguageModel) -> DataFrame:
     columns = "doc_id bigint, n_tokens bigint, partial double, pending array<string>"
     numbered = texts.mapInArrow(score, columns).withColumn("row", F.monotonically_increasing_id())
     rows = written(numbered)
-    # Single-precision terms add up exactly as doubles, so the order of their arrival is immaterial.
+    pending = rows.select("row", F.explode("pending").alias("token"))
     log_count = F.log(F.coalesce("n", F.lit(UNSEEN_COUNT))).cast("float")
-    rests = (
-        rows.select("row", F.explode("pending").alias("token"))
-        .join(model.counts, "token", "left")
-        .groupBy("row")
-        .agg(F.sum(log_count).alias("rest"))
-    )
+    uses = pending.groupBy("token").agg(F.count("*").alias("uses"))
+    terms = written(uses.join(model.counts, "token", "left").withColumn("term", log_count))
+    rests = attach(pending, terms, "token", "term").groupBy("row").agg(F.sum("term").alias("rest"))
     scored = rows.join(rests, "row", "left").selectExpr(
         "doc_id", "n_tokens", "partial + nvl(rest, 0) AS pseudo_log_likelihood"
     )

@@ -73,6 +73,7 @@ class WindowNetwork:
             (self.size, shape.hidden),
         ]
         self.parameters = np.zeros(np.prod(self._shapes, axis=1).sum(), np.float32)
+        self._squares = np.full_like(self.parameters, _FIRST_SQUARE)
         embeddings, mixer, classes, tokens = self._layers(self.parameters)
         random = np.random.default_rng(seed)
         embeddings[:] = random.normal(0, 0.3, embeddings.shape)
@@ -82,6 +83,15 @@ class WindowNetwork:
         classes[:, -1] = np.log(np.bincount(self._class_of, counts))
         tokens[:, -1] = np.log(counts)
 
+    @property
+    def state(self) -> np.ndarray:
+        """All that training changes: the parameters, and their summed squared gradients."""
+        return np.concatenate([self.parameters, self._squares])
+
+    @state.setter
+    def state(self, vector: np.ndarray) -> None:
+        self.parameters, self._squares = np.split(vector, 2)
+
     def _layers(self, vector: np.ndarray) -> list[np.ndarray]:
         ends = np.cumsum([rows * columns for rows, columns in self._shapes])
         return [part.reshape(shape) for part, shape in zip(np.split(vector, ends), self._shapes)]
@@ -139,9 +149,9 @@ class WindowNetwork:
 
     def train(self, steps: Iterator[tuple[np.ndarray, np.ndarray]]) -> int:
         """Take an Adagrad step on each batch of windows, and return the number of tokens seen."""
-        self.parameters = self.parameters.copy()
+        self.parameters, self._squares = self.parameters.copy(), self._squares.copy()
         gradient, scale = np.empty_like(self.parameters), np.empty_like(self.parameters)
-        squares, seen = np.full_like(self.parameters, _FIRST_SQUARE), 0
+        squares, seen = self._squares, 0
         for neighbours, targets in steps:
             self.log_probabilities(neighbours, targets, gradient)
             squares += np.square(gradient, out=scale)

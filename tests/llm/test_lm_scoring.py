@@ -2,6 +2,7 @@ import math
 import random
 import re
 from collections import Counter
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -87,6 +88,18 @@ def test_a_score_is_the_sum_over_the_tokens_of_that_text_alone(spark, model):
     def as_neighbour(token: str) -> int:
         return ids.get(token) or 44 + lm_scoring.token_hashes(pa.array([token]))[0] % 8192
 
+    embeddings, mixer, classes, outputs = model.network._layers(model.network.parameters)
+
+    @cache
+    def log_probability(window: tuple, target: int) -> float:
+        hidden = np.maximum(embeddings[list(window)].ravel().astype(float) @ mixer, 0)
+        hidden[-1] = 1
+        for number, (low, high) in enumerate(model.network._classes):
+            if low <= target < high:
+                of_class, within = np.exp(classes @ hidden), np.exp(outputs[low:high] @ hidden)
+                chance = of_class[number] * within[target - low] / (of_class.sum() * within.sum())
+        return math.log(chance)
+
     def plain(text: str | None) -> tuple[int, float]:
         tokens = re.findall("[0-9A-Za-z\x80-\U0010ffff]+|[!-/:-@[-`{-\x7f]+", text or "")
         padded = [43, 43, *map(as_neighbour, tokens), 43, 43]
@@ -94,7 +107,7 @@ def test_a_score_is_the_sum_over_the_tokens_of_that_text_alone(spark, model):
         if not tokens:
             return 0, 0.0
         targets = np.array([ids.get(token, 0) for token in tokens])
-        total = model.network.log_probabilities(np.array(windows), targets).sum()
+        total = sum(map(log_probability, map(tuple, windows), targets))
         # The corpus has one rare token, which none of these texts holds.
         return len(tokens), total + np.sum(targets == 0) * math.log(0.5 / 1.5)
 
@@ -126,6 +139,20 @@ def test_rare_neighbours_are_told_apart(spark):
     assert np.exp(model.network.log_probabilities(*step))[[1, 3]].min() > 0.9
 
 
+def test_the_model_is_the_same_however_the_rows_lie(spark, monkeypatch):
+    monkeypatch.setattr(lm_scoring, "SHARD_TOKENS", 2000)
+    corpus = frame(spark, [(n, sentences(n)) for n in range(50)])
+    layouts = corpus.coalesce(1), corpus.repartition(7)
+    one, many = (train_language_model(rows, step_tokens=64, syncs=2) for rows in layouts)
+    assert np.array_equal(one.network.state, many.network.state)
+
+
+def test_a_long_token_is_learned_like_any_other(spark):
+    rule, other = "-" * 72, "-" * 73
+    model = train_language_model(frame(spark, [(1, f"{rule} a " * 50 + rule)]), vocabulary_size=1)
+    assert model.encode(pa.array([rule]))[0].tolist() == [1] != model.encode(pa.array([other]))[0]
+
+
 def test_an_empty_corpus_gives_a_model_and_no_rows(spark):
     model = train_language_model(frame(spark, []), syncs=1)
     assert score_documents(frame(spark, []), model).collect() == []
