@@ -12,7 +12,7 @@ import math
 import re
 import unicodedata
 from collections.abc import Iterable, Iterator
-from itertools import combinations
+from itertools import combinations, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -23,6 +23,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from xxhash import xxh3_64_intdigest
 
 from orrery.llm.batches import by_bytes, offsets_of
+from orrery.llm.common_seeds import MIXER, extended_seeds, index_common_seeds
 from orrery.llm.joins import Side, broadcast_object
 from orrery.llm.tables import (
     ROW_KEY,
@@ -38,9 +39,10 @@ from orrery.sources.folders import written
 
 FILTER_SLOTS_PER_SEED = 8
 MOST_FILTER_SLOTS = 1 << 23
+# A seed that more items have is a common one, and is joined only together with a rarer word.
+ITEMS_PER_SEED = 8
 
 _WORD = re.compile(r"\w+")
-_MIXER = np.uint64(0x9E3779B97F4A7C15)
 _BATCH_BYTES = 1 << 18
 
 
@@ -48,8 +50,9 @@ class Tolerance(NamedTuple):
     """What counts as an overlap, and the masks that find it.
 
     An overlap has ``matches`` equal words at equal distances, with at most ``substitutions`` other
-    words among them, or it has ``share`` of all the item's words in their places. An item must
-    have at least ``shortest_item`` words.
+    words among them, or it has ``share`` of all the item's words in their places. An item of
+    under ``shortest_inexact`` words must be there whole and unchanged. Raise ``shortest_item`` if
+    items of a word or two are too common in any text to be worth searching for.
 
     ``masks`` find the first kind. The second also takes ``share_masks``, and for items of at most
     ``matches`` words the lighter ``short_masks``.
@@ -57,7 +60,8 @@ class Tolerance(NamedTuple):
 
     matches: int = 13
     substitutions: int = 3
-    shortest_item: int = 8
+    shortest_item: int = 1
+    shortest_inexact: int = 8
     masks: tuple[str, ...] = ("11010111", "11100010011")
     share: float = 0.75
     share_masks: tuple[str, ...] = ("111111", "11101101", "1101100011", "1100010000111")
@@ -70,8 +74,14 @@ class Tolerance(NamedTuple):
     def window(self) -> int:
         return self.matches + self.substitutions
 
+    @property
+    def longest_part(self) -> int:
+        """A longer item splits into parts of over ``matches`` words, and one keeps the share."""
+        return 2 * self.matches + 1
+
     def masks_for(self, length: int) -> tuple[str, ...]:
-        """The masks for items of ``length`` words, which include those for all longer items."""
+        if length < self.shortest_inexact:
+            return ("1" * length,)
         return self.masks + self.share_masks + (self.short_masks if length <= self.matches else ())
 
     def _finds_share_of(self, length: int) -> bool:
@@ -96,8 +106,7 @@ class Tolerance(NamedTuple):
             "".join("0" if at in changed else "1" for at in range(self.window)).strip("0")
             for changed in combinations(range(self.window), self.substitutions)
         )
-        # A longer item splits into parts of over ``matches`` words, one of which keeps the share.
-        lengths = range(min(self.shortest_item, self.matches + 1), 2 * self.matches + 2)
+        lengths = range(min(self.shortest_inexact, self.matches + 1), self.longest_part + 1)
         return all(map(some_mask.search, overlaps)) and all(map(self._finds_share_of, lengths))
 
 
@@ -112,7 +121,7 @@ def spaced_seeds(words: np.ndarray, mask: str) -> np.ndarray:
     places = max(0, len(words) - len(mask) + 1)
     seeds = np.full(places, int(mask, 2), np.uint64)
     for offset in (at for at, bit in enumerate(mask) if bit == "1"):
-        seeds *= _MIXER
+        seeds *= MIXER
         seeds += words[offset : offset + places]
     return seeds.view(np.int64)
 
@@ -151,7 +160,7 @@ def _items(benchmark: DataFrame, tolerance: Tolerance) -> DataFrame:
         for batch in by_bytes(batches, "text", limit=_BATCH_BYTES):
             items = [word_hashes(text) for text in batch["text"].to_pylist()]
             seeds = [
-                [spaced_seeds(words, mask) for mask in tolerance.masks_for(len(words))]
+                [spaced_seeds(words, mask) for mask in tolerance.masks_for(len(words) or 1)]
                 for words in items
             ]
             hashes = pa.list_(pa.int64())
@@ -173,44 +182,76 @@ def _item_key() -> Column:
     return F.xxhash64(or_empty("text")).alias("item")
 
 
-def _excerpts(
-    documents: DataFrame, seed_filter: SeedFilter, masks: tuple[str, ...], reach: int
-) -> DataFrame:
+class _Screen:
+    """Finds the seeds of a text that the benchmark may have, and how far their items may reach."""
+
+    def __init__(self, items: DataFrame, seeds: DataFrame, common: Lookup, tolerance: Tolerance):
+        # Items are ranked by length in steps of eight, so that a long one widens only its own hits.
+        rank = F.expr("greatest(length(bin(length)) - 5, 0) div 3")
+        lengths = items.select(F.size("item_words").alias("length"))
+        masked_as = F.least("length", F.lit(max(tolerance.matches + 1, tolerance.shortest_inexact)))
+        kinds = sorted(lengths.groupBy(rank, masked_as).max("length").collect())
+        self._masks = sorted({mask for _, size, _ in kinds for mask in tolerance.masks_for(size)})
+        (_, shortest), *longer = {n: longest for n, _, longest in kinds}.items() or [(0, 0)]
+        self._reach, self._part = max(shortest, tolerance.window), tolerance.longest_part
+        self._longer = [(longest, SeedFilter(seeds.where(rank == n))) for n, longest in longer]
+        self._seeds = SeedFilter(seeds.select("seed").union(common.rows.select("seed")))
+        self._common = SeedFilter(common.rows) if common.size else None
+
+    def plain_hits(self, words: np.ndarray) -> np.ndarray:
+        """The places and the values of the admitted seeds, as two rows."""
+        found = [np.empty((2, 0), np.int64)]
+        for mask in self._masks:
+            seeds = spaced_seeds(words, mask)
+            at = self._seeds.admitted(seeds)
+            found.append((at, seeds[at]))
+        return np.hstack(found)
+
+    def stretches(self, words: np.ndarray) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+        """The start and end of each stretch that may hold items, with its seeds and their places.
+
+        A single seed may be all that betrays an item, so its stretch has room for the whole of it.
+        """
+        found = [self.plain_hits(words)]
+        if self._common and len(at := self._common.admitted(found[0][1])):
+            everywhere = np.ones(len(words), bool)
+            for places, seeds in extended_seeds(words, everywhere, *found[0][:, at], self._part):
+                at = self._seeds.admitted(seeds)
+                found.append((places[at], seeds[at]))
+        places, seeds = np.hstack(found)
+        reaches = np.full(len(places), self._reach)
+        for longest, its_seeds in self._longer:
+            reaches[its_seeds.admitted(seeds)] = longest
+        order = np.argsort(places - reaches, kind="stable")
+        starts, ends = (places - reaches)[order], np.maximum.accumulate((places + reaches)[order])
+        cuts = np.flatnonzero(starts[1:] > ends[:-1]) + 1
+        for low, high in pairwise([0, *cuts, len(order)] if len(order) else []):
+            own = order[low:high]
+            yield max(0, starts[low]), ends[high - 1], seeds[own], places[own]
+
+
+def _excerpts(documents: DataFrame, screen: _Screen) -> DataFrame:
     """The ``words`` of documents from ``start`` on, around admitted ``seeds`` at ``places``."""
-    shared = broadcast_object(documents.sparkSession, seed_filter)
+    shared = broadcast_object(documents.sparkSession, screen)
     numbers = {name: pa.int64() for name in ("doc_id", "digest", "start")}
     lists = {name: pa.list_(pa.int64()) for name in ("words", "seeds", "places")}
     schema = pa.schema(numbers | lists)
 
-    def admitted(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        found = []
-        for mask in masks:
-            seeds = spaced_seeds(words, mask)
-            at = shared.value.admitted(seeds)
-            found.append((at, seeds[at]))
-        places, seeds = map(np.concatenate, zip(*found))
-        order = np.argsort(places, kind="stable")
-        return places[order], seeds[order]
-
     def excerpts_of(batch: pa.RecordBatch) -> Iterator[dict]:
         texts = [word_hashes(text) for text in batch["text"].to_pylist()]
         # One look at the whole batch clears nearly all of its documents.
-        hits, _ = admitted(np.concatenate(texts))
+        hits, _ = shared.value.plain_hits(np.concatenate(texts))
         ends = offsets_of([len(words) for words in texts])[1:]
         for row in np.unique(np.searchsorted(ends, hits, "right")):
-            places, seeds = admitted(texts[row])
-            gaps = np.flatnonzero(np.diff(places) > 2 * reach) + 1
-            for near, its_seeds in zip(np.split(places, gaps), np.split(seeds, gaps)):
-                if len(near):
-                    start = max(0, near[0] - reach)
-                    yield {
-                        "doc_id": batch["doc_id"][row].as_py(),
-                        "digest": batch["digest"][row].as_py(),
-                        "start": start,
-                        "words": texts[row][start : near[-1] + reach].view(np.int64),
-                        "seeds": its_seeds,
-                        "places": near,
-                    }
+            for start, end, seeds, places in shared.value.stretches(texts[row]):
+                yield {
+                    "doc_id": batch["doc_id"][row].as_py(),
+                    "digest": batch["digest"][row].as_py(),
+                    "start": start,
+                    "words": texts[row][start:end].view(np.int64),
+                    "seeds": seeds,
+                    "places": places,
+                }
 
     def scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in by_bytes(batches, "text", limit=_BATCH_BYTES):
@@ -261,11 +302,12 @@ def _overlaps(documents: DataFrame, benchmark: DataFrame, tolerance: Tolerance)
     items = written(_items(benchmark, tolerance))
     seeds = items.select("item", F.size("item_words").alias("length"), F.explode("seeds"))
     seeds = seeds.select("item", "length", F.posexplode("col").alias("item_place", "seed"))
-    shortest, longest = items.selectExpr("min(size(item_words))", "max(size(item_words))").first()
-    masks = tolerance.masks_for(shortest or tolerance.window)
-    # A single seed may be all that betrays an item, so its excerpt must hold the whole of any.
-    reach = max(longest or 0, tolerance.window)
-    excerpts = written(_excerpts(documents, SeedFilter(seeds), masks, reach))
+    sharing = seeds.groupBy("seed").agg(F.count_distinct("item").alias("uses"))
+    common = Lookup(sharing.where(F.col("uses") > ITEMS_PER_SEED), ["seed"])
+    if common.size:
+        longer = index_common_seeds(common.inner_join(seeds), items, tolerance)
+        seeds = written(common.others(seeds).unionByName(longer))
+    excerpts = written(_excerpts(documents, _Screen(items, seeds, common, tolerance)))
     excerpt = [*ROW_KEY, "start"]
     hits = row_keys(excerpts, "start", "seeds", "places").select(
         *excerpt, F.inline(F.arrays_zip("seeds", "places")).alias("seed", "place")

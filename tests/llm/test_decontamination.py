@@ -20,8 +20,8 @@ def overlaps_somewhere(text: str, item: str) -> bool:
     for shift in range(-len(wanted), len(words)):
         at = np.flatnonzero(equal.diagonal(shift))
         dense = any(last - first < 16 for first, last in zip(at, at[needed - 1 :]))
-        if dense or 4 * len(at) >= 3 * len(wanted):
-            return len(wanted) >= 8
+        if dense or 4 * len(at) >= 3 * len(wanted) >= 24:
+            return True
     return False
 
 
@@ -75,6 +75,44 @@ def test_an_item_is_found_with_any_quarter_of_its_words_replaced(spark):
     assert values(drop_contaminated(documents, items), "doc_id") == [(-1,)]
 
 
+def test_a_short_item_is_found_only_whole(spark):
+    items = frame(spark, [(1, "What is the capital of far Ruritania?"), (2, "Zenda")], _ITEMS)
+    texts = ["so what is the capital of far ruritania", "what is the capital of old Ruritania"]
+    documents = frame(spark, list(enumerate([*texts, "zenda!"])))
+    assert values(find_overlaps(documents, items)) == [(0, 1, 1, 8, 7, 7), (2, 2, 0, 1, 1, 1)]
+    assert values(drop_contaminated(documents, items), "doc_id") == [(1,)]
+
+
+def test_shared_stems_repeats_and_a_very_long_item_lose_no_overlap(spark, monkeypatch):
+    monkeypatch.setattr(decontamination, "ITEMS_PER_SEED", 1)
+    dice, stems = random.Random(5), [prose(70, 6), prose(71, 10), prose(72, 15)]
+    texts = [
+        f"{prose(100 + n, dice.choice([0, 0, 3]))} {stems[n % 3]} {prose(200 + n, 2 + n)}"
+        for n in range(24)
+    ]
+    items = list(enumerate([*texts, "ka lo " * 12, "ka " * 30, prose(73, 600)]))
+    rows = []
+    for doc_id in range(400):
+        words = dice.choice(items)[1].split()[: dice.choice([14, 18, 999, 999])]
+        # Changes in the item's own words leave the stem's seeds as the only intact ones.
+        for at in dice.sample(range(5, len(words)), min(dice.randint(0, 6), len(words) - 5)):
+            words[at] = "other"
+        rows.append((doc_id, f"{prose(doc_id, dice.choice([0, 9]))} {' '.join(words)}"))
+    expected = [(d, i) for d, text in rows for i, item in items if overlaps_somewhere(text, item)]
+    found = find_overlaps(frame(spark, rows), frame(spark, items, _ITEMS))
+    assert values(found, "doc_id", "item_id") == expected and len(expected) > 300
+
+
+def test_a_shared_stem_alone_aligns_nothing(spark, monkeypatch):
+    def texts(side: str) -> list[tuple]:
+        own = (" ".join(f"{side}{n}x{at}" for at in range(14)) for n in range(500))
+        return list(enumerate(f"which of the following is the {words}" for words in own))
+
+    monkeypatch.setattr(decontamination, "_verified", lambda alignments, _: alignments)
+    sides = frame(spark, texts("d")), frame(spark, texts("i"), _ITEMS)
+    assert decontamination._overlaps(*sides, Tolerance()).count() == 0
+
+
 def test_an_empty_benchmark_drops_nothing(spark):
     assert drop_contaminated(frame(spark, [(1, prose(1))]), frame(spark, [], _ITEMS)).count() == 1
 
