@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 BROADCAST_BYTES = 32 << 20
 SALTS = 64
 ROWS_PER_KEY = 1000
+SALTED_KEYS = 1000
 
 
 class _ByValue:
@@ -31,7 +32,8 @@ class Side:
     """The smaller side of joins in which one key may hold most rows of the other side.
 
     It is measured by the sum of ``row_bytes`` and broadcast if that is within ``BROADCAST_BYTES``.
-    Otherwise it is repeated for each of ``SALTS`` salts, over which the other side is spread.
+    Otherwise the other side's ``SALTED_KEYS`` commonest keys are spread over ``SALTS`` salts, and
+    only their rows here are repeated. Any other key has under a thousandth of that side's rows.
     """
 
     def __init__(self, rows: DataFrame, row_bytes: Column):
@@ -43,8 +45,12 @@ class Side:
     ) -> DataFrame:
         if self.is_small:
             return large.join(F.broadcast(self.rows), list(keys), how)
-        salted = large.withColumn("_salt", F.pmod(F.hash(*spread_by), F.lit(SALTS)))
-        repeated = self.rows.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+        key = F.xxhash64(*(F.col(name).cast("string") for name in keys))
+        common = large.groupBy(key).count().where(F.col("count") > ROWS_PER_KEY)
+        hottest = common.orderBy(F.desc("count")).limit(SALTED_KEYS).coalesce(1).collect()
+        salts = F.when(key.isin([row[0] for row in hottest]), SALTS).otherwise(1)
+        salted = large.withColumn("_salt", F.pmod(F.hash(*spread_by), salts))
+        repeated = self.rows.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
         return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
 
 
