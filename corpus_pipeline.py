@@ -11,7 +11,7 @@ from orrery.llm.packing import pack_documents
 from orrery.llm.quality import drop_low_quality
 from orrery.llm.simhash import drop_near_duplicates
 from orrery.llm.tables import read_corpus_table
-from orrery.sources.folders import written
+from orrery.sources.folders import scratch_folder, written
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -41,13 +41,16 @@ def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     return drop_contaminated(docs, read_corpus_table(spark, sf_dir, "benchmark"))
 
 
-def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack every row into sequences of 2,048 tokens, and return one row per piece.
+def pack_sequences(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, sequences: str | None = None
+) -> DataFrame:
+    """Write every row into sequences of 2,048 tokens, and return one row per piece of those files.
 
+    ``sequences`` names their new folder; by default it is one that lasts as long as the session.
     A null or empty text is its end id alone, and a long one has many pieces. Rows with null or
     repeated ids are each packed. Extra columns are ignored, and no rows give no rows.
     """
-    return pack_documents(docs)
+    return pack_documents(docs, sequences or f"{scratch_folder(spark)}/sequences")
 
 
 STAGES = [
@@ -58,9 +61,15 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to a folder's documents. Each is written to the shared folder and reread."""
+def run(spark: SparkSession, sf_dir: str, sequences: str | None = None) -> DataFrame:
+    """Apply the stages to a folder's documents. Each is written to the shared folder and reread.
+
+    Name a new folder as ``sequences`` to keep the packed ids for training. Null, empty and poor
+    texts go in the first stage, and repeated rows leave one in the second. A good row is packed
+    whole even with a null or shared id. Extra columns are ignored, and no rows give no rows.
+    """
     docs = read_corpus_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
+    *filters, (_, pack) = STAGES
+    for _, stage in filters:
         docs = written(stage(spark, docs, sf_dir))
-    return docs
+    return written(pack(spark, docs, sf_dir, sequences))

@@ -20,16 +20,20 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from orrery.llm.batches import by_bytes
 from orrery.llm.tables import as_id, or_empty, read_corpus_table
 from orrery.llm.tokenizer import Encoder, shared_encoder
+from orrery.sources.metrics import measured
 
 END_ID = 1
 PAD_ID = 0
-EXAMPLES_PER_POOL = 1024
+POOL_BYTES = 2 << 20
+POOLS_PER_TASK = 32
 # A pool that turns out larger than either of these is packed in several lots.
 LOT_EXAMPLES = 4096
 LOT_TOKENS = 1 << 22
 # Plain documents may be cut anywhere, so no wider gap than this is left at the end of a sequence.
 DOCUMENT_GAP = 16
 
+# Sequences are large rows. Small row groups bound the memory of a writer and a reader.
+_SEQUENCE_FILE_OPTIONS = {"parquet.block.size": 8 << 20, "parquet.enable.dictionary": "false"}
 _PIECE_FIELDS = ("doc_id", "start", "length", "loss_tokens", "doc_tokens", "offset")
 _SEQUENCES = pa.schema(
     {
@@ -131,7 +135,7 @@ def pack_examples(
     ``doc_id``, its ``start`` among that example's ``doc_tokens``, its ``length``, its ``offset`` in
     the sequence, and how many of its last ids are ``loss_tokens``.
 
-    One shuffle deals the examples by hash into pools of about ``EXAMPLES_PER_POOL``, which mixes
+    One shuffle deals the examples by hash into pools of about ``POOL_BYTES``, which mixes
     the sources and makes the result independent of the partitioning and of retried tasks.
     Sequence ids are unique but have gaps.
 
@@ -147,7 +151,7 @@ def pack_examples(
         encoded = _encode(batches, encoder.value, end_id)
         for pool, members in groupby(encoded, lambda example: example.pool):
             next_id = pool << 32
-            for lot in _lots(members):
+            for lot in _lots(members, max(1, limits.tokens - (max_gap or 0))):
                 whole = [Piece(n, 0, len(one.ids), one.loss_tokens) for n, one in enumerate(lot)]
                 rows = [
                     _sequence(next_id + number, pieces, lot, limits.tokens, pad_id)
@@ -156,13 +160,16 @@ def pack_examples(
                 next_id += len(rows)
                 yield pa.RecordBatch.from_pylist(rows, _SEQUENCES)
 
-    pools = max(1, round(examples.count() / EXAMPLES_PER_POOL))
     prompts = or_empty(prompt) if prompt else F.lit("")
+    rows = examples.select(as_id("doc_id"), prompts.alias("prompt"), or_empty("text"))
+    sizes = rows.selectExpr("octet_length(prompt) + octet_length(text) + 8L AS size")
+    pools = -(-(measured(sizes, "sum(size)")[0] or 1) // POOL_BYTES)
+    cores = examples.sparkSession.sparkContext.defaultParallelism
+    tasks = min(pools, max(2 * cores, pools // POOLS_PER_TASK))
     pooled = (
-        examples.select(as_id("doc_id"), prompts.alias("prompt"), or_empty("text"))
-        .withColumn("digest", F.xxhash64("doc_id", "prompt", "text"))
+        rows.withColumn("digest", F.xxhash64("doc_id", "prompt", "text"))
         .withColumn("pool", F.pmod("digest", F.lit(pools)))
-        .repartition("pool")
+        .repartitionById(tasks, (F.col("pool") % tasks).cast("int"))
         .sortWithinPartitions("pool", "digest")
     )
     return pooled.mapInArrow(pack, from_arrow_schema(_SEQUENCES))
@@ -177,10 +184,12 @@ def _encode(batches: Iterable[pa.RecordBatch], encoder: Encoder, end_id: int) ->
             yield _Example(pool, doc_id, np.concatenate([prompt, answer]), len(answer))
 
 
-def _lots(examples: Iterable[_Example]) -> Iterator[list[_Example]]:
+def _lots(examples: Iterable[_Example], width: int) -> Iterator[list[_Example]]:
+    """A full lot still takes the examples that fit into its last sequence of this ``width``."""
     lot, tokens = [], 0
     for example in examples:
-        if len(lot) >= LOT_EXAMPLES or tokens >= LOT_TOKENS:
+        is_full = len(lot) >= LOT_EXAMPLES or tokens >= LOT_TOKENS
+        if is_full and len(example.ids) > -tokens % width:
             yield lot
             lot, tokens = [], 0
         lot.append(example)
@@ -215,9 +224,17 @@ def piece_digests(sequences: DataFrame) -> DataFrame:
     )
 
 
-def pack_documents(documents: DataFrame) -> DataFrame:
-    """The pieces of plain documents in sequences of 2,048 tokens, all of which bear loss."""
-    return piece_digests(pack_examples(documents, max_gap=DOCUMENT_GAP))
+def pack_documents(documents: DataFrame, path: str | None = None) -> DataFrame:
+    """The pieces of plain documents in sequences of 2,048 tokens, all of which bear loss.
+
+    A sequence may hold any number of documents, so short ones force no padding. With a ``path``,
+    the sequences are written to that new Parquet folder, and the pieces are read from there.
+    """
+    sequences = pack_examples(documents, Limits(segments=Limits().tokens), max_gap=DOCUMENT_GAP)
+    if path is not None:
+        sequences.write.options(**_SEQUENCE_FILE_OPTIONS).parquet(str(path), compression="zstd")
+        sequences = documents.sparkSession.read.schema(sequences.schema).parquet(str(path))
+    return piece_digests(sequences)
 
 
 def packed_document_pieces(spark: SparkSession, folder: str) -> DataFrame:

@@ -28,6 +28,25 @@ def test_every_token_is_placed_once_within_all_limits(limits, max_gap):
         assert sorted(placed[number]) == [(at, at >= length - loss_tokens) for at in range(length)]
 
 
+def test_each_choice_is_that_of_a_plain_dot_product_packer():
+    dice, limits = random.Random(2), Limits(128, 4, 64)
+    waiting = [Piece(n, 0, n + 20, dice.randint(1, 20)) for n in dice.sample(range(100), 100)]
+    found, expected = list(place_pieces(waiting, limits)), []
+    scarcity = [sum(piece.demand[at] for piece in waiting) / limits[at] for at in range(3)]
+
+    def alignment(piece: Piece) -> float:
+        return sum(scarcity[at] * piece.demand[at] * room[at] / limits[at] ** 2 for at in range(3))
+
+    while waiting:
+        room, sequence = np.array(limits), []
+        while fitting := [piece for piece in waiting if (piece.demand <= room).all()]:
+            sequence.append(max(fitting, key=alignment))
+            waiting.remove(sequence[-1])
+            room -= sequence[-1].demand
+        expected.append(sequence)
+    assert found == expected
+
+
 def test_long_prompts_are_paired_with_long_answers():
     examples = [Piece(number, 0, 50, 45 if number < 20 else 5) for number in range(40)]
     sequences = list(place_pieces(examples, Limits(tokens=100, segments=8, loss_tokens=50)))
@@ -41,7 +60,7 @@ def test_examples_that_fit_are_cut_only_to_fill_a_gap():
 
 
 def test_instructions_come_back_whole_however_they_are_partitioned(spark, monkeypatch):
-    monkeypatch.setattr(packing, "EXAMPLES_PER_POOL", 20)
+    monkeypatch.setattr(packing, "POOL_BYTES", 1500)
     monkeypatch.setattr(packing, "LOT_EXAMPLES", 15)
     rows = [(n, prose(n, n % 9) or None, prose(-n, n % 13)) for n in range(60)]
     examples = frame(spark, rows, "doc_id bigint, ask string, text string")
@@ -81,6 +100,13 @@ def test_odd_rows_are_all_packed(spark, rows):
     assert_packed(packing.pack_documents(frame(spark, rows)).collect(), rows)
 
 
+def test_short_documents_need_little_padding(spark):
+    documents = spark.range(15_000).selectExpr("id AS doc_id", "repeat(' a', id % 6) AS text")
+    pieces = packing.pack_documents(documents)
+    tokens, sequences = pieces.selectExpr("sum(length)", "count(DISTINCT sequence_id)").first()
+    assert tokens == 52_500 > 0.95 * 2048 * sequences
+
+
 def test_the_sample_documents_need_little_padding(spark, data_folder):
     folder = data_folder / "sf0.001"
     pieces = packing.packed_document_pieces(spark, folder).collect()

@@ -1,7 +1,9 @@
+import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
-from tests.llm.support import ODD_DOCUMENTS, frame, prose
+from tests.llm.support import ODD_DOCUMENTS, frame, library_ids, prose
 from tests.llm.test_packing import assert_packed
 from tests.support import values
 
@@ -25,8 +27,21 @@ def folder(spark, tmp_path_factory) -> str:
     return str(folder)
 
 
-def test_only_the_clean_documents_are_packed(spark, folder):
-    assert_packed(corpus_pipeline.run(spark, folder).collect(), _CLEAN)
+def test_only_the_clean_documents_are_packed(spark, folder, tmp_path):
+    assert_packed(corpus_pipeline.run(spark, folder, f"{tmp_path}/ids").collect(), _CLEAN)
+    stored = pq.read_table(f"{tmp_path}/ids").to_pylist()
+    ids = (np.frombuffer(row["ids"], "<u4")[: row["n_tokens"]] for row in stored)
+    expected = (token for _, text in _CLEAN for token in (*library_ids(text), 1))
+    assert sorted(np.concatenate([*ids])) == sorted(expected)
+
+
+@pytest.mark.parametrize("rows", [ODD_DOCUMENTS, []], ids=["odd", "none"])
+def test_odd_rows_go_through_all_stages(spark, tmp_path, rows):
+    frame(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
+    items = frame(spark, [(None, None)], "item_id bigint, text string")
+    items.write.parquet(f"{tmp_path}/benchmark.parquet")
+    good = {row for row in rows if len(row[1] or "") > 500}
+    assert_packed(corpus_pipeline.run(spark, tmp_path).collect(), good)
 
 
 @pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES)
