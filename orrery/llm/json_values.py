@@ -57,6 +57,14 @@ def parse_object(text: str) -> dict | None:
     return value if isinstance(value, dict) and _is_shallow(value, DEEPEST_NESTING) else None
 
 
+def is_too_deep(text: str) -> bool:
+    """Whether it is only the depth of its nesting that keeps a text from being read."""
+    try:
+        return not _is_shallow(json.loads(text), DEEPEST_NESTING)
+    except (ValueError, RecursionError) as error:
+        return isinstance(error, RecursionError)
+
+
 def canonical(value) -> str:
     """Keys in code point order, no spaces, and escapes only where JSON needs them.
 

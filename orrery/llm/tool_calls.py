@@ -17,22 +17,26 @@ import re
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from itertools import groupby
+from operator import itemgetter
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from orrery.llm.batches import BATCH_BYTES, by_bytes
 from orrery.llm.joins import attach
-from orrery.llm.json_values import canonical, check_schema, parse_object, violations
-from orrery.llm.tables import as_id, or_empty
+from orrery.llm.json_values import canonical, check_schema, is_too_deep, parse_object, violations
+from orrery.llm.tables import as_id, or_empty, read_corpus_table
+from orrery.operators.lookup import Lookup
+from orrery.operators.ordering import numbered, with_preceding
 from orrery.sources.folders import written
 
 ROLES = ("system", "user", "assistant", "tool")
-TURNS_PER_PART = 1024
-CHARS_PER_PIECE = 1 << 22
+BYTES_PER_PART = 1 << 22
 
+# About what a message takes in a transcript besides its text.
+_MESSAGE_BYTES = 32
 _CALL_TAG = "<tool_call>"
 _CALL_BLOCK = re.compile(rf"{_CALL_TAG}(.*?)(?:</tool_call>|\Z)", re.DOTALL)
 
@@ -46,7 +50,7 @@ _EVENTS = pa.schema(
 )
 _TRANSCRIPTS = pa.schema(
     {
-        **{name: pa.int64() for name in ("conv_id", "part", "piece", "n_messages", "n_calls")},
+        **{name: pa.int64() for name in ("conv_id", "part", "n_parts", "n_messages", "n_calls")},
         "valid": pa.bool_(),
         "faults": pa.list_(pa.string()),
         "json": pa.string(),
@@ -99,6 +103,10 @@ def _event(kind: str, step: int, message: dict | None, call_id=None, faults=())
     return {"kind": kind, "step": step, "json": json, "call_id": call_id, "faults": list(faults)}
 
 
+def _unread(kind: str, text: str) -> str:
+    return f"{kind} nested too deeply" if is_too_deep(text) else f"malformed {kind}"
+
+
 def _assistant_events(text: str, tools: Mapping[str, Mapping]) -> Iterator[dict]:
     """A message's prose at step 0, then its calls at the odd steps, in order of their needs."""
     calls = []
@@ -109,7 +117,7 @@ def _assistant_events(text: str, tools: Mapping[str, Mapping]) -> Iterator[dict]
         return "" if call else block[0]
 
     if prose := _CALL_BLOCK.sub(take_out, text).strip():
-        faults = ["malformed call"] * (_CALL_TAG in prose)
+        faults = [_unread("call", block) for block in _CALL_BLOCK.findall(prose)]
         yield _event("text", 0, {"role": "assistant", "content": prose}, faults=faults)
     positions = {call["id"]: position for position, call in enumerate(calls)}
     references = [_references(call["arguments"]) for call in calls]
@@ -131,7 +139,7 @@ def _assistant_events(text: str, tools: Mapping[str, Mapping]) -> Iterator[dict]
 def _result_event(text: str) -> dict:
     result = parse_object(text) or {}
     if not isinstance(call_id := result.get("tool_call_id"), str):
-        return _event("text", 0, {"role": "tool", "content": text}, faults=["malformed result"])
+        return _event("text", 0, {"role": "tool", "content": text}, None, [_unread("result", text)])
     return _event("result", 0, {**result, "role": "tool"}, call_id)
 
 
@@ -180,18 +188,19 @@ def _linked(events: DataFrame) -> DataFrame:
 
 
 def _pieces(events: Iterable[dict]) -> Iterator[dict]:
-    """Serialise the ordered events of one part, in pieces of bounded size."""
-    messages, faults, sizes = [], set(), Counter()
+    """Serialise the ordered events of one part. Only surplus results overflow into more rows."""
+    messages, faults, sizes, previous = [], set(), Counter(), None
 
     def piece() -> dict:
-        counts = {"piece": sizes["pieces"], "n_messages": len(messages), "n_calls": sizes["calls"]}
+        counts = {"n_messages": len(messages), "n_calls": sizes["calls"]}
         json = f'{{"messages":[{",".join(messages)}]}}'
         return {**counts, "valid": not faults, "faults": sorted(faults), "json": json}
 
     for event, _ in groupby(events):
-        if sizes["chars"] >= CHARS_PER_PIECE:
+        if sizes["chars"] >= 2 * BYTES_PER_PART and previous == event["kind"] == "result":
             yield piece()
-            messages, faults, sizes = [], set(), Counter(pieces=sizes["pieces"] + 1)
+            messages, faults, sizes = [], {"overflow of results"}, Counter()
+        previous = event["kind"]
         faults.update(event["faults"])
         if event["kind"] != "need":
             plain = {"role": event["role"], "content": event["text"]}
@@ -204,9 +213,9 @@ def _pieces(events: Iterable[dict]) -> Iterator[dict]:
 def _serialise(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     events = (row for batch in by_bytes(batches, "text", "json") for row in batch.to_pylist())
     rows, chars = [], 0
-    for (conv_id, part), members in groupby(events, lambda row: (row["conv_id"], row["part"])):
+    for (conv_id, part, n_parts), members in groupby(events, itemgetter(*_TRANSCRIPTS.names[:3])):
         for piece in _pieces(members):
-            rows.append({"conv_id": conv_id, "part": part, **piece})
+            rows.append({"conv_id": conv_id, "part": part, "n_parts": n_parts, **piece})
             chars += len(piece["json"])
             if chars >= BATCH_BYTES:
                 yield pa.RecordBatch.from_pylist(rows, _TRANSCRIPTS)
@@ -214,14 +223,37 @@ def _serialise(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield pa.RecordBatch.from_pylist(rows, _TRANSCRIPTS)
 
 
+def _with_parts(events: DataFrame, rows: DataFrame) -> DataFrame:
+    """Add ``part`` and ``n_parts``, which are null for all but the messages of long conversations.
+
+    Parts are cut by the running size of whole messages. By now a result counts as part of the
+    message that called for it, so no call is open at a cut.
+    """
+    size = F.expr(f"sum(octet_length(text) + octet_length(json) + {_MESSAGE_BYTES}L) AS size")
+    totals = rows.withColumn("json", F.lit("")).groupBy("conv_id").agg(size)
+    long = Lookup(totals.where(F.col("size") > BYTES_PER_PART).drop("size"), ["conv_id"])
+    if not long.size:
+        return events.withColumns(dict.fromkeys(["part", "n_parts"], F.lit(None).cast("bigint")))
+    place = ["conv_id", "turn", "message"]
+    ranked = numbered(long.matching(events).groupBy(place).agg(size).dropna(), place, "rank")
+    summed = with_preceding(ranked, ["conv_id"], "rank", sums=["size"])
+    cut = written(summed.selectExpr(*place, f"nvl(preceding_size, 0) div {BYTES_PER_PART} AS cut"))
+    cuts = cut.selectExpr("conv_id", "cut", "1L AS parts").distinct()
+    parts = with_preceding(cuts, ["conv_id"], "cut", sums=["parts"]).join(
+        cuts.groupBy("conv_id").agg(F.count("*").alias("n_parts")), "conv_id"
+    )
+    parts = parts.selectExpr("conv_id", "cut", "nvl(preceding_parts, 0) AS part", "n_parts")
+    return Lookup(cut.join(parts, ["conv_id", "cut"]).drop("cut"), place).left_join(events)
+
+
 def format_conversations(messages: DataFrame, tools: Mapping[str, Mapping]) -> DataFrame:
     """Turn rows of ``conv_id``, ``turn``, ``role`` and ``text`` into linked, checked transcripts.
 
     ``tools`` maps each tool's name to the JSON Schema of its arguments. A result row holds
-    ``conv_id``, ``part``, ``piece``, ``n_messages``, ``n_calls``, ``valid``, ``faults`` and the
-    canonical ``json``. A fault never removes a message. An ordinary conversation is one row. A long
-    one has a part per ``TURNS_PER_PART`` turns, and these go to different tasks; a part is cut
-    between messages into pieces of about ``CHARS_PER_PIECE``.
+    ``conv_id``, ``part``, ``n_parts``, ``n_messages``, ``n_calls``, ``valid``, ``faults`` and the
+    canonical ``json``. A fault never removes a message. A conversation is one row, unless it has
+    over ``BYTES_PER_PART``. It is then cut into ``n_parts`` of about that size, which go to
+    different tasks, but never between a call and its result.
 
     A null text is empty, and a null or unknown role is a fault. A message without a conversation
     or turn cannot be placed and becomes a faulty part of its own, with a negative number. Repeated
@@ -242,17 +274,27 @@ def format_conversations(messages: DataFrame, tools: Mapping[str, Mapping]) -> D
     )
     has_id = F.col("call_id").isNotNull()
     events = _linked(parsed.where(has_id)).unionByName(parsed.where(~has_id))
+    events = plain.unionByName(events, allowMissingColumns=True)
+    events = events.withColumns({name: or_empty(name) for name in ("text", "json")})
 
     unplaced = F.col("conv_id").isNull() | F.col("turn").isNull()
-    own_part = -1 - F.shiftrightunsigned("message", 1)
-    part = F.when(unplaced, own_part).otherwise(F.expr(f"greatest(turn, 0) div {TURNS_PER_PART}"))
-    faults = F.array_compact(F.array_append("faults", F.when(unplaced, "unplaced message")))
+    own_part = F.when(unplaced, -1 - F.shiftrightunsigned("message", 1))
+    placing = {
+        "part": F.coalesce(own_part, "part", F.lit(0)),
+        "n_parts": F.coalesce("n_parts", F.lit(1)),
+        "faults": F.array_compact(F.array_append("faults", F.when(unplaced, "unplaced message"))),
+    }
     return (
-        plain.unionByName(events, allowMissingColumns=True)
-        .withColumns(
-            {"part": part, "faults": faults, "text": or_empty("text"), "json": or_empty("json")}
-        )
+        _with_parts(events, rows)
+        .withColumns(placing)
         .repartition("conv_id", "part")
         .sortWithinPartitions("conv_id", "part", "turn", "message", "step", "json", "call_id")
         .mapInArrow(_serialise, from_arrow_schema(_TRANSCRIPTS))
     )
+
+
+def conversation_transcripts(
+    spark: SparkSession, folder: str, tools: Mapping[str, Mapping] | None = None
+) -> DataFrame:
+    """Every conversation of a folder as canonical JSON, with its tool calls linked and checked."""
+    return format_conversations(read_corpus_table(spark, folder, "conversations"), tools or {})

@@ -1,6 +1,7 @@
 """Transcripts of chat turns that are made up for these tests."""
 
 import json
+import random
 
 import pytest
 
@@ -90,7 +91,7 @@ def test_calls_follow_their_needs_and_results_their_calls(spark):
         '{"content":7,"role":"tool","tool_call_id":"b"},'
         '{"content":"Seven.","role":"assistant"}]}'
     )
-    assert values(formatted(spark, rows * 2)) == [(1, 0, 0, 7, 2, True, [], expected)]
+    assert values(formatted(spark, rows * 2)) == [(1, 0, 1, 7, 2, True, [], expected)]
 
 
 @pytest.mark.parametrize("rows_per_key, broadcast_bytes", [(1000, 1 << 20), (1, 0)])
@@ -109,6 +110,7 @@ def test_each_fault_is_named(spark, monkeypatch, rows_per_key, broadcast_bytes):
         "invalid arguments: sum $.terms[0] minimum": [call("a", -1), result("a")],
         "malformed call": ['<tool_call>{"id": '],
         "malformed result": ["done"],
+        "result nested too deeply": [result("a", json.loads("[" * 100 + "]" * 100))],
     }
     rows = [
         (conv_id, turn, "assistant" if text.startswith("<") else "tool", text)
@@ -130,9 +132,36 @@ def test_odd_rows_all_end_up_in_some_transcript(spark):
 
 
 def test_a_long_conversation_is_cut_without_loss(spark, monkeypatch):
-    monkeypatch.setattr(tool_calls, "CHARS_PER_PIECE", 10_000)
+    monkeypatch.setattr(tool_calls, "BYTES_PER_PART", 10_000)
     texts = [str(turn) * (500_000 if turn == 7 else 1) for turn in range(2500)]
     rows = [(1, turn, "user", text) for turn, text in enumerate(texts)]
-    found = values(formatted(spark, rows), "part", "piece", "json")
-    assert {row[:2] for row in found} > {(0, 0), (0, 1), (1, 0), (2, 0)}
+    found = values(formatted(spark, rows), "part", "n_parts", "json")
+    assert [row[:2] for row in found] == [(part, 10) for part in range(10)]
     assert [one["content"] for row in found for one in json.loads(row[2])["messages"]] == texts
+
+
+def test_random_logs_give_the_transcripts_that_they_were_made_from(spark, monkeypatch):
+    monkeypatch.setattr(tool_calls, "BYTES_PER_PART", 3000)
+    dice, rows, expected = random.Random(1), [], {}
+    for conv_id in range(20):
+        messages = expected[conv_id] = []
+        for turn in range(1020, 1021 + conv_id):
+            # Each call needs the one before it, which leaves only one right order.
+            names = [f"{turn}-{n}" for n in range(dice.randint(0, 3))]
+            calls = [call(name, *names[n - 1 : n]) for n, name in enumerate(names)]
+            written = "".join(dice.sample(calls, len(calls)))
+            rows.append((conv_id, turn, "assistant", f"Turn {turn}{written}"))
+            messages.append({"role": "assistant", "content": f"Turn {turn}"})
+            for name, block in zip(names, calls):
+                answer = result(name, "x" * dice.choice([1, 1, 1, 4000 * (conv_id > 9)]))
+                rows.append((conv_id, turn + dice.randint(1, 5000), "tool", answer))
+                messages.append({"role": "assistant", "tool_call": json.loads(block[11:-12])})
+                messages.append({"role": "tool", **json.loads(answer)})
+    found = {conv_id: [] for conv_id in expected}
+    parts = sorted(formatted(spark, dice.sample(rows, len(rows))).collect())
+    for row in parts:
+        messages = json.loads(row.json)["messages"]
+        assert row.valid and row.n_parts == sum(other.conv_id == row.conv_id for other in parts)
+        assert row.n_calls == sum(message["role"] == "tool" for message in messages)
+        found[row.conv_id] += messages
+    assert found == expected and parts[5].n_parts == 1 < parts[-1].n_parts
