@@ -22,21 +22,14 @@ TRAINING_PAGES = 2000
 TAG_COST = 3.25
 # How many labelled tokens the prior share of a feature is worth.
 PRIOR_TOKENS = 20
+# Unless labels of your own say otherwise, a page's marks multiply the learned odds by so much.
+MARK_ODDS = {"article": 100.0, "beside": 0.0001}
 
 Feature = tuple[str, str, str]
 
 _MARKS_ARTICLE = r"(?i)<(article|main)[\s>]"
 
 
-def _prior_share(feature: Feature) -> float:
-    kind, zone, block = feature
-    if zone != "unmarked":
-        return 0.999 if zone == "article" else 0.001
-    if kind == "container" or block == "links":
-        return 0.1
-    return 0.7 if block == "bare" else 0.9
-
-
 class Weights(dict):
     """The score of one token of each feature, from how many lay (inside, outside) the content."""
 
@@ -44,11 +37,26 @@ class Weights(dict):
         self.counts = dict(counts or {})
 
     def __missing__(self, feature: Feature) -> float:
-        inside, outside = self.counts.get(feature, (0, 0))
-        share = (inside + PRIOR_TOKENS * _prior_share(feature)) / (inside + outside + PRIOR_TOKENS)
+        share = self._share(feature)
         self[feature] = share if feature[0] == "word" else -TAG_COST * (1 - share)
         return self[feature]
 
+    def _share(self, feature: Feature) -> float:
+        inside, outside = self.counts.get(feature, (0, 0))
+        return (inside + PRIOR_TOKENS * self._prior(feature)) / (inside + outside + PRIOR_TOKENS)
+
+    def _prior(self, feature: Feature) -> float:
+        kind, zone, block = feature
+        if zone != "unmarked":
+            share = self._share((kind, "unmarked", block))
+            weighted = share * MARK_ODDS[zone]
+            return weighted / (weighted + 1 - share)
+        if block == "menu":
+            return 0.001
+        if kind == "container" or block == "links":
+            return 0.1
+        return 0.7 if block == "bare" else 0.9
+
 
 def best_run(scores: Iterable[float]) -> slice:
     """The contiguous run with the highest positive sum, in one pass. Of equal ones, the first."""
@@ -86,13 +94,13 @@ def main_text(html: str, weights: Weights) -> str:
 def _labelled_tokens(html: str, content: str | None) -> Iterator[tuple[Feature, bool, int]]:
     """Each token's feature, whether it lies in the content, and its count.
 
-    Every token is given twice, the second time as if its page marked nothing. That teaches the
-    weights for pages that are built of anonymous containers.
+    Every token is given as if its page marked nothing. Only where the label is not itself taken
+    from those marks is it given with them too.
     """
     tokens = page_tokens(html)
     for token, inside in zip(tokens, _labels(tokens, content)):
         kind, zone, block = token.feature
-        for seen_as in {zone, "unmarked"} - {"furniture"}:
+        for seen_as in {"unmarked", "unmarked" if content is None else zone} - {"furniture"}:
             yield (kind, seen_as, block), inside, token.count
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from html import unescape
+from itertools import groupby
 from typing import NamedTuple
 
 # HTML elements by their part in a page's layout. All others are inline.
@@ -32,6 +33,12 @@ _FURNITURE_WORDS = set(
     ad ads advert adverts advertisement advertising sponsor sponsored promo newsletter subscribe
     disclaimer signup login search comment comments reply replies respond disqus""".split()
 )
+# Words that may stand beside those in such a name. With any other, as in ``related-work`` or
+# ``has-sidebar``, the name may be that of content.
+_LAYOUT_WORDS = set(
+    """site page top bottom left right side bar box list item items area block container wrapper
+    section panel slot unit link links button buttons form posts primary secondary user""".split()
+)
 # The headings that announce reader comments, in English, German, French and Spanish.
 _COMMENTS_HEADING = re.compile(
     r"([0-9]+ )?(reader |user )?(comments?|kommentare?|commentaires?|comentarios?)( \([0-9]+\))?:?"
@@ -51,14 +58,13 @@ _ATTRIBUTE = re.compile(r"""([^\s=]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
 _TELLING_ATTRIBUTE = re.compile("class|id|role|hidden|none|itemprop", re.IGNORECASE)
 # A word of a name may be numbered, but letters amid the digits of a generated name are no word.
 _NAME_PART = re.compile("((?:[A-Z]|(?<![A-Za-z0-9]))[a-z]++|[A-Z]++)[0-9]*+(?![a-z])")
-# Classes such as ``has-sidebar`` and ``post-header`` hold such a word, yet mark no furniture.
-_DESCRIPTIVE_CLASS = re.compile(r"\b(has|with|no|tag|category)[-_]\S+|(entry|post|article).header")
 # Eight digits after the leading zeros are enough to tell that a number is no code point.
 _DECIMAL_REFERENCE = re.compile("&#0*([0-9]{1,8})[0-9]*")
 
 # A marked article needs the only top heading or this share of the words. Teasers have neither.
 _ARTICLE_SHARE = 0.2
 _LONG_BLOCK_WORDS = 20
+_MENU_BLOCKS = 3
 _SCORED_AS = {"article header": "furniture", "article candidate": "unmarked"}
 
 
@@ -67,8 +73,8 @@ class Token(NamedTuple):
 
     ``feature`` is ``word``, ``inline``, ``paragraph`` or ``container``, with its zone and block.
     The zone is ``furniture``, ``article``, ``beside`` the article, or ``unmarked`` where the marks
-    leave it open. A block is a ``heading``, ``prose``, mostly ``links``, or text straight in a
-    container, which is ``bare`` or ``long``.
+    leave it open. A block is a ``heading``, ``prose``, mostly ``links``, one of a ``menu`` of such
+    blocks, or text straight in a container, which is ``bare`` or ``long``.
     """
 
     feature: tuple[str, str, str]
@@ -98,8 +104,10 @@ def _mark(name: str, attributes: str) -> str | None:
         values = {key.lower(): value.strip("\"'") for key, value in _ATTRIBUTE.findall(attributes)}
         # The id of a heading is usually made of its own words.
         keys = ("class", "role") if name in _HEADINGS else ("class", "role", "id")
-        names = _DESCRIPTIVE_CLASS.sub("", " ".join(values.get(key, "") for key in keys))
-        hints = _FURNITURE_WORDS.intersection(map(str.lower, _NAME_PART.findall(names)))
+        for label in " ".join(values.get(key, "") for key in keys).split():
+            words = set(map(str.lower, _NAME_PART.findall(label))) - _LAYOUT_WORDS
+            if words <= _FURNITURE_WORDS:
+                hints |= words
         if "hidden" in values or re.search(r"display:\s*none", values.get("style", "")):
             return "hidden"
     if name in _FURNITURE_TAGS:
@@ -245,7 +253,7 @@ def page_tokens(html: str) -> list[Token]:
     counts = [len(text.split()) if kind == "word" else 1 for kind, _, _, text in pieces]
     link_surplus, announcing = Counter(), set()
     for (kind, element, block, text), count in zip(pieces, counts):
-        if kind == "word":
+        if kind == "word" and count:
             link_surplus[block] += count if element.in_link else -count
             element.words += 0 if element.in_link else count
             if element.name in _SUBHEADINGS and _COMMENTS_HEADING.fullmatch(text.strip()):
@@ -253,12 +261,13 @@ def page_tokens(html: str) -> list[Token]:
     if announcing:
         _mark_comments(elements, announcing)
     _assign_zones(elements)
-    tokens = []
+    series = (list(run) for _, run in groupby(link_surplus, lambda block: link_surplus[block] > 0))
+    in_series, tokens = {block for run in series if len(run) >= _MENU_BLOCKS for block in run}, []
     for (kind, element, block, text), count in zip(pieces, counts):
         zone = _SCORED_AS.get(element.zone, element.zone)
         block_kind, surplus = element.kind, link_surplus.get(block, 0)
         if surplus > 0 and block_kind != "heading":
-            block_kind = "links"
+            block_kind = "menu" if block in in_series else "links"
         elif -surplus >= _LONG_BLOCK_WORDS and block_kind == "bare":
             block_kind = "long"
         tokens.append(Token((kind, zone, block_kind), count, block, text))

@@ -72,6 +72,29 @@ def test_a_story_is_whole_where_no_one_article_element_holds_it(layout):
     assert main_text(layout.format(*blocks), Weights()) == "\n\n".join(blocks)
 
 
+@pytest.mark.parametrize(
+    "layout",
+    [
+        "<article class='post comments-open'><h2>{}</h2><p>{}<p>{}</article>",
+        "<h1>{}</h1><div class='content-sidebar-wrap'><p>{}<p>{}</div>",
+        "<article><h1>{}</h1><p>{}<section id='related-work'><p>{}</section></article>",
+        "<article><h1>{}</h1><section id='social-impact'>{}</section><div id='binary-search'>{}",
+        "<article><h1>{}</h1><p>{}<pre><span class='hljs-comment'>{}</span></pre></article>",
+        "<article><h1>{}</h1><p>{}<p>{}" + "<li><a href=x>Another fine story</a>" * 20,
+    ],
+    ids=range(6),
+)
+def test_names_that_only_hold_a_furniture_word_are_content_and_link_lists_are_not(layout):
+    blocks = ["The headline of a made-up story", prose(1, 40), prose(2, 30)]
+    assert main_text(layout.format(*blocks), Weights()) == "\n\n".join(blocks)
+
+
+def test_learned_weights_decide_on_marked_pages_too():
+    page = f"<article><p>{prose(1, 40)}</p><div>Filed under news</div></article>"
+    seldom = {(kind, "unmarked", "bare"): (0, 10**6) for kind in ("word", "container")}
+    assert main_text(page, Weights(seldom)) == prose(1, 40) != main_text(page, Weights())
+
+
 def test_references_are_decoded_once_and_inline_tags_join_their_text():
     page = "<article><p> x &lt;b&gt; &amp;amp;\n\t&#233;<b>t</b>é <i>a</i> < b<br>c<li><a>d</a>"
     assert main_text(page, Weights()) == "x <b> &amp; été a < b c\n\nd"
