@@ -20,6 +20,9 @@ _PLAIN = "|and |is |the |at |(|. |, "
 _DATES = "0%/1#/19##|19##-0%-2%|1#.0%.19##|%/%/200#|20%#-1%-0%|2%.%.20%#"
 _HASHES = f"{'&' * 32}|{'&' * 40}|{'&' * 64}|{'!' * 40}"
 _UUID = "&&&&&&&&-&&&&-&&&&-&&&&-&&&&&&&&&&&&"
+_RANGES = "19##-20##|%#-%##|%##-%##|%###-%###|19## 19## 20## 20#% 20##"
+_IDENTIFIERS = "~~~^~~~~~^~~~~~~^~~~~#|~~~_~~~~~~_~~~~_~~~~~_#"
+_PAPERS = "SSN: |social security no. |DNI |passport "
 _HARMLESS = "order |Order no. |ISBN |tracking number |invoice #|serial: |SKU |ref. |Bestellung "
 
 # The kind of personal data or none, the words before a value, its formats, and the words after it.
@@ -33,14 +36,14 @@ _TEMPLATES = (
     ("phone", f"{_PLAIN}|Tél : |fax ", "0% ## ## ## ##|0%## ### ####|0%#/#######|0%## #######", ""),
     ("phone", "call |Tel. |phone: |móvil ", "%#########|%##-####|%## ### ###|+%# ### ###", ""),
     ("identity", f"{_PLAIN}|SSN |CPF ", "%##-##-####|###.###.###-##", ""),
-    ("identity", "SSN: |social security no. |DNI |passport ", "#########|### ## ####|########^", ""),
+    ("identity", _PAPERS, "#########|### ## ####|########^", ""),
     ("iban", f"{_PLAIN}|IBAN ", f"^^##{' ####' * 4} ##|^^{'#' * 22}|^^## ^^^^{' ####' * 3} ##", ""),
     ("birthday", "born |born on |DOB: |date of birth |geboren am |née le |nacido el ", _DATES, ""),
     ("address", f"{_PLAIN}|lives at ", "%# ^~~~~ Street|%### ^~~ ^~~~~~ Ave|% ^~~~~~~ Road", ""),
     ("secret", 'token = "|API_KEY=|password: |Bearer |secret "|TOKEN = "', _HASHES, '|"'),
     ("secret", f'{_PLAIN}|key: |token = "', f"{'*' * 39}#|~~_#{'*' * 24}|{'*' * 21}#==", '|"'),
     ("", _PLAIN, "%#|%##|%###|%####|%#####|%#######|%########|%#########|%############", ""),
-    ("", f"{_PLAIN}|pages |from ", "19##-20##|%#-%##|%##-%##|%###-%###|19## 19## 20## 20#% 20##", ""),
+    ("", f"{_PLAIN}|pages |from ", _RANGES, ""),
     ("", f"{_PLAIN}|$|total ", "%# ### ###|%.###.###.###|%##.##|0.################|%#.######", ""),
     ("", _PLAIN, "%## ### ###|% 000 000 000 000|%000000000000000|%##-####", " km| people| EUR"),
     ("", _PLAIN, "% % % % % % % % % % % %|%# %# %# %# %#|%## %# %### % %##|%.# %.# %#.#", ""),
@@ -50,7 +53,7 @@ _TEMPLATES = (
     ("", f"{_PLAIN}|version |build |v", "%.#.##|%#.0.%###.###|%#.#.%####.####|+%.##|+%# ###", ""),
     ("", f"{_PLAIN}|commit |sha256: |checksum |/", f"{_HASHES}|{_UUID}", ""),
     ("", f"{_PLAIN}|/|key ", f"{'~' * 22}|^{'~' * 26}|{'^' * 21}|~~~~-~~~~~~-~~-~~~~~-20##", ""),
-    ("", f"{_PLAIN}|/", f"~~~^~~~~~^~~~~~~^~~~~#|~~~_~~~~~~_~~~~_~~~~~_#|{'-' * 30}|{'_' * 24}", ""),
+    ("", f"{_PLAIN}|/", f"{_IDENTIFIERS}|{'-' * 30}|{'_' * 24}", ""),
 )
 _FILLERS = "|~~~ ~~~~~ |^~~~ ~~ ~~~~~~, ~~~ |~~~~~~~~. ^~ |in 20## ~~~~ "
 _ENDINGS = "|.|, ~~~~| ~~~~~ ~~~|. ^~~~|) ~~~~"

@@ -37,7 +37,7 @@ from orrery.llm.pair_runs import (
 from orrery.llm.tables import as_id, or_empty, read_corpus_table
 from orrery.llm.tokenizer import BATCH_BYTES, DEFAULT_FILE
 from orrery.llm.tokenizer_pair import TokenizerPair, Tokens
-from orrery.sources.folders import scratch_folder
+from orrery.sources.folders import written
 
 PIECES_FILE = "piece_bpe_32k.model"
 RADIX_BITS = 5
@@ -131,12 +131,6 @@ def _spills(
     yield from runs()
 
 
-def _stored(rows: DataFrame) -> DataFrame:
-    path = f"{scratch_folder(rows.sparkSession)}/runs"
-    rows.write.options(**_RUN_FILE_OPTIONS).parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
-
-
 def _lane(lanes: int) -> Column:
     return F.pmod(F.xxhash64("spill"), F.lit(lanes)).alias("lane")
 
@@ -153,7 +147,7 @@ def _merged(runs: DataFrame, spills: int) -> DataFrame:
     while True:
         tallies = tallies.groupBy("radix", "lane").applyInArrow(merge, tallies.schema)
         if lanes == 1:
-            return _stored(tallies.drop("lane"))
+            return written(tallies.drop("lane"), _RUN_FILE_OPTIONS)
         tallies = tallies.withColumn("lane", F.expr(f"lane div {FAN_IN}"))
         lanes = -(-lanes // FAN_IN)
 
@@ -242,7 +236,7 @@ def align_tokenizers(
         return _spills(batches, shared.value, radix_bits)
 
     texts = documents.select(as_id("doc_id"), or_empty("text"))
-    rows = _stored(texts.mapInArrow(spill, from_arrow_schema(_SPILLS)))
+    rows = written(texts.mapInArrow(spill, from_arrow_schema(_SPILLS)), _RUN_FILE_OPTIONS)
     spills = rows.where("place = 0").count() or 1
     return TokenAlignment(rows, spills, _merged(rows.where("radix IS NOT NULL"), spills))
 
