@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-import math
+from math import log2
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orrery.functions.rules import first_match
 from orrery.model import BODIES, RUN, RUNS, SNAPSHOT, SNAPSHOTS
+from orrery.operators.lookup import Lookup
+from orrery.operators.ordering import numbered, with_preceding
 from orrery.operators.states import BODY, per_snapshot, recorded_bodies
 from orrery.physics.orbits import heaviest, primary_columns, with_orbit, with_primary
 from orrery.sources.folders import checkpointed
@@ -57,39 +59,52 @@ def _orbit_histories(bodies: DataFrame) -> DataFrame:
     )
 
 
-def _matching_pairs(orbits: DataFrame) -> DataFrame:
-    """All pairs of an ``inner`` and an ``outer`` steady body whose periods hold a ``resonance``.
+def _steady_bodies(orbits: DataFrame) -> DataFrame:
+    """Each steady ``body``, with the mass on shorter periods and that of its whole run."""
+    steady = numbered(orbits.where("NOT erratic"), [RUN, "period", "id"], "rank")
+    masses = F.sum("mass").alias("steady_mass"), F.max("mass").alias("heaviest")
+    totals = Lookup(steady.groupBy(RUN).agg(*masses), [RUN])
+    summed = totals.inner_join(with_preceding(steady, [RUN], "rank", sums=["mass"]))
+    body = F.struct(*summed.drop(RUN).columns, F.expr("nvl(preceding_mass, 0) AS mass_before"))
+    return checkpointed(summed.select(RUN, body.alias("body")))
+
+
+def _plausible_pairs(steady: DataFrame) -> DataFrame:
+    """Pairs of an ``inner`` and an ``outer`` body, among them all whose masses speak for them.
 
-    Bodies are binned by the logarithm of their period. Each probes only the bins that its period
-    times a ratio can fall in, so bodies far from any ratio are never compared.
+    At most eleven bodies of a run can stand out, and those all meet. The others are laid along the
+    running sum of mass, in cells so narrow that each holds only a few bodies of its own scale of
+    mass. A body meets those in its cell and the one before, on the scales near its own.
     """
+    mass, before = F.col("body.mass"), F.col("body.mass_before")
+    others = F.col("body.steady_mass") - F.col("body.heaviest")
+    # The bodies that may stand out share a cell that no position can fall in.
+    prominent = steady.where(mass >= NEGLIGIBLE_SHARE * others).selectExpr("*", "0", "-0.5")
+
+    def side(name: str, factor: float, position: Column, cells_back: int) -> DataFrame:
+        scales = F.sequence(*(F.floor(F.log2(mass) + step * log2(factor)) for step in (1, -1)))
+        width = F.pow(2.0, F.col("scale") + 1) * (1 + NEGLIGIBLE_SHARE)
+        cells = (F.rint(F.try_divide(position, width)) - back for back in range(cells_back + 1))
+        placed = steady.withColumn("scale", F.explode(scales))
+        placed = placed.withColumn("cell", F.explode(F.array(*cells)))
+        return placed.union(prominent).withColumnRenamed("body", name)
+
+    inner, outer = side("inner", 1, before + mass, 0), side("outer", NEGLIGIBLE_SHARE, before, 1)
+    return inner.join(outer, [RUN, "scale", "cell"])
 
-    def bin_of(period: Column) -> Column:
-        return F.floor(F.log(period) / RESONANCE_WIDTH)
+
+def _matching_pairs(orbits: DataFrame) -> DataFrame:
+    """The plausible pairs of steady bodies whose periods hold a ``resonance``; some come twice."""
 
     def near(outer: str, inner: str, width: float) -> Column:
         return F.abs(F.try_divide(f"outer.{outer}", f"inner.{inner}") / F.col("ratio") - 1) <= width
 
-    in_run = Window.partitionBy(RUN)
-    body = F.struct(
-        *("id", "mass", "period", "shortest", "longest"),
-        F.sum("mass").over(in_run.orderBy("period", "id")).alias("mass_within"),
-        F.sum("mass").over(in_run).alias("steady_mass"),
-    )
-    steady = orbits.where("NOT erratic").select(RUN, body.alias("body"))
     ratios = (
         F.struct(F.lit(f"{outer}:{inner}").alias("resonance"), F.lit(outer / inner).alias("ratio"))
         for outer, inner in RESONANCES
     )
-    wanted = F.col("inner.period") * F.col("ratio")
-    ends = (bin_of(wanted * (1 + side * RESONANCE_WIDTH)) for side in (-1, 1))
-    probes = (
-        steady.select(RUN, F.col("body").alias("inner"), F.inline(F.array(*ratios)))
-        .where(wanted * (1 + RESONANCE_WIDTH) < math.inf)
-        .withColumn("bin", F.explode(F.sequence(*ends)))
-    )
-    binned = steady.toDF(RUN, "outer").withColumn("bin", bin_of(F.col("outer.period")))
-    return probes.join(binned, [RUN, "bin"]).where(
+    pairs = _plausible_pairs(_steady_bodies(orbits)).select("*", F.inline(F.array(*ratios)))
+    return pairs.where(
         near("period", "period", RESONANCE_WIDTH)
         & near("shortest", "longest", LIBRATION_WIDTH)
         & near("longest", "shortest", LIBRATION_WIDTH)
@@ -105,7 +120,7 @@ def _resonances(orbits: DataFrame) -> DataFrame:
     """
     inner, outer = F.col("inner.mass"), F.col("outer.mass")
     lighter, heavier = F.least(inner, outer), F.greatest(inner, outer)
-    between = F.col("outer.mass_within") - outer - F.col("inner.mass_within")
+    between = F.col("outer.mass_before") - F.col("inner.mass_before") - inner
     stands_out = lighter >= NEGLIGIBLE_SHARE * (F.col("inner.steady_mass") - heavier)
     alike = lighter >= NEGLIGIBLE_SHARE * heavier
     adjoin = between < NEGLIGIBLE_SHARE * (inner + outer)
