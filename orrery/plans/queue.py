@@ -12,8 +12,9 @@ follow from those answers, so a restart finishes them and decides nothing anew.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Mapping
 from datetime import datetime
-from functools import partial
+from functools import partial, reduce
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -55,45 +56,54 @@ def _asks(*kinds: str) -> Column:
     return F.col("operacao").isin(*kinds)
 
 
-def _with_turns(moves: DataFrame) -> DataFrame:
-    """Add the first and last request to move a run to each move's number, and from its new one."""
-    ends = [F.min("id_pedido"), F.max("id_pedido")]
-    arrivals = moves.groupBy("new").agg(*ends).toDF(RUN, "first_arrival", "last_arrival")
-    departures = moves.groupBy(RUN).agg(*ends).toDF("new", "first_departure", "last_departure")
-    return Lookup(departures, ["new"]).left_join(Lookup(arrivals, [RUN]).left_join(moves))
+def _with_facts(
+    moves: DataFrame, of_old: Mapping[str, str], of_new: Mapping[str, str], *others: DataFrame
+) -> DataFrame:
+    """Add SQL aggregates over all that concerns each move's number, and its new one.
+
+    That is the moves to the number, those that ``leave`` it, and the rows of ``others`` with it.
+    """
+    ends = f"inline(array(({RUN} AS number, true AS leave), (new AS number, false AS leave)))"
+    stack = partial(DataFrame.unionByName, allowMissingColumns=True)
+    concerning = reduce(stack, others, moves.selectExpr("*", ends)).groupBy("number")
+    named = (F.expr(sql).alias(name) for name, sql in {**of_old, **of_new}.items())
+    facts = Lookup(concerning.agg(*named), ["number"])
+    for number, wanted in ((RUN, of_old), ("new", of_new)):
+        informed = facts.left_join(moves.selectExpr("struct(*) AS move", f"{number} AS number"))
+        moves = informed.select("move.*", *wanted)
+    return moves
 
 
 def _possible_moves(requests: DataFrame, source: Store) -> DataFrame:
     """The requests to delete or renumber, less those that fail whatever becomes of the others."""
+    first, last = "min(if({}, id_pedido, NULL))".format, "max(if({}, id_pedido, NULL))".format
     renumbers = _asks(RENUMBER_REQUEST) & (F.col(NEW_NUMBER) != F.col(RUN))
     moves = requests.where((_asks(DELETE_REQUEST) | renumbers) & F.col(RUN).isNotNull())
     new = F.when(renumbers, F.col(NEW_NUMBER)).alias("new")
-    moves = moves.select("id_pedido", RUN, new, _asks(DELETE_REQUEST).alias("deletes"))
-    in_use = union_all(source.read(table).select(RUN) for table in family(RUNS)).distinct()
-    moves = Lookup(source.read(RUNS).select(RUN), [RUN], stable=True).flag(moves, "stored")
-    moves = Lookup(in_use.toDF("new"), ["new"]).flag(moves, "new_in_use")
-    moves = checkpointed(
-        _with_turns(moves)
-        .where("stored OR first_arrival < id_pedido")
-        .where("NOT new_in_use OR first_departure < id_pedido")
-        .select(moves.columns)
+    moves = _with_facts(
+        moves.select("id_pedido", RUN, new, _asks(DELETE_REQUEST).alias("deletes")),
+        {"stored": "count_if(header) > 0", "first_arrival": first("NOT leave")},
+        {"new_in_use": "count(header) > 0", "first_departure": first("leave")},
+        *(source.read(t).selectExpr(f"{RUN} number", f"{t == RUNS} header") for t in family(RUNS)),
+    )
+    moves = moves.fillna({"new_in_use": False}).where("stored OR first_arrival < id_pedido")
+    moves = _with_facts(
+        checkpointed(moves.where("NOT new_in_use OR first_departure < id_pedido")),
+        {"last_arrival": last("NOT leave"), "first_try": first("leave")},
+        {"last_departure": last("leave"), "first_claim": first("NOT leave")},
     )
-
-    def first_for(rows: DataFrame, number: str, name: str) -> Lookup:
-        return Lookup(rows.groupBy(number).agg(F.min("id_pedido").alias(name)), [number])
-
-    timed = first_for(moves, RUN, "first_try").left_join(_with_turns(moves))
-    timed = checkpointed(first_for(moves, "new", "first_claim").left_join(timed))
     # A number is empty after a delete, or after the first claim to a free number has left it.
-    empties = "deletes OR (NOT new_in_use AND id_pedido = first_claim)"
-    emptied = timed.where(empties).where("(id_pedido < last_arrival) IS NOT TRUE")
+    empties = "leave AND (deletes OR (NOT new_in_use AND id_pedido = first_claim))"
     # A number is taken, by one run or another, once a run that has not moved yet asks for it.
-    fills = "stored AND id_pedido = first_try"
-    filled = timed.where(fills).where("(id_pedido < last_departure) IS NOT TRUE")
-    timed = first_for(emptied, RUN, "empty_for_good").left_join(timed)
-    timed = first_for(filled, "new", "taken_for_good").left_join(timed)
+    fills = "NOT leave AND stored AND id_pedido = first_try"
+    moves = _with_facts(
+        checkpointed(moves),
+        {"empty_for_good": first(f"{empties} AND (id_pedido < last_arrival) IS NOT TRUE")},
+        {"taken_for_good": first(f"{fills} AND (id_pedido < last_departure) IS NOT TRUE")},
+    )
     too_late = "id_pedido > empty_for_good OR id_pedido > taken_for_good"
-    return checkpointed(timed.where(f"({too_late}) IS NOT TRUE").select(moves.columns))
+    kept = "id_pedido", RUN, "new", "deletes", "stored", "new_in_use"
+    return checkpointed(moves.where(f"({too_late}) IS NOT TRUE").select(*kept))
 
 
 def _replay_moves(requests: DataFrame, source: Store) -> DataFrame:
