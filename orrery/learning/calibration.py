@@ -12,6 +12,7 @@ from orrery.model import RATINGS, RUN
 from orrery.operators.groups import oversized_groups
 from orrery.reports.raters import with_raters
 from orrery.sources.folders import Rolling, written
+from orrery.sources.metrics import observed
 from orrery.sources.tables import Source, read_table
 
 PENALTY = 2.0
@@ -21,6 +22,14 @@ PATIENCE = 50
 LINKS_PER_PART = 100_000
 LINKS_PER_TASK = 2_000_000
 
+_SUMS = (
+    "max(abs(r))",
+    "sum(r * r / diagonal)",
+    "sum(p * q)",
+    "sum(r * q / diagonal)",
+    "sum(q * q / diagonal)",
+)
+
 
 class NoConvergence(ArithmeticError):
     """The solver met a value that is not finite, or stopped getting closer."""
@@ -36,23 +45,15 @@ def conjugate_gradient(
     and ``value``. Returns ``key`` and ``x`` once no residual exceeds ``tolerance``, and raises
     :class:`NoConvergence` rather than return less.
 
-    The diagonal is the preconditioner. A pass multiplies once and collects one row of sums, from
+    The diagonal is the preconditioner. A pass multiplies once and observes one row of sums, from
     which both step sizes follow.
     """
     state = system.selectExpr("key", "diagonal", "0D AS x", "target AS r", "target / diagonal AS p")
     states, best, stalled = Rolling(system.sparkSession), math.inf, 0
     while stalled < PATIENCE:
         product = off_diagonal(state.selectExpr("key", "p AS value"))
-        state = states.write(
-            state.join(product, "key").selectExpr(*state.columns, "diagonal * p + value AS q")
-        )
-        worst, rr, pq, rq, qq = state.selectExpr(
-            "max(abs(r))",
-            "sum(r * r / diagonal)",
-            "sum(p * q)",
-            "sum(r * q / diagonal)",
-            "sum(q * q / diagonal)",
-        ).first()
+        state = state.join(product, "key").selectExpr(*state.columns, "diagonal * p + value AS q")
+        state, (worst, rr, pq, rq, qq) = observed(state, _SUMS, states.write)
         if worst is None or worst <= tolerance:
             return state.select("key", "x")
         if not (math.isfinite(worst) and 0 < pq < math.inf):
