@@ -52,6 +52,12 @@ def test_cuts_and_remembered_words_change_no_id(monkeypatch, name):
     check()
 
 
+def test_a_long_text_without_any_space_is_encoded_whole():
+    texts = ["漢字。\n" * 10_000, "ab" * 10_000]
+    ids, lengths = Encoder(tokenizer_file()).encode(pa.array(texts))
+    assert [part.tolist() for part in np.split(ids, lengths[:1])] == [*map(library_ids, texts)]
+
+
 def test_batches_are_balanced_by_size_not_by_rows():
     assert list(balanced_ranges([1] * 30 + [10] * 6, 40)) == [(0, 30), (30, 33), (33, 36)]
     assert list(balanced_ranges([0, 0], 5)) == [(0, 2)]
