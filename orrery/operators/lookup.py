@@ -77,11 +77,9 @@ class Lookup:
             self.rows, figures = observed(self.rows, _key_metrics(keys, texts), checkpointed)
         self.size, text_bytes, *per_key = figures
         self._ends = dict(zip(keys, zip(per_key[::3], per_key[1::3])))
-        self._listed = {
-            key: sorted(value for value, _ in commonest if value is not None)
-            for key, commonest in zip(keys, per_key[2::3])
-            if self.size <= LISTED_KEYS
-        }
+        seen = [{value: n for value, n in sketch if value is not None} for sketch in per_key[2::3]]
+        is_whole = all(sum(counts.values()) == self.size <= LISTED_KEYS for counts in seen)
+        self._listed = dict(zip(keys, map(sorted, seen))) if is_whole else {}
         is_known = all(kind in _FIXED_WIDTH or name in texts for name, kind in rows.dtypes)
         self.is_broadcast = is_known and fits_broadcast(rows, self.size, text_bytes)
         self._side = F.broadcast(self.rows) if self.is_broadcast else self.rows

@@ -206,7 +206,8 @@ def load_calls(
     fresh = calls.join(receipts_since(store, LOAD_RECEIPTS, calls), "id_carga", "left_anti")
     created = _created_runs(fresh, store) if session else None
     kind = F.expr(f"if(id_carga IS NULL, '{_UNNUMBERED}', if(reason IS NULL, tipo, NULL))")
-    judged = _judged(fresh, store, created).withColumn("accepted_as", kind)
+    as_sent = F.when(F.col("reason").isNotNull(), F.col("raw_call"))
+    judged = _judged(fresh, store, created).withColumns({"accepted_as": kind, "raw_call": as_sent})
     judged, sizes, marks = _with_new_ids(judged, store)
     if flawless and (refused := sum(sizes[kind] for kind in sizes.keys() - TARGETS)):
         raise CallsRefused(f"{refused} calls break a constraint")

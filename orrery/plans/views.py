@@ -15,7 +15,7 @@ from orrery.model import BODIES, LEDGER, REVIEW_STORE, RUNS, SNAPSHOTS
 from orrery.plans.export import delivered_ledger
 from orrery.reports.review import evaluated_overview, pending_review, scientific_interest
 from orrery.reports.snapshots import simulation_overview, with_run_date
-from orrery.sources.store import Store, followers, open_store, scan_stores
+from orrery.sources.store import Store, followers, open_store
 
 # The other names differ between the two spellings only in case, which SQL ignores.
 _CAMEL_CASE_VIEWS = {
@@ -112,7 +112,7 @@ class LiveViews:
             # Listing a large table takes time, so one that has not changed keeps its scan.
             for table, store in stores.items():
                 if self._scans.get(table, [None])[0] != store.locations(table):
-                    self._scans[table] = store.locations(table), scan_stores([store], table)
+                    self._scans[table] = store.locations(table), store.read_for_sql(table)
             tables = {table.name: rows for table, (_, rows) in self._scans.items()}
             tables[LEDGER.name] = delivered_ledger(source, review)
             self.kinds = name_tables(tables, self._now, self._camel_case)

@@ -117,31 +117,33 @@ def _forget(spark: SparkSession, name: str) -> None:
         spark.sql(f"DROP TABLE IF EXISTS {name}")
 
 
-def read_buckets(spark: SparkSession, table: Table, paths: list[str], buckets: int) -> DataFrame:
-    """Like :func:`read_paths`, but Spark knows that the files are buckets.
+def read_catalogued(spark: SparkSession, table: Table, paths: Spans, buckets: int) -> DataFrame:
+    """Like :func:`read_paths`, but Spark knows of any buckets and of the runs in each folder.
 
-    Only a catalog can tell it so. The folders become the partitions of an external table, which
-    is dropped when the program ends.
+    Only a catalog can tell it so. The folders become the partitions of an external table, which is
+    dropped when the program ends. A filter on one run then prunes them, wherever it is written.
     """
     contents = uuid.uuid5(uuid.NAMESPACE_URL, repr([spark.sparkContext.applicationId, *paths]))
     name = f"orrery_{table.name}_{contents.hex}"
     files = {path for path in paths if path.endswith(".parquet")}
-    partly_used = set(map(dirname, files))
+    spans = {dirname(path) if path in files else path: span for path, span in paths.items()}
     places = (
-        f"PARTITION (folder = {number}) LOCATION {_quoted(path)}"
-        for number, path in enumerate(sorted(set(paths) - files | partly_used))
+        f"PARTITION (folder = {number}, low = '{low}', high = '{high}') LOCATION {_quoted(path)}"
+        for number, (path, (low, high)) in enumerate(spans.items())
     )
     if not spark.catalog.tableExists(name):
+        clusters = f"CLUSTERED BY ({', '.join(SNAPSHOT)}) INTO {buckets} BUCKETS" if buckets else ""
         spark.sql(
-            f"""CREATE TABLE IF NOT EXISTS {name} ({table.schema}, folder int) USING parquet
-            PARTITIONED BY (folder) CLUSTERED BY ({", ".join(SNAPSHOT)}) INTO {buckets} BUCKETS
+            f"""CREATE TABLE IF NOT EXISTS {name} ({table.schema}) USING parquet
+            PARTITIONED BY (folder int, low bigint, high bigint) {clusters}
             LOCATION {_quoted(folders.scratch_folder(spark))}"""
         )
         atexit.register(_forget, spark, name)
     spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {' '.join(places)}")
+    # Every row passes this. But Spark puts a wanted run's number into it, and then tests folders.
+    rows = spark.table(name).where(f"NOT (({RUN} < low OR {RUN} > high) <=> true)")
+    partly_used = set(map(dirname, files))
     beside = {path for one in partly_used for path in folders.matches(spark, f"{one}/*.parquet")}
-    superseded = ["/".join(path.split("/")[-2:]) for path in beside - files]
-    rows = spark.table(name)
-    if superseded:
+    if superseded := ["/".join(path.split("/")[-2:]) for path in beside - files]:
         rows = rows.where(~F.substring_index("_metadata.file_path", "/", -2).isin(superseded))
     return rows.select(table.columns)

@@ -17,6 +17,7 @@ from datetime import datetime
 from functools import partial
 from posixpath import dirname
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
 from orrery.functions.clock import wall_clock
@@ -32,11 +33,13 @@ from orrery.model import (
 )
 from orrery.session import side_by_side
 from orrery.sources import folders
+from orrery.sources.footers import check_files
 from orrery.sources.layout import (
     HIGHEST_KEY,
+    LOWEST_KEY,
     Layout,
     Spans,
-    read_buckets,
+    read_catalogued,
     read_paths,
     write_parquet,
 )
@@ -89,14 +92,13 @@ class Store:
 
         ``within`` leaves out those that are known to hold no wanted key.
         """
-
-        def is_wanted(path: str) -> bool:
-            span = within and (self.spans.get(path) or self.spans.get(dirname(path)))
-            return not span or within(table.layout[0], *span)
-
         parts = [table, ARCHIVE_OF[table]] if archived and table in ARCHIVE_OF else [table]
         paths = (path for part in parts for path in self.paths.get(part.name, []))
-        return [self.resolve(path) for path in paths if is_wanted(path)]
+        wanted = (one for one in paths if not within or within(table.layout[0], *self._span(one)))
+        return [*map(self.resolve, wanted)]
+
+    def _span(self, path: str) -> list[int]:
+        return self.spans.get(path) or self.spans.get(dirname(path)) or [LOWEST_KEY, HIGHEST_KEY]
 
     def all_locations(self) -> list[str]:
         return [self.resolve(path) for paths in self.paths.values() for path in paths]
@@ -111,6 +113,14 @@ class Store:
         """The rows at the table's :meth:`locations`; none if nothing was ever written to it."""
         return read_paths(self.spark, table, self.locations(table, archived, within))
 
+    def read_for_sql(self, table: Table) -> DataFrame:
+        """The live rows, in a form in which Spark itself makes use of their ranges and buckets."""
+        layout = layout_of(self.marks, table)
+        if not (any(layout) and self.holds(table)):
+            return self.read(table)
+        paths = {self.resolve(path): self._span(path) for path in self.paths[table.name]}
+        return read_catalogued(self.spark, table, paths, layout.buckets)
+
     def frames(
         self, tables: Iterable[Table], archived: bool = False, within: KeyTest | None = None
     ) -> dict[str, DataFrame]:
@@ -151,7 +161,13 @@ def open_store(spark: SparkSession, root: str) -> Store:
     newest = _newest_version_file(spark, root)
     if newest is None:
         return Store(spark, root, 0, {}, {})
-    return Store(spark, root, **json.loads(folders.read_text(spark, newest)))
+    try:
+        return Store(spark, root, **json.loads(folders.read_text(spark, newest)))
+    except Py4JJavaError:
+        if folders.exists(spark, newest):
+            raise
+        # Old versions expired during the search and led it astray.
+        return open_store(spark, root)
 
 
 class Change:
@@ -266,9 +282,8 @@ def scan_stores(
     """A table's rows for a report. Where they are all of its buckets, Spark is told so."""
     paths = [path for store in stores for path in store.locations(table, archived, within)]
     for store in stores:
-        buckets = layout_of(store.marks, table).buckets
-        if buckets and paths and paths == store.locations(table):
-            return read_buckets(store.spark, table, paths, buckets)
+        if layout_of(store.marks, table).buckets and paths == store.locations(table):
+            return store.read_for_sql(table)
     return read_paths(stores[0].spark, table, paths)
 
 
@@ -292,6 +307,15 @@ def table_locations(
     return [locate(table) for table in tables]
 
 
+def _check_plain_tables(spark: SparkSession, folder: str, tables: list[Table]) -> None:
+    """Refuse a file that lacks a column. One listing serves all tables."""
+    reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
+    files = reader.load([plain_location(folder, table) for table in tables]).inputFiles()
+    for table in tables:
+        own = [file for file in files if f"/{table.name}.parquet/" in f"{file}/"]
+        check_files(spark, own, dict.fromkeys(table.columns))
+
+
 def scratch_store(
     spark: SparkSession, folder: str, tables: Iterable[Table], history: bool = True
 ) -> str:
@@ -306,7 +330,9 @@ def scratch_store(
     declared = {table.name for table in (*RUN_STORE, *REVIEW_STORE)}
     if not set(tables) >= set(RUN_STORE):
         declared.add(RUN_SUMMARY.name)
-    for store in stores_in(spark, folder) if history else []:
+    if not (stores := stores_in(spark, folder)):
+        _check_plain_tables(spark, folder, tables)
+    for store in stores if history else []:
         if any(table.name in store.paths for table in tables):
             marks |= store.marks
             spans |= {store.resolve(path): span for path, span in store.spans.items()}

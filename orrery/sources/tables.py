@@ -27,7 +27,7 @@ Source = str | Mapping[str, DataFrame]
 def _scan_plain(spark: SparkSession, folder: str, table: Table) -> DataFrame:
     """Spark itself refuses a type that it cannot read, so only missing columns are looked for."""
     rows = read_paths(spark, table, [plain_location(folder, table)])
-    check_files(spark, rows.inputFiles(), {one.name: None for one in table.fields if one.required})
+    check_files(spark, rows.inputFiles(), dict.fromkeys(table.columns))
     return rows
 
 
@@ -43,7 +43,7 @@ def read_tables(
 
     With ``archived``, a store's archived snapshots and bodies are read along with the live ones.
     ``within`` leaves out a store's folders that hold no wanted key. Outside a store, a file that
-    lacks a required column raises :class:`SchemaMismatch`.
+    lacks a column raises :class:`SchemaMismatch`.
     """
     if isinstance(source, Mapping):
         frames = [source[table.name].selectExpr(table.casts) for table in tables]

@@ -7,6 +7,7 @@ import pytest
 
 from orrery.model import BODIES, CALLS, REQUESTS, RESTORE_REQUESTS, RUN_STORE, RUNS, Table
 from orrery.plans import cascades, cycles, ingest, queue, rating, upkeep
+from orrery.plans.export_dry_runs import export_final_bodies
 from orrery.plans.loading import load_delivery
 from orrery.plans.publishing import publish
 from orrery.reports.snapshots import final_bodies
@@ -78,8 +79,9 @@ def test_the_setup_and_reports_refuse_a_table_with_one_faulty_file(spark, tmp_pa
         publish(spark, str(inputs), f"{stores}/run", f"{stores}/review", NOW)
     assert [fault[0] for fault in faults_of(refusal)] == ["c.parquet", "b.parquet"]
     assert not stores.exists()
-    with pytest.raises(SchemaMismatch, match="massa_corpo is missing"):
-        final_bodies(spark, str(inputs))
+    for query in (final_bodies, export_final_bodies):
+        with pytest.raises(SchemaMismatch, match="massa_corpo is missing"):
+            query(spark, str(inputs))
 
 
 def test_no_batch_job_writes_before_it_has_checked_its_files(spark, empty, tmp_path):

@@ -24,6 +24,7 @@ from tests.support import (
     request,
     run,
     snapshot,
+    spoil,
     stop_at_publication,
     system,
     values,
@@ -98,6 +99,14 @@ def test_look_ups_open_only_the_ranges_of_their_runs(spark, inputs, tmp_path, mo
     assert ranges_opened(snapshots.final_bodies(spark, lake, run=9)) == {0}
 
 
+def test_sql_on_one_run_opens_only_its_range(spark, inputs, tmp_path):
+    publish(spark, inputs, f"{tmp_path}/run", f"{tmp_path}/review", NOW, runs_per_range=10)
+    load_all_runs(spark, f"{tmp_path}/run", 1)
+    store = open_store(spark, f"{tmp_path}/run")
+    spoil([path for path in store.all_locations() if re.search("run_range=(?!2$)", path)])
+    assert spark.sql("SELECT * FROM vw_corpos_completo WHERE num_simulacao = 25").count() == 3
+
+
 def test_a_new_layout_comes_whole_and_all_jobs_keep_it(spark, inputs, tmp_path):
     root = scratch_store(spark, inputs, RUN_STORE)
     before = open_store(spark, root)
