@@ -141,10 +141,12 @@ def decide(
         facts = [wanted.rows.selectExpr(RUN, "true AS wanted"), *map(wanted.near, facts)]
     registered = ledger.limit(0) if registered is None else registered
     facts.append(registered.selectExpr(RUN, "struct(*) AS registration"))
+    has_ending = F.expr("found AND ultima_iteracao IS NOT NULL")
     candidates = merged_by_key(facts, RUN).withColumns(
         {
             "ledger": F.coalesce("registration", "ledger"),
-            "qtd_corpos_finais": F.expr("nvl2(ultima_iteracao, nvl(qtd_corpos_finais, 0), NULL)"),
+            "ultima_iteracao": F.when(has_ending, F.col("ultima_iteracao")),
+            "qtd_corpos_finais": F.when(has_ending, F.expr("nvl(qtd_corpos_finais, 0)")),
         }
     )
     broken_rules = all_matches(
