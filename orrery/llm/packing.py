@@ -7,6 +7,7 @@ fitting example whose demands point most nearly along its remaining room.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable, Iterator
 from itertools import groupby
 from typing import NamedTuple
@@ -25,7 +26,6 @@ from orrery.sources.metrics import measured
 END_ID = 1
 PAD_ID = 0
 POOL_BYTES = 2 << 20
-POOLS_PER_TASK = 32
 # A pool that turns out larger than either of these is packed in several lots.
 LOT_EXAMPLES = 4096
 LOT_TOKENS = 1 << 22
@@ -164,8 +164,7 @@ def pack_examples(
     rows = examples.select(as_id("doc_id"), prompts.alias("prompt"), or_empty("text"))
     sizes = rows.selectExpr("octet_length(prompt) + octet_length(text) + 8L AS size")
     pools = -(-(measured(sizes, "sum(size)")[0] or 1) // POOL_BYTES)
-    cores = examples.sparkSession.sparkContext.defaultParallelism
-    tasks = min(pools, max(2 * cores, pools // POOLS_PER_TASK))
+    tasks = min(pools, _task_count(examples.sparkSession, pools * POOL_BYTES))
     pooled = (
         rows.withColumn("digest", F.xxhash64("doc_id", "prompt", "text"))
         .withColumn("pool", F.pmod("digest", F.lit(pools)))
@@ -175,6 +174,14 @@ def pack_examples(
     return pooled.mapInArrow(pack, from_arrow_schema(_SEQUENCES))
 
 
+def _task_count(spark: SparkSession, total_bytes: int) -> int:
+    """Enough tasks for all cores, none with more bytes than the session gives a task of a scan."""
+    setting = spark.conf.get("spark.sql.files.maxPartitionBytes").lower()
+    amount, unit = re.match(r"\s*([0-9]+)([kmgtp]?)", setting).groups()
+    task_bytes = int(amount) << 10 * " kmgtp".index(unit)
+    return max(spark.sparkContext.defaultParallelism, -(-total_bytes // task_bytes))
+
+
 def _encode(batches: Iterable[pa.RecordBatch], encoder: Encoder, end_id: int) -> Iterator[_Example]:
     for batch in by_bytes(batches, "prompt", "text"):
         encoded = encoder.encode(batch["prompt"]), encoder.encode(batch["text"], end_id)
