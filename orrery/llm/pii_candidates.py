@@ -76,7 +76,13 @@ GENERATORS = (
         r"(?<![\w:])\p{XDigit}{1,4}+(?::\p{XDigit}{0,4}+){2,7}+(?![\w:])",
         sign="has_digit AND contains(plain, ':')",
     ),
-    Generator("phone", r"[(0-9](?<![0-9].)[0-9]{1,4}\)?(?:[ ./-]?[0-9]{2,8}+){1,4}+(?![0-9])"),
+    Generator(
+        "phone",
+        r"(?:\([0-9]{2,5}\)|[0-9](?<![0-9]{2})[0-9]{1,4})(?:[ ./-]?[0-9]{2,8}+){1,4}+(?![0-9])",
+    ),
+    # The generous patterns above run on into a number that follows. These two stop in time.
+    Generator("card", "[0-9]{4}(?<![0-9]{5})(?:[0-9]{9,15}+|(?:[ -][0-9]{4}){3})(?![0-9])"),
+    Generator("phone", r"\+[0-9]{1,3}[ .-]\(?[0-9]{1,4}\)?(?:[ .-][0-9]{3,4}){2}(?![0-9])"),
     Generator(
         "identity",
         r"[0-9]{3}(?<![0-9]{4})"
@@ -116,6 +122,7 @@ FEATURES = {
     "groups": _count("[0-9]+"),
     "first_group": "length(regexp_extract(c.span, '[0-9]+', 0))",
     "last_group": "length(regexp_extract(reverse(c.span), '[0-9]+', 0))",
+    "longest_group": "array_max(transform(split(c.span, '[^0-9]+'), run -> length(run)))",
     "spaces": _count(" "),
     "hyphens": _count("-"),
     "dots": _count(r"\."),
@@ -127,8 +134,10 @@ FEATURES = {
         f"{name}_cue": _has("before", rf"(?iu)(?<!\p{{L}})(?:{words})(?!\p{{L}}).{{0,14}}\z")
         for name, words in _CUES.items()
     },
-    "attached_before": _has("before", r"(?:[\w/$€£#)]|[0-9][ .,:-]|\w-)\z"),
+    "attached_before": _has("before", r"(?:[\w/$€£#)+]|[0-9][.,:]|\w-)\z"),
     "attached_after": _has("after", r"\A(?:[\w/]|[.,:-]\w)"),
+    "number_before": _has("before", r"[0-9)] \z"),
+    "number_after": _has("after", r"\A [0-9]"),
     "unit": _has("after", rf"(?i)\A ?(?:{_UNITS})(?!\p{{L}})"),
 }
 

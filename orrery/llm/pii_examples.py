@@ -22,8 +22,10 @@ _HASHES = f"{'&' * 32}|{'&' * 40}|{'&' * 64}|{'!' * 40}"
 _UUID = "&&&&&&&&-&&&&-&&&&-&&&&-&&&&&&&&&&&&"
 _RANGES = "19##-20##|%#-%##|%##-%##|%###-%###|19## 19## 20## 20#% 20##"
 _IDENTIFIERS = "~~~^~~~~~^~~~~~~^~~~~#|~~~_~~~~~~_~~~~_~~~~~_#"
+_NUMBER_BEFORE = "|%##.%# |%# %### |20## "
+_NUMBER_AFTER = "| %##.%#| %#######| 20##"
 _PAPERS = "SSN: |social security no. |DNI |passport "
-_HARMLESS = "order |Order no. |ISBN |tracking number |invoice #|serial: |SKU |ref. |Bestellung "
+_HARMLESS = "order |Order no. |ISBN |tracking number |invoice |serial: |SKU |ref. |Bestellung "
 
 # The kind of personal data or none, the words before a value, its formats, and the words after it.
 # Bars separate the choices.
@@ -35,6 +37,8 @@ _TEMPLATES = (
     ("phone", f"{_PLAIN}|call |Tel. ", "(%##) ###-####|%##-###-####|%##.###.####", ""),
     ("phone", f"{_PLAIN}|Tél : |fax ", "0% ## ## ## ##|0%## ### ####|0%#/#######|0%## #######", ""),
     ("phone", "call |Tel. |phone: |móvil ", "%#########|%##-####|%## ### ###|+%# ### ###", ""),
+    ("card", _NUMBER_BEFORE, f"%{'#' * 15}", _NUMBER_AFTER),
+    ("phone", _PLAIN, "+% (###) ###-####|+%# %# #### ####|+%-%##-###-####", " %#######| 19####"),
     ("identity", f"{_PLAIN}|SSN |CPF ", "%##-##-####|###.###.###-##", ""),
     ("identity", _PAPERS, "#########|### ## ####|########^", ""),
     ("iban", f"{_PLAIN}|IBAN ", f"^^##{' ####' * 4} ##|^^{'#' * 22}|^^## ^^^^{' ####' * 3} ##", ""),
@@ -88,9 +92,9 @@ def made_up_examples(spark: SparkSession, count: int = EXAMPLES, first: int = 0)
         .selectExpr("id", f"array({rows})[int(id % {len(_TEMPLATES)})] AS template")
         .selectExpr(
             "template[0] AS kind",
-            f"{_filled(_quoted([_FILLERS]), 0)} || {_one_of('template[1]', 1)} AS lead",
+            f"{_filled(_quoted([_FILLERS]), 0)} || {_filled('template[1]', 1)} AS lead",
             f"{_filled('template[2]', 2)} AS value",
-            f"{_one_of('template[3]', 3)} || {_filled(_quoted([_ENDINGS]), 4)} AS ending",
+            f"{_filled('template[3]', 3)} || {_filled(_quoted([_ENDINGS]), 4)} AS ending",
         )
         .selectExpr("lead || value || ending AS text", spans)
     )

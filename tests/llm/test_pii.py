@@ -75,6 +75,7 @@ def test_format_and_context_decide_about_doubtful_spans(spark, model):
         "She was born on 04/17/1986, he says": "She was born on [BIRTHDAY], he says",
         "Please call (555) 010-4477.": "Please call [PHONE].",
         "paid with 4111 1111 1111 1112 twice": "paid with [CARD] twice",
+        "or +1 (202) 555-0100 4111111111111112 10.0.0.1 too": "or [PHONE] [CARD] [IP] too",
         "SSN: 900-12-3456": "SSN: [IDENTITY]",
         "to DE00 1234 5678 9012 3456 78, thanks": "to [IBAN], thanks",
         "seen at 2001:db8::8a2e:7 again": "seen at [IP] again",
