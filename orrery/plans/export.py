@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from orrery.functions.clock import instant
 from orrery.functions.mechanics import angular_momentum, kinetic_energy
 from orrery.model import (
+    BODIES,
     EXPORT_HISTORY,
     FINAL_BODIES,
     FINAL_RESULTS,
@@ -32,10 +33,10 @@ from orrery.model import (
     LEDGER,
     REVIEWED_RUNS,
     RUN,
-    RUN_STORE,
     RUN_SUMMARY,
     RUNS,
     SNAPSHOT,
+    SNAPSHOTS,
     SUCCESS,
     Field,
     Table,
@@ -95,13 +96,19 @@ _log = logging.getLogger(__name__)
 
 
 class Export:
-    """An export that has been decided but not written. ``bodies`` include its runs' final ones.
+    """An export that has been decided but not written. ``bodies_of`` fetches those of snapshots.
 
     The decision is stored, and the runs to copy and to note in the ledger are measured meanwhile.
     """
 
-    def __init__(self, decision: DataFrame, bodies: DataFrame, now: datetime, policy: ExportPolicy):
-        self.now, self.policy, self._bodies = now, policy, bodies
+    def __init__(
+        self,
+        decision: DataFrame,
+        bodies_of: Callable[[Lookup], DataFrame],
+        now: datetime,
+        policy: ExportPolicy,
+    ):
+        self.now, self.policy, self._bodies_of = now, policy, bodies_of
         is_exported = f"outcome = '{EXPORTED}'"
         self._rows, (self.exported_runs, self._copied, self.noted_runs) = checkpointed_with_keys(
             decision.withColumn(ITERATION, F.col("ultima_iteracao")),
@@ -115,7 +122,7 @@ class Export:
     @property
     def final_bodies(self) -> DataFrame:
         """Those of the exported runs, which are the only bodies that are read whole."""
-        return self._copied.fetch(self._bodies)
+        return self._bodies_of(self._copied)
 
     @property
     def ledger_entries(self) -> DataFrame:
@@ -128,7 +135,7 @@ class Export:
     def unwritten(self) -> Export:
         """The same export, after the copies of its runs could not be written."""
         failed = self._rows.replace(EXPORTED, WRITE_FAILED, "outcome")
-        return Export(failed, self._bodies, self.now, self.policy)
+        return Export(failed, self._bodies_of, self.now, self.policy)
 
 
 def _with_replies(decision: DataFrame) -> DataFrame:
@@ -153,19 +160,23 @@ def plan_export(
     ``registered`` are ledger rows to be set beforehand. ``late`` are load receipts, whose snapshots
     and bodies the export is not to see.
     """
+
+    def bodies_of(snapshots: Lookup) -> DataFrame:
+        bodies = snapshots.fetch(source.read(BODIES, archived=True, within=snapshots.may_hold))
+        return bodies if late is None else bodies.join(late, "id_corpo", "left_anti")
+
     wanted = None if runs is None else Lookup(runs.select(RUN).distinct(), [RUN])
-    within = wanted and wanted.may_hold
-    headers, snapshots, bodies, ledger = source.frames(RUN_STORE, True, within).values()
+    read = partial(source.read, archived=True, within=wanted and wanted.may_hold)
     if late is not None:
-        snapshots = snapshots.join(late.where(F.col("id_corpo").isNull()), SNAPSHOT, "left_anti")
-        final = final_snapshots(snapshots, wanted)
-        bodies = checkpointed(final.fetch(bodies).join(late, "id_corpo", "left_anti"))
-        endings = count_endings(final, bodies)
+        in_time = read(SNAPSHOTS).join(late.where("id_corpo IS NULL"), SNAPSHOT, "left_anti")
+        final = final_snapshots(in_time, wanted)
+        endings = count_endings(final, bodies_of(final))
     elif source.has_summary:
-        endings = [source.read(RUN_SUMMARY, within=within)]
+        endings = [read(RUN_SUMMARY)]
     else:
-        endings = count_endings(final_snapshots(snapshots, wanted), bodies)
-    return Export(decide(headers, endings, ledger, policy, wanted, registered), bodies, now, policy)
+        endings = count_endings(final_snapshots(read(SNAPSHOTS), wanted), read(BODIES))
+    decision = decide(read(RUNS), endings, read(LEDGER), policy, wanted, registered)
+    return Export(decision, bodies_of, now, policy)
 
 
 def copy_headers(export: Export, review: Change) -> None:

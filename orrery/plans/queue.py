@@ -172,7 +172,6 @@ def _export(asked: DataFrame, source: Store, copies: Change, now: datetime) -> D
     first, last = (first_of_each(exported, ["number"], by) for by in ("turn", F.desc("turn")))
     count = ["number", "qtd_corpos_finais"]
     mapping = Lookup(last.select(RUN, "number"), [RUN])
-    bodies = rekey(mapping.matching(planned.final_bodies), mapping, {RUN: "number"})
     steps = {
         export.copy_headers: first.drop(count[1]).join(last.select(count), "number"),
         export.copy_results: last,
@@ -180,9 +179,12 @@ def _export(asked: DataFrame, source: Store, copies: Change, now: datetime) -> D
         partial(export.record_history, order="turn"): exported,
     }
 
+    def bodies_of(_: Lookup) -> DataFrame:
+        return rekey(mapping.matching(planned.final_bodies), mapping, {RUN: "number"})
+
     def take(step, runs: DataFrame) -> None:
         renumbered = runs.withColumn(RUN, F.col("number"))
-        step(export.Export(renumbered, bodies, now, planned.policy), copies)
+        step(export.Export(renumbered, bodies_of, now, planned.policy), copies)
 
     side_by_side(source.spark, [partial(take, *step) for step in steps.items()])
 
