@@ -40,7 +40,7 @@ def numbered(
     to be of no larger ``size`` than a block are simply sorted by one task.
     """
     if _is_one_block(size):
-        in_order = rows.coalesce(1).sortWithinPartitions(*order)
+        in_order = rows.repartition(1).sortWithinPartitions(*order)
         return in_order.withColumn(name, F.monotonically_increasing_id() + start)
     ranges = checkpointed(
         rows.repartitionByRange(*order)

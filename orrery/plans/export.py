@@ -64,7 +64,7 @@ from orrery.plans.export_rules import (
 from orrery.plans.ids import last_id
 from orrery.reports.ledger import is_retry_due, previous_runs, waiting_runs
 from orrery.session import side_by_side
-from orrery.sources.folders import checkpointed, is_storage_failure
+from orrery.sources.folders import is_storage_failure
 from orrery.sources.layout import LOWEST_KEY, write_parquet
 from orrery.sources.metrics import measured
 from orrery.sources.store import (
