@@ -33,7 +33,8 @@ judged AS (
         ELSE 'UNKNOWN_TYPE' END AS reason
     FROM calls c
     LEFT JOIN opened USING (num_simulacao, num_iteracao)
-    LEFT JOIN (SELECT *, true AS stored FROM resultados) USING (num_simulacao, num_iteracao)
+    LEFT JOIN (SELECT DISTINCT *, true AS stored FROM resultados)
+        USING (num_simulacao, num_iteracao)
 ),
 accepted AS (SELECT * FROM judged WHERE reason IS NULL)"""
 
