@@ -37,7 +37,10 @@ def _take_touched(change: Change, table: Table, keys: Lookup) -> list[str]:
     if not (keys.size and (paths := store.locations(table, within=keys.may_hold))):
         return []
     contents = read_paths(store.spark, table, paths).select(*keys.keys, "_metadata.file_path")
-    hits = keys.matching(contents if keys.is_broadcast else contents.distinct())
+    if keys.is_spelled_out:
+        hits = keys.near(contents)
+    else:
+        hits = keys.matching(contents if keys.is_broadcast else contents.distinct())
     touched = set(map(plain_path, *measured(hits, "collect_set(file_path)")))
     if touched:
         change.keep_only(table, _paths_without(store, table, touched))

@@ -75,14 +75,26 @@ class Lookup:
             figures = measured(self.rows.select(*keys, *texts), *_key_metrics(keys, texts))
         elif figures is None:
             self.rows, figures = observed(self.rows, _key_metrics(keys, texts), checkpointed)
-        self.size, text_bytes, *per_key = figures
+        self.size, text_bytes, *per_key = self._figures = figures
         self._ends = dict(zip(keys, zip(per_key[::3], per_key[1::3])))
         seen = [{value: n for value, n in sketch if value is not None} for sketch in per_key[2::3]]
         is_whole = all(sum(counts.values()) == self.size <= LISTED_KEYS for counts in seen)
         self._listed = dict(zip(keys, map(sorted, seen))) if is_whole else {}
         is_known = all(kind in _FIXED_WIDTH or name in texts for name, kind in rows.dtypes)
         self.is_broadcast = is_known and fits_broadcast(rows, self.size, text_bytes)
-        self._side = F.broadcast(self.rows) if self.is_broadcast else self.rows
+
+    def widened(self, rows: DataFrame) -> Lookup:
+        """Stable rows with just the same keys and other columns, which need no measuring."""
+        return Lookup(rows, self.keys, figures=self._figures)
+
+    @property
+    def is_spelled_out(self) -> bool:
+        """Whether :meth:`near` finds exactly the rows with the keys, so that no join is needed."""
+        return len(self._listed) == 1
+
+    @cached_property
+    def _side(self) -> DataFrame:
+        return F.broadcast(self.rows) if self.is_broadcast else self.rows
 
     @cached_property
     def _scan_filter(self) -> str:
@@ -139,6 +151,8 @@ class Lookup:
         """The table's rows that have none of the keys."""
         if not self.size:
             return table
+        if self.is_spelled_out:
+            return table.where(f"({self._scan_filter}) IS NOT TRUE")
         return table.join(self._side, self.keys, "left_anti").select(table.columns)
 
     def inner_join(self, table: DataFrame) -> DataFrame:

@@ -111,14 +111,14 @@ def with_preceding(
 ) -> DataFrame:
     """Add ``preceding_<column>``: the sum, or the last value, over the key's earlier rows.
 
-    It is null on a key's first row. ``order`` must be unique within a key, and the columns must
-    not be null. Windows run inside blocks, and block totals carry over to the later blocks.
+    It is null on a key's first row. ``order`` must be unique within a key. Null values are
+    passed over. Windows run inside blocks, and block totals carry over to the later blocks.
     The blocks are measured first, unless all rows are known to be of no larger ``size`` than one.
     """
     totals = {
         order: F.max(order),
         **{column: F.sum(column) for column in sums},
-        **{column: F.max_by(column, order) for column in lasts},
+        **{name: F.expr(f"max_by({name}, nvl2({name}, {order}, NULL))") for name in lasts},
     }
 
     def climb(level: DataFrame, ladder: Sequence[Column]) -> DataFrame:
@@ -128,7 +128,7 @@ def with_preceding(
         earlier = window.rowsBetween(Window.unboundedPreceding, -1)
         values = {
             **{column: F.sum(column).over(earlier) for column in sums},
-            **{column: F.lag(column).over(window) for column in lasts},
+            **{column: F.last(column, ignorenulls=True).over(earlier) for column in lasts},
         }
         if ladder[1:]:
             summary = blocks.groupBy(*group).agg(*(v.alias(name) for name, v in totals.items()))

@@ -16,10 +16,11 @@ from contextlib import suppress
 from dataclasses import replace
 from datetime import datetime
 from functools import partial
+from typing import NamedTuple
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orrery.functions.clock import instant
@@ -45,7 +46,6 @@ from orrery.model import (
 from orrery.operators.changes import incoming, replace_by_key, upsert
 from orrery.operators.constraints import conform
 from orrery.operators.files import merge_touched, swap_touched
-from orrery.operators.groups import rows_per_key
 from orrery.operators.lookup import Lookup, checkpointed_with_keys
 from orrery.operators.ordering import numbered
 from orrery.operators.states import count_endings, final_snapshots
@@ -138,19 +138,25 @@ class Export:
         return Export(failed, self._bodies_of, self.now, self.policy)
 
 
-def _with_replies(decision: DataFrame) -> DataFrame:
-    return decision.select(*OUTCOME_OUTBOX.columns, reply().alias("resultado"))
+class Copies(NamedTuple):
+    """The part of an :class:`Export` that goes into the review store, for a job that alters it."""
+
+    exported: DataFrame
+    exported_runs: Lookup
+    final_bodies: DataFrame
+    now: datetime
+    policy: ExportPolicy
 
 
-def _is_settled() -> Column:
-    return F.col("status_exportacao") == SUCCESS
+def _with_replies(decision: DataFrame) -> DataFrame:
+    return decision.select(*OUTCOME_OUTBOX.columns, reply().alias("resultado"))
 
 
 def plan_export(
     source: Store,
     now: datetime,
     policy: ExportPolicy = STANDARD,
-    runs: DataFrame | None = None,
+    runs: DataFrame | Lookup | None = None,
     registered: DataFrame | None = None,
     late: DataFrame | None = None,
 ) -> Export:
@@ -165,7 +171,7 @@ def plan_export(
         bodies = snapshots.fetch(source.read(BODIES, archived=True, within=snapshots.may_hold))
         return bodies if late is None else bodies.join(late, "id_corpo", "left_anti")
 
-    wanted = None if runs is None else Lookup(runs.select(RUN).distinct(), [RUN])
+    wanted = Lookup(runs.select(RUN).distinct(), [RUN]) if isinstance(runs, DataFrame) else runs
     read = partial(source.read, archived=True, within=wanted and wanted.may_hold)
     if late is not None:
         in_time = read(SNAPSHOTS).join(late.where("id_corpo IS NULL"), SNAPSHOT, "left_anti")
@@ -179,7 +185,7 @@ def plan_export(
     return Export(decision, bodies_of, now, policy)
 
 
-def copy_headers(export: Export, review: Change) -> None:
+def copy_headers(export: Export | Copies, review: Change) -> None:
     """Upsert the headers. A run that is exported again keeps its review status."""
     headers = conform(export.exported, REVIEWED_RUNS, export.now)
     refresh = {column: incoming(column) for column in export.policy.refreshed_columns}
@@ -187,13 +193,13 @@ def copy_headers(export: Export, review: Change) -> None:
     merge_touched(review, REVIEWED_RUNS, export.exported_runs, merge)
 
 
-def copy_results(export: Export, review: Change) -> None:
+def copy_results(export: Export | Copies, review: Change) -> None:
     """Swap the final result of each exported run."""
     results = export.exported.selectExpr(*SNAPSHOT, "tempo_interacoes AS tempo_execucao")
     swap_touched(review, FINAL_RESULTS, export.exported_runs, results)
 
 
-def copy_bodies(export: Export, review: Change) -> None:
+def copy_bodies(export: Export | Copies, review: Change) -> None:
     """Swap the stored bodies of each exported run for its final ones, which keep their ids."""
     # The scan leaves a sliver in each of its many partitions; gather them into full ones.
     bodies = export.final_bodies.hint("rebalance", RUN)
@@ -204,7 +210,7 @@ def copy_bodies(export: Export, review: Change) -> None:
     swap_touched(review, FINAL_BODIES, export.exported_runs, conform(bodies, FINAL_BODIES))
 
 
-def record_history(export: Export, review: Change, order: str = RUN) -> None:
+def record_history(export: Export | Copies, review: Change, order: str = RUN) -> None:
     """Append one audit event per exported run, numbered in run order unless told another."""
     if not (export.policy.keeps_history and export.exported_runs.size):
         return
@@ -392,14 +398,11 @@ def close_predecessors(
         ([RUN], f"{RUN} IS NOT NULL"),
     )
     newcomers = newcomers.drop(RUN).withColumnRenamed("new_run", RUN)
-    registered, wanted = newcomers.select(RUN), closed.rows
+    registered = newcomers.select(RUN)
     if policy.stamps_first_export:
         registered = registered.withColumn("data_primeira_exportacao", instant(now))
-    if policy.skips_done:
-        settled = closed.near(source.read(LEDGER, within=closed.may_hold)).where(_is_settled())
-        standing = rows_per_key({"closed": wanted, "settled": settled, "new": newcomers}, RUN)
-        wanted = standing.where("closed > 0 AND (settled = 0 OR new > 0)")
-    export = plan_export(source, now, policy, wanted, conform(registered, LEDGER, now), late)
+    policy = replace(policy, ignores_done=policy.skips_done)
+    export = plan_export(source, now, policy, closed, conform(registered, LEDGER, now), late)
     decision = write_export(export, source, review, marks).decision
     outcomes = decision.select(F.col(RUN).alias("previous_run"), "outcome")
     skipped = F.when(F.col("previous_run").isNotNull(), SKIPPED)

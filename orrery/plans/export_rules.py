@@ -58,7 +58,11 @@ class LedgerEffect:
 
 @dataclass(frozen=True)
 class ExportPolicy:
-    """The choices in which the export variants differ."""
+    """The choices in which the export variants differ.
+
+    A run that the ledger marks a success is not copied again if the policy ``skips_done``. If it
+    ``ignores_done``, such a run is not even judged.
+    """
 
     effects: Mapping[str, LedgerEffect]
     refreshed_columns: tuple[str, ...]
@@ -66,6 +70,7 @@ class ExportPolicy:
     derives_physics: bool
     keeps_history: bool
     stamps_first_export: bool
+    ignores_done: bool = False
 
 
 # The notes are the exact texts that readers of the ledger know.
@@ -127,7 +132,8 @@ def decide(
     would hold it and tried against that store's rules before anything is written, so a bad run
     fails alone. The result also has ``ultima_iteracao``, ``qtd_corpos_finais``, ``broken_rules``
     and the run's present ``ledger`` row. That is its row in ``registered`` if it has one; such a
-    run is always in the result, but has an outcome only if it is wanted.
+    run is always in the result, but has an outcome only if it is wanted. Further columns of
+    ``wanted`` are passed on.
     """
     facts = [
         runs.withColumns(
@@ -137,8 +143,11 @@ def decide(
         *endings,
     ]
     is_asked = F.col("found" if wanted is None else "wanted")
+    is_done = F.expr(f"ledger.status_exportacao <=> '{SUCCESS}'")
+    if policy.ignores_done:
+        is_asked &= ~is_done
     if wanted is not None:
-        facts = [wanted.rows.selectExpr(RUN, "true AS wanted"), *map(wanted.near, facts)]
+        facts = [wanted.rows.selectExpr("*", "true AS wanted"), *map(wanted.near, facts)]
     registered = ledger.limit(0) if registered is None else registered
     facts.append(registered.selectExpr(RUN, "struct(*) AS registration"))
     has_ending = F.expr("found AND ultima_iteracao IS NOT NULL")
@@ -162,7 +171,7 @@ def decide(
             (NOT_FOUND, F.col("found").isNull()),
             (NO_RESULTS, F.col("ultima_iteracao").isNull()),
             (TOO_FEW, F.col("qtd_corpos_finais") < MIN_FINAL_BODIES),
-            (ALREADY_DONE, (F.col("ledger.status_exportacao") == SUCCESS) & policy.skips_done),
+            (ALREADY_DONE, is_done & policy.skips_done),
             (FAILED, F.col("broken_rules") != ""),
         ]
     ).otherwise(EXPORTED)

@@ -1,9 +1,8 @@
-"""Work off a mixed queue of requests as if one by one, but in a fixed number of passes.
+"""Work off a mixed queue of requests as if one by one, but for all of them at once.
 
-Only deleting and renumbering change which run a number stands for, and only among numbers that
-renumberings connect. Joins set aside those that are sure to fail, and the rest are replayed in
-order per connected group. Every other request then looks up the ``origin`` of its number, which is
-the number that run had at the start.
+Only deleting and renumbering change which run a number stands for, so they are settled first
+(``moves``). That gives every request the ``origin`` of the run that it meets, which is the number
+that run had at the start. Each run is then exported once, under the number that it has at its turn.
 
 The review store is published first, with all answers. Ledger, ratings, deletions and new numbers
 follow from those answers, so a restart finishes them and decides nothing anew.
@@ -12,31 +11,38 @@ follow from those answers, so a restart finishes them and decides nothing anew.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Mapping
 from datetime import datetime
-from functools import partial, reduce
+from functools import partial
 
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orrery.functions.clock import DEFAULT_NOW, instant
-from orrery.functions.rules import UNKNOWN_TYPE
-from orrery.model import FAILURE, REQUESTS, REVIEWED_RUNS, RUN, RUNS, Field, Table, family, optional
-from orrery.operators.changes import rekey, union_all
-from orrery.operators.graphs import connected_components
-from orrery.operators.groups import first_of_each
-from orrery.operators.lookup import Lookup
+from orrery.functions.rules import UNKNOWN_TYPE, first_match
+from orrery.model import (
+    FAILURE,
+    ITERATION,
+    REQUESTS,
+    REVIEWED_RUNS,
+    RUN,
+    RUNS,
+    Field,
+    Table,
+    optional,
+)
+from orrery.operators.lookup import Lookup, checkpointed_with_keys
 from orrery.operators.summary import recount_runs
 from orrery.plans import export
 from orrery.plans.cascades import DELETE_REQUEST, NEW_NUMBER, RENUMBER_REQUEST, edit_family
 from orrery.plans.export_dry_runs import EXPORT_REQUEST
 from orrery.plans.export_rules import ALREADY_DONE, EXPORTED, NOT_FOUND
-from orrery.plans.rating import RATING_REQUEST, apply_ratings, judge_requests
+from orrery.plans.moves import DELETED, REJECTED, RENUMBERED, asks, replay_moves, with_origins
+from orrery.plans.rating import RATING_REQUEST, apply_ratings, rating_fault
 from orrery.plans.receipts import receipts_since, unseen
 from orrery.reports.snapshots import LOOKUP_REQUEST
 from orrery.session import side_by_side
 from orrery.sources.folders import checkpointed
+from orrery.sources.metrics import counted
 from orrery.sources.store import Change, Store, plain_location, scratch_stores
 from orrery.sources.tables import read_delivery
 
@@ -47,146 +53,59 @@ ANSWERS = Table(
 )
 _LATEST_ANSWERS = Table("latest_request_answers", ANSWERS.fields, key=ANSWERS.key)
 
-DELETED, RENUMBERED, RATED, FOUND, REJECTED = "DELETED", "RENUMBERED", "RATED", "FOUND", "REJECTED"
+RATED, FOUND = "RATED", "FOUND"
 
 _LAST_QUEUE = "last_queue"
 
 
-def _asks(*kinds: str) -> Column:
-    return F.col("operacao").isin(*kinds)
-
-
-def _with_facts(
-    moves: DataFrame, of_old: Mapping[str, str], of_new: Mapping[str, str], *others: DataFrame
-) -> DataFrame:
-    """Add SQL aggregates over all that concerns each move's number, and its new one.
+def _queue_copies(planned: export.Export, change: Change) -> Lookup:
+    """Queue the copies of exported runs, and return when each number first ``entered`` the review.
 
-    That is the moves to the number, those that ``leave`` it, and the rows of ``others`` with it.
+    Two runs may pass through one number. The first then makes the header, and the last the rest.
     """
-    ends = f"inline(array(({RUN} AS number, true AS leave), (new AS number, false AS leave)))"
-    stack = partial(DataFrame.unionByName, allowMissingColumns=True)
-    concerning = reduce(stack, others, moves.selectExpr("*", ends)).groupBy("number")
-    named = (F.expr(sql).alias(name) for name, sql in {**of_old, **of_new}.items())
-    facts = Lookup(concerning.agg(*named), ["number"])
-    for number, wanted in ((RUN, of_old), ("new", of_new)):
-        informed = facts.left_join(moves.selectExpr("struct(*) AS move", f"{number} AS number"))
-        moves = informed.select("move.*", *wanted)
-    return moves
-
-
-def _possible_moves(requests: DataFrame, source: Store) -> DataFrame:
-    """The requests to delete or renumber, less those that fail whatever becomes of the others."""
-    first, last = "min(if({}, id_pedido, NULL))".format, "max(if({}, id_pedido, NULL))".format
-    renumbers = _asks(RENUMBER_REQUEST) & (F.col(NEW_NUMBER) != F.col(RUN))
-    moves = requests.where((_asks(DELETE_REQUEST) | renumbers) & F.col(RUN).isNotNull())
-    new = F.when(renumbers, F.col(NEW_NUMBER)).alias("new")
-    moves = _with_facts(
-        moves.select("id_pedido", RUN, new, _asks(DELETE_REQUEST).alias("deletes")),
-        {"stored": "count_if(header) > 0", "first_arrival": first("NOT leave")},
-        {"new_in_use": "count(header) > 0", "first_departure": first("leave")},
-        *(source.read(t).selectExpr(f"{RUN} number", f"{t == RUNS} header") for t in family(RUNS)),
+    header = [name for name in RUNS.columns if name != RUN]
+    ending = ITERATION, "tempo_interacoes", "qtd_corpos_finais"
+    passages = planned.exported.groupBy("number").agg(
+        F.min("turn").alias("entered"),
+        F.min_by(F.struct(*header), "turn").alias("header"),
+        F.max_by(RUN, "turn").alias("origin"),
+        *(F.max_by(name, "turn").alias(name) for name in ending),
     )
-    moves = moves.fillna({"new_in_use": False}).where("stored OR first_arrival < id_pedido")
-    moves = _with_facts(
-        checkpointed(moves.where("NOT new_in_use OR first_departure < id_pedido")),
-        {"last_arrival": last("NOT leave"), "first_try": first("leave")},
-        {"last_departure": last("leave"), "first_claim": first("NOT leave")},
+    passages, (numbers, origins) = checkpointed_with_keys(
+        passages.withColumnRenamed("number", RUN), ([RUN], "true"), (["origin"], "true")
     )
-    # A number is empty after a delete, or after the first claim to a free number has left it.
-    empties = "leave AND (deletes OR (NOT new_in_use AND id_pedido = first_claim))"
-    # A number is taken, by one run or another, once a run that has not moved yet asks for it.
-    fills = "NOT leave AND stored AND id_pedido = first_try"
-    moves = _with_facts(
-        checkpointed(moves),
-        {"empty_for_good": first(f"{empties} AND (id_pedido < last_arrival) IS NOT TRUE")},
-        {"taken_for_good": first(f"{fills} AND (id_pedido < last_departure) IS NOT TRUE")},
+    bodies = origins.widened(passages.select("origin", RUN)).inner_join(
+        planned.final_bodies.withColumnRenamed(RUN, "origin")
     )
-    too_late = "id_pedido > empty_for_good OR id_pedido > taken_for_good"
-    kept = "id_pedido", RUN, "new", "deletes", "stored", "new_in_use"
-    return checkpointed(moves.where(f"({too_late}) IS NOT TRUE").select(*kept))
-
-
-def _replay_moves(requests: DataFrame, source: Store) -> DataFrame:
-    """The ``outcome`` and ``origin`` of each request to delete or renumber that might succeed."""
-    moves = _possible_moves(requests, source)
-    groups = connected_components(moves.selectExpr(f"{RUN} AS a", "new AS b")).toDF(RUN, "group")
-    moves = Lookup(groups, [RUN]).left_join(moves).withColumn("group", F.coalesce("group", RUN))
-    schema = pa.schema({"id_pedido": pa.int64(), "outcome": pa.string(), "origin": pa.int64()})
-
-    def replay(batches):
-        group, origins = None, {}
-        for batch in batches:
-            rows = batch.to_pylist()
-            for row in rows:
-                if row["group"] != group:
-                    group, origins = row["group"], {}
-                old, new = row[RUN], row["new"]
-                row["origin"] = origin = origins.get(old, old if row["stored"] else None)
-                taken = origins[new] is not None if new in origins else row["new_in_use"]
-                if origin is None:
-                    row["outcome"] = NOT_FOUND
-                elif row["deletes"]:
-                    row["outcome"], origins[old] = DELETED, None
-                elif taken:
-                    row["outcome"] = REJECTED
-                else:
-                    row["outcome"], origins[old], origins[new] = RENUMBERED, None, origin
-            yield pa.RecordBatch.from_pylist(rows, schema)
-
-    in_order = moves.repartition("group").sortWithinPartitions("group", "id_pedido")
-    return in_order.mapInArrow(replay, "id_pedido bigint, outcome string, origin bigint")
-
-
-def _with_origins(requests: DataFrame, moved: DataFrame, runs: DataFrame) -> DataFrame:
-    """The requests whose number stands for a run when they are due, with that run's ``origin``."""
-    since = "id_pedido AS since"
-    holders = union_all(
-        [
-            runs.selectExpr(RUN, "NULL AS since", f"{RUN} AS origin"),
-            moved.where(F.col("outcome").isin(DELETED, RENUMBERED)).selectExpr(
-                RUN, since, "NULL AS origin"
-            ),
-            moved.where(F.col("outcome") == RENUMBERED).selectExpr(
-                f"{NEW_NUMBER} AS {RUN}", since, "origin"
-            ),
-        ]
+    last = export.Copies(passages, numbers, bodies, planned.now, planned.policy)
+    first = last._replace(exported=passages.select(RUN, "header.*", "qtd_corpos_finais"))
+    every = last._replace(
+        exported=planned.exported.withColumn(RUN, F.col("number")),
+        exported_runs=planned.exported_runs,
     )
-    until = F.lead("since").over(Window.partitionBy(RUN).orderBy("since"))
-    spells = Lookup(holders.withColumn("until", until).where("origin IS NOT NULL"), [RUN])
-    due = "(id_pedido < since OR id_pedido > until) IS NOT TRUE"
-    return spells.inner_join(requests).where(due).select("id_pedido", "operacao", RUN, "origin")
+    steps = [
+        partial(export.copy_headers, first, change),
+        partial(export.copy_results, last, change),
+        partial(export.copy_bodies, last, change),
+        partial(export.record_history, every, change, order="turn"),
+    ]
+    side_by_side(change.store.spark, steps)
+    return numbers.widened(passages.select(RUN, "entered"))
+
 
+def _export(requests: DataFrame, source: Store, change: Change, now: datetime) -> DataFrame:
+    """Queue the writes of the export requests, and tell every request what they came to.
 
-def _export(asked: DataFrame, source: Store, copies: Change, now: datetime) -> DataFrame:
-    """Queue the writes of export requests, and return each with its ``outcome``."""
-    planned = export.plan_export(source, now, runs=asked.selectExpr(f"origin AS {RUN}"))
-    turns = asked.groupBy(F.col("origin").alias(RUN)).agg(
+    That is the first ``turn`` of its run with the ``verdict``, and when its number ``entered``.
+    """
+    asked = requests.where(asks(EXPORT_REQUEST)).groupBy(F.col("origin").alias(RUN))
+    asked = asked.agg(
         F.min("id_pedido").alias("turn"),
         F.min_by(RUN, "id_pedido").alias("number"),
         (F.count("*") - 1).cast("int").alias("repeats"),
     )
-    decision = checkpointed(planned.decision.join(turns, RUN))
-
-    # Two runs may pass through one number. The first then makes the header, and the last the rest.
-    exported = decision.where(F.col("outcome") == EXPORTED)
-    first, last = (first_of_each(exported, ["number"], by) for by in ("turn", F.desc("turn")))
-    count = ["number", "qtd_corpos_finais"]
-    mapping = Lookup(last.select(RUN, "number"), [RUN])
-    steps = {
-        export.copy_headers: first.drop(count[1]).join(last.select(count), "number"),
-        export.copy_results: last,
-        export.copy_bodies: last,
-        partial(export.record_history, order="turn"): exported,
-    }
-
-    def bodies_of(_: Lookup) -> DataFrame:
-        return rekey(mapping.matching(planned.final_bodies), mapping, {RUN: "number"})
-
-    def take(step, runs: DataFrame) -> None:
-        renumbered = runs.withColumn(RUN, F.col("number"))
-        step(export.Export(renumbered, bodies_of, now, planned.policy), copies)
-
-    side_by_side(source.spark, [partial(take, *step) for step in steps.items()])
+    turns = Lookup(asked, [RUN])
+    planned = export.plan_export(source, now, runs=turns)
 
     repeats, attempts, date = F.col("repeats"), "num_tentativas", "data_ultima_tentativa"
     failures = F.when(F.col("status_exportacao") == FAILURE, repeats).otherwise(0)
@@ -194,25 +113,33 @@ def _export(asked: DataFrame, source: Store, copies: Change, now: datetime) -> D
         attempts: F.coalesce(F.try_add(attempts, failures), attempts),
         date: F.when(repeats > 0, instant(now)).otherwise(F.col(date)),
     }
-    entries = planned.ledger_entries.join(decision.select(RUN, "repeats"), RUN)
-    export.post_ledger_entries(copies, entries.withColumns(repeated))
-    outcomes = Lookup(decision.selectExpr(f"{RUN} AS origin", "outcome", "turn"), ["origin"])
-    again = (F.col("outcome") == EXPORTED) & (F.col("id_pedido") > F.col("turn"))
-    outcome = F.when(again, ALREADY_DONE).otherwise(F.col("outcome"))
-    return outcomes.inner_join(asked).withColumn("outcome", outcome)
+    entries = turns.left_join(planned.ledger_entries)
+    export.post_ledger_entries(change, entries.withColumns(repeated))
 
+    decided = planned.decision.selectExpr(f"{RUN} AS origin", "outcome AS verdict", "turn")
+    verdicts = Lookup(decided, ["origin"], stable=True, measure_text=True)
+    return _queue_copies(planned, change).left_join(verdicts.left_join(requests))
 
-def _rated(requests: DataFrame, exports: DataFrame, review: Store) -> DataFrame:
-    """The rating requests that are valid, and whose run is in review by the time they are due."""
-    entered = exports.where(F.col("outcome") == EXPORTED).select(RUN, "turn")
-    reviewed = (
-        entered.unionByName(review.read(REVIEWED_RUNS).select(RUN), allowMissingColumns=True)
-        .groupBy(RUN)
-        .agg(F.min(F.struct("turn"))["turn"].alias("entered"))
-    )
-    asked = Lookup(reviewed, [RUN]).inner_join(requests.where(_asks(RATING_REQUEST)))
-    due = asked.where("(id_pedido < entered) IS NOT TRUE")
-    return judge_requests(due, reviewed, needs_score=True).where("reason IS NULL")
+
+def _answers(requests: DataFrame, review: Store) -> DataFrame:
+    """The ``outcome`` of requests that know their runs and what the exports came to."""
+    stored = review.read(REVIEWED_RUNS).selectExpr(RUN, "true AS reviewed")
+    in_review = F.expr("(reviewed OR entered < id_pedido) IS TRUE")
+    needs_run = asks(EXPORT_REQUEST, LOOKUP_REQUEST, DELETE_REQUEST, RENUMBER_REQUEST)
+    outcome = first_match(
+        [
+            (RATED, asks(RATING_REQUEST) & rating_fault(in_review, needs_score=True).isNull()),
+            (REJECTED, asks(RATING_REQUEST)),
+            (UNKNOWN_TYPE, ~needs_run.eqNullSafe(True)),
+            (NOT_FOUND, F.col("origin").isNull()),
+            (FOUND, asks(LOOKUP_REQUEST)),
+            (DELETED, asks(DELETE_REQUEST)),
+            (RENUMBERED, F.col("moved")),
+            (REJECTED, asks(RENUMBER_REQUEST)),
+            (ALREADY_DONE, F.expr(f"verdict = '{EXPORTED}' AND id_pedido > turn")),
+        ]
+    ).otherwise(F.col("verdict"))
+    return requests.join(stored, RUN, "left").withColumn("outcome", outcome).select(ANSWERS.columns)
 
 
 def _finish(spark: SparkSession, stores: tuple[str, str], now: datetime) -> tuple[Store, Store]:
@@ -244,24 +171,12 @@ def work_off(
     """
     delivered, stores = read_delivery(spark, requests, REQUESTS), (run_store, review_store)
     source, review = _finish(spark, stores, now)
-    fresh = checkpointed(unseen(delivered, receipts_since(review, ANSWERS, delivered), "id_pedido"))
-    moved = checkpointed(_replay_moves(fresh, source).join(fresh, "id_pedido"))
-    futile = fresh.where(_asks(RENUMBER_REQUEST)).join(moved, "id_pedido", "left_anti")
-    reading = fresh.where(_asks(EXPORT_REQUEST, LOOKUP_REQUEST)).unionByName(futile)
-    located = checkpointed(_with_origins(reading, moved, source.read(RUNS)))
-    copies = Change(review, {_LAST_QUEUE: uuid.uuid4().hex}, now=now)
-    exports = _export(located.where(_asks(EXPORT_REQUEST)), source, copies, now)
-    found = located.where(_asks(LOOKUP_REQUEST)).withColumn("outcome", F.lit(FOUND))
-    refused = located.where(_asks(RENUMBER_REQUEST)).withColumn("outcome", F.lit(REJECTED))
-    rated = _rated(fresh, exports, review).withColumn("outcome", F.lit(RATED))
-    kinds = (moved, exports, found, refused, rated.withColumn("origin", F.lit(None)))
-    decided = (rows.select("id_pedido", "outcome", "origin") for rows in kinds)
-    needs_run = _asks(EXPORT_REQUEST, LOOKUP_REQUEST, DELETE_REQUEST, RENUMBER_REQUEST)
-    refusal = F.when(needs_run, NOT_FOUND).when(_asks(RATING_REQUEST), REJECTED)
-    outcome = F.coalesce("outcome", refusal.otherwise(UNKNOWN_TYPE))
-    answers = fresh.join(union_all(decided), "id_pedido", "left").withColumn("outcome", outcome)
-    answers = checkpointed(answers)
-    copies.append(ANSWERS, answers).replace(_LATEST_ANSWERS, answers).publish()
+    fresh = unseen(delivered, receipts_since(review, ANSWERS, delivered), "id_pedido")
+    fresh, size = counted(fresh, checkpointed)
+    located = with_origins(fresh, size, replay_moves(fresh, source), source.read(RUNS))
+    change = Change(review, {_LAST_QUEUE: uuid.uuid4().hex}, now=now)
+    answers = checkpointed(_answers(_export(checkpointed(located), source, change, now), review))
+    change.append(ANSWERS, answers).replace(_LATEST_ANSWERS, answers).publish()
     _, review = _finish(spark, stores, now)
     stored = review.read(ANSWERS).join(delivered, "id_pedido", "left_semi")
     return stored.select("id_pedido", "operacao", RUN, "outcome")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orrery.functions import rules
@@ -44,16 +44,21 @@ RATING_RECEIPTS = Table(
 )
 
 
-def judge_requests(requests: DataFrame, reviewed: DataFrame, needs_score: bool) -> DataFrame:
-    """Add ``reason``: the first constraint that a rating breaks, or null if it is accepted."""
+def rating_fault(in_review: Column, needs_score: bool) -> Column:
+    """The first constraint that a rating breaks, or null if it is accepted."""
     needed = {RUN, "avaliador", "nota_interesse"} if needs_score else {RUN, "avaliador"}
-    reason = rules.first_match(
+    return rules.first_match(
         [
             *rules.field_faults(column for column in RATINGS.fields if column.name in needed),
             (rules.OUT_OF_RANGE, rules.breaks_a_check(RATINGS)),
-            (rules.NO_PARENT, F.col("reviewed").isNull()),
+            (rules.NO_PARENT, ~in_review),
         ]
     )
+
+
+def judge_requests(requests: DataFrame, reviewed: DataFrame, needs_score: bool) -> DataFrame:
+    """Add each request's :func:`rating_fault` as ``reason``."""
+    reason = rating_fault(F.col("reviewed").isNotNull(), needs_score)
     known = reviewed.select(RUN, F.lit(True).alias("reviewed"))
     return requests.join(known, RUN, "left").select(*requests.columns, reason.alias("reason"))
 

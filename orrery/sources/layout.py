@@ -29,6 +29,9 @@ LOWEST_KEY, HIGHEST_KEY = -(1 << 63), (1 << 63) - 1
 # Folders, each with the lowest and highest value that its rows may have in their first sort column.
 Spans = dict[str, list[int]]
 
+# A store's version tells which folders are complete, so they need no marker file.
+_NO_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+
 
 class Layout(NamedTuple):
     """The run numbers in a range and the number of buckets, each 0 if there are none."""
@@ -65,7 +68,9 @@ def _write_sorted(table: Table, rows: DataFrame, path: str) -> Spans:
     leading = table.layout[0]
     ends = [f"min({leading})", f"max({leading})"] if table.types[leading] == "bigint" else []
     rows = rows.sortWithinPartitions(*table.layout)
-    _, (size, *span) = observed(rows, ["count(*)", *ends], lambda seen: seen.write.parquet(path))
+    _, (size, *span) = observed(
+        rows, ["count(*)", *ends], lambda seen: seen.write.save(path, "parquet", **_NO_MARKER)
+    )
     is_known = span and None not in span
     return {path: span if is_known else [LOWEST_KEY, HIGHEST_KEY]} if size else {}
 

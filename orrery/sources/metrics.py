@@ -25,6 +25,12 @@ def observed(
     return result, list(observation.get.values())
 
 
+def counted(rows: DataFrame, action: Callable[[DataFrame], Result]) -> tuple[Result, int]:
+    """Like :func:`observed`, for the number of rows alone."""
+    result, (size,) = observed(rows, ["count(*)"], action)
+    return result, size
+
+
 def measured(rows: DataFrame, *metrics: str) -> list:
     """SQL aggregates of all rows, from one job without a shuffle."""
     return observed(rows, metrics, lambda seen: seen.write.format("noop").mode("append").save())[1]

@@ -4,9 +4,11 @@ import random
 
 import pytest
 
-from orrery.model import BODIES, EXPORT_HISTORY, FINAL_BODIES, LEDGER, RATINGS, RUN
+from orrery.model import BODIES, EXPORT_HISTORY, FINAL_BODIES, LEDGER, RATINGS, RUN, RUNS
+from orrery.operators import ordering
+from orrery.plans import moves
 from orrery.plans.export_dry_runs import DrillStop
-from orrery.plans.queue import _replay_moves, apply_request_queue, work_off
+from orrery.plans.queue import apply_request_queue, work_off
 from orrery.sources.store import open_store, scratch_stores
 from tests.support import (
     NOW,
@@ -106,9 +108,40 @@ def test_requests_that_are_sure_to_fail_are_not_replayed(spark, tables):
     ]
     folder = tables(simulacao=list(map(run, range(40))), pedidos=requests)
     source = open_store(spark, scratch_stores(spark, folder)[0])
-    replayed = _replay_moves(spark.read.parquet(f"{folder}/pedidos.parquet"), source)
+    queue = spark.read.parquet(f"{folder}/pedidos.parquet")
+    replayed = moves.replay_moves(queue, source, limit=10).select("id_pedido", "outcome", "origin")
     assert values(replayed) == [(0, "DELETED", 3), (150, "RENUMBERED", 4), (180, "RENUMBERED", 10)]
 
 
+def test_a_long_chain_is_replayed_in_bounded_groups(spark, tables, monkeypatch):
+    dice, holders, requests, expected = random.Random(3), {n: n for n in range(6)}, [], []
+    for at in range(-300, 300, 3):
+        # Number 0 is in a third of the requests, and all numbers are connected.
+        number, new = dice.choices([None, *range(11)], [1, 6, *[1] * 10], k=2)
+        (kind,) = dice.choices(["RENUMERAR", "CONSULTAR", "EXCLUIR"], [40, 15, 1])
+        origin = holders.get(number)
+        is_free = kind == "RENUMERAR" and new not in (None, 10, *holders)
+        moved = origin is not None and (kind == "EXCLUIR" or is_free)
+        if moved:
+            del holders[number]
+            holders |= {new: origin} if is_free else {}
+        requests.append(request(at, kind, number, novo_num_simulacao=new))
+        expected.append((at, origin, moved))
+    folder = tables(simulacao=[*map(run, range(6))], resultados=[snapshot(10, 1)], pedidos=requests)
+    source = open_store(spark, scratch_stores(spark, folder)[0])
+    queue, limit, groups = spark.read.parquet(f"{folder}/pedidos.parquet"), 40, []
+
+    def counting(rows, replay=moves._replay_groups):
+        groups.extend(size for _, size in values(rows.groupBy("group").count()))
+        return replay(rows)
+
+    monkeypatch.setattr(moves, "_replay_groups", counting)
+    monkeypatch.setattr(ordering, "BLOCK_BITS", 5)
+    replayed = moves.replay_moves(queue, source, limit)
+    located = moves.with_origins(queue, len(requests), replayed, source.read(RUNS))
+    assert values(located.fillna(False), "id_pedido", "origin", "moved") == expected
+    assert max(groups) <= limit and sum(groups) > 2 * limit
+
+
 def test_an_empty_queue_has_no_answers(spark, empty):
     assert apply_request_queue(spark, empty).collect() == []
