@@ -2,7 +2,8 @@
 
 Words score positive and tags negative (Pasternack and Roth, "Extracting Article Text from the Web
 with Maximum Subsequence Segmentation", 2009). How much is learned from labelled pages: the more
-often tokens like it lie in the content, the more a word gains and the less a tag costs.
+often tokens like it lie in the content, the more a word gains and the less a tag costs. Tokens are
+alike by their kind, the length and share of links of their block, and the class words around it.
 """
 
 from collections import Counter
@@ -22,19 +23,31 @@ TRAINING_PAGES = 2000
 TAG_COST = 3.25
 # How many labelled tokens the prior share of a feature is worth.
 PRIOR_TOKENS = 20
-# Unless labels of your own say otherwise, a page's marks multiply the learned odds by so much.
+# Where a page's marks were not the labels, they multiply the prior odds by so much.
 MARK_ODDS = {"article": 100.0, "beside": 0.0001}
 
-Feature = tuple[str, str, str]
+# A token's feature, perhaps followed by its place.
+Feature = tuple[str, ...]
 
 _MARKS_ARTICLE = r"(?i)<(article|main)[\s>]"
 
 
 class Weights(dict):
-    """The score of one token of each feature, from how many lay (inside, outside) the content."""
+    """The score of one token of each feature, from how many lay (inside, outside) the content.
 
-    def __init__(self, counts: Mapping[Feature, tuple[int, int]] | None = None):
-        self.counts = dict(counts or {})
+    Unless the weights ``heed_marks``, an ``article`` or ``main`` element is like any other.
+    """
+
+    def __init__(
+        self, counts: Mapping[Feature, tuple[int, int]] | None = None, heed_marks: bool = True
+    ):
+        self.counts, self.heed_marks = dict(counts or {}), heed_marks
+
+    def score(self, token: Token) -> float:
+        kind, zone, block = token.feature
+        feature = kind, zone if self.heed_marks else "unmarked", block
+        is_known = token.place and (kind, "unmarked", block, token.place) in self.counts
+        return token.count * self[(*feature, token.place) if is_known else feature]
 
     def __missing__(self, feature: Feature) -> float:
         share = self._share(feature)
@@ -46,11 +59,13 @@ class Weights(dict):
         return (inside + PRIOR_TOKENS * self._prior(feature)) / (inside + outside + PRIOR_TOKENS)
 
     def _prior(self, feature: Feature) -> float:
-        kind, zone, block = feature
+        kind, zone, block, *place = feature
         if zone != "unmarked":
-            share = self._share((kind, "unmarked", block))
+            share = self._share((kind, "unmarked", block, *place))
             weighted = share * MARK_ODDS[zone]
             return weighted / (weighted + 1 - share)
+        if place:
+            return self._share((kind, zone, block))
         if block == "menu":
             return 0.001
         if kind == "container" or block == "links":
@@ -87,7 +102,7 @@ def main_text(html: str, weights: Weights) -> str:
     not leave out an advert in the middle of an article, and would otherwise break at it.
     """
     tokens = [token for token in page_tokens(html) if not _is_furniture(token)]
-    run = best_run(token.count * weights[token.feature] for token in tokens)
+    run = best_run(map(weights.score, tokens))
     return "\n\n".join(text for _, text in _blocks(tokens[run]))
 
 
@@ -102,6 +117,8 @@ def _labelled_tokens(html: str, content: str | None) -> Iterator[tuple[Feature,
         kind, zone, block = token.feature
         for seen_as in {"unmarked", "unmarked" if content is None else zone} - {"furniture"}:
             yield (kind, seen_as, block), inside, token.count
+            if token.place and zone != "furniture":
+                yield (kind, seen_as, block, token.place), inside, token.count
 
 
 def _labels(tokens: Sequence[Token], content: str | None) -> list[bool]:
@@ -119,8 +136,9 @@ def learn_weights(
     """Learn from a sample, drawn by hash, of at most ``training_pages`` distinct labelled pages.
 
     The column named by ``content`` holds the true main text of a page's ``html``. Without it, the
-    labelled pages are those whose authors marked the content as ``article`` or ``main``. If there
-    are no labelled pages, the weights are the priors.
+    labelled pages are those whose authors marked the content as ``article`` or ``main``; that mark
+    is then the label only, and has no weight. If there are no labelled pages, the weights are the
+    priors.
     """
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -143,7 +161,8 @@ def learn_weights(
     sample = Lookup(drawn, ["draw"]).matching(labelled, stored_keys=False).distinct()
     counts = sample.mapInArrow(count, "feature array<string>, inside bigint, outside bigint")
     totals = counts.groupBy("feature").sum("inside", "outside").collect()
-    return Weights({tuple(feature): (inside, outside) for feature, inside, outside in totals})
+    learned = {tuple(feature): (inside, outside) for feature, inside, outside in totals}
+    return Weights(learned, heed_marks=bool(content) or not learned)
 
 
 def extract_main_text(pages: DataFrame, weights: Weights) -> DataFrame:

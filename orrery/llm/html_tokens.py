@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from functools import lru_cache
 from html import unescape
 from itertools import groupby
 from typing import NamedTuple
@@ -74,20 +75,22 @@ class Token(NamedTuple):
     ``feature`` is ``word``, ``inline``, ``paragraph`` or ``container``, with its zone and block.
     The zone is ``furniture``, ``article``, ``beside`` the article, or ``unmarked`` where the marks
     leave it open. A block is a ``heading``, ``prose``, mostly ``links``, one of a ``menu`` of such
-    blocks, or text straight in a container, which is ``bare`` or ``long``.
+    blocks, or text straight in a container, which is ``bare`` or ``long``. ``place`` holds the
+    words in the class of the nearest block element that has any.
     """
 
     feature: tuple[str, str, str]
+    place: str
     count: int
     block: int
     text: str
 
 
 class _Element:
-    __slots__ = "name parent mark kind in_link words has_title has_main zone".split()
+    __slots__ = "name parent mark place kind in_link words has_title has_main zone".split()
 
-    def __init__(self, name: str, parent: _Element | None, mark: str | None):
-        self.name, self.parent, self.mark = name, parent, mark
+    def __init__(self, name: str, parent: _Element | None, mark: str | None, place: str):
+        self.name, self.parent, self.mark, self.place = name, parent, mark, place
         if name in _BLOCKS:
             running_text = "prose" if name in _PARAGRAPHS else "bare"
             self.kind = "heading" if name in _HEADINGS else running_text
@@ -121,6 +124,13 @@ def _mark(name: str, attributes: str) -> str | None:
     return None
 
 
+@lru_cache(maxsize=1024)
+def _class_words(attributes: str) -> str:
+    """The words in an element's class, in alphabetical order."""
+    classes = (value for key, value in _ATTRIBUTE.findall(attributes) if key.lower() == "class")
+    return " ".join(sorted({word.lower() for one in classes for word in _NAME_PART.findall(one)}))
+
+
 def _decoded(text: str) -> str:
     try:
         return unescape(text)
@@ -131,7 +141,7 @@ def _decoded(text: str) -> str:
 
 def _parse(html: str) -> tuple[list[_Element], list[tuple[str, _Element, int, str]]]:
     """All elements, parents first, and each token's type, element, block number and text."""
-    elements = [_Element("html", None, None)]
+    elements = [_Element("html", None, None, "")]
     stack, open_names, pieces, block, position = elements[:], Counter(), [], 0, 0
 
     def close() -> _Element:
@@ -154,13 +164,16 @@ def _parse(html: str) -> tuple[list[_Element], list[tuple[str, _Element, int, st
             while name in _BLOCKS and open_names["p"] or stack[-1].name in _SIBLINGS.get(name, ()):
                 close()
             if name not in _VOID and (name in _BLOCKS or name == "a" or attributes[-1:] != "/"):
-                element = _Element(name, stack[-1], _mark(name, attributes))
+                place = (name in _BLOCKS and _class_words(attributes)) or stack[-1].place
+                element = _Element(name, stack[-1], _mark(name, attributes), place)
                 elements.append(element)
                 stack.append(element)
                 open_names[name] += 1
-        block += name in _BLOCKS
+        before, block = block, block + (name in _BLOCKS)
         kind = "container" if name in _CONTAINERS else "paragraph" if name in _BLOCKS else "inline"
-        pieces.append((kind, element, block, " " if name == "br" else ""))
+        # An end tag is of a kind with the paragraph that it closes, be that a menu entry or prose.
+        own = before if closing and kind == "paragraph" else block
+        pieces.append((kind, element, own, " " if name == "br" else ""))
     pieces.append(("word", stack[-1], block, _decoded(html[position:])))
     return elements, pieces
 
@@ -270,5 +283,5 @@ def page_tokens(html: str) -> list[Token]:
             block_kind = "menu" if block in in_series else "links"
         elif -surplus >= _LONG_BLOCK_WORDS and block_kind == "bare":
             block_kind = "long"
-        tokens.append(Token((kind, zone, block_kind), count, block, text))
+        tokens.append(Token((kind, zone, block_kind), element.place, count, block, text))
     return tokens

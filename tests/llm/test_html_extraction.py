@@ -5,6 +5,7 @@ import random
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from orrery.llm.html_extraction import (
     Weights,
@@ -166,3 +167,24 @@ def test_weights_from_marked_pages_serve_pages_that_mark_nothing(spark, sample):
         content = "".join(f"<{tag}>{block}</{tag}>" for block in _BLOCKS[1:])
         page = f"{_MENU}<div>{prose(5, 12)}</div><div>{content}</div><div>{prose(6, 12)}</div>"
         assert main_text(page, weights) == "\n\n".join(_BLOCKS[1:])
+
+
+def test_the_scan_alone_finds_the_articles_once_their_marks_are_gone(spark, sample):
+    pages = spark.read.parquet(f"{sample}/pages.parquet")
+    weights = learn_weights(pages)
+    unmarked = F.regexp_replace("html", "<(/?)(article|main)>", "<$1div>")
+    texts = values(extract_main_text(pages.withColumn("html", unmarked), weights))
+    assert not weights.heed_marks
+    assert texts == values(extract_main_text(pages, Weights()))
+
+
+def test_class_words_are_learned_from_the_marks_of_other_pages(spark):
+    def page(seed: int, tag: str) -> str:
+        story = f"<{tag}><div class='story-{seed}'><p>{prose(seed, 80)}</p></div></{tag}>"
+        return f"{story}<div class=readerVoices><p>{prose(-seed, 200)}</p></div>"
+
+    pages = frame(spark, [(page(seed, "article"),) for seed in range(1, 40)], "html string")
+    learned = learn_weights(pages)
+    assert main_text(page(99, "div"), learned) == prose(99, 80)
+    assert main_text(page(99, "article"), learned) == prose(99, 80)
+    assert prose(-99, 200) in main_text(page(99, "div"), Weights())
