@@ -58,6 +58,17 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
+def read_end(spark: SparkSession, path: str, size: int) -> bytes:
+    """The last so many bytes of a file, or all of a shorter one."""
+    system, location = _locate(spark, path)
+    stream = system.open(location)
+    try:
+        stream.seek(max(0, system.getFileStatus(location).getLen() - size))
+        return bytes(stream.readAllBytes())
+    finally:
+        stream.close()
+
+
 def create_text(spark: SparkSession, path: str, text: str) -> bool:
     """Make a new file appear whole or not at all. False if there is such a file already."""
     system, location = _locate(spark, path)

@@ -8,7 +8,8 @@ from __future__ import annotations
 import re
 import sys
 from collections.abc import Iterable, Iterator, Mapping, Sequence
-from functools import partial
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import suppress
 from typing import NamedTuple
 from urllib.parse import unquote, urlsplit
 
@@ -17,11 +18,10 @@ import pyarrow.fs
 import pyarrow.parquet as pq
 from py4j.protocol import Py4JJavaError
 from pyspark import cloudpickle
-from pyspark.errors import PySparkException
 from pyspark.sql import SparkSession
 from pyspark.sql.pandas.types import from_arrow_type
 
-from orrery.session import side_by_side
+from orrery.sources.folders import read_end
 
 # Tasks carry these functions with them, so executors need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -35,6 +35,9 @@ FOOTERS_READ_DIRECTLY = 4
 FOOTERS_PER_TASK = 256
 
 _FAULTS_IN_MESSAGE = 50
+_FETCHING_THREADS = 32
+_USUAL_FOOTER_BYTES = 16 << 10
+_MAGIC = b"PAR1"
 
 # The columns that a file must have, each with its SQL type, or with None if any type will do.
 Types = Mapping[str, str | None]
@@ -74,24 +77,44 @@ def plain_path(uri: str) -> str:
     return f"{parts.scheme}:{'//' + parts.netloc if parts.netloc else ''}{unquote(parts.path)}"
 
 
+def _type_name(kind: pa.DataType) -> str:
+    """Spark's name for a type, or Arrow's where Spark cannot read it."""
+    with suppress(TypeError):
+        if getattr(kind, "unit", None) != "ns":
+            return from_arrow_type(kind, True).simpleString()
+    return str(kind)
+
+
+def _column_types(source: pa.NativeFile) -> dict[str, str]:
+    file = pq.ParquetFile(source)
+    # Arrow shows the timestamps that Spark writes by default as nanoseconds.
+    legacy = {column.path for column in file.schema if column.physical_type == "INT96"}
+    return {
+        column.name: "timestamp" if column.name in legacy else _type_name(column.type)
+        for column in file.schema_arrow
+    }
+
+
 def _types_by_arrow(uri: str) -> dict[str, str] | None:
-    """A file's column types, or None where only Spark's own reader can tell."""
+    """A file's column types, or None if it is broken or Arrow cannot reach it."""
     try:
         system, path = pyarrow.fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", uri))
-        schema = pq.read_schema(path, filesystem=system)
-        # Arrow shows two different Parquet types as nanoseconds.
-        if any(getattr(kind, "unit", None) == "ns" for kind in schema.types):
-            return None
-        return {one.name: from_arrow_type(one.type, True).simpleString() for one in schema}
-    except (OSError, TypeError, pa.ArrowException):
+        with system.open_input_file(path) as source:
+            return _column_types(source)
+    except (OSError, pa.ArrowException):
         return None
 
 
-def _types_by_spark(spark: SparkSession, uri: str) -> dict[str, str] | None:
-    """The same from a job of one task, or None if the file is broken."""
+def _types_by_hadoop(spark: SparkSession, uri: str) -> dict[str, str] | None:
+    """The same from the file's last bytes, read as Spark would. None if the file is broken."""
     try:
-        return dict(spark.read.parquet(plain_path(uri)).dtypes)
-    except (Py4JJavaError, PySparkException):
+        end = read_end(spark, plain_path(uri), _USUAL_FOOTER_BYTES)
+        # A file ends with its footer, the footer's length in four bytes, and the magic word.
+        needed = int.from_bytes(end[-8:-4], "little") + 8
+        if end.endswith(_MAGIC) and needed > len(end):
+            end = read_end(spark, plain_path(uri), needed)
+        return _column_types(pa.BufferReader(_MAGIC + end))
+    except (Py4JJavaError, OSError, pa.ArrowException):
         return None
 
 
@@ -127,25 +150,28 @@ def _suspects_from_tasks(spark: SparkSession, files: Sequence[str], types: Types
 def file_faults(spark: SparkSession, files: Sequence[str], types: Types) -> list[FileFault]:
     """Every fault of every one of these files, which are URIs as ``inputFiles`` gives them.
 
-    Tasks read the footers with Arrow, and report back only the files that do not fit. What Arrow
-    cannot open, such as a file system that only Hadoop knows, goes to Spark's reader file by file.
+    Tasks read the footers with Arrow, and report back only the files that do not fit. Where Arrow
+    cannot, as on a file system that only Hadoop knows, threads of the driver fetch the footers.
+    Columns that are not asked for may have any type.
     """
+
+    def faults_of(uri: str, found: Mapping[str, str] | None) -> list[FileFault]:
+        found = _types_by_hadoop(spark, uri) if found is None else found
+        path = plain_path(uri)
+        if found is None:
+            return [FileFault(path, UNREADABLE)]
+        return [
+            FileFault(path, WRONG_TYPE if kind else MISSING_COLUMN, name, kind, types[name])
+            for name, kind in _misfits(uri, found, types)
+        ]
+
     if len(files) <= FOOTERS_READ_DIRECTLY:
         suspects = dict(_suspects(files, types))
     else:
         suspects = dict(_suspects_from_tasks(spark, files, types))
-    unopened = [uri for uri, found in suspects.items() if found is None]
-    readers = (partial(_types_by_spark, spark, uri) for uri in unopened)
-    suspects |= zip(unopened, side_by_side(spark, readers))
-    faults = []
-    for uri, found in sorted(suspects.items()):
-        if found is None:
-            faults.append(FileFault(plain_path(uri), UNREADABLE))
-            continue
-        for name, kind in _misfits(uri, found, types):
-            fault = WRONG_TYPE if kind else MISSING_COLUMN
-            faults.append(FileFault(plain_path(uri), fault, name, kind, types[name]))
-    return faults
+    with ThreadPoolExecutor(_FETCHING_THREADS) as pool:
+        per_file = pool.map(lambda uri: faults_of(uri, suspects[uri]), sorted(suspects))
+        return [fault for faults in per_file for fault in faults]
 
 
 def check_files(spark: SparkSession, files: Sequence[str], types: Types) -> None:

@@ -20,9 +20,8 @@ def observed(
     counts each task once, however often it is tried.
     """
     observation = Observation()
-    named = (F.expr(f"{metric} AS metric_{number}") for number, metric in enumerate(metrics))
-    result = action(rows.observe(observation, *named))
-    return result, list(observation.get.values())
+    result = action(rows.observe(observation, F.expr(f"struct({', '.join(metrics)}) AS metrics")))
+    return result, list(observation.get["metrics"])
 
 
 def counted(rows: DataFrame, action: Callable[[DataFrame], Result]) -> tuple[Result, int]:

@@ -3,6 +3,8 @@
 from dataclasses import replace
 from pathlib import Path
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from orrery.model import BODIES, CALLS, REQUESTS, RESTORE_REQUESTS, RUN_STORE, RUNS, Table
@@ -69,6 +71,26 @@ def test_every_fault_of_every_file_is_named(spark, tmp_path, monkeypatch, reader
     ]
 
 
+@pytest.mark.parametrize("reader", ["arrow", "hadoop"])
+def test_footers_of_any_size_and_types_are_read_without_a_job(spark, tmp_path, monkeypatch, reader):
+    if reader == "hadoop":
+        monkeypatch.setattr(footers, "_types_by_arrow", lambda uri: None)
+    rows = pa.table({"id": range(500), "seen": pa.array(range(500), pa.timestamp("ns"))})
+    pq.write_table(rows, tmp_path / "many groups [1].parquet", row_group_size=1)
+    pq.write_table(rows, tmp_path / "old.parquet", use_deprecated_int96_timestamps=True)
+    (tmp_path / "void.parquet").touch()
+    files = [path.as_uri() for path in tmp_path.iterdir()]
+    tracker = spark.sparkContext.statusTracker()
+    jobs = set(tracker.getJobIdsForGroup())
+
+    def faults(**types: str) -> list[tuple]:
+        return [(one.fault, one.found) for one in footers.file_faults(spark, files, types)]
+
+    assert faults(id="bigint") == [("UNREADABLE", None)]
+    assert faults(seen="timestamp") == [("WRONG_TYPE", "timestamp[ns]"), ("UNREADABLE", None)]
+    assert set(tracker.getJobIdsForGroup()) <= jobs
+
+
 def test_the_setup_and_reports_refuse_a_table_with_one_faulty_file(spark, tmp_path):
     inputs, stores = tmp_path / "inputs", tmp_path / "stores"
     for table in ALL_TABLES:
