@@ -147,12 +147,16 @@ def _paths(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 class Manifest:
-    """A stored manifest. Its ``root`` is what a publisher of the corpus signs or announces."""
+    """A stored manifest. Its ``root`` is what a publisher of the corpus signs or announces.
 
-    def __init__(self, spark: SparkSession, path: str):
+    Whoever can change the corpus may also rewrite its manifest. So give the announced ``root``
+    where there is one: proofs must then lead to that, whatever the folder itself claims.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, root: str | None = None):
         self._spark, self._path = spark, path
         self._head = spark.read.parquet(f"{path}/head").first()
-        self.root: str | None = self._head.root
+        self.root: str | None = self._head.root if root is None else root
 
     def leaves(self) -> DataFrame:
         return self._spark.read.parquet(f"{self._path}/leaves").drop("last")

@@ -94,6 +94,13 @@ def test_changed_missing_and_added_documents_fail(spark, manifest):
     assert found == [(195, False, False), (202, False, True), (9000, True, True)]
 
 
+def test_a_rewritten_manifest_fails_against_the_announced_root(spark, tmp_path):
+    forged = frame(spark, [(*_ROWS[0][:-1], "edited")], DOCUMENTS)
+    write_manifest(forged, tmp_path)
+    checked = Manifest(spark, tmp_path, root=leaf_of(_ROWS[0])).verify(forged)
+    assert values(checked, "root", "verified") == [(leaf_of(_ROWS[0]), False)]
+
+
 def test_one_document_is_proved_without_the_corpus(manifest):
     proved = manifest.with_proofs(manifest.leaves().where("doc_id = 202"))
     folded = fold_proof(F.lit(leaf_of((202, "web", "en", 36, "text 36"))), "proof")

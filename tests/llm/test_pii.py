@@ -102,6 +102,23 @@ def test_held_out_examples_are_found_with_few_mistakes(spark, model):
     assert len(found & true) > 0.95 * max(len(found), len(true))
 
 
+def test_values_set_into_running_text_are_told_from_their_look_alikes(spark, model, sample):
+    personal = ["(555) 01#-####", "555-01#-####", "9##-##-####", "4###" + " ####" * 3, "n#[at]x.de"]
+    harmless = ["19##-20##", "2##.##", "201#-0#-1#", "1#:3#:0#", "3######"]
+    texts = values(spark.read.parquet(f"{sample}/documents.parquet"), "text")
+    dice, rows, planted = random.Random(2), [], set()
+    for number, text in enumerate(text for (text,) in texts if not re.search("[0-9@]", text)):
+        words, form = text.split(" "), dice.choice(personal + harmless)
+        value = "".join(dice.choice("123456789") if sign == "#" else sign for sign in form)
+        words.insert(dice.randrange(len(words)), value)
+        rows.append((number, text := " ".join(words)))
+        if form in personal:
+            planted.add((number, text.index(value), text.index(value) + len(value)))
+    spans = find_personal_data(frame(spark, rows), model).selectExpr("doc_id", "inline(spans)")
+    found = set(values(spans, "doc_id", "start", "end"))
+    assert len(found & planted) > 0.95 * max(len(found), len(planted), 100)
+
+
 def test_labels_change_what_is_redacted(spark):
     def example(n: int) -> tuple:
         return f"{n}-1-30 and on 3.1.{n}", [{"kind": "birthday", "start": 0, "end": 9}]
