@@ -11,11 +11,14 @@ from pyspark.sql import functions as F
 # the last one of every I.
 _SPELLED_OUT = {"ß": "ss", "æ": "ae", "œ": "oe", "ς": "σ", "ı": "i"}
 
+# Korean syllables. They are split by arithmetic, as a table of them would slow every plan.
+_SYLLABLES = range(0xAC00, 0xAC00 + 19 * 588)
+
 
 @cache
 def _foldings() -> dict[str, str]:
     """What each lower-case letter and each accent is compared as, by Unicode's own tables."""
-    letters = [*map(chr, range(0x80, 0x30000))]
+    letters = [chr(point) for point in range(0x80, 0x30000) if point not in _SYLLABLES]
     composed = (letter for letter in letters if unicodedata.decomposition(letter)[:1].isalnum())
     parts = {letter: unicodedata.normalize("NFD", letter) for letter in composed}
     accents = set(map(chr, range(0x300, 0x370)))
@@ -36,14 +39,14 @@ def _hangul_letters(syllable: Column) -> Column:
     def letter(first: int, count: int, number: Column) -> Column:
         return F.substring(F.lit("".join(map(chr, range(first, first + count)))), number + 1, 1)
 
-    index = F.ascii(syllable) - 0xAC00
+    index = F.ascii(syllable) - _SYLLABLES.start
     letters = F.concat_ws(
         "",
         letter(0x1100, 19, (index / 588).cast("int")),
         letter(0x1161, 21, (index % 588 / 28).cast("int")),
         F.when(index % 28 > 0, letter(0x11A7, 28, index % 28)),
     )
-    return F.when((index >= 0) & (index < 19 * 588), letters)
+    return F.when((index >= 0) & (index < len(_SYLLABLES)), letters)
 
 
 def is_beyond_ascii(text: Column) -> Column:

@@ -68,6 +68,10 @@ def test_names_ignore_case_and_accents_but_nothing_else(spark, settings, icu, on
     assert evaluate(spark, text.name_key(F.lit(one)) == text.name_key(F.lit(other))) == (same,)
 
 
+def test_the_name_key_stays_a_small_expression(spark):
+    assert len(str(text.name_key("name"))) < 10_000
+
+
 def test_only_a_full_real_date_is_read(spark):
     texts = ["2024-02-29", "2024-01-05 07:08:09", "2024", "2024-02-30", "5/1/2024", "2024-01-05\n"]
     parsed = evaluate(spark, *(clock.parse_run_date(F.lit(value)) for value in texts))
