@@ -18,10 +18,13 @@ from orrery.sources.store import Change, Store
 
 TARGET_FILE_BYTES = 256 << 20
 SMALL_FILE_BYTES = 16 << 20
+# The decoded rows that one task is given to sort.
+SORT_BYTES = 128 << 20
 MAX_ROWS_KEPT_TOGETHER = 10_000
 
 _A_FEW_FILES = 8
 _LEAST_FILE_BYTES = 1 << 20
+_WORD_BYTES = 8
 
 
 def data_files(spark: SparkSession, paths: list[str]) -> DataFrame:
@@ -83,14 +86,40 @@ def _paths_without(store: Store, table: Table, dropped: set[str]) -> list[str]:
     return sorted((locations - opened | siblings) - dropped)
 
 
+def _stored_bytes(spark: SparkSession, paths: list[str]) -> int:
+    return measured(data_files(spark, paths), "sum(length)")[0] or 0
+
+
+def _files_for(total: int, file_bytes: int) -> int:
+    return max(1, math.ceil(total / file_bytes), min(_A_FEW_FILES, total // _LEAST_FILE_BYTES))
+
+
 def file_count(spark: SparkSession, paths: list[str], file_bytes: int = TARGET_FILE_BYTES) -> int:
     """How many files of about ``file_bytes`` the data at these paths needs.
 
     A modest table gets a few smaller files instead. They cost a reader nothing, and spare one
     task the whole write.
     """
-    total = measured(data_files(spark, paths), "sum(length)")[0] or 0
-    return max(1, math.ceil(total / file_bytes), min(_A_FEW_FILES, total // _LEAST_FILE_BYTES))
+    return _files_for(_stored_bytes(spark, paths), file_bytes)
+
+
+def sorted_file_count(
+    spark: SparkSession, table: Table, paths: list[str], file_bytes: int = TARGET_FILE_BYTES
+) -> int:
+    """Like :func:`file_count`, for files that are each sorted by one task.
+
+    A task fetches and sorts its rows decoded, which takes several times their room in Parquet. So
+    a file gets only ``SORT_BYTES`` of them, unless it would then be nearly small enough for the
+    next routine compaction to rewrite it.
+    """
+    total = _stored_bytes(spark, paths)
+    least, most = _files_for(total, file_bytes), total // (2 * SMALL_FILE_BYTES)
+    if most <= least:
+        return least
+    texts = (f"nvl(octet_length({one.name}), 0)" for one in table.fields if one.type == "string")
+    width = " + ".join([f"{_WORD_BYTES * (len(table.fields) + 1)}L", *texts])
+    decoded = read_paths(spark, table, paths).selectExpr(f"sum({width})").first()[0] or 0
+    return max(least, min(most, math.ceil(decoded / SORT_BYTES)))
 
 
 def clustered(

@@ -58,8 +58,12 @@ def compact_table(
         paths = [path for path, size in sizes if size < files.SMALL_FILE_BYTES]
     if not paths:
         return store
-    count = files.file_count(spark, paths, file_bytes)
-    rows = files.clustered(read_paths(spark, table, paths), table, count)
+    rows = read_paths(spark, table, paths)
+    count = files.sorted_file_count(spark, table, paths, file_bytes)
+    if count > 1 and count >= (before := len(rows.inputFiles())):
+        # Leaving fewer files matters more here than giving each task little to sort.
+        count = max(before - 1, files.file_count(spark, paths, file_bytes))
+    rows = files.clustered(rows, table, count)
     change = Change(store, summary_is_current=True)
     return change.keep_only(table, kept).append(table, rows).publish()
 
