@@ -53,6 +53,21 @@ def oversized_groups(rows: DataFrame, keys: Sequence[str], limit: int) -> Lookup
     return Lookup(sizes.where(F.col("group_rows") > limit), keys)
 
 
+def without_repeats(rows: DataFrame, keys: Sequence[Column | str], order: str) -> DataFrame:
+    """Like :func:`first_of_each`, for wide rows of which most are alone in their group.
+
+    Only a hash of the keys is shuffled for those. If too many hashes repeat, all rows are.
+    """
+    hashed = rows.withColumn("_hash", F.xxhash64(*keys))
+    repeated = oversized_groups(hashed, ["_hash"], 1)
+    if not repeated.size:
+        return rows
+    if not repeated.is_broadcast:
+        return first_of_each(rows, keys, order)
+    firsts = first_of_each(repeated.matching(hashed, stored_keys=False), keys, order)
+    return repeated.others(hashed).unionByName(firsts).drop("_hash")
+
+
 def by_group_size(
     rows: DataFrame, keys: Sequence[str], limit: int, small: Transform, large: Transform
 ) -> DataFrame:

@@ -32,17 +32,21 @@ def numbered(
     name: str,
     start: int = 1,
     size: int | None = None,
+    keep: Callable[[DataFrame], DataFrame] = checkpointed,
 ) -> DataFrame:
     """Number rows without gaps, in an order that must leave no ties.
 
     The rows are sorted in ranges and checkpointed, so a lost executor cannot renumber them.
     Only one count per range is collected, to tell each range where it begins. Rows that are known
     to be of no larger ``size`` than a block are simply sorted by one task.
+
+    Every reader of a checkpoint decodes all of it. Many wide rows that are read in parts are better
+    kept as Parquet, by passing ``folders.written`` as ``keep``.
     """
     if _is_one_block(size):
         in_order = rows.repartition(1).sortWithinPartitions(*order)
         return in_order.withColumn(name, F.monotonically_increasing_id() + start)
-    ranges = checkpointed(
+    ranges = keep(
         rows.repartitionByRange(*order)
         .sortWithinPartitions(*order)
         .withColumns({"_range": F.spark_partition_id(), "_row": F.monotonically_increasing_id()})

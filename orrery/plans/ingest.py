@@ -26,6 +26,7 @@ from orrery.plans.loading import (
     load_calls,
 )
 from orrery.plans.receipts import receipts_since
+from orrery.sources.folders import written_for_now
 from orrery.sources.store import open_store, plain_location, scratch_stores
 from orrery.sources.tables import read_delivery
 
@@ -38,7 +39,8 @@ def ingest_calls(calls: DataFrame, run_store: str, review_store: str, now: datet
     Creations that an earlier, stopped job had only loaded are finished too. Returns each finished
     creation, with the ``outcome`` for its ``previous_run``.
     """
-    load_calls(calls, run_store, session=True)
+    with written_for_now(calls.sparkSession) as keep:
+        load_calls(calls, run_store, session=True, keep=keep)
     source, review = open_for_export(calls.sparkSession, run_store, review_store)
     created = source.read(CREATIONS)
     for store in (source, review):

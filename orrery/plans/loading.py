@@ -21,13 +21,14 @@ from orrery.model import (
     optional,
 )
 from orrery.operators.constraints import conform_leniently
-from orrery.operators.groups import first_of_each
+from orrery.operators.groups import Transform, without_repeats
 from orrery.operators.lookup import Lookup
 from orrery.operators.ordering import numbered
 from orrery.operators.summary import recount_runs
 from orrery.plans.ids import id_mark, last_id
 from orrery.plans.receipts import REASON, receipts_since
 from orrery.session import side_by_side
+from orrery.sources.folders import written
 from orrery.sources.store import (
     Change,
     Marks,
@@ -156,13 +157,20 @@ def _judged(calls: DataFrame, store: Store, created: DataFrame | None) -> DataFr
         .when(of_kind(NEW_RUN), rules.first_match(_value_faults(RUNS)))
         .otherwise(rules.UNKNOWN_TYPE)
     )
-    once = first_of_each(calls, ["id_carga", F.when(call.isNull(), F.col("raw_call"))], "id_carga")
-    informed = _named_snapshots(calls, store, created).left_join(once)
+    identity = ["id_carga", F.when(call.isNull(), F.col("raw_call"))]
+    once, snapshots = side_by_side(
+        store.spark,
+        [
+            partial(without_repeats, calls, identity, "id_carga"),
+            partial(_named_snapshots, calls, store, created),
+        ],
+    )
+    informed = snapshots.left_join(once)
     return informed.select(*calls.columns, reason.alias("reason"))
 
 
 def _with_new_ids(
-    judged: DataFrame, store: Store
+    judged: DataFrame, store: Store, keep: Transform
 ) -> tuple[DataFrame, dict[str | None, int], Marks]:
     """Give accepted runs and bodies the next free ids, in call order.
 
@@ -171,7 +179,8 @@ def _with_new_ids(
     """
     # One numbering serves all kinds: each kind is a stretch of it, shifted to the ids it needs.
     kind_order = F.array_position(F.lit(list(TARGETS)), F.col("accepted_as"))
-    judged = numbered(judged, [kind_order, "id_carga"], "position")
+    ranked = judged.withColumn("kind_order", kind_order)
+    judged = numbered(ranked, ["kind_order", "id_carga"], "position", keep=keep).drop("kind_order")
     stretches = judged.groupBy("accepted_as").agg(F.min("position"), F.count("*"))
     last_ids = [partial(last_id, store, table) for table in (RUNS, BODIES)]
     stretches, last_run, last_body = side_by_side(store.spark, [stretches.collect, *last_ids])
@@ -191,7 +200,11 @@ def _with_new_ids(
 
 
 def load_calls(
-    calls: DataFrame, run_store: str, flawless: bool = False, session: bool = False
+    calls: DataFrame,
+    run_store: str,
+    flawless: bool = False,
+    session: bool = False,
+    keep: Transform = written,
 ) -> DataFrame:
     """Apply calls in the order of their numbers, all in one version of the store.
 
@@ -200,7 +213,8 @@ def load_calls(
     with its ``reason`` if it was rejected, and with the ``num_simulacao`` or ``id_corpo`` that it
     was given. With ``flawless``, one rejected call raises :class:`CallsRefused` and nothing is
     stored. In a ``session``, a call may refer to a run that an earlier one of these calls creates,
-    and such runs are noted in ``CREATIONS``.
+    and such runs are noted in ``CREATIONS``. ``keep`` stores the returned calls, by default until
+    the application ends; an endless loop passes one from ``folders.written_for_now``.
     """
     store, calls = open_store(calls.sparkSession, run_store), _typed_calls(calls)
     fresh = calls.join(receipts_since(store, LOAD_RECEIPTS, calls), "id_carga", "left_anti")
@@ -208,7 +222,7 @@ def load_calls(
     kind = F.expr(f"if(id_carga IS NULL, '{_UNNUMBERED}', if(reason IS NULL, tipo, NULL))")
     as_sent = F.when(F.col("reason").isNotNull(), F.col("raw_call"))
     judged = _judged(fresh, store, created).withColumns({"accepted_as": kind, "raw_call": as_sent})
-    judged, sizes, marks = _with_new_ids(judged, store)
+    judged, sizes, marks = _with_new_ids(judged, store, keep)
     if flawless and (refused := sum(sizes[kind] for kind in sizes.keys() - TARGETS)):
         raise CallsRefused(f"{refused} calls break a constraint")
     if sizes:

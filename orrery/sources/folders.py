@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from posixpath import dirname
 
 from py4j.java_gateway import is_instance_of
@@ -158,6 +160,25 @@ def written(rows: DataFrame, options: dict | None = None) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def written_for_now(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Gives a function like :func:`written`, whose tables are removed at the end of the block.
+
+    A stream needs this, as its application may never end.
+    """
+    folder = new_folder(f"{shared_folder(spark).rstrip('/')}/orrery-")
+
+    def write(rows: DataFrame) -> DataFrame:
+        path = f"{folder}/{uuid.uuid4().hex}"
+        rows.write.parquet(path)
+        return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+    try:
+        yield write
+    finally:
+        remove_if_own(spark, folder)
+
+
 class Rolling:
     """Like :func:`written`, for a table that each pass of a loop replaces.
 

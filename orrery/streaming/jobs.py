@@ -48,7 +48,7 @@ from orrery.plans.loading import (
 )
 from orrery.plans.rating import RATING_QUARANTINE, RATING_RECEIPTS, apply_ratings
 from orrery.plans.receipts import REASON, unseen
-from orrery.sources.folders import scratch_folder
+from orrery.sources.folders import scratch_folder, written_for_now
 from orrery.sources.metrics import measured
 from orrery.sources.store import Change, key_range, open_store, scratch_store
 from orrery.sources.tables import read_table
@@ -68,7 +68,8 @@ def start_loading(
     """Load snapshots and bodies as their calls arrive, which they must do in call order."""
 
     def apply(batch: DataFrame, number: int) -> None:
-        load_calls(batch.where(of_kind(NEW_SNAPSHOT, NEW_BODY)), run_store)
+        with written_for_now(batch.sparkSession) as keep:
+            load_calls(batch.where(of_kind(NEW_SNAPSHOT, NEW_BODY)), run_store, keep=keep)
         compact_now_and_then(batch, number, run_store, _LOADED)
 
     return consume(calls, checkpoint, apply, every)

@@ -1,9 +1,12 @@
 import pytest
 
 from orrery.model import BODIES, CALLS, RUN, RUN_STORE, RUNS, SNAPSHOTS
+from orrery.operators.groups import without_repeats
+from orrery.operators.lookup import BROADCAST_BYTES_SETTING
 from orrery.plans.loading import LOAD_QUARANTINE, CallsRefused, load_calls, load_delivery
+from orrery.sources.folders import exists, written_for_now
 from orrery.sources.store import open_store, scratch_store
-from tests.support import body, call, run, snapshot, values, write_rows
+from tests.support import body, call, executed_plan, run, snapshot, values, write_rows
 
 DELIVERY = [
     call(1, "CORPO", body(7, 5, "Too early")),
@@ -75,3 +78,22 @@ def test_a_delivery_that_must_be_flawless_is_refused_whole(spark, root, deliver)
     with pytest.raises(CallsRefused, match="4 calls"):
         deliver(DELIVERY, flawless=True)
     assert open_store(spark, root) == before
+
+
+def test_judged_calls_are_kept_as_parquet_and_only_as_long_as_needed(spark, root):
+    calls = spark.createDataFrame(DELIVERY, CALLS.schema)
+    with written_for_now(spark) as keep:
+        kept = load_calls(calls, root, keep=keep).inputFiles()
+        assert kept and all(exists(spark, path) for path in kept)
+    assert not any(exists(spark, path) for path in kept)
+    assert values(open_store(spark, root).read(BODIES), "id_corpo") == [(40,), (41,), (42,)]
+
+
+@pytest.mark.parametrize("limit", [0, 1 << 20])
+def test_rows_are_shuffled_only_if_keys_repeat(spark, settings, capsys, limit):
+    settings({BROADCAST_BYTES_SETTING: limit})
+    rows = spark.range(2000).selectExpr("nullif(id, 0) AS key", "id")
+    assert "Exchange" not in executed_plan(without_repeats(rows, ["key"], "id"), capsys)
+    for repeats in (3, 900):
+        again = rows.where(f"id < {repeats}").selectExpr("key", "id + 5000 AS id")
+        assert values(without_repeats(again.union(rows), ["key"], "id")) == values(rows)
