@@ -25,7 +25,7 @@ from orrery.model import (
 )
 from orrery.operators.changes import delete_where
 from orrery.operators.constraints import conform
-from orrery.operators.files import clustered, file_count
+from orrery.operators.files import clustered, sorted_file_count
 from orrery.operators.groups import rows_per_key
 from orrery.operators.lookup import Lookup
 from orrery.plans.ids import last_id, retire_ids
@@ -72,7 +72,7 @@ def _remove(change: Change, condition: Column) -> DataFrame:
     def rewrite(table: Table) -> None:
         rows = store.read(table)
         kept = expired.others(rows) if table.parent else delete_where(rows, condition)
-        files = file_count(store.spark, store.locations(table))
+        files = sorted_file_count(store.spark, table, store.locations(table))
         change.replace(table, clustered(kept, table, files, sized_on=rows))
 
     def count() -> DataFrame:

@@ -2,12 +2,12 @@
 
 import pytest
 
-from orrery.model import BODIES
+from orrery.model import BODIES, FINAL_BODIES
 from orrery.operators import files
-from orrery.plans import upkeep
+from orrery.plans import publishing, purge, upkeep
 from orrery.sources.store import Change, open_store
 from orrery.sources.tables import read_table
-from tests.support import ago, body, reviewed, values
+from tests.support import NOW, ago, body, reviewed, values
 
 # 2,000 bodies make five shares. The bounds between them are only about even.
 MOST_ROWS = 600
@@ -37,3 +37,12 @@ def test_compaction_sorts_in_shares_but_always_leaves_fewer_files(spark, inputs,
         sizes[fragments] = rows_per_file(compacted, BODIES)
     assert len(sizes[12]) == 5 and max(sizes[12]) <= MOST_ROWS
     assert len(sizes[3]) == 2
+
+
+def test_setup_and_purge_sort_in_shares(spark, inputs, tmp_path):
+    stores = tmp_path / "run", tmp_path / "review"
+    publishing.publish(spark, inputs, *stores, NOW)
+    assert max(rows_per_file(open_store(spark, stores[0]), BODIES)) <= MOST_ROWS
+    purge.purge(spark, stores[1], NOW)
+    assert max(rows_per_file(open_store(spark, stores[1]), FINAL_BODIES)) <= MOST_ROWS
+    assert spark.table(FINAL_BODIES.name).count() == 1980
