@@ -4,7 +4,7 @@ import pytest
 
 from orrery.model import BODIES, FINAL_BODIES
 from orrery.operators import files
-from orrery.plans import publishing, purge, upkeep
+from orrery.plans import migration, publishing, purge, upkeep
 from orrery.sources.store import Change, open_store
 from orrery.sources.tables import read_table
 from tests.support import NOW, ago, body, reviewed, values
@@ -46,3 +46,13 @@ def test_setup_and_purge_sort_in_shares(spark, inputs, tmp_path):
     purge.purge(spark, stores[1], NOW)
     assert max(rows_per_file(open_store(spark, stores[1]), FINAL_BODIES)) <= MOST_ROWS
     assert spark.table(FINAL_BODIES.name).count() == 1980
+
+
+def test_stores_are_filled_in_shares_from_files_and_from_scripts(spark, inputs, tmp_path):
+    migration.write_scripts(spark, inputs, tmp_path / "scripts")
+    for fill, source in {publishing.publish: inputs, migration.import_scripts: "scripts"}.items():
+        stores = tmp_path / fill.__name__ / "run", tmp_path / fill.__name__ / "review"
+        fill(spark, str(tmp_path / source), *stores, NOW)
+        for root, table in zip(stores, (BODIES, FINAL_BODIES)):
+            sizes = rows_per_file(open_store(spark, root), table)
+            assert sum(sizes) == 2000 and max(sizes) <= MOST_ROWS
