@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orrery.model import BODIES, RUN, RUN_SUMMARY, SNAPSHOTS, Table
-from orrery.operators.files import clustered, file_count
+from orrery.operators.files import clustered, file_count, sorted_file_count
 from orrery.operators.summary import add_summary
 from orrery.session import side_by_side
 from orrery.sources.layout import Layout
@@ -35,7 +35,7 @@ def lay_out(spark: SparkSession, run_store: str, runs_per_range: int = 0, bucket
     def rewrite(table: Table) -> None:
         rows = store.read(table)
         if not buckets:
-            rows = clustered(rows, table, file_count(spark, store.locations(table)))
+            rows = clustered(rows, table, sorted_file_count(spark, table, store.locations(table)))
         change.replace(table, rows)
 
     if layout != layout_of(store.marks, BODIES):

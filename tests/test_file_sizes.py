@@ -2,10 +2,10 @@
 
 import pytest
 
-from orrery.model import BODIES, FINAL_BODIES
+from orrery.model import BODIES, FINAL_BODIES, RUN_STORE
 from orrery.operators import files
-from orrery.plans import migration, publishing, purge, upkeep
-from orrery.sources.store import Change, open_store
+from orrery.plans import arranging, migration, publishing, purge, upkeep
+from orrery.sources.store import Change, open_store, scratch_store
 from orrery.sources.tables import read_table
 from tests.support import NOW, ago, body, reviewed, values
 
@@ -56,3 +56,10 @@ def test_stores_are_filled_in_shares_from_files_and_from_scripts(spark, inputs,
         for root, table in zip(stores, (BODIES, FINAL_BODIES)):
             sizes = rows_per_file(open_store(spark, root), table)
             assert sum(sizes) == 2000 and max(sizes) <= MOST_ROWS
+
+
+def test_one_large_range_is_sorted_in_shares(spark, inputs):
+    root = scratch_store(spark, inputs, RUN_STORE)
+    arranging.lay_out(spark, root, runs_per_range=1000)
+    sizes = rows_per_file(open_store(spark, root), BODIES)
+    assert sum(sizes) == 2000 and max(sizes) <= MOST_ROWS
